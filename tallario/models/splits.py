@@ -1,0 +1,103 @@
+"""The two steps of boosting that happen inside a task: choosing a tree's splits, and finding each row's leaf."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+CUTS_PER_SLOT = 63
+LEAST_GAIN = 1e-7
+
+
+class Splits(NamedTuple):
+    """A tree as arrays over its nodes, level by level.
+
+    A row moves to node ``left``, or to ``left + 1`` if its value in ``slot`` exceeds ``cut``. A leaf has an infinite
+    cut and is its own left child, so rows that have arrived stay put.
+    """
+
+    slot: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+
+
+class Rows:
+    """Feature vectors in the flat, single-precision form in which trees read them."""
+
+    def __init__(self, x: np.ndarray):
+        self.x = np.ascontiguousarray(x, np.float32)
+        self._starts = np.arange(len(x)) * x.shape[1]
+
+    def descend(self, tree: Splits, node: np.ndarray) -> np.ndarray:
+        """Move each row one level down from its ``node``."""
+        values = self.x.take(self._starts + tree.slot.take(node))
+        return tree.left.take(node) + (values > tree.cut.take(node))
+
+    def leaves(self, tree: Splits, depth: int) -> np.ndarray:
+        """The leaf of each row in a tree of at most ``depth`` levels."""
+        tree = Splits(tree.slot.astype(np.intp), tree.cut, tree.left.astype(np.intp))
+        node = tree.left[0] + (self.x[:, tree.slot[0]] > tree.cut[0])
+        for _ in range(depth - 1):
+            node = self.descend(tree, node)
+        return node
+
+
+class SplitFinder(Rows):
+    """Chooses splits among each slot's quantiles by the second-order gain (Chen and Guestrin, 2016).
+
+    Only values above a slot's lowest cut are indexed, which leaves out the zeros of all the indicators.
+    """
+
+    def __init__(self, x: np.ndarray):
+        super().__init__(x)
+        quantiles = np.quantile(self.x, np.linspace(0, 1, CUTS_PER_SLOT + 1), axis=0, method="nearest")
+        edges = [np.unique(column) for column in quantiles.T]
+        cuts = [(edge[:-1] + edge[1:]) / 2 if len(edge) > 1 else edge for edge in edges]
+        sizes = np.array([len(own) for own in cuts])
+        self._cut, self._slot = np.concatenate(cuts), np.repeat(np.arange(len(cuts)), sizes)
+        self._last_of_slot = (sizes.cumsum() - 1)[self._slot]
+
+        passed = np.column_stack([np.searchsorted(own, column) for own, column in zip(cuts, self.x.T)])
+        self._entry_row, entry_slot = np.nonzero(passed)
+        self._entry_cut = (sizes.cumsum() - sizes)[entry_slot] + passed[self._entry_row, entry_slot] - 1
+
+    def grow(
+        self, residual: np.ndarray, curvature: np.ndarray, depth: int, min_leaf_rows: int, penalty: float
+    ) -> tuple[Splits, np.ndarray]:
+        """A tree that fits the residuals, grown a whole level at a time, and the leaf of each row."""
+        most = min(2 ** (depth + 1), 2 * len(residual))
+        tree = Splits(np.zeros(most, np.intp), np.full(most, np.inf, np.float32), np.arange(most))
+        measures = [residual, curvature, *([np.ones(len(residual))] if min_leaf_rows > 1 else [])]
+        measures = [(values, values.take(self._entry_row)) for values in measures]
+        node, first, end = np.zeros(len(residual), np.intp), 0, 1
+        for _ in range(depth):
+            # Place 0 gathers the rows that already rest in a leaf of an earlier level.
+            best, gain = self._best_cuts(np.maximum(node - first + 1, 0), end - first + 1, measures, min_leaf_rows, penalty)
+            worthwhile = np.flatnonzero(gain[1:] > LEAST_GAIN)
+            if not worthwhile.size:
+                break
+            parents, chosen = first + worthwhile, best[1:][worthwhile]
+            tree.slot[parents], tree.cut[parents] = self._slot[chosen], self._cut[chosen]
+            tree.left[parents] = end + 2 * np.arange(len(parents))
+            node, first, end = self.descend(tree, node), end, end + 2 * len(parents)
+        return Splits(tree.slot[:end].astype(np.int16), tree.cut[:end], tree.left[:end].astype(np.int32)), node
+
+    def _best_cuts(
+        self, place: np.ndarray, places: int, measures: list, min_leaf_rows: int, penalty: float
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """For the rows at each ``place``, the cut with the highest gain, and that gain."""
+        cell = self._entry_cut * places + place.take(self._entry_row)
+        whole, above = [], []
+        for by_row, by_entry in measures:
+            histogram = np.bincount(cell, by_entry, len(self._cut) * places).reshape(-1, places)
+            running = histogram.cumsum(axis=0)
+            whole.append(np.bincount(place, by_row, places))
+            above.append(running[self._last_of_slot] - running + histogram)
+        below = [everything - upper for everything, upper in zip(whole, above)]
+
+        fit = above[0] ** 2 / (above[1] + penalty) + below[0] ** 2 / (below[1] + penalty)
+        if min_leaf_rows > 1:
+            fit[np.minimum(above[2], below[2]) < min_leaf_rows] = 0.0
+        best = fit.argmax(axis=0)
+        return best, fit[best, np.arange(places)] - whole[0] ** 2 / (whole[1] + penalty)

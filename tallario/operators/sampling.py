@@ -71,7 +71,8 @@ def stratified_split(
     draws in ever finer buckets, so the rows are neither sorted nor shuffled. ``df`` is scanned a few times.
     """
     draw = F.shiftrightunsigned(random_bits(seed, "split", *identity), 64 - DRAW_BITS)
-    drawn = df.select(F.col(label).alias("_class"), F.struct(draw.alias("draw"), *identity).alias("ticket"))
+    ticket = F.struct(draw.alias("draw"), *identity)
+    drawn = df.select(F.col(label).alias("_class"), ticket.alias("ticket"))
     counts = _count_draws(drawn.dropna(), DRAW_BITS - BITS_PER_PASS)
     quotas = class_quotas({value: sum(buckets.values()) for value, buckets in counts.items()}, test_share)
 
@@ -79,8 +80,8 @@ def stratified_split(
     for value, quota in quotas.items():
         if quota:
             last = _nth_ticket(drawn.where(F.col("_class") == value), counts[value], quota, rows_at_cut)
-            ties = F.struct(*identity) <= F.struct(*(F.lit(last[name]).alias(name) for name in identity))
-            is_test |= (F.col(label) == value) & ((draw < last.draw) | ((draw == last.draw) & ties))
+            cut = F.struct(*(F.lit(part).alias(name) for name, part in last.asDict().items()))
+            is_test |= (F.col(label) == value) & (ticket <= cut)
     return df.withColumn("split", F.when(is_test, TEST).otherwise(TRAIN))
 
 

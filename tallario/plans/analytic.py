@@ -177,10 +177,11 @@ def assembled_children(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _unplaced_records(delivery: Delivery) -> DataFrame:
-    """The ``n`` records per mother's key that the master drops because they lead to no household."""
-    women = level_block(delivery, study.WOMAN, study.BASE_MODULES)
-    children = level_block(delivery, study.CHILD, study.BASE_MODULES).groupBy("caseid").count()
-    return women.join(children, "caseid", "full").where("hhid IS NULL").selectExpr("coalesce(count, 1) AS n")
+    """Counts ``n`` that add up to the records which the master drops for lack of a household key."""
+    households, women, children = (level_block(delivery, level, study.BASE_MODULES) for level in study.LEVEL_KEYS)
+    people = women.join(children.groupBy("caseid").count(), "caseid", "full")
+    records = people.selectExpr("hhid", "coalesce(count, 1) AS n").union(households.selectExpr("hhid", "1 AS n"))
+    return records.where("hhid IS NULL")
 
 
 def row_attrition(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallario import study
@@ -31,21 +31,23 @@ HISTOGRAM_BINS = {"haz_score": exploration.Z_SCORE_BINS, "edad_meses": 60}
 TREND_PREDICTORS = ("peso_nacer_kg", "talla_madre_cm")
 BOX_COLUMNS = (*GROUP, "n", "q1", "median", "q3", "whisker_low", "whisker_high", "n_below", "n_above")
 SCATTER_POINTS = 1_000
+TALLY_SCHEMA = "dimension string, category string, n_children bigint, n_stunted bigint"
 
 
-def stunting_tallies(children: DataFrame, dimensions: Sequence[str] = PREVALENCE_DIMENSIONS) -> DataFrame:
+def stunting_tallies(
+    children: DataFrame, dimensions: Sequence[str] = PREVALENCE_DIMENSIONS, weight: Column | int = 1
+) -> DataFrame:
     """What each child adds to ``n_children`` and ``n_stunted`` of the total and of its category per dimension."""
     counted = children.withColumns(
-        {EVERYONE: F.lit(EVERYONE), "n_children": F.lit(1), "n_stunted": stunting_flag(unmeasured=0)}
+        {EVERYONE: F.lit(EVERYONE), "n_children": F.lit(weight), "n_stunted": weight * stunting_flag(unmeasured=0)}
     )
     return statistics.by_dimension(counted, [EVERYONE, *dimensions], ["n_children", "n_stunted"])
 
 
 def prevalence_of(tallies: DataFrame) -> DataFrame:
     """Sum ``stunting_tallies`` into the share of stunted children. The total is listed even without children."""
-    schema = "dimension string, category string, n_children bigint, n_stunted bigint"
     return (
-        tallies.unionByName(literal_table(tallies.sparkSession, [(EVERYONE, EVERYONE, 0, 0)], schema))
+        tallies.unionByName(literal_table(tallies.sparkSession, [(EVERYONE, EVERYONE, 0, 0)], TALLY_SCHEMA))
         .groupBy(GROUP)
         .agg(F.sum("n_children").alias("n_children"), F.sum("n_stunted").alias("n_stunted"))
         .where((F.col("n_children") > 0) | (F.col("dimension") == EVERYONE))

@@ -16,7 +16,7 @@ from tallario.operators import statistics
 from tallario.operators.joins import union_all
 from tallario.plans import analytic
 from tallario.plans.analytic import ASSEMBLED_COLUMNS, ASSEMBLED_NUMBERS, COPIES, assembled_counts
-from tallario.sources.csv_tables import read_written, write_report
+from tallario.sources.csv_tables import read_written, write_summary
 from tallario.sources.delivery import Delivery, open_delivery
 from tallario.workspace import concurrently, materialize, scratch_folder
 
@@ -133,7 +133,7 @@ def publish_study(delivery: Delivery, output: str) -> None:
     for dimension in ORDERED_DIMENSIONS:
         groups = _grouped_table(figures).where(F.col("dimension") == dimension).orderBy("ordinal")
         tables[dimension] = groups.select(F.col("category").alias(dimension), *GROUP_FIGURES)
-    concurrently(delivery.spark, lambda report: write_report(tables[report], report_path(output, report)), tables)
+    concurrently(delivery.spark, lambda report: write_summary(tables[report], report_path(output, report)), tables)
 
 
 def read_study_table(spark: SparkSession, output: str, report: str) -> DataFrame:

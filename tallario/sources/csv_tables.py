@@ -63,11 +63,17 @@ def write_csv(df: DataFrame, path: str, **options: str) -> None:
     files.write_json(df.sparkSession, f"{path}/{RECEIPT}", _describe_parts(df.sparkSession, path))
 
 
-def write_report(df: DataFrame, path: str, **options: str) -> None:
-    """``write_csv`` into one part, for a sorted summary whose length does not depend on the data."""
+def write_summary(df: DataFrame, path: str, **options: str) -> None:
+    """``write_csv`` into one part, for a sorted table whose length does not depend on the data."""
     write_csv(df.coalesce(1), path, **options)
 
 
+def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
+    """Write each report as ``<folder>/<name>.csv``, side by side."""
+    spark = next(iter(reports.values())).sparkSession
+    concurrently(spark, lambda name: write_csv(reports[name], f"{folder}/{name}.csv"), reports)
+
+
 def read_written(spark: SparkSession, path: str, types: Mapping[str, str], **options: str) -> DataFrame:
     """What ``write_csv`` wrote, cell for cell, with the given column types."""
     return with_types(read_csv(spark, path, lineSep="\n", **options), types)

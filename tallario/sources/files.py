@@ -1,10 +1,14 @@
-"""Listings and small text files on any file system that Spark can reach."""
+"""Listings and small files on any file system that Spark can reach."""
 
 from __future__ import annotations
 
+import io
 import json
+from collections.abc import Mapping
+from contextlib import closing
 from typing import Any, NamedTuple
 
+import numpy as np
 from pyspark.sql import SparkSession
 
 
@@ -58,22 +62,36 @@ def listing(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
+def _write(spark: SparkSession, path: str, content: bytes) -> None:
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(content)
+
+
+def _read(spark: SparkSession, path: str) -> bytes:
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one UTF-8 JSON document, replacing an earlier one."""
-    text = json.dumps(content, ensure_ascii=False, indent=2)
-    system, location = _locate(spark, path)
-    stream = system.create(location, True)
-    try:
-        stream.write(text.encode("utf-8"))
-    finally:
-        stream.close()
+    _write(spark, path, json.dumps(content, ensure_ascii=False, indent=2).encode("utf-8"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
     """Read one UTF-8 JSON document."""
-    system, location = _locate(spark, path)
-    stream = system.open(location)
-    try:
-        return json.loads(bytes(stream.readAllBytes()))
-    finally:
-        stream.close()
+    return json.loads(_read(spark, path))
+
+
+def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, Any]) -> None:
+    """Write named numbers and arrays, to the last bit, as one NumPy archive."""
+    archive = io.BytesIO()
+    np.savez_compressed(archive, **arrays)
+    _write(spark, path, archive.getvalue())
+
+
+def read_arrays(spark: SparkSession, path: str) -> dict[str, Any]:
+    """Read what ``write_arrays`` wrote."""
+    with np.load(io.BytesIO(_read(spark, path)), allow_pickle=False) as archive:
+        return {name: array if array.ndim else array.item() for name, array in archive.items()}
