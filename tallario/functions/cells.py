@@ -15,6 +15,7 @@ WHITE_SPACE = (
     " \t\n\v\f\r\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+SPACE_PATTERN = r"\p{IsWhite_Space}"
 BYTE_ORDER_MARK = "\ufeff"
 
 # The ways in which a delivered file spells "no value".
@@ -30,10 +31,19 @@ def stripped(name: str) -> Column:
     return F.expr(f"btrim({quoted(name)}, {literal(WHITE_SPACE)})")
 
 
-def normalized_key(name: str) -> Column:
-    """The key without byte-order marks or padding, and with one space for each inner run of white space."""
-    unmarked = f"replace({quoted(name)}, {literal(BYTE_ORDER_MARK)})"
-    return F.expr(rf"trim(regexp_replace({unmarked}, r'\p{{IsWhite_Space}}+', ' '))")
+def blank_as_null(name: str) -> Column:
+    """The stripped cell, or null where it spells "no value"."""
+    # One call instead of a comparison per spelling keeps the code generated for a wide table small enough to compile.
+    return F.expr(f"if(find_in_set({quoted(name)}, {literal(','.join(NULL_SPELLINGS))}) > 0, NULL, {quoted(name)})")
+
+
+def clean_key(name: str) -> Column:
+    """The key without byte-order marks or padding and with single inner spaces, or null where it is blank."""
+    # Joins push a null test down to the scan. Written this way, that test costs only the check for a blank.
+    unmarked = f"replace(coalesce({quoted(name)}, ''), {literal(BYTE_ORDER_MARK)})"
+    blank = rf"\A{SPACE_PATTERN}*+(?:{'|'.join(NULL_SPELLINGS)}){SPACE_PATTERN}*+\z"
+    squeezed = f"trim(regexp_replace({unmarked}, {literal(SPACE_PATTERN + '+')}, ' '))"
+    return F.expr(f"if({unmarked} RLIKE {literal(blank)}, NULL, {squeezed})")
 
 
 def null_if_in(name: str, values: Sequence[str | float]) -> Column:
@@ -60,9 +70,9 @@ def finite(name: str) -> Column:
     return F.expr(f"if(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)")
 
 
-def label_of(name: str, labels: Mapping[int, str] | Mapping[str, str]) -> Column:
-    """The label of a code, or null where the code has none."""
-    return F.expr(f"try_element_at(map({literals(chain.from_iterable(labels.items()))}), {quoted(name)})")
+def looked_up(name: str, table: Mapping) -> Column:
+    """What a small ``table``, such as the labels of some codes, holds for the cell; null where it has no entry."""
+    return F.expr(f"try_element_at(map({literals(chain.from_iterable(table.items()))}), {quoted(name)})")
 
 
 def code_spellings(codes: Sequence[float]) -> list[str]:

@@ -37,8 +37,8 @@ def select_required(df: DataFrame, columns: Sequence[str], source: str = "the ta
 def clean_text(df: DataFrame, columns: Iterable[str] | None = None, keys: Collection[str] = KEY_COLUMNS) -> DataFrame:
     """Strip ``columns`` (by default all text), normalise the ``keys`` among them, and turn blanks into nulls."""
     names = [name for name, kind in df.dtypes if kind == "string"] if columns is None else list(columns)
-    trimmed = {name: cells.normalized_key(name) if name in keys else cells.stripped(name) for name in names}
-    return df.withColumns(trimmed).withColumns({name: cells.null_if_in(name, cells.NULL_SPELLINGS) for name in names})
+    trimmed = df.withColumns({name: cells.clean_key(name) if name in keys else cells.stripped(name) for name in names})
+    return trimmed.withColumns({name: cells.blank_as_null(name) for name in names if name not in keys})
 
 
 def prefix_columns(df: DataFrame, prefix: str, keep: Collection[str]) -> DataFrame:
@@ -51,10 +51,10 @@ def align_child_index(df: DataFrame, module: Module) -> DataFrame:
     return df.withColumnRenamed(module.index, "ninio_idx") if module.index else df
 
 
-def tidy_module(raw: DataFrame, module: Module, links: Collection[str] = KEY_COLUMNS) -> DataFrame:
-    """A delivered module ready to be joined: clean, without the shared columns, and prefixed but for ``links``."""
-    cleaned = clean_text(raw.drop(*SHARED_COLUMNS))
-    return align_child_index(prefix_columns(cleaned, module.prefix, keep={ROW_ORDER, *links}), module)
+def tidy_module(raw: DataFrame, module: Module) -> DataFrame:
+    """A delivered module ready to be joined: clean, without the shared columns, and prefixed but for its links."""
+    cleaned = align_child_index(clean_text(raw.drop(*SHARED_COLUMNS)), module)
+    return prefix_columns(cleaned, module.prefix, keep={ROW_ORDER, *module.links})
 
 
 def read_numbers(df: DataFrame, columns: Sequence[str], reading: Reading = BY_VALUE) -> DataFrame:
@@ -78,8 +78,8 @@ def derive_variables(
         if source in present:
             sources[name] = F.expr(quoted(source))
             scaled = f"{quoted(name)} / {variable.divisor}"
-            decoded[name] = cells.label_of(name, variable.labels) if variable.labels else F.expr(scaled)
-    return read_numbers(df.withColumns(sources), list(sources), reading).withColumns(decoded)
+            decoded[name] = cells.looked_up(name, variable.labels) if variable.labels else F.expr(scaled)
+    return read_numbers(df.withColumns(sources), list(sources), reading).withColumns(decoded) if sources else df
 
 
 def is_complete(df: DataFrame, columns: Iterable[str] | None = None) -> Column:

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallario.functions.cells import looked_up
+from tallario.functions.sqltext import quoted
 from tallario.workspace import materialize
 
 BROADCAST_ROWS = 200_000
@@ -24,7 +27,7 @@ def broadcast_if_small(summary: DataFrame, most_rows: int = BROADCAST_ROWS) -> D
     return F.broadcast(summary) if summary.count() <= most_rows else summary
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """The rows of all tables, matched by column name."""
     return reduce(DataFrame.unionByName, tables)
 
@@ -46,37 +49,51 @@ def crowded_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) ->
     return {value: math.ceil(count / share / rows_per_salt) for value, count in largest.collect()}
 
 
-def join_parents(
-    members: DataFrame,
-    parents: DataFrame,
-    key: str,
-    how: str,
-    crowded: Mapping[str, int] | None = None,
-    spread_by: Sequence[str] = (),
-) -> DataFrame:
-    """Give each member the columns of its parent; ``how`` is 'inner', 'left', 'right' or 'full'.
+@dataclass(frozen=True)
+class ParentJoin:
+    """A join that gives members the columns of their parent, and stays even when one parent has most members.
 
-    The members of a ``crowded`` key are spread over several tasks by their ``spread_by`` columns, and its parent
-    is repeated for each. Adaptive execution cannot do that here: it splits neither full outer joins nor joins
-    that reuse the partitioning of an earlier step.
+    ``crowded`` maps such keys, each of which must have a member, to a number of tasks. Their members are spread
+    over those by the ``spread_by`` columns, and their parent is repeated for each. Adaptive execution cannot do
+    that here: it splits neither full outer joins nor joins that reuse the partitioning of an earlier step.
     """
-    if not crowded:
-        return members.join(parents, key, how)
 
-    salts_of = F.map_from_arrays(F.lit(list(crowded)), F.lit(list(crowded.values())))
-    salts = F.coalesce(F.try_element_at(salts_of, F.col(key)), F.lit(1))
-    salted_members = members.withColumns(
-        {"_salt": F.pmod(F.hash(*(spread_by or members.columns)), salts), "_is_member": F.lit(True)}
-    )
-    salted_parents = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    joined = salted_members.join(salted_parents, [key, "_salt"], how)
-    if how in ("inner", "left"):
-        return joined.drop("_salt", "_is_member")
-
-    # A repeated parent that meets no member under one salt is childless only if it meets none under any.
-    childless = parents.where(salts > 1).join(members.where(salts > 1).select(key).distinct(), key, "left_anti")
-    matched = joined.where(F.col("_is_member") | (salts == 1)).drop("_salt", "_is_member")
-    return matched.unionByName(childless, allowMissingColumns=True)
+    key: str
+    crowded: Mapping[str, int]
+    spread_by: Sequence[str]
+
+    def __call__(self, members: DataFrame, parents: DataFrame, how: str, facts: DataFrame | None = None) -> DataFrame:
+        """Join with ``how`` as 'inner', 'left', 'right' or 'full', and left-join ``facts`` on the same key.
+
+        Both sides pick up the facts while they are partitioned by the key. After an outer join they no longer
+        are, and the facts would cost one more shuffle of the whole result.
+        """
+        on, members = [self.key, "_salt"] if self.crowded else [self.key], self._spread(members)
+        if facts is not None:
+            names = facts.drop(self.key).columns
+            packed = facts.select(self.key, F.struct(*names))
+            members = members.join(self._repeated(packed.toDF(self.key, "_member_facts")), on, "left")
+            parents = parents.join(packed.toDF(self.key, "_parent_facts"), self.key, "left")
+        joined = members.join(self._repeated(parents), on, how)
+        if self.crowded:
+            joined = joined.where(F.col("_is_member") | (self._salts() == 1)).drop("_salt", "_is_member")
+        if facts is None:
+            return joined
+        unpacked = {name: F.expr(f"coalesce(_member_facts, _parent_facts).{quoted(name)}") for name in names}
+        return joined.withColumns(unpacked).drop("_member_facts", "_parent_facts")
+
+    def _salts(self) -> Column:
+        return F.coalesce(looked_up(self.key, self.crowded).cast("int"), F.lit(1))
+
+    def _spread(self, members: DataFrame) -> DataFrame:
+        if not self.crowded:
+            return members
+        return members.withColumns({"_salt": F.pmod(F.xxhash64(*self.spread_by), self._salts()), "_is_member": F.lit(True)})
+
+    def _repeated(self, parents: DataFrame) -> DataFrame:
+        if not self.crowded:
+            return parents
+        return parents.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)))
 
 
 def presence_flags(df: DataFrame, key: str, listed_in: str, flags: Mapping[str, str]) -> DataFrame:
@@ -90,5 +107,5 @@ def repeat_rows(df: DataFrame, times: str, repeats_per_row: int = REPEATS_PER_RO
     count = F.col(times)
     runs = df.where(count > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), count, F.lit(repeats_per_row))))
     run = F.sequence("_from", F.least(count, F.col("_from") + (repeats_per_row - 1)))
-    dealt = runs.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    dealt = runs.repartition(df.sparkSession.sparkContext.defaultParallelism)
     return dealt.withColumn("_copy", F.explode(run)).drop(times, "_from", "_copy")

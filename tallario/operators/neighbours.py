@@ -164,7 +164,8 @@ class _Index:
             return pa.table(compare(left, right), schema.names) if left.num_rows and right.num_rows else nothing
 
         task = ["cell", "query_block", "point_block"]
-        tasks = int(visits.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        cores = visits.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, len(self.sizes)), math.ceil(sum(visitors.values()) / self.rows_per_block))
         left, right = (side.repartition(tasks, *task).groupBy(task) for side in (queries, points))
         return left.cogroup(right).applyInArrow(compare_blocks, schema)
 
@@ -224,7 +225,7 @@ def nearest_neighbours(
     are left out, and a returned distance is at most ``1 / reach`` times the true one.
     """
     # Of equal vectors only the first k can ever be chosen, so a large group of copies shrinks to k rows.
-    points = materialize(top_per_group(points, [FEATURES], ["id"], k, rank="_copy").drop("_copy"))
+    points = materialize(top_per_group(points, [F.xxhash64(FEATURES), FEATURES], ["id"], k, rank="_copy").drop("_copy"))
     if points.isEmpty():
         schema = StructType([queries.schema["query"]]).add("point", points.schema).add("distance", "double")
         return queries.sparkSession.createDataFrame([], schema)

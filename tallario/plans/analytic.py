@@ -17,10 +17,10 @@ from tallario.functions.arithmetic import total
 from tallario.functions.records import child_key, stunting_flag
 from tallario.operators import cleaning
 from tallario.operators.cleaning import BY_SPELLING, BY_VALUE, Reading, complete_cases, is_complete
-from tallario.operators.joins import join_all, join_parents, repeat_rows, union_all
+from tallario.operators.joins import repeat_rows, union_all
 from tallario.operators.profiling import with_losses
 from tallario.operators.ranking import first_per_key
-from tallario.plans.master import MASTER_TYPES, build_records, level_block
+from tallario.plans.master import MASTER_TYPES, blocks, build_records, join_within_levels
 from tallario.plans.publishing import publish_for_one_run, published_master
 from tallario.sources.csv_tables import PLAIN, PublishedTable
 from tallario.sources.delivery import Delivery, open_delivery
@@ -38,45 +38,38 @@ COPIES = "copies"
 EVERYTHING = "children_and_households"
 
 
-def _links(module: Module) -> tuple[str, ...]:
-    return (*module.keys, "hhid") if module == study.REC0111 else module.keys
-
-
 def decode_module(
     raw: DataFrame, module: Module, reading: Reading = BY_VALUE, variables: Iterable[Variable] = study.STUDY_VARIABLES
 ) -> DataFrame:
     """A module's row order, links and decoded ``variables``. Nothing else is read; an absent column is an error."""
     own = [variable for variable in variables if variable.module == module]
-    needed = dict.fromkeys([ROW_ORDER, *_links(module), *(variable.source for variable in own)])
+    needed = dict.fromkeys([ROW_ORDER, *module.links, *(variable.source for variable in own)])
     text = cleaning.select_required(cleaning.align_child_index(raw, module), list(needed), module.name)
-    decoded = cleaning.derive_variables(cleaning.clean_text(text, keys=_links(module)), own, reading)
-    return decoded.selectExpr(ROW_ORDER, *_links(module), *(variable.name for variable in own))
+    decoded = cleaning.derive_variables(cleaning.clean_text(text, keys=module.links), own, reading)
+    return decoded.selectExpr(ROW_ORDER, *module.links, *(variable.name for variable in own))
 
 
 def _joins(delivery: Delivery, tables: Mapping[Module, DataFrame]) -> dict[str, DataFrame]:
     """The result of each inner join, within the levels and then upwards. ``EVERYTHING`` is the last."""
-    households, women, children = (
-        join_all([table for module, table in tables.items() if module.level == level], keys, "inner")
-        for level, keys in study.LEVEL_KEYS.items()
-    )
-    child = study.LEVEL_KEYS[study.CHILD]
-    people = join_parents(children, women, "caseid", "inner", delivery.crowded_mothers, child)
+    levels = join_within_levels(tables, "inner")
+    households, women, children = (levels[level] for level in study.LEVEL_KEYS)
+    people = delivery.join_mothers(children, women, "inner")
     return {
         "household_modules": households,
         "woman_modules": women,
         "child_modules": children,
         "children_and_mothers": people,
-        EVERYTHING: join_parents(people, households, "hhid", "inner", delivery.crowded_households, child),
+        EVERYTHING: delivery.join_households(people, households, "inner"),
     }
 
 
 def complete_children(delivery: Delivery, modules: Iterable[Module] = study.STUDY_MODULES) -> DataFrame:
     """The children whose first row in each of ``modules`` has all of that module's study variables."""
-    tables = {
-        module: complete_cases(first_per_key(decode_module(raw, module), module.keys).drop(ROW_ORDER))
-        for module, raw in delivery.open(modules).items()
-    }
-    return _joins(delivery, tables)[EVERYTHING]
+
+    def first_if_complete(raw: DataFrame, module: Module) -> DataFrame:
+        return complete_cases(first_per_key(decode_module(raw, module), module.keys).drop(ROW_ORDER))
+
+    return _joins(delivery, delivery.open(modules, first_if_complete))[EVERYTHING]
 
 
 def analytic_rows(delivery: Delivery) -> DataFrame:
@@ -91,22 +84,24 @@ def direct_rows(delivery: Delivery) -> DataFrame:
     The earliest complete combination consists of each module's earliest complete row, so the modules are cut
     down before they are joined and repeated keys never multiply.
     """
-    tables = {}
-    for module, raw in delivery.open(study.STUDY_MODULES).items():
+
+    def first_complete(raw: DataFrame, module: Module) -> DataFrame:
         complete = complete_cases(decode_module(raw, module, BY_SPELLING))
-        tables[module] = first_per_key(complete, _links(module)).withColumnRenamed(ROW_ORDER, module.name)
-    children = _joins(delivery, tables)[EVERYTHING]
+        return first_per_key(complete, module.links).withColumnRenamed(ROW_ORDER, module.name)
+
+    children = _joins(delivery, delivery.open(study.STUDY_MODULES, first_complete))[EVERYTHING]
     keyed = children.withColumns({"llave_ninio": child_key(), TARGET: stunting_flag(unmeasured=0)})
     return first_per_key(keyed, CHILD_ID, [module.name for module in PRECEDENCE]).selectExpr(*ANALYTIC_COLUMNS)
 
 
 def _counted_joins(delivery: Delivery, variables: Iterable[Variable]) -> dict[str, DataFrame]:
     """``_joins`` of all rows. Equal rows are counted beforehand, so the joins multiply ``copies``, not rows."""
-    tables = {}
-    for module, raw in delivery.open(study.STUDY_MODULES).items():
+
+    def counted(raw: DataFrame, module: Module) -> DataFrame:
         decoded = decode_module(raw, module, BY_SPELLING, variables).drop(ROW_ORDER)
-        tables[module] = decoded.groupBy(decoded.columns).agg(F.count("*").alias(module.name))
-    joins = {}
+        return decoded.groupBy(decoded.columns).agg(F.count("*").alias(module.name))
+
+    tables, joins = delivery.open(study.STUDY_MODULES, counted), {}
     for name, joined in _joins(delivery, tables).items():
         counts = [module.name for module in tables if module.name in joined.columns]
         joins[name] = joined.withColumn(COPIES, F.expr(" * ".join(counts)))
@@ -178,7 +173,8 @@ def assembled_children(spark: SparkSession, folder: str) -> DataFrame:
 
 def _unplaced_records(delivery: Delivery) -> DataFrame:
     """Counts ``n`` that add up to the records which the master drops for lack of a household key."""
-    households, women, children = (level_block(delivery, level, study.BASE_MODULES) for level in study.LEVEL_KEYS)
+    levels = blocks(delivery, study.BASE_MODULES)
+    households, women, children = (levels[level] for level in study.LEVEL_KEYS)
     people = women.join(children.groupBy("caseid").count(), "caseid", "full")
     records = people.selectExpr("hhid", "coalesce(count, 1) AS n").union(households.selectExpr("hhid", "1 AS n"))
     return records.where("hhid IS NULL")

@@ -164,22 +164,22 @@ def _named(module: Module, figures: DataFrame, column: str = "module_name") -> D
 
 def duplicate_key_count(spark: SparkSession, folder: str) -> DataFrame:
     """Each module's blank keys, surplus rows, and keys whose repeated rows disagree."""
+
+    def audited(raw: DataFrame, module: Module) -> DataFrame:
+        return _named(module, profiling.audit_key(clean_text(raw.drop(ROW_ORDER)), module.delivered_keys))
+
     delivery = open_delivery(spark, folder)
-    audits = [
-        _named(module, profiling.audit_key(clean_text(raw.drop(ROW_ORDER)), module.delivered_keys))
-        for module, raw in delivery.open(delivery.modules).items()
-    ]
-    return union_all(audits)
+    return union_all(delivery.open(delivery.modules, audited).values())
 
 
 def approx_distinct_keys(spark: SparkSession, folder: str) -> DataFrame:
     """An estimate of each module's distinct keys, as a quick look at a very large delivery."""
+
+    def estimated(raw: DataFrame, module: Module) -> DataFrame:
+        return _named(module, profiling.estimate_keys(clean_text(raw.select(*module.delivered_keys))))
+
     delivery = open_delivery(spark, folder)
-    estimates = [
-        _named(module, profiling.estimate_keys(clean_text(raw.select(*module.delivered_keys))))
-        for module, raw in delivery.open(delivery.modules).items()
-    ]
-    return union_all(estimates)
+    return union_all(delivery.open(delivery.modules, estimated).values())
 
 
 def key_coverage(spark: SparkSession, folder: str) -> DataFrame:
@@ -211,5 +211,5 @@ def codebook_range_check(spark: SparkSession, folder: str) -> DataFrame:
     checked = {module: [name for name in names if (module.name, name) in ruled] for module, names in delivered.items()}
     counts = _cell_counts(delivery, {module: names for module, names in checked.items() if names})
     is_key = F.col("column_name").isin(*study.KEY_COLUMNS)
-    counts = counts.withColumn("value", F.when(is_key, cells.normalized_key("value")).otherwise(F.col("value")))
+    counts = counts.withColumn("value", F.when(is_key, cells.clean_key("value")).otherwise(F.col("value")))
     return profiling.check_ranges(counts, rules, COLUMN)

@@ -81,7 +81,7 @@ def _grouped_table(figures: DataFrame) -> DataFrame:
 
 def with_captions(pairs: DataFrame) -> DataFrame:
     """Add display labels for both variables of a correlation."""
-    return pairs.withColumns({f"{axis}_label": F.coalesce(cells.label_of(axis, CODE_CAPTIONS), axis) for axis in "xy"})
+    return pairs.withColumns({f"{axis}_label": F.coalesce(cells.looked_up(axis, CODE_CAPTIONS), axis) for axis in "xy"})
 
 
 def distribution_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tallario.plans.analytic import analytic_rows
 from tallario.plans.requests import valid_requests
 from tallario.sources.delivery import open_delivery
 from tallario.study import CHILD_ID
-from tallario.workspace import literal_table, materialize
+from tallario.workspace import literal_table, materialize_spread
 
 IDENTITY = tuple(f"id.{key}" for key in CHILD_ID)
 STANDARDIZED_NAMES = {"edad_meses": "z_edad", "peso_nacer_kg": "z_peso", "talla_madre_cm": "z_talla"}
@@ -30,7 +30,7 @@ def as_examples(children: DataFrame) -> DataFrame:
 
 def load_examples(spark: SparkSession, folder: str) -> DataFrame:
     """The delivery's examples, checkpointed so that the joins behind them run once."""
-    return materialize(as_examples(analytic_rows(open_delivery(spark, folder))))
+    return materialize_spread(as_examples(analytic_rows(open_delivery(spark, folder))))
 
 
 def encode_examples(spark: SparkSession, folder: str) -> tuple[Encoding, DataFrame]:

@@ -12,10 +12,10 @@ from tallario.functions import cells
 from tallario.functions.arithmetic import percent, total
 from tallario.functions.records import is_stunted
 from tallario.operators import geography
-from tallario.operators.cleaning import clean_text, complete_cases, derive_variables, select_required
+from tallario.operators.cleaning import clean_text, complete_cases, select_required
 from tallario.operators.geography import ANY_ZONE, CODES, LEVELS
 from tallario.operators.statistics import QUARTILES
-from tallario.plans.master import build_records, level_block
+from tallario.plans.master import blocks, build_records
 from tallario.plans.publishing import publish_for_one_run, published_master
 from tallario.sources.csv_tables import GZIP, write_csv
 from tallario.sources.delivery import open_delivery
@@ -68,9 +68,8 @@ def geo_report(
 
 def geocode_households(spark: SparkSession, folder: str) -> DataFrame:
     """Each household's department, province and district, with its zone and coordinates."""
-    households = level_block(open_delivery(spark, folder), study.HOUSEHOLD, [study.RECH0]).where("hhid IS NOT NULL")
-    located = locate(derive_variables(households, study.VARIABLES, prefixed=True))
-    return located.select("hhid", *CODES, *LEVELS.values(), "zona", "lat", "lon")
+    households = blocks(open_delivery(spark, folder), [study.RECH0], study.VARIABLES)[study.HOUSEHOLD]
+    return locate(households.where("hhid IS NOT NULL")).select("hhid", *CODES, *LEVELS.values(), "zona", "lat", "lon")
 
 
 def geo_coverage(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.functions.records import child_key, record_level, stunting_flag
-from tallario.operators.cleaning import derive_variables, reorder_columns, tidy_module
-from tallario.operators.joins import join_all, join_parents
+from tallario.operators.cleaning import clean_text, derive_variables, reorder_columns, tidy_module
+from tallario.operators.joins import join_all
 from tallario.operators.ranking import first_per_key
 from tallario.plans.rosters import household_flags
 from tallario.sources.delivery import Delivery, open_delivery
-from tallario.study import CHILD, HOUSEHOLD, ROW_ORDER, TARGET, WOMAN, Module
+from tallario.study import CHILD, HOUSEHOLD, ROW_ORDER, TARGET, WOMAN, Module, Variable
 
 RECORD_COLUMNS = ("caseid", "hhid", "ninio_idx", "llave_ninio", "nivel_registro")
 FLAG_COLUMNS = (*study.ROSTER_FLAGS.values(), study.FLAG_TOTAL)
@@ -34,17 +35,29 @@ MASTER_TYPES = {
 }
 
 
-def level_block(delivery: Delivery, level: str, modules: Sequence[Module] | None = None) -> DataFrame:
-    """One wide row per key of the level's base module, with the first row that each module has for that key."""
-    chosen = [module for module in modules or delivery.modules if module.level == level]
-    tables = []
-    for module, raw in delivery.open(sorted(chosen, key=lambda module: module not in study.BASE_MODULES)).items():
-        if module == study.REC0111:
-            table = tidy_module(fill_household_key(raw), module, links=("caseid", "hhid"))
-        else:
-            table = tidy_module(raw, module, links=module.delivered_keys)
-        tables.append(first_per_key(table, module.keys).drop(ROW_ORDER))
-    return join_all(tables, study.LEVEL_KEYS[level], "left")
+def blocks(delivery: Delivery, modules: Sequence[Module], variables: Sequence[Variable] = ()) -> dict[str, DataFrame]:
+    """Per level, one wide row for each key of its base module, with the first row that each module has for it."""
+
+    def first_rows(raw: DataFrame, module: Module) -> DataFrame:
+        table = tidy_module(fill_household_key(raw) if module == study.BRIDGE else raw, module)
+        first = first_per_key(table, module.keys).drop(ROW_ORDER)
+        return derive_variables(first, variables, prefixed=True)
+
+    tables = delivery.open(sorted(modules, key=lambda module: module not in study.BASE_MODULES), first_rows)
+    return join_within_levels(tables, "left")
+
+
+def join_within_levels(tables: Mapping[Module, DataFrame], how: str) -> dict[str, DataFrame]:
+    """The tables of each level joined to the first of them on the level's keys."""
+    by_level = defaultdict(list)
+    for module, table in tables.items():
+        by_level[module.level].append(table)
+    return {level: join_all(own, study.LEVEL_KEYS[level], how) for level, own in by_level.items()}
+
+
+def _block(spark: SparkSession, folder: str, level: str) -> DataFrame:
+    delivery = open_delivery(spark, folder)
+    return blocks(delivery, [module for module in delivery.modules if module.level == level])[level]
 
 
 def fill_household_key(women: DataFrame) -> DataFrame:
@@ -56,37 +69,22 @@ def fill_household_key(women: DataFrame) -> DataFrame:
     return clean_text(women, candidates, keys=candidates).withColumn("hhid", F.coalesce(*candidates)).drop(copy)
 
 
-def link_levels(
-    delivery: Delivery, households: DataFrame, women: DataFrame, children: DataFrame, flags: DataFrame | None = None
-) -> DataFrame:
+def link_levels(delivery: Delivery, levels: Mapping[str, DataFrame], flags: DataFrame | None = None) -> DataFrame:
     """Join the three blocks, keeping parents without descendants, and give each record its level and child key.
 
     Only the women's block leads to a household, so records that it cannot place are dropped before the joins.
     """
-    women = women.where("hhid IS NOT NULL")
-    households = households.where("hhid IS NOT NULL")
-    people = join_parents(children, women, "caseid", "right", delivery.crowded_mothers, ["ninio_idx"])
-    layout = {"crowded": delivery.crowded_households, "spread_by": study.LEVEL_KEYS[CHILD]}
-
-    # Both sides are already partitioned by household here. After the outer join they no longer are, and the
-    # flags would cost one more shuffle of the whole wide table.
-    if flags is not None:
-        packed = flags.select("hhid", F.struct(*FLAG_COLUMNS))
-        people = join_parents(people, packed.toDF("hhid", "_people_flags"), "hhid", "left", **layout)
-        households = households.join(packed.toDF("hhid", "_household_flags"), "hhid", "left")
-    records = join_parents(people, households, "hhid", "full", **layout)
-    if flags is not None:
-        unpacked = {name: F.expr(f"coalesce(_people_flags.{name}, _household_flags.{name}, 0)") for name in FLAG_COLUMNS}
-        records = records.withColumns(unpacked).drop("_people_flags", "_household_flags")
-    return records.withColumns({"llave_ninio": child_key(), "nivel_registro": record_level()})
+    households, women = (levels[level].where("hhid IS NOT NULL") for level in (HOUSEHOLD, WOMAN))
+    people = delivery.join_mothers(levels[CHILD], women, "right")
+    records = delivery.join_households(people, households, "full", facts=flags)
+    unlisted_as_zero = {} if flags is None else {name: F.expr(f"coalesce({name}, 0)") for name in FLAG_COLUMNS}
+    return records.withColumns({"llave_ninio": child_key(), "nivel_registro": record_level(), **unlisted_as_zero})
 
 
 def build_records(delivery: Delivery, modules: Sequence[Module], with_flags: bool = False) -> DataFrame:
     """The master's rows with the columns that ``modules``, which must include the base modules, can supply."""
-    delivery.open(modules)
-    blocks = [level_block(delivery, level, modules) for level in (HOUSEHOLD, WOMAN, CHILD)]
     flags = household_flags(delivery.roster_files()) if with_flags else None
-    records = derive_variables(link_levels(delivery, *blocks, flags), study.VARIABLES, prefixed=True)
+    records = link_levels(delivery, blocks(delivery, modules, study.VARIABLES), flags)
     return records.withColumn(TARGET, stunting_flag()) if "haz_score" in records.columns else records
 
 
@@ -102,17 +100,17 @@ def clean_module(spark: SparkSession, folder: str, module: Module = study.REC011
 
 def household_block(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per household. Modules that list its members contribute their first row."""
-    return level_block(open_delivery(spark, folder), HOUSEHOLD)
+    return _block(spark, folder, HOUSEHOLD)
 
 
 def woman_block(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per woman, with the key that leads to the household."""
-    return level_block(open_delivery(spark, folder), WOMAN)
+    return _block(spark, folder, WOMAN)
 
 
 def child_block(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per child, with the modules' differently named indexes aligned."""
-    return level_block(open_delivery(spark, folder), CHILD)
+    return _block(spark, folder, CHILD)
 
 
 def record_hierarchy(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,10 @@
 """The annotation of form submissions in DuckDB SQL."""
 
+# Parquet's statistics leave NaN out and can settle a range test on their own, so NaN is tested apart.
 CHECKED_REQUESTS = """
 SELECT DISTINCT *,
-       (edad_meses BETWEEN 0 AND 59 AND peso_nacer_kg BETWEEN 0.5 AND 6 AND talla_madre_cm BETWEEN 100 AND 200) IS TRUE
-           AS valid
+       (edad_meses BETWEEN 0 AND 59 AND peso_nacer_kg BETWEEN 0.5 AND 6 AND talla_madre_cm BETWEEN 100 AND 200
+        AND NOT isnan(peso_nacer_kg + talla_madre_cm)) IS TRUE AS valid
 FROM scoring_requests
 """
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.errors import MissingColumnsError
+from tallario.functions.cells import looked_up
 from tallario.operators.cleaning import clean_text
-from tallario.operators.joins import crowded_keys, union_all
+from tallario.operators.joins import ROWS_PER_SALT, ParentJoin, crowded_keys, union_all
+from tallario.operators.ranking import first_per_key
 from tallario.sources import csv_files, files
 from tallario.sources.csv_tables import read_csv
 from tallario.study import Module
@@ -62,10 +64,13 @@ class Delivery(ABC):
             self._tables[name] = self._read(name, paths)
         return self._tables[name]
 
-    def open(self, modules: Iterable[Module]) -> dict[Module, DataFrame]:
-        """Several modules as delivered. Their listings and schemas are fetched side by side."""
+    def open(
+        self, modules: Iterable[Module], prepare: Callable[[DataFrame, Module], DataFrame] = lambda raw, _: raw
+    ) -> dict[Module, DataFrame]:
+        """Several modules, each passed through ``prepare``. They are listed and planned side by side."""
         modules = list(modules)
-        return dict(zip(modules, concurrently(self.spark, self.table, [module.name for module in modules])))
+        prepared = concurrently(self.spark, lambda module: prepare(self.table(module.name), module), modules)
+        return dict(zip(modules, prepared))
 
     def roster_files(self) -> DataFrame:
         """One row of ``(file_path, roster, csv_text)`` per roster file; none if no roster was delivered."""
@@ -79,25 +84,27 @@ class Delivery(ABC):
         return self.table(name) if self.has(name) else literal_table(self.spark, [], schema)
 
     @cached_property
-    def crowded_mothers(self) -> dict[str, int]:
-        """The women's keys, such as placeholders, under which very many children are filed."""
-        return self._crowded(study.REC44, "caseid")
+    def join_mothers(self) -> ParentJoin:
+        """The join of children to mothers, prepared for keys, such as placeholders, with very many children."""
+        return ParentJoin("caseid", self._crowded(study.REC44, "caseid"), study.LEVEL_KEYS[study.CHILD])
 
     @cached_property
-    def crowded_households(self) -> dict[str, int]:
-        """The households that gather very many women, or the children of a crowded mother."""
-        crowded = self._crowded(study.REC0111, "hhid")
-        if mothers := self.crowded_mothers:
-            women = clean_text(self.table(study.REC0111.name).select(study.ROW_ORDER, "caseid", "hhid"))
-            homes = women.where(F.col("caseid").isin(list(mothers))).dropna().groupBy("caseid")
-            for mother, household in homes.agg(F.min_by("hhid", study.ROW_ORDER)).collect():
-                crowded[household] = crowded.get(household, 0) + mothers[mother]
-        return crowded
+    def join_households(self) -> ParentJoin:
+        """The join of women and their children to households, prepared for keys with very many of either."""
+        suspects, mothers, crowded = self._crowded(study.BRIDGE, "hhid"), self.join_mothers.crowded, {}
+        if suspects or mothers:
+            links = clean_text(self.table(study.BRIDGE.name).select(study.ROW_ORDER, *study.BRIDGE.links))
+            women = first_per_key(links, study.BRIDGE.keys).where("hhid IS NOT NULL")
+            involved = women.where(F.col("hhid").isin(list(suspects)) | F.col("caseid").isin(list(mothers)))
+            for_children = F.sum(looked_up("caseid", mothers)) if mothers else F.lit(None)
+            tasks = F.ceil(F.count("*") / ROWS_PER_SALT + F.coalesce(for_children, F.lit(0)))
+            crowded = dict(involved.groupBy("hhid").agg(tasks).collect())
+        return ParentJoin("hhid", crowded, study.LEVEL_KEYS[study.CHILD])
 
     def _crowded(self, module: Module, key: str) -> dict[str, int]:
         if sum(files.total_size(self.spark, path) for path in self._paths(module.name)) <= SMALL_MODULE_BYTES:
             return {}
-        return crowded_keys(clean_text(self.table(module.name).select(key)), key)
+        return crowded_keys(clean_text(self.table(module.name).select(key)), key, ROWS_PER_SALT)
 
 
 class ParquetDelivery(Delivery):

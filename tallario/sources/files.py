@@ -70,6 +70,9 @@ def _write(spark: SparkSession, path: str, content: bytes) -> None:
 
 def _read(spark: SparkSession, path: str) -> bytes:
     system, location = _locate(spark, path)
+    if system.getUri().getScheme() == "file":
+        # Hadoop keeps a hidden checksum beside a local file, and would refuse one that was edited by hand.
+        system = system.getRawFileSystem()
     with closing(system.open(location)) as stream:
         return bytes(stream.readAllBytes())
 

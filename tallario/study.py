@@ -38,6 +38,11 @@ class Module:
         """The key columns as the delivered file names them."""
         return ("caseid", self.index) if self.index else self.keys
 
+    @property
+    def links(self) -> tuple[str, ...]:
+        """The columns on which the module is joined, to its own level or to the one above."""
+        return (*self.keys, "hhid") if self == BRIDGE else self.keys
+
 
 RECH0 = Module("rech0", HOUSEHOLD, "h0")
 RECH23 = Module("rech23", HOUSEHOLD, "rech23")
@@ -51,6 +56,8 @@ REC44 = Module("rec44", CHILD, "c44", "hwidx")
 MODULES = (RECH0, RECH23, RECH5, REC0111, REC42, REC41, REC43, REC44)
 # These decide which households, women and children exist; other modules only add columns.
 BASE_MODULES = (RECH0, REC0111, REC44)
+# The only module that says which household a woman belongs to.
+BRIDGE = REC0111
 # These hold the outcome and the model inputs.
 STUDY_MODULES = (RECH0, RECH23, REC0111, REC42, REC41, REC44)
 

@@ -46,6 +46,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_spread(df: DataFrame) -> DataFrame:
+    """``materialize`` with a partition for every core, for rows that are few in bytes but costly to work on."""
+    rows, cores = materialize(df), df.sparkSession.sparkContext.defaultParallelism
+    return rows if rows.rdd.getNumPartitions() >= cores else materialize(rows.repartition(cores))
+
+
 def stage_table(df: DataFrame, purpose: str) -> DataFrame:
     """Compute ``df`` once into Parquet. Unlike a checkpoint, readers then pay only for the columns they use."""
     path = scratch_folder(df.sparkSession, purpose)

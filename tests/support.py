@@ -14,6 +14,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallario.study import MODULES
+
+TABLES = (*(module.name for module in MODULES), "roster_files", "codebooks", "scoring_requests", "holdout_cases")
+
 
 def shared_delivery(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
@@ -69,12 +73,32 @@ def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
 
 
 def write_delivery(folder: Path, **tables: Iterable[Mapping]) -> str:
-    """Write a delivery with the shared tables' columns. Unnamed cells are null and unnamed tables are empty."""
+    """Write a delivery with the shared tables' columns. Unnamed cells are null and unnamed tables are empty.
+
+    Rows are numbered in the order given but stored in reverse, so that nothing can rely on their physical order.
+    """
     folder.mkdir(parents=True, exist_ok=True)
-    template = Path(shared_delivery("sf0.001"))
-    others = ("roster_files", "codebooks", "scoring_requests", "holdout_cases")
-    for name in (*(path.stem for path in template.glob("rec*.parquet")), *others):
+    for name in TABLES:
         rows = [{"src_row": place, **row} for place, row in enumerate(tables.get(name, ()))]
-        schema = pq.read_schema(template / f"{name}.parquet")
+        schema = pq.read_schema(Path(shared_delivery("sf0.001")) / f"{name}.parquet")
         pq.write_table(pa.Table.from_pylist(rows[::-1], schema), folder / f"{name}.parquet")
     return str(folder)
+
+
+def family(household: str, line: str = "2", index: str = "1", **cells: str | None) -> dict[str, list[dict]]:
+    """One complete child's row in each of the six study modules, with ``cells`` in place of the usual answers."""
+    caseid = f"{household}  {line}"
+    modules = {
+        "rech0": {"hhid": household, "hv025": "1", "ubigeo": "150101"},
+        "rech23": {"hhid": household, "hv201": "11", "hv205": "11", "hv270": "3"},
+        "rec0111": {"caseid": caseid, "hhid": household, "v106": "2"},
+        "rec42": {"caseid": caseid, "v438": "1520"},
+        "rec41": {"caseid": caseid, "midx": index, "m19": "3200"},
+        "rec44": {"caseid": caseid, "hwidx": index, "hw1": "24", "hw70": "-150"},
+    }
+    return {name: [{column: cells.get(column, cell) for column, cell in row.items()}] for name, row in modules.items()}
+
+
+def together(*deliveries: Mapping[str, list[dict]]) -> dict[str, list[dict]]:
+    """The rows of several partial deliveries, table by table, in order."""
+    return {name: [row for tables in deliveries for row in tables.get(name, [])] for name in TABLES}
