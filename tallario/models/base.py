@@ -27,7 +27,7 @@ class Model(ABC):
         return self.score(rows).withColumn("prediction", F.expr("int(probability > 0.5)"))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the model into ``folder``, replacing an earlier one."""
+        """Write the model into a new ``folder``."""
         files.write_arrays(spark, f"{folder}/{PARAMETERS}", vars(self))
 
     @classmethod

@@ -92,7 +92,7 @@ class Boosting:
 
     def class_weights(self, training: TrainingSet) -> ClassWeights:
         """The weights of negative and positive rows."""
-        ratio = training.sizes_before_oversampling.ratio_weights
+        ratio = training.real_sizes.ratio_weights
         return {None: UNWEIGHTED, "balanced": training.sizes.balanced_weights, "ratio": ratio}[self.weighting]
 
     def fit(self, training: TrainingSet) -> BoostedTrees:

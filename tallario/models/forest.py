@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import logging
+import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -12,56 +15,78 @@ from pyspark.sql import functions as F
 from tallario.functions.vectors import FEATURES
 from tallario.models.base import Model
 from tallario.models.training_set import TrainingSet
+from tallario.sources import files
 from tallario.study import SEED
+from tallario.workspace import concurrently
+
+log = logging.getLogger(__name__)
 
 # The greatest depth that MLlib supports.
 UNPRUNED = 30
 
+# MLlib ships all the trees of a forest to every task at every level. Several smaller forests, grown side by side
+# in fewer tasks each, make the same kind of model in less than half the time.
+GROVES = 4
+
 
 @dataclass(frozen=True)
 class ForestModel(Model):
-    """The mean over the trees of the weighted share of positives in a row's leaf."""
+    """The mean over all trees of the weighted share of positives in a row's leaf."""
 
-    forest: RandomForestClassificationModel
+    groves: Sequence[RandomForestClassificationModel]
 
     def score(self, rows: DataFrame) -> DataFrame:
-        forest = self.forest
-        columns = {forest.featuresCol: "_vector", forest.rawPredictionCol: "", forest.predictionCol: ""}
-        scored = forest.transform(rows.withColumn("_vector", array_to_vector(F.col(FEATURES))), columns)
-        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop("_vector")
+        scored = rows.withColumns({"_vector": array_to_vector(F.col(FEATURES)), "_votes": F.lit(0.0)})
+        for grove in self.groves:
+            unused = dict.fromkeys([grove.probabilityCol, grove.predictionCol], "")
+            voted = grove.transform(scored, {grove.featuresCol: "_vector", grove.rawPredictionCol: "_own", **unused})
+            scored = voted.withColumn("_votes", F.col("_votes") + vector_to_array(F.col("_own"))[1]).drop("_own")
+        trees = sum(grove.getNumTrees for grove in self.groves)
+        return scored.withColumn("probability", F.col("_votes") / trees).drop("_vector", "_votes")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.forest.write().overwrite().save(f"{folder}/forest")
+        for number, grove in enumerate(self.groves):
+            grove.save(f"{folder}/grove-{number}")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> ForestModel:
-        return cls(RandomForestClassificationModel.load(f"{folder}/forest"))
+        return cls([RandomForestClassificationModel.load(grove.path) for grove in files.listing(spark, folder)])
 
 
 @dataclass(frozen=True)
 class Forest:
     """Gini trees, each grown on its own resample and choosing among the square root of the slots at each split.
 
-    With ``trees=1`` it is a single tree on all rows and slots. Unpruned trees grow with the data, so raise
-    ``min_leaf_share`` for very large tables: a tree then has at most ``1 / min_leaf_share`` leaves.
+    With ``trees=1`` it is a single tree on all rows and slots. Unpruned trees grow with the data, but a model has
+    to fit in memory. So once there are more rows per tree than ``most_leaves`` allows, the leaves get a minimum
+    size that keeps their total within it; every row is still learned from.
     """
 
     trees: int = 100
     max_depth: int = UNPRUNED
     bins: int = 64
-    min_leaf_share: float = 0.0
+    most_leaves: int = 10_000_000
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        grower = RandomForestClassifier(
-            numTrees=self.trees,
-            bootstrap=self.trees > 1,
-            featureSubsetStrategy="sqrt" if self.trees > 1 else "all",
-            maxDepth=self.max_depth,
-            maxBins=self.bins,
-            minWeightFractionPerNode=self.min_leaf_share,
-            weightCol="weight",
-            cacheNodeIds=True,
-            seed=self.seed,
-        )
-        return ForestModel(grower.fit(training.for_mllib(training.sizes.balanced_weights)))
+        leaf_rows = math.ceil(sum(training.sizes) * self.trees / self.most_leaves)
+        if leaf_rows > 1:
+            log.warning("to stay within %d leaves, each gets at least %d rows", self.most_leaves, leaf_rows)
+        groves = min(GROVES, self.trees)
+        rows = training.merged(groves).for_mllib(training.sizes.balanced_weights)
+
+        def grow(grove: int) -> RandomForestClassificationModel:
+            return RandomForestClassifier(
+                numTrees=len(range(grove, self.trees, groves)),
+                bootstrap=self.trees > 1,
+                featureSubsetStrategy="sqrt" if self.trees > 1 else "all",
+                maxDepth=self.max_depth,
+                maxBins=self.bins,
+                minInstancesPerNode=leaf_rows,
+                weightCol="weight",
+                cacheNodeIds=True,
+                # MLlib adds the partition's number to the seed, so the groves' seeds keep that far apart.
+                seed=self.seed + grove * training.shards,
+            ).fit(rows)
+
+        return ForestModel(concurrently(rows.sparkSession, grow, range(groves)))

@@ -53,7 +53,7 @@ class RadialSvm:
 
     cost: float = 1.0
     frequencies: int = 128
-    max_iterations: int = 100
+    tolerance: float = 1e-3
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> KernelModel:
@@ -64,7 +64,7 @@ class RadialSvm:
 
         lifted = _with_features(training, map_matrix(lambda x: fourier_features(x, frequencies), "array<double>"))
         separator = LinearSVC(
-            regParam=1 / (self.cost * rows), maxIter=self.max_iterations, standardization=False, weightCol="weight"
+            regParam=1 / (self.cost * rows), tol=self.tolerance, standardization=False, weightCol="weight"
         ).fit(lifted.for_mllib(training.sizes.balanced_weights))
         normal = separator.coefficients.toArray()
 

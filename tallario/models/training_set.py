@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallario.errors import TrainingDataError
@@ -60,7 +60,7 @@ class ClassSizes(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of ``(id, label, features, shard)``.
+    """Checkpointed rows of ``(id, label, features, shard)``. ``real_sizes`` leaves out any synthetic ones.
 
     A row's shard and its place there follow from its id alone. Every shard is thus a uniform sample of the whole,
     and a model comes out the same on any cluster and after any lost task.
@@ -70,22 +70,31 @@ class TrainingSet:
     shards: int
     width: int
     sizes: ClassSizes
-    sizes_before_oversampling: ClassSizes
+    real_sizes: ClassSizes
 
     @classmethod
-    def of(
-        cls, examples: DataFrame, before_oversampling: ClassSizes | None = None, most_shard_rows: int = MOST_SHARD_ROWS
-    ) -> TrainingSet:
+    def of(cls, examples: DataFrame, most_shard_rows: int = MOST_SHARD_ROWS) -> TrainingSet:
         """Lay out examples with a unique ``id``, a 0/1 ``label`` and ``features``. Both classes must occur."""
-        *counts, width = examples.selectExpr("count_if(label = 0)", "count_if(label = 1)", "max(size(features))").first()
-        sizes = ClassSizes(*counts)
+        sizes = ClassSizes.count(examples)
+        return cls.of_counted(examples, sizes, sizes, most_shard_rows)
+
+    @classmethod
+    def of_counted(
+        cls, examples: DataFrame, sizes: ClassSizes, real_sizes: ClassSizes, most_shard_rows: int = MOST_SHARD_ROWS
+    ) -> TrainingSet:
+        """``of`` for examples whose class sizes are known, and which therefore need to be computed only once."""
         if not all(sizes):
             raise TrainingDataError(f"fitting needs rows of both classes, but got {sizes}")
         shards = max(math.ceil(sum(sizes) / most_shard_rows), min(USUAL_SHARDS, sum(sizes) // FEWEST_SHARD_ROWS))
-        shard = F.pmod(random_bits(SEED, "shard", "id"), F.lit(shards)).cast("int").alias("shard")
-        dealt = examples.select("id", "label", FEATURES, shard).repartitionById(shards, "shard")
-        rows = materialize(dealt.sortWithinPartitions(random_bits(SEED, "place", "id"), "id"))
-        return cls(rows, shards, width, sizes, before_oversampling or sizes)
+        rows = _dealt(examples, F.pmod(random_bits(SEED, "shard", "id"), F.lit(shards)), shards)
+        return cls(rows, shards, len(rows.first()[FEATURES]), sizes, real_sizes)
+
+    def merged(self, factor: int) -> TrainingSet:
+        """The same rows with every ``factor`` shards joined into one."""
+        shards = math.ceil(self.shards / factor)
+        if shards == self.shards:
+            return self
+        return replace(self, rows=_dealt(self.rows, F.col("shard") % shards, shards), shards=shards)
 
     def for_mllib(self, weights: ClassWeights = UNWEIGHTED) -> DataFrame:
         """The rows with the ``features``, ``label`` and ``weight`` columns that MLlib estimators take."""
@@ -122,6 +131,11 @@ class TrainingSet:
         return _add(partials.toArrow())
 
 
+def _dealt(examples: DataFrame, shard: Column, shards: int) -> DataFrame:
+    rows = examples.select("id", "label", FEATURES, shard.cast("int").alias("shard")).repartitionById(shards, "shard")
+    return materialize(rows.sortWithinPartitions(random_bits(SEED, "place", "id"), "id"))
+
+
 def _partial_sum(part: int, sums: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"part": [part], "sums": as_vectors(np.asarray(sums, np.float64).reshape(1, -1))})
 

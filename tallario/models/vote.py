@@ -34,7 +34,7 @@ class VoteModel(Model):
         return numbered.join(votes, "query").drop("query")
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.examples.write.mode("overwrite").parquet(f"{folder}/examples")
+        self.examples.write.parquet(f"{folder}/examples")
         files.write_arrays(spark, f"{folder}/{PARAMETERS}", {"k": self.k})
 
     @classmethod

@@ -1,16 +1,17 @@
 """A nearest-neighbour join that never pairs all queries with all points.
 
-The points are cut into cells by a k-d tree fitted on a sample. A query first visits its own cell, whose k-th
-nearest point bounds how far away its true neighbours can be. It then visits only the cells whose bounding boxes
-lie within that distance. Both visits are shuffles on the cell; a cell with too many points or too many visitors
-is divided among tasks, so that each task compares two blocks of bounded size.
+The points are cut into cells by a k-d tree fitted on a sample of bounded size. A query first visits its own cell,
+whose k-th nearest point bounds how far away its true neighbours can be. It then visits only the cells whose
+bounding boxes lie within that distance, about three on the study's data. Both visits are shuffles on the cell. A
+cell with too many points or too many visitors is divided, so that a task compares two blocks of bounded size.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +21,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallario.functions.arithmetic import random_fraction
+from tallario.functions.cells import looked_up
 from tallario.functions.vectors import FEATURES, as_matrix, map_matrix
 from tallario.operators.ranking import top_per_group
 from tallario.workspace import materialize
@@ -33,6 +35,21 @@ SAMPLE_PER_CELL = 32
 ROWS_PER_BLOCK = 16_384
 DISTANCES_AT_ONCE = 1 << 18
 
+# How much a cut through empty space is preferred. Few searches cross the gap between an indicator's 0 and 1.
+GAP_PREFERENCE = 20
+
+
+class _Pairs(NamedTuple):
+    """Query rows, the points or cells that they are near to, and how near."""
+
+    query: np.ndarray
+    target: np.ndarray
+    distance: np.ndarray
+
+    @classmethod
+    def joined(cls, parts: list[tuple]) -> _Pairs:
+        return cls(*map(np.concatenate, zip(*parts)))
+
 
 @dataclass(frozen=True)
 class _Cells:
@@ -44,24 +61,28 @@ class _Cells:
 
     @classmethod
     def fit(cls, sample: np.ndarray, most: int, fewest: int) -> _Cells:
-        """Halve at the mean of the most varied slot, down to cells of ``fewest`` to ``most`` sampled points."""
+        """Keep cutting at the mean of a varied slot, down to cells of ``fewest`` to ``most`` sampled points."""
         nodes, pending = [], [sample]
         while len(nodes) < len(pending):
             number = len(nodes)
             points, pending[number] = pending[number], None
-            above = points > points.mean(axis=0)
-            smaller_side = np.minimum(above.sum(axis=0), (~above).sum(axis=0))
-            variety = np.where(smaller_side >= fewest, points.var(axis=0), 0.0)
-            if len(points) <= most or not variety.any():
+            centre = points.mean(axis=0)
+            above = points > centre
+            usable = np.flatnonzero(np.minimum(above.sum(axis=0), (~above).sum(axis=0)) >= fewest)
+            if len(points) <= most or not usable.size:
                 nodes.append((0, np.inf, number))
-            else:
-                slot = variety.argmax()
-                nodes.append((slot, points.mean(axis=0)[slot], len(pending)))
-                pending += [points[~above[:, slot]], points[above[:, slot]]]
+                continue
+            gap = points.min(axis=0, where=above, initial=np.inf) - points.max(axis=0, where=~above, initial=-np.inf)
+            slot = usable[np.argmax(points.var(axis=0)[usable] * (1 + GAP_PREFERENCE * gap[usable] ** 2))]
+            nodes.append((slot, centre[slot], len(pending)))
+            pending += [points[~above[:, slot]], points[above[:, slot]]]
         return cls(*map(np.array, zip(*nodes)))
 
-    def home(self, x: np.ndarray) -> np.ndarray:
-        """The cell that each vector falls in."""
+    def home(self) -> Column:
+        """The cell that a row's features fall in."""
+        return map_matrix(self._descend, "bigint") if len(self.left) > 1 else F.lit(0).cast("bigint")
+
+    def _descend(self, x: np.ndarray) -> np.ndarray:
         node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
         while (self.left[node] != node).any():
             node = self.left[node] + (x[rows, self.slot[node]] > self.cut[node])
@@ -76,28 +97,32 @@ class _Cells:
                 boxes[node] = np.array([corners.min(axis=0), corners.max(axis=0)])
         return np.array([boxes[node] for node in range(len(self.left))])
 
-    def within(self, boxes: np.ndarray, x: np.ndarray, radius: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell that some vectors have within their ``radius``, and the rows of those vectors."""
-        pending = [(0, np.arange(len(x)))]
+    def within(self, boxes: np.ndarray, x: np.ndarray, radius: np.ndarray) -> _Pairs:
+        """The cells whose boxes each vector has within its ``radius``."""
+        found, pending = [], [(0, np.arange(len(x)))]
         while pending:
             node, rows = pending.pop()
-            outside = x[rows] - np.clip(x[rows], *boxes[node])
-            rows = rows[np.linalg.norm(outside, axis=1) <= radius[rows]]
-            if rows.size and self.left[node] == node:
-                yield node, rows
-            elif rows.size:
-                pending += [(self.left[node], rows), (self.left[node] + 1, rows)]
+            distance = np.linalg.norm(x[rows] - np.clip(x[rows], *boxes[node]), axis=1)
+            near = distance <= radius[rows]
+            if self.left[node] == node:
+                found.append((rows[near], np.full(near.sum(), node), distance[near]))
+            elif near.any():
+                pending += [(self.left[node], rows[near]), (self.left[node] + 1, rows[near])]
+        return _Pairs.joined(found)
+
 
+def _closest(visitors: pa.Table, block: pa.Table, k: int) -> _Pairs:
+    """The k nearest points of a block within each visitor's radius, and all that tie with them."""
+    x, radius = as_matrix(visitors[FEATURES]), visitors["radius"].to_numpy()
+    points = as_matrix(block["point"].combine_chunks().field(FEATURES))
 
-def _closest(x: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Query row, point row and distance of the k nearest points within each query's radius, ties included."""
     # A matrix product finds the candidates fast but loses digits, so it gets some slack and they are remeasured.
     norms, doubled = (points**2).sum(axis=1), -2 * points.T
     step, found = max(1, DISTANCES_AT_ONCE // len(points)), []
     for start in range(0, len(x), step):
         chunk, limit = x[start : start + step], radius[start : start + step] ** 2
         own = (chunk**2).sum(axis=1)
-        slack = 100 * TIE * (1 + own + norms.max())
+        slack = 10 * TIE * (1 + own + norms.max())
         squares = chunk @ doubled
         squares += norms
         near = squares <= (limit - own + slack)[:, None]
@@ -107,12 +132,7 @@ def _closest(x: np.ndarray, points: np.ndarray, k: int, radius: np.ndarray) -> t
             near[crowded] = squares[crowded] <= (kth + slack[crowded])[:, None]
         rows, columns = np.divmod(np.flatnonzero(near), len(points))
         found.append((start + rows, columns, np.linalg.norm(chunk[rows] - points[columns], axis=1)))
-    return tuple(map(np.concatenate, zip(*found)))
-
-
-def _blocks_per_cell(sizes: Mapping[int, int], rows_per_block: int) -> Column:
-    crowded = [f"{cell}L, {math.ceil(rows / rows_per_block)}" for cell, rows in sizes.items() if rows > rows_per_block]
-    return F.expr(f"coalesce(try_element_at(map({', '.join(crowded)}), cell), 1)" if crowded else "1")
+    return _Pairs.joined(found)
 
 
 @dataclass(frozen=True)
@@ -126,36 +146,38 @@ class _Index:
     rows_per_block: int
 
     @classmethod
-    def build(cls, points: DataFrame, k: int, points_per_cell: int, rows_per_block: int) -> _Index:
-        rows, per_cell = points.count(), max(SAMPLE_PER_CELL, 4 * k)
+    def build(cls, points: DataFrame, rows: int, k: int, points_per_cell: int, rows_per_block: int) -> _Index:
+        per_cell = max(SAMPLE_PER_CELL, 4 * k)
         wanted = per_cell * min(math.ceil(rows / points_per_cell), MOST_CELLS)
         sampled = points.where(random_fraction(0, "cells", "id") < wanted / rows).select(FEATURES)
         sample = np.unique(as_matrix(sampled.toArrow()[FEATURES]), axis=0)
         cells = _Cells.fit(sample, most=2 * per_cell, fewest=k)
 
-        placed = points.select(_home_cell(cells).alias("cell"), F.struct(*points.columns).alias("point"))
-        corners = [
-            F.expr(f"array({', '.join(f'{extreme}(point.{FEATURES}[{slot}])' for slot in range(sample.shape[1]))})")
-            for extreme in ("min", "max")
-        ]
-        extents = placed.groupBy("cell").agg(F.count("*").alias("n"), F.array(*corners).alias("box")).collect()
+        placed = points.select(cells.home().alias("cell"), F.struct(*points.columns).alias("point"))
+        slots = [f"point.{FEATURES}[{slot}]" for slot in range(sample.shape[1])]
+        lowest, highest = (", ".join(f"{extreme}({slot})" for slot in slots) for extreme in ("min", "max"))
+        box = F.expr(f"array(array({lowest}), array({highest})) AS box")
+        extents = placed.groupBy("cell").agg(F.count("*").alias("n"), box).collect()
         boxes = cells.enclose({extent.cell: np.array(extent.box) for extent in extents})
         return cls(placed, cells, {extent.cell: extent.n for extent in extents}, boxes, rows_per_block)
 
+    def _blocks(self, sizes: Mapping[int, int]) -> Column:
+        blocks = {cell: math.ceil(rows / self.rows_per_block) for cell, rows in sizes.items()}
+        divided = {cell: count for cell, count in blocks.items() if count > 1}
+        return F.coalesce(looked_up("cell", divided).cast("int"), F.lit(1))
+
     def visit(
         self, visits: DataFrame, compare: Callable[[pa.Table, pa.Table], list], schema: StructType, whole_cell: bool
     ) -> DataFrame:
-        """Run ``compare`` on blocks of visitors and points of a cell; on one block of points unless ``whole_cell``."""
+        """Run ``compare`` on blocks of a cell's visitors and points. Each visitor meets one block or all of them."""
         visitors = dict(visits.groupBy("cell").count().collect())
-        point_blocks = _blocks_per_cell(self.sizes, self.rows_per_block)
-        query_blocks = _blocks_per_cell(visitors, self.rows_per_block)
+        point_blocks, query_blocks = self._blocks(self.sizes), self._blocks(visitors)
 
         def every(blocks: Column) -> Column:
             return F.explode(F.sequence(F.lit(0), blocks - 1))
 
-        queries = visits.withColumn("query_block", F.pmod(F.xxhash64("query"), query_blocks).cast("int")).withColumn(
-            "point_block", every(point_blocks) if whole_cell else F.pmod(F.hash("query"), point_blocks)
-        )
+        met = every(point_blocks) if whole_cell else F.pmod(F.hash("query", "cell"), point_blocks)
+        queries = visits.withColumn("query_block", F.pmod(F.hash("query"), query_blocks)).withColumn("point_block", met)
         points = self.points.withColumn("point_block", F.pmod(F.hash("point.id"), point_blocks))
         points = points.withColumn("query_block", every(query_blocks))
         nothing = to_arrow_schema(schema).empty_table()
@@ -163,47 +185,53 @@ class _Index:
         def compare_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
             return pa.table(compare(left, right), schema.names) if left.num_rows and right.num_rows else nothing
 
-        task = ["cell", "query_block", "point_block"]
         cores = visits.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(cores, len(self.sizes)), math.ceil(sum(visitors.values()) / self.rows_per_block))
-        left, right = (side.repartition(tasks, *task).groupBy(task) for side in (queries, points))
+        rows = max(sum(visitors.values()), sum(self.sizes.values()))
+        tasks = max(min(cores, len(self.sizes)), math.ceil(rows / self.rows_per_block))
+        meeting = ["cell", "query_block", "point_block"]
+        left, right = (side.repartition(tasks, *meeting).groupBy(meeting) for side in (queries, points))
         return left.cogroup(right).applyInArrow(compare_blocks, schema)
 
 
-def _home_cell(cells: _Cells) -> Column:
-    return map_matrix(cells.home, "bigint") if len(cells.left) > 1 else F.lit(0).cast("bigint")
-
+def _staying_home(at_home: _Pairs, abroad: _Pairs, queries: int, k: int, recall: float) -> np.ndarray:
+    """The queries that save the most visits by staying home, while at most ``1 - recall`` of all rows may be wrong.
 
-def _point_matrix(points: pa.Table) -> np.ndarray:
-    return as_matrix(points["point"].combine_chunks().field(FEATURES))
+    A neighbour at home is certainly a true one if it is no farther than the box of every other cell.
+    """
+    border = np.full(queries, np.inf)
+    np.minimum.at(border, abroad.query, abroad.distance)
+    certain = np.bincount(at_home.query, at_home.distance <= border[at_home.query], queries)
+    doubtful = np.maximum(k - certain, 1)
+    order = np.argsort(-np.bincount(abroad.query, minlength=queries) / doubtful, kind="stable")
+    return order[doubtful[order].cumsum() <= (1 - recall) * k * queries]
 
 
-def _plan_visits(queries: DataFrame, index: _Index, k: int, reach: float) -> DataFrame:
-    """Each query once per ``cell`` that may hold a neighbour, with the ``radius`` beyond which none can lie."""
+def _plan_visits(queries: DataFrame, index: _Index, k: int, recall: float) -> DataFrame:
+    """Each query once per ``cell`` that it has to visit, with the ``radius`` beyond which no neighbour can lie."""
     cells, boxes = index.cells, index.boxes
-    at_home = queries.select("query", FEATURES, F.lit(math.inf).alias("radius"), _home_cell(cells).alias("cell"))
+    first_visits = queries.select("query", FEATURES, F.lit(math.inf).alias("radius"), cells.home().alias("cell"))
     if len(index.sizes) == 1:
-        return at_home
-
-    def bound(visitors: pa.Table, points: pa.Table) -> list:
-        x, home = as_matrix(visitors[FEATURES]), visitors["cell"][0].as_py()
-        rows, _, distances = _closest(x, _point_matrix(points), k, visitors["radius"].to_numpy())
-        radius = np.full(len(x), 0.0 if points.num_rows >= k else np.inf)
-        np.maximum.at(radius, rows, distances + 2 * TIE)
-        reached = {**dict(cells.within(boxes, x, radius * reach)), home: np.arange(len(x))}
-        rows = np.concatenate(list(reached.values()))
-        cell = np.repeat(list(reached), [len(own) for own in reached.values()])
+        return first_visits
+
+    def bound(visitors: pa.Table, block: pa.Table) -> list:
+        everyone, home, enough = np.arange(visitors.num_rows), visitors["cell"][0].as_py(), block.num_rows >= k
+        at_home, radius = _closest(visitors, block, k), np.full(len(everyone), 0.0 if enough else np.inf)
+        np.maximum.at(radius, at_home.query, at_home.distance + 2 * TIE)
+
+        reached = cells.within(boxes, as_matrix(visitors[FEATURES]), radius)
+        abroad = _Pairs(*(column[reached.target != home] for column in reached))
+        going = ~np.isin(abroad.query, _staying_home(at_home, abroad, len(everyone), k, recall if enough else 1.0))
+        rows, cell = np.r_[everyone, abroad.query[going]], np.r_[np.full(len(everyone), home), abroad.target[going]]
         return [visitors["query"].take(rows), visitors[FEATURES].take(rows), radius[rows], cell]
 
     schema = StructType([queries.schema["query"], queries.schema[FEATURES]]).add("radius", "double").add("cell", "long")
-    return materialize(index.visit(at_home, bound, schema, whole_cell=False))
+    return materialize(index.visit(first_visits, bound, schema, whole_cell=False))
 
 
 def _candidates(visits: DataFrame, index: _Index, k: int) -> DataFrame:
-    def search(visitors: pa.Table, points: pa.Table) -> list:
-        x, radius = as_matrix(visitors[FEATURES]), visitors["radius"].to_numpy()
-        rows, columns, distances = _closest(x, _point_matrix(points), k, radius)
-        return [visitors["query"].take(rows), points["point"].take(columns), distances]
+    def search(visitors: pa.Table, block: pa.Table) -> list:
+        found = _closest(visitors, block, k)
+        return [visitors["query"].take(found.query), block["point"].take(found.target), found.distance]
 
     schema = StructType([visits.schema["query"], index.points.schema["point"]]).add("distance", "double")
     return index.visit(visits, search, schema, whole_cell=True)
@@ -213,28 +241,29 @@ def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
     k: int,
-    reach: float = 1.0,
+    recall: float = 1.0,
     points_per_cell: int = POINTS_PER_CELL,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """The ``k`` points nearest to each query by Euclidean distance, as rows of ``(query, point, distance)``.
 
     ``queries`` has a unique ``query`` and ``features``. ``points`` has a unique ``id``, ``features`` and any other
-    columns, which all come back in the struct ``point``. Of points that tie for the last place, the lowest ids
-    win. The result is exact unless ``reach`` is below 1: then cells beyond that share of the bounding distance
-    are left out, and a returned distance is at most ``1 / reach`` times the true one.
+    columns, which all come back in the struct ``point``. Of points that tie for the last place, the lowest ids win.
+
+    The result is exact unless ``recall`` is below 1. Then the queries that are costliest to follow up keep the
+    neighbours from their own cell, and on any data at least that share of the returned rows are true neighbours.
     """
     # Of equal vectors only the first k can ever be chosen, so a large group of copies shrinks to k rows.
-    points = materialize(top_per_group(points, [F.xxhash64(FEATURES), FEATURES], ["id"], k, rank="_copy").drop("_copy"))
-    if points.isEmpty():
+    copies = [F.xxhash64(FEATURES), FEATURES]
+    points = materialize(top_per_group(points, copies, ["id"], k, rank="_copy").drop("_copy"))
+    if not (rows := points.count()):
         schema = StructType([queries.schema["query"]]).add("point", points.schema).add("distance", "double")
         return queries.sparkSession.createDataFrame([], schema)
 
-    index = _Index.build(points, k, points_per_cell, rows_per_block)
-    candidates = _candidates(_plan_visits(queries, index, k, reach), index, k)
-    all_of_query = Window.partitionBy("query").orderBy("distance").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    last_place = F.nth_value("distance", k).over(all_of_query)
-    contested = candidates.withColumn("_tied", F.col("distance") >= last_place - TIE).withColumn(
-        "_beaten", F.col("distance") > last_place + TIE
-    )
-    return top_per_group(contested, ["query"], ["_beaten", "_tied", "point.id"], k).select("query", "point", "distance")
+    index = _Index.build(points, rows, k, points_per_cell, rows_per_block)
+    candidates = _candidates(_plan_visits(queries, index, k, recall), index, k)
+    by_distance = Window.partitionBy("query").orderBy("distance")
+    kth = F.nth_value("distance", k).over(by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    lead = F.col("distance") - kth
+    contested = candidates.withColumn("_lead", F.when(F.abs(lead) > TIE, lead).otherwise(0.0))
+    return top_per_group(contested, ["query"], ["_lead", "point.id"], k).select("query", "point", "distance")

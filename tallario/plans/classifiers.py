@@ -23,8 +23,8 @@ from tallario.sources.csv_tables import write_summary
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import literal_table, scratch_folder
 
-# The share of a query's bounding distance within which the approximate search still visits other cells.
-APPROXIMATE_REACH = 0.5
+# The share of true neighbours that the approximate search guarantees.
+APPROXIMATE_RECALL = 0.92
 
 
 def fit_on_everyone(spark: SparkSession, folder: str, name: str) -> RiskModel:
@@ -67,11 +67,11 @@ def clf_knn(spark: SparkSession, folder: str) -> DataFrame:
     return VoteModel(examples).predict(requests).select("request_id", "probability", "prediction", "radius")
 
 
-def approx_neighbours(spark: SparkSession, folder: str, reach: float = APPROXIMATE_REACH) -> DataFrame:
-    """About the five most similar children for each submission, from far fewer comparisons than an exact search."""
+def approx_neighbours(spark: SparkSession, folder: str, recall: float = APPROXIMATE_RECALL) -> DataFrame:
+    """About the five most similar children for each submission, from fewer comparisons than an exact search."""
     encoding, examples = encode_examples(spark, folder)
     queries = encoding.transform(valid_requests(spark, folder)).withColumnRenamed("request_id", "query")
-    found = nearest_neighbours(queries, examples.select("id", "label", FEATURES), NEIGHBOURS, reach)
+    found = nearest_neighbours(queries, examples.select("id", "label", FEATURES), NEIGHBOURS, recall)
     in_order = top_per_group(found, ["query"], ["distance", "point.id"], NEIGHBOURS)
     return in_order.select(F.col("query").alias("request_id"), "rank", "point.id.*", "distance", "point.label")
 

@@ -46,10 +46,10 @@ def test_neighbours_are_exact_in_any_layout(spark, layout):
     assert all(distance == pytest.approx(np.linalg.norm(queries[q] - points[p])) for q, p, distance in triples)
 
 
-def test_a_shorter_reach_still_gives_everyone_mostly_true_neighbours(spark):
+def test_an_approximate_search_keeps_its_promised_recall(spark):
     chance = np.random.default_rng(2)
     points, queries = chance.normal(size=(3000, 3)), chance.normal(size=(200, 3))
-    found = rows_of(search(spark, queries, points, reach=0.5, points_per_cell=100), "query", "point.id")
+    found = rows_of(search(spark, queries, points, recall=0.9, points_per_cell=100), "query", "point.id")
     assert len(set(found)) == 5 * len(queries)
     assert 0.9 * len(found) < len(set(found) & set(brute_force(queries, points))) < len(found)
 
