@@ -26,15 +26,31 @@ DECIMAL_PATTERN = r"\A[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]+
 INTEGER_PATTERN = r"\A[+-]?[0-9]++\z"
 
 
+def _stripped(cell: str) -> str:
+    return f"btrim({cell}, {literal(WHITE_SPACE)})"
+
+
+def _blank_as_null(cell: str) -> str:
+    # One call instead of a comparison per spelling keeps the code generated for a wide table small enough to compile.
+    return f"if(find_in_set({cell}, {literal(','.join(NULL_SPELLINGS))}) > 0, NULL, {cell})"
+
+
 def stripped(name: str) -> Column:
     """The cell without white space at its ends."""
-    return F.expr(f"btrim({quoted(name)}, {literal(WHITE_SPACE)})")
+    return F.expr(_stripped(quoted(name)))
 
 
 def blank_as_null(name: str) -> Column:
     """The stripped cell, or null where it spells "no value"."""
-    # One call instead of a comparison per spelling keeps the code generated for a wide table small enough to compile.
-    return F.expr(f"if(find_in_set({quoted(name)}, {literal(','.join(NULL_SPELLINGS))}) > 0, NULL, {quoted(name)})")
+    return F.expr(_blank_as_null(quoted(name)))
+
+
+def cleaned_array(name: str) -> Column:
+    """An array of cells, each stripped and null if blank. The usual row, all numerals and spaces, takes a short cut."""
+    cells, only_numerals = quoted(name), literal(r"\A[0-9 .-]*+\z")
+    quickly = f"transform({cells}, cell -> if(trim(cell) = '', NULL, trim(cell)))"
+    carefully = f"transform(transform({cells}, cell -> {_stripped('cell')}), cell -> {_blank_as_null('cell')})"
+    return F.expr(f"if(concat_ws('', {cells}) RLIKE {only_numerals}, {quickly}, {carefully})")
 
 
 def clean_key(name: str) -> Column:

@@ -13,6 +13,8 @@ from tallario.functions import cells
 from tallario.functions.sqltext import quoted
 from tallario.study import KEY_COLUMNS, MISSING_CODES, ROW_ORDER, SHARED_COLUMNS, Module, Variable
 
+PACKED_COLUMNS = "packed_columns"
+
 
 @dataclass(frozen=True)
 class Reading:
@@ -29,7 +31,8 @@ CODES_KEPT = Reading(codes=())
 
 def select_required(df: DataFrame, columns: Sequence[str], source: str = "the table") -> DataFrame:
     """Only ``columns``; fails with the names of all that are absent."""
-    if absent := [name for name in columns if name not in df.columns]:
+    present = set(df.columns)
+    if absent := [name for name in columns if name not in present]:
         raise MissingColumnsError(source, absent)
     return df.selectExpr(*map(quoted, columns))
 
@@ -51,10 +54,32 @@ def align_child_index(df: DataFrame, module: Module) -> DataFrame:
     return df.withColumnRenamed(module.index, "ninio_idx") if module.index else df
 
 
+def name_for_joining(df: DataFrame, module: Module) -> DataFrame:
+    """Drop the columns that modules share, align the child index, and prefix all but the row order and the links."""
+    aligned = align_child_index(df.drop(*SHARED_COLUMNS), module)
+    return prefix_columns(aligned, module.prefix, keep={ROW_ORDER, *module.links})
+
+
 def tidy_module(raw: DataFrame, module: Module) -> DataFrame:
-    """A delivered module ready to be joined: clean, without the shared columns, and prefixed but for its links."""
-    cleaned = align_child_index(clean_text(raw.drop(*SHARED_COLUMNS)), module)
-    return prefix_columns(cleaned, module.prefix, keep={ROW_ORDER, *module.links})
+    """A delivered module, cleaned and named for joining."""
+    return name_for_joining(clean_text(raw), module)
+
+
+def pack_cells(df: DataFrame, columns: Sequence[str], into: str) -> DataFrame:
+    """Add the cleaned ``columns`` as one array, which remembers their names. A join copies it in one piece."""
+    raw = df.withColumn(into, F.expr(f"CAST(array({', '.join(map(quoted, columns))}) AS ARRAY<STRING>)"))
+    return raw.withColumn(into, cells.cleaned_array(into)).withMetadata(into, {PACKED_COLUMNS: list(columns)})
+
+
+def unpack_cells(df: DataFrame) -> DataFrame:
+    """Replace each array made by ``pack_cells`` by its columns."""
+    columns = []
+    for field in df.schema:
+        if (packed := field.metadata.get(PACKED_COLUMNS)) is None:
+            columns.append(quoted(field.name))
+        else:
+            columns += [f"get({quoted(field.name)}, {place}) AS {quoted(name)}" for place, name in enumerate(packed)]
+    return df.selectExpr(*columns)
 
 
 def read_numbers(df: DataFrame, columns: Sequence[str], reading: Reading = BY_VALUE) -> DataFrame:

@@ -119,8 +119,10 @@ def check_ranges(counts: DataFrame, rules: DataFrame, on: Sequence[str]) -> Data
     parsed = clean_text(counts, ["value"]).withColumn("number", cells.number("value"))
     value, number = F.col("value"), F.col("number")
     allowed = F.exists("ranges", lambda span: number.between(span["low"], span["high"]))
-    tallies = (
-        parsed.join(rules, list(on))
+    every_column = rules.select(*on, F.lit(0).alias("n_rows"))
+    return (
+        parsed.unionByName(every_column, allowMissingColumns=True)
+        .join(rules, list(on))
         .groupBy(*on)
         .agg(
             total("n_rows", value.isNull()).alias("n_null"),
@@ -129,7 +131,6 @@ def check_ranges(counts: DataFrame, rules: DataFrame, on: Sequence[str]) -> Data
             total("n_rows", ~allowed).alias("n_outside"),
         )
     )
-    return rules.select(*on).join(tallies, list(on), "left").fillna(0)
 
 
 def with_losses(steps: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tallario.functions.arithmetic import total
 from tallario.functions.sqltext import literal, quoted
+from tallario.operators.joins import broadcast_if_small
 from tallario.operators.ranking import running_totals
 from tallario.workspace import literal_table, materialize
 
@@ -97,7 +98,7 @@ def box_figures(counts: DataFrame, by: Sequence[str], *extra: Column) -> DataFra
     inside = F.when(~below & ~above, F.col("value"))
     return (
         cumulative.select(*by, "value", "n_rows")
-        .join(fenced, list(by))
+        .join(broadcast_if_small(fenced), list(by))
         .groupBy(*fenced.columns)
         .agg(
             F.min(inside).alias("whisker_low"),
@@ -124,7 +125,8 @@ def histogram(df: DataFrame, bins: Mapping[str, int]) -> DataFrame:
         )
     )
     bin_no = F.expr(f"int(least(floor((value - low + {literal(TOLERANCE)}) / width), bins - 1)) AS bin_no")
-    filled = counts.join(scales, column).groupBy(*column, bin_no).agg(F.sum("n_rows").alias("n"))
+    # The scales have one row per entry of ``bins``, whatever the data.
+    filled = counts.join(F.broadcast(scales), column).groupBy(*column, bin_no).agg(F.sum("n_rows").alias("n"))
     return (
         scales.withColumn("bin_no", F.expr("explode(sequence(0, bins - 1))"))
         .join(filled, [*column, "bin_no"], "left")

@@ -171,6 +171,11 @@ def assembled_children(spark: SparkSession, folder: str) -> DataFrame:
     return repeat_rows(assembled_counts(open_delivery(spark, folder)), COPIES)
 
 
+def join_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows left after each join of the six modules, which shows where children are lost or multiplied."""
+    return rows_after_joins(open_delivery(spark, folder))
+
+
 def _unplaced_records(delivery: Delivery) -> DataFrame:
     """Counts ``n`` that add up to the records which the master drops for lack of a household key."""
     levels = blocks(delivery, study.BASE_MODULES)

@@ -43,6 +43,17 @@ WHERE {_IS_COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY caseid, llave_ninio ORDER BY src_rows) = 1
 """
 
+ROWS_AFTER_JOINS = f"""
+WITH households AS (SELECT hhid FROM ({cleaned(study.RECH0)}) JOIN ({cleaned(study.RECH23)}) USING (hhid)),
+women AS (SELECT caseid, hhid FROM ({cleaned(study.REC0111)}) JOIN ({cleaned(study.REC42)}) USING (caseid)),
+children AS (SELECT caseid FROM ({cleaned(study.REC41)}) JOIN ({cleaned(study.REC44)}) USING (caseid, ninio_idx))
+SELECT 'household_modules' AS step, count(*) AS n_rows FROM households
+UNION ALL SELECT 'woman_modules', count(*) FROM women
+UNION ALL SELECT 'child_modules', count(*) FROM children
+UNION ALL SELECT 'children_and_mothers', count(*) FROM children JOIN women USING (caseid)
+UNION ALL SELECT 'children_and_households', count(*) FROM ({_COMBINATIONS})
+"""
+
 ROW_ATTRITION = f"""
 WITH sizes AS (
     SELECT (SELECT count(*) FROM ({LINKED_RECORDS})) AS linked,

@@ -12,13 +12,13 @@ from tallario import study
 from tallario.functions import cells
 from tallario.operators import profiling, statistics
 from tallario.operators.cleaning import BY_SPELLING, BY_VALUE, CODES_KEPT, Reading, clean_text, read_numbers
-from tallario.operators.joins import union_all
+from tallario.operators.joins import broadcast_if_small, union_all
 from tallario.operators.ranking import ranked, top_per_group
 from tallario.plans.master import build_master
 from tallario.sources import codebooks
 from tallario.sources.delivery import Delivery, open_delivery
 from tallario.study import REC41, REC42, REC43, REC44, REC0111, RECH0, RECH5, RECH23, ROW_ORDER, Module
-from tallario.workspace import literal_table, materialize
+from tallario.workspace import literal_table
 
 log = logging.getLogger(__name__)
 
@@ -205,7 +205,7 @@ def codebook_range_check(spark: SparkSession, folder: str) -> DataFrame:
     """How many cells of each coded column are blank, junk, allowed by the codebook, or outside it."""
     delivery = open_delivery(spark, folder)
     delivered = {module: raw.drop(ROW_ORDER).columns for module, raw in delivery.open(delivery.modules).items()}
-    rules = materialize(codebooks.allowed_ranges(delivery.codebooks()).join(_listed(spark, delivered), COLUMN))
+    rules = broadcast_if_small(codebooks.allowed_ranges(delivery.codebooks()).join(_listed(spark, delivered), COLUMN))
 
     ruled = {tuple(column) for column in rules.select(COLUMN).collect()}
     checked = {module: [name for name in names if (module.name, name) in ruled] for module, names in delivered.items()}

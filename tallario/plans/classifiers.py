@@ -16,7 +16,7 @@ from tallario.operators.cleaning import complete_cases
 from tallario.operators.neighbours import nearest_neighbours
 from tallario.operators.ranking import top_per_group
 from tallario.plans.features import Holdout, encode_examples, load_examples
-from tallario.plans.maps import locate
+from tallario.plans.maps import LOCATION_CELLS, locate
 from tallario.plans.master import build_records
 from tallario.plans.requests import DEPLOYED_THRESHOLD, valid_requests
 from tallario.sources.csv_tables import write_summary
@@ -140,7 +140,7 @@ def geo_predicted_risk(spark: SparkSession, folder: str) -> DataFrame:
 
     The model is class-balanced, so this ranks the provinces; it does not estimate their prevalence.
     """
-    records = locate(build_records(open_delivery(spark, folder), study.STUDY_MODULES))
+    records = locate(build_records(open_delivery(spark, folder), study.STUDY_MODULES, LOCATION_CELLS))
     children = complete_cases(records, ["caseid", "ninio_idx", *study.MODEL_INPUTS])
     model = fit_on_everyone(spark, folder, "clf_logistic")
     return (

@@ -67,6 +67,12 @@ class Holdout:
         """The encoded test examples."""
         return self.encoding.transform(self.part(sampling.TEST))
 
+    def class_shares(self) -> DataFrame:
+        """The size and share of each class in each split, and in 'all' rows."""
+        sizes = self.examples.groupingSets([("label",), ("split", "label")], "split", "label").count()
+        share = "count / sum(count) OVER (PARTITION BY split) AS share"
+        return sizes.selectExpr("coalesce(split, 'all') AS split", "label", "count AS n", share)
+
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
     """The three numeric inputs with mean 0 and standard deviation 1."""
@@ -105,6 +111,11 @@ def stratified_split(spark: SparkSession, folder: str) -> DataFrame:
     return split.select("id.*", "label", "split")
 
 
+def split_class_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The class shares overall and in the train and test rows, as a check that the split kept them."""
+    return Holdout.of(load_examples(spark, folder)).class_shares()
+
+
 def stratified_folds(spark: SparkSession, folder: str) -> DataFrame:
     """Three unshuffled cross-validation folds with equal class shares."""
     children = as_examples(analytic_rows(open_delivery(spark, folder))).select("id.*", "label")

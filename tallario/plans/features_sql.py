@@ -42,6 +42,21 @@ SELECT label, n, n / sum(n) OVER () AS share, sum(n) OVER () / (count(*) OVER ()
 FROM (SELECT desnutricion_cronica AS label, count(*) AS n FROM ({ANALYTIC_ROWS}) GROUP BY ALL)
 """
 
+CLASS_SHARES_BY_SPLIT = f"""
+WITH sizes AS (
+    SELECT count(*) AS everyone, sum(desnutricion_cronica)::BIGINT AS positives, (everyone + 4) // 5 AS tested,
+           (2 * tested * positives + everyone) // (2 * everyone) AS tested_positives
+    FROM ({ANALYTIC_ROWS})
+), splits AS (
+    SELECT unnest(['all', 'test', 'train']) AS split, unnest([everyone, tested, everyone - tested]) AS size,
+           unnest([positives, tested_positives, positives - tested_positives]) AS stunted
+    FROM sizes
+)
+SELECT split, label, n, n / size AS share
+FROM (SELECT *, unnest([0, 1]) AS label, unnest([size - stunted, stunted]) AS n FROM splits)
+WHERE n > 0
+"""
+
 STRATIFIED_FOLDS = f"""
 SELECT caseid, llave_ninio, desnutricion_cronica AS label,
        ntile(3) OVER (PARTITION BY desnutricion_cronica ORDER BY caseid, llave_ninio)::INTEGER AS fold

@@ -21,7 +21,7 @@ from tallario.sources.csv_tables import GZIP, write_csv
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import concurrently, literal_table, materialize
 
-LOCATION_COLUMNS = ("h0_ubigeo", "h0_latitudy", "h0_longitudx", "zona")
+LOCATION_CELLS = ("h0_ubigeo", "h0_latitudy", "h0_longitudx")
 WATCHED_DEPARTMENTS = ("Áncash", "Cajamarca", "Cusco", "Huancavelica", "Lima", "Loreto", "Piura", "Puno")
 RANKING_LENGTHS = range(5, 51)
 
@@ -36,7 +36,7 @@ def locate(records: DataFrame) -> DataFrame:
 
 
 def _located_records(spark: SparkSession, folder: str) -> DataFrame:
-    return locate(build_records(open_delivery(spark, folder), study.BASE_MODULES))
+    return locate(build_records(open_delivery(spark, folder), study.BASE_MODULES, LOCATION_CELLS))
 
 
 def _measured_children(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +47,8 @@ def publish_area_reports(
     spark: SparkSession, output: str, departments: Sequence[str] | None = None, zone: str = ANY_ZONE
 ) -> DataFrame:
     """Rank the areas of the master published in ``output``, write one CSV per level beside it, and return all."""
-    master = published_master(spark, output).load(lambda rows: select_required(rows, LOCATION_COLUMNS, "the master"))
+    needed = [*LOCATION_CELLS, "zona"]
+    master = published_master(spark, output).load(lambda rows: select_required(rows, needed, "the master"))
     records = geography.filter_records(locate(clean_text(master.rows)), departments, zone)
     areas = materialize(geography.rank_areas(records, averages=["lat", "lon"]))
 
@@ -68,7 +69,7 @@ def geo_report(
 
 def geocode_households(spark: SparkSession, folder: str) -> DataFrame:
     """Each household's department, province and district, with its zone and coordinates."""
-    households = blocks(open_delivery(spark, folder), [study.RECH0], study.VARIABLES)[study.HOUSEHOLD]
+    households = blocks(open_delivery(spark, folder), [study.RECH0], study.VARIABLES, LOCATION_CELLS)[study.HOUSEHOLD]
     return locate(households.where("hhid IS NOT NULL")).select("hhid", *CODES, *LEVELS.values(), "zona", "lat", "lon")
 
 

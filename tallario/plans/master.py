@@ -1,32 +1,33 @@
-"""The master table: all modules in one wide row per child, childless woman, and household without women."""
+"""The master table: all modules in one wide row per child, childless woman, and household without women.
+
+A full delivery has thousands of columns from dozens of modules. While they are joined, each module's cells travel
+as one array; they become columns again in a single projection at the very end.
+"""
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.functions.records import child_key, record_level, stunting_flag
-from tallario.operators.cleaning import clean_text, derive_variables, reorder_columns, tidy_module
-from tallario.operators.joins import join_all
-from tallario.operators.ranking import first_per_key
+from tallario.operators import cleaning
+from tallario.operators.cleaning import clean_text
+from tallario.operators.joins import join_all, union_all
+from tallario.operators.ranking import first_per_key, first_per_level
 from tallario.plans.rosters import household_flags
 from tallario.sources.delivery import Delivery, open_delivery
 from tallario.study import CHILD, HOUSEHOLD, ROW_ORDER, TARGET, WOMAN, Module, Variable
 
+RECORD_KEYS = {HOUSEHOLD: ("hhid",), WOMAN: ("hhid", "caseid"), CHILD: ("hhid", "caseid", "ninio_idx")}
 RECORD_COLUMNS = ("caseid", "hhid", "ninio_idx", "llave_ninio", "nivel_registro")
 FLAG_COLUMNS = (*study.ROSTER_FLAGS.values(), study.FLAG_TOTAL)
 
 # The readable columns with which the master begins.
-LEADING_COLUMNS = (
-    *RECORD_COLUMNS,
-    TARGET,
-    *(variable.name for variable in study.VARIABLES),
-    study.FLAG_TOTAL,
-)
+LEADING_COLUMNS = (*RECORD_COLUMNS, TARGET, *(variable.name for variable in study.VARIABLES), study.FLAG_TOTAL)
 
 # The master's columns that are not text.
 MASTER_TYPES = {
@@ -35,16 +36,13 @@ MASTER_TYPES = {
 }
 
 
-def blocks(delivery: Delivery, modules: Sequence[Module], variables: Sequence[Variable] = ()) -> dict[str, DataFrame]:
-    """Per level, one wide row for each key of its base module, with the first row that each module has for it."""
-
-    def first_rows(raw: DataFrame, module: Module) -> DataFrame:
-        table = tidy_module(fill_household_key(raw) if module == study.BRIDGE else raw, module)
-        first = first_per_key(table, module.keys).drop(ROW_ORDER)
-        return derive_variables(first, variables, prefixed=True)
-
-    tables = delivery.open(sorted(modules, key=lambda module: module not in study.BASE_MODULES), first_rows)
-    return join_within_levels(tables, "left")
+def fill_household_key(women: DataFrame) -> DataFrame:
+    """Fill a missing ``hhid`` from its prefixed copy, which modules exported from a wide table may have."""
+    copy = f"{study.BRIDGE.prefix}_hhid"
+    if copy not in women.columns:
+        return women
+    candidates = [name for name in ("hhid", copy) if name in women.columns]
+    return clean_text(women, candidates, keys=candidates).withColumn("hhid", F.coalesce(*candidates)).drop(copy)
 
 
 def join_within_levels(tables: Mapping[Module, DataFrame], how: str) -> dict[str, DataFrame]:
@@ -55,62 +53,96 @@ def join_within_levels(tables: Mapping[Module, DataFrame], how: str) -> dict[str
     return {level: join_all(own, study.LEVEL_KEYS[level], how) for level, own in by_level.items()}
 
 
-def _block(spark: SparkSession, folder: str, level: str) -> DataFrame:
-    delivery = open_delivery(spark, folder)
-    return blocks(delivery, [module for module in delivery.modules if module.level == level])[level]
+def blocks(
+    delivery: Delivery,
+    modules: Sequence[Module],
+    variables: Sequence[Variable] = (),
+    cells: Collection[str] | None = (),
+) -> dict[str, DataFrame]:
+    """Per level, one row for each key of its base module, with the first row that each module has for that key.
 
+    A row has its links, the decoded ``variables`` and the cleaned ``cells``, named with their prefixes. With
+    ``cells=None`` it has all cells, packed into one array per module.
+    """
 
-def fill_household_key(women: DataFrame) -> DataFrame:
-    """Fill a missing ``hhid`` from its prefixed copy, which modules exported from a wide table may have."""
-    copy = f"{study.REC0111.prefix}_hhid"
-    if copy not in women.columns:
-        return women
-    candidates = [name for name in ("hhid", copy) if name in women.columns]
-    return clean_text(women, candidates, keys=candidates).withColumn("hhid", F.coalesce(*candidates)).drop(copy)
+    def first_rows(raw: DataFrame, module: Module) -> DataFrame:
+        table = cleaning.name_for_joining(fill_household_key(raw) if module == study.BRIDGE else raw, module)
+        own = [name for name in table.columns if name not in (ROW_ORDER, *module.links)]
+        sources = {variable.prefixed_source for variable in variables}
+        kept = {name for name in own if name in (cells or ())}
+        if cells is None:
+            table = cleaning.pack_cells(table, own, f"_{module.name}")
+        table = clean_text(table, [*module.links, *(name for name in own if name in sources | kept)], module.links)
+        table = cleaning.derive_variables(table, variables, prefixed=True)
+        unwanted = set(own) - kept
+        narrow = cleaning.select_required(table, [name for name in table.columns if name not in unwanted])
+        return first_per_key(narrow, module.keys).drop(ROW_ORDER)
 
+    tables = delivery.open(sorted(modules, key=lambda module: module not in study.BASE_MODULES), first_rows)
+    return join_within_levels(tables, "left")
 
-def link_levels(delivery: Delivery, levels: Mapping[str, DataFrame], flags: DataFrame | None = None) -> DataFrame:
-    """Join the three blocks, keeping parents without descendants, and give each record its level and child key.
 
-    Only the women's block leads to a household, so records that it cannot place are dropped before the joins.
+def build_records(
+    delivery: Delivery, modules: Sequence[Module], cells: Collection[str] | None = (), with_flags: bool = False
+) -> DataFrame:
+    """The master's rows, with the variables that ``modules`` can supply and the ``cells`` as in ``blocks``.
+
+    Parents without descendants are kept. Only a woman's row leads to a household, so the records that it cannot
+    place are dropped. ``modules`` must include the base modules.
     """
+    flags = household_flags(delivery.roster_files()) if with_flags else None
+    levels = blocks(delivery, modules, study.VARIABLES, cells)
     households, women = (levels[level].where("hhid IS NOT NULL") for level in (HOUSEHOLD, WOMAN))
     people = delivery.join_mothers(levels[CHILD], women, "right")
     records = delivery.join_households(people, households, "full", facts=flags)
-    unlisted_as_zero = {} if flags is None else {name: F.expr(f"coalesce({name}, 0)") for name in FLAG_COLUMNS}
-    return records.withColumns({"llave_ninio": child_key(), "nivel_registro": record_level(), **unlisted_as_zero})
 
+    derived = {"llave_ninio": child_key(), "nivel_registro": record_level()}
+    if "haz_score" in records.columns:
+        derived[TARGET] = stunting_flag()
+    if with_flags:
+        derived |= {name: F.expr(f"coalesce({name}, 0)") for name in FLAG_COLUMNS}
+    return records.withColumns(derived)
 
-def build_records(delivery: Delivery, modules: Sequence[Module], with_flags: bool = False) -> DataFrame:
-    """The master's rows with the columns that ``modules``, which must include the base modules, can supply."""
-    flags = household_flags(delivery.roster_files()) if with_flags else None
-    records = link_levels(delivery, blocks(delivery, modules, study.VARIABLES), flags)
-    return records.withColumn(TARGET, stunting_flag()) if "haz_score" in records.columns else records
+
+def packed_master(delivery: Delivery) -> DataFrame:
+    """The master over every delivered module and roster, with each module's cells still in one array."""
+    return build_records(delivery, delivery.modules, cells=None, with_flags=True)
+
+
+def widen_master(packed: DataFrame) -> DataFrame:
+    """The master in its published form: the readable columns first, then the coded ones by name."""
+    return cleaning.reorder_columns(cleaning.unpack_cells(packed), LEADING_COLUMNS)
 
 
 def build_master(delivery: Delivery) -> DataFrame:
-    """The master over every delivered module and roster: readable columns first, then the coded ones by name."""
-    return reorder_columns(build_records(delivery, delivery.modules, with_flags=True), LEADING_COLUMNS)
+    """The whole master."""
+    return widen_master(packed_master(delivery))
 
 
 def clean_module(spark: SparkSession, folder: str, module: Module = study.REC0111) -> DataFrame:
     """Every row of one module with trimmed cells, nulls for blanks, tidy keys and prefixed column names."""
-    return tidy_module(open_delivery(spark, folder).table(module.name), module)
+    return cleaning.tidy_module(open_delivery(spark, folder).table(module.name), module)
+
+
+def _whole_block(spark: SparkSession, folder: str, level: str) -> DataFrame:
+    delivery = open_delivery(spark, folder)
+    modules = [module for module in delivery.modules if module.level == level]
+    return cleaning.unpack_cells(blocks(delivery, modules, cells=None)[level])
 
 
 def household_block(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per household. Modules that list its members contribute their first row."""
-    return _block(spark, folder, HOUSEHOLD)
+    return _whole_block(spark, folder, HOUSEHOLD)
 
 
 def woman_block(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per woman, with the key that leads to the household."""
-    return _block(spark, folder, WOMAN)
+    return _whole_block(spark, folder, WOMAN)
 
 
 def child_block(spark: SparkSession, folder: str) -> DataFrame:
     """One wide row per child, with the modules' differently named indexes aligned."""
-    return _block(spark, folder, CHILD)
+    return _whole_block(spark, folder, CHILD)
 
 
 def record_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +150,18 @@ def record_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
     return build_records(open_delivery(spark, folder), study.BASE_MODULES).select(*RECORD_COLUMNS)
 
 
+def dedupe_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """The row at which each household, woman and child was first delivered, orphans included, in one shuffle."""
+
+    def keys_only(raw: DataFrame, module: Module) -> DataFrame:
+        keys = [name if name in module.keys else f"string(NULL) AS {name}" for name in RECORD_KEYS[CHILD]]
+        tidy = cleaning.tidy_module(raw.select(ROW_ORDER, *module.delivered_keys), module)
+        return tidy.dropna().selectExpr(f"'{module.level}' AS nivel_registro", *keys, ROW_ORDER)
+
+    delivered = union_all(open_delivery(spark, folder).open(study.BASE_MODULES, keys_only).values())
+    return first_per_level(delivered, "nivel_registro", RECORD_KEYS)
+
+
 def master_table(spark: SparkSession, folder: str) -> DataFrame:
     """The whole master, from a folder of Parquet tables or of any number of CSV modules."""
     return build_master(open_delivery(spark, folder))

@@ -1,7 +1,7 @@
 """The blocks and the master in DuckDB SQL."""
 
 from tallario import study
-from tallario.functions.cells_sql import by_value, clean_cell, clean_key, label
+from tallario.functions.cells_sql import by_value, clean_cell, clean_key, label, union_all
 from tallario.plans.rosters_sql import PROGRAMME_FLAGS
 from tallario.study import Module
 
@@ -44,6 +44,14 @@ RECORD_HIERARCHY = f"""
 SELECT caseid, hhid, ninio_idx, llave_ninio, nivel_registro FROM ({LINKED_RECORDS}) WHERE hhid IS NOT NULL
 """
 
+FIRST_DELIVERIES = union_all(
+    f"""
+    SELECT * FROM (SELECT '{module.level}' AS nivel_registro, {", ".join(module.keys)}, src_row FROM ({first_rows(module)}))
+    WHERE COLUMNS(*) IS NOT NULL
+    """
+    for module in study.BASE_MODULES
+)
+
 MASTER_TABLE = f"""
 SELECT records.*,
        {by_value("c44_hw70")} / 100 AS haz_score,

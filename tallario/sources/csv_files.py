@@ -31,16 +31,16 @@ def read_folder(spark: SparkSession, *paths: str) -> DataFrame:
     return texts.select("_metadata.file_path", F.col("value").alias("csv_text"))
 
 
-def _split_cells(record: str) -> Column:
+def _split_cells(record: str) -> str:
     unquote = """if(startswith(cell, '"'), replace(substr(cell, 2, length(cell) - 2), '""', '"'), cell)"""
     careful = f"transform(regexp_extract_all({record} || ',', {literal(f'({_CELL}),')}), cell -> {unquote})"
-    return F.expr(f"""if(contains({record}, '"'), {careful}, split({record}, ','))""")
+    return f"""if(contains({record}, '"'), {careful}, split({record}, ','))"""
 
 
 def with_header(files: DataFrame) -> DataFrame:
     """Add ``header``, the stripped names in each file's first record."""
     first = files.withColumn("header", F.expr(f"regexp_extract({_TEXT}, {literal(_RECORD)}, 0)"))
-    names = F.transform(_split_cells("header"), lambda name: F.btrim(name, F.lit(cells.WHITE_SPACE)))
+    names = F.transform(F.expr(_split_cells("header")), lambda name: F.btrim(name, F.lit(cells.WHITE_SPACE)))
     return first.withColumn("header", names)
 
 
@@ -54,11 +54,8 @@ def records(files: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> DataFra
     starts = f"sequence(2, greatest(size(_lines), 2), {records_per_run})"
     runs = F.expr(f"transform({starts}, start -> slice(_lines, start, {records_per_run}))")
     dealt = lines.select(*carried, F.posexplode_outer(runs).alias("_run_no", "_run")).hint("rebalance")
-    return dealt.select(*carried, "_run_no", F.posexplode("_run").alias("_place", "_record")).select(
-        *carried,
-        (F.col("_run_no").cast("bigint") * records_per_run + F.col("_place") + 1).alias("row_no"),
-        _split_cells("_record").alias("cells"),
-    )
+    split = dealt.selectExpr("*", f"posexplode(transform(_run, line -> {_split_cells('line')})) AS (_place, cells)")
+    return split.select(*carried, F.expr(f"_run_no * {records_per_run}L + _place + 1 AS row_no"), "cells")
 
 
 def scan_cells(files: DataFrame) -> DataFrame:
