@@ -11,7 +11,18 @@ from pyspark.sql import SparkSession
 from tallario import study
 from tallario.errors import MissingColumnsError
 from tallario.operators.geography import ANY_ZONE
-from tallario.plans import analytic, audit, dashboard, evaluation, exploration, maps, publishing, requests, training
+from tallario.plans import (
+    analytic,
+    audit,
+    dashboard,
+    evaluation,
+    exploration,
+    maps,
+    publishing,
+    requests,
+    rosters,
+    training,
+)
 from tallario.session import open_session
 from tallario.sources.csv_tables import write_reports
 from tallario.sources.delivery import open_delivery
@@ -19,6 +30,8 @@ from tallario.streaming import deliveries, submissions
 
 log = logging.getLogger(__name__)
 
+Job = Callable[[SparkSession, Namespace], None]
+
 ABSENT_INPUT, MISSING_COLUMNS = 1, 2
 
 AUDITS = (
@@ -60,6 +73,11 @@ def _audit(spark: SparkSession, options: Namespace) -> None:
     _write_answers(spark, options, AUDITS)
 
 
+def _rosters(spark: SparkSession, options: Namespace) -> None:
+    """Turn each programme roster's files into one table with inferred column types."""
+    rosters.csv_scan_inferred(spark, options.delivery, options.output)
+
+
 def _master(spark: SparkSession, options: Namespace) -> None:
     """Publish the master and its manifest, unless a finished copy exists."""
     publishing.refresh_master(spark, options.delivery, options.output, options.mode)
@@ -82,8 +100,7 @@ def _study(spark: SparkSession, options: Namespace) -> None:
 
 def _dashboard(spark: SparkSession, options: Namespace) -> None:
     """Write the data behind the analytics page, for each published table."""
-    for source, page in dashboard.load_dashboards(spark, options.output).items():
-        write_reports(page.panels(), f"{options.output}/dashboard/{source}")
+    dashboard.publish_dashboards(spark, options.output)
 
 
 def _areas(spark: SparkSession, options: Namespace) -> None:
@@ -118,7 +135,7 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallario", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(name: str, job: Callable[[SparkSession, Namespace], None], reads_delivery: bool = True) -> ArgumentParser:
+    def command(name: str, job: Job, reads_delivery: bool = True) -> ArgumentParser:
         arguments = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
         arguments.set_defaults(job=job)
         if reads_delivery:
@@ -127,6 +144,7 @@ def _parser() -> ArgumentParser:
         return arguments
 
     command("audit", _audit)
+    command("rosters", _rosters)
     command("master", _master).add_argument("--mode", choices=publishing.REFRESH_MODES, default=publishing.AUTO)
     command("analytic", _analytic, reads_delivery=False)
     command("analytic-direct", _analytic_direct)

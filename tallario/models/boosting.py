@@ -162,14 +162,14 @@ def _propose(stages: Sequence[_Stage], training: TrainingSet, first_shard: int)
                 yield pa.record_batch({"place": [place] * len(grown), "number": list(grown), **splits})
 
     schema = "place bigint, number bigint, slot array<smallint>, cut array<float>, left array<int>"
-    proposed = training.map_shards(grow, schema, only=turn_of).toArrow().sort_by("number")
+    proposed = training.map_shards(turn_of, grow, schema).toArrow().sort_by("number")
     trees = defaultdict(list)
     for place, *splits in zip(*(proposed[name].to_numpy() for name in ("place", *Splits._fields))):
         trees[place].append(Splits(*splits))
     return [trees[place] for place in range(len(stages))]
 
 
-def _weigh(stages: Sequence[_Stage], proposals: Sequence[Sequence[Splits]], training: TrainingSet) -> list[BoostedTrees]:
+def _weigh(stages: Sequence[_Stage], proposals: Sequence[list[Splits]], training: TrainingSet) -> list[BoostedTrees]:
     shards = training.shards
 
     def leaf_sums(shard: Shard) -> np.ndarray:
@@ -193,10 +193,8 @@ def fit_together(candidates: Sequence[Boosting], training: TrainingSet, stages:
         for settings, mass in zip(candidates, np.multiply(weights, training.sizes))
     ]
     for done in range(stages):
-        current = [
-            _Stage(settings, weight, model, range(settings.trees * done // stages, settings.trees * (done + 1) // stages))
-            for settings, weight, model in zip(candidates, weights, models)
-        ]
-        if any(stage.numbers for stage in current):
+        numbers = [range(each.trees * done // stages, each.trees * (done + 1) // stages) for each in candidates]
+        if any(numbers):
+            current = list(map(_Stage, candidates, weights, models, numbers))
             models = _weigh(current, _propose(current, training, first_shard=done * PROPOSERS), training)
     return models

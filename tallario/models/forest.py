@@ -28,6 +28,9 @@ UNPRUNED = 30
 # in fewer tasks each, make the same kind of model in less than half the time.
 GROVES = 4
 
+# Multiples of this add up exactly in any order, so equally good splits tie the same way on every run.
+WEIGHT_STEP = 2.0**-30
+
 
 @dataclass(frozen=True)
 class ForestModel(Model):
@@ -73,7 +76,8 @@ class Forest:
         if leaf_rows > 1:
             log.warning("to stay within %d leaves, each gets at least %d rows", self.most_leaves, leaf_rows)
         groves = min(GROVES, self.trees)
-        rows = training.merged(groves).for_mllib(training.sizes.balanced_weights)
+        weights = tuple(round(weight / WEIGHT_STEP) * WEIGHT_STEP for weight in training.sizes.balanced_weights)
+        rows = training.in_fewer_tasks(groves).for_mllib(weights)
 
         def grow(grove: int) -> RandomForestClassificationModel:
             return RandomForestClassifier(
@@ -86,7 +90,7 @@ class Forest:
                 weightCol="weight",
                 cacheNodeIds=True,
                 # MLlib adds the partition's number to the seed, so the groves' seeds keep that far apart.
-                seed=self.seed + grove * training.shards,
+                seed=self.seed + grove * training.tasks,
             ).fit(rows)
 
         return ForestModel(concurrently(rows.sparkSession, grow, range(groves)))

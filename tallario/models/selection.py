@@ -97,7 +97,9 @@ class Tournament:
         return {**reports, "confusion_matrix": reports["confusion_matrix"].join(finalists, MODEL, "left_semi")}
 
 
-def hold_tournament(training: TrainingSet, test: DataFrame, learners: Mapping[str, Learner] = CLASSIFIERS) -> Tournament:
+def hold_tournament(
+    training: TrainingSet, test: DataFrame, learners: Mapping[str, Learner] = CLASSIFIERS
+) -> Tournament:
     """Fit all ``learners`` side by side, and rank them by their F1 on the encoded ``test`` examples."""
     spark = test.sparkSession
 

@@ -73,7 +73,8 @@ class SplitFinder(Rows):
         node, first, end = np.zeros(len(residual), np.intp), 0, 1
         for _ in range(depth):
             # Place 0 gathers the rows that already rest in a leaf of an earlier level.
-            best, gain = self._best_cuts(np.maximum(node - first + 1, 0), end - first + 1, measures, min_leaf_rows, penalty)
+            place = np.maximum(node - first + 1, 0)
+            best, gain = self._best_cuts(place, end - first + 1, measures, min_leaf_rows, penalty)
             worthwhile = np.flatnonzero(gain[1:] > LEAST_GAIN)
             if not worthwhile.size:
                 break

@@ -1,25 +1,27 @@
-"""Labelled vectors laid out for repeated passes: dealt at random into shards of bounded size, one per task."""
+"""Labelled vectors laid out for repeated passes: dealt at random into shards that fit a task's memory."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Collection, Iterable, Iterator
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallario.errors import TrainingDataError
 from tallario.functions.arithmetic import random_bits
 from tallario.functions.vectors import FEATURES, as_matrix, as_vectors
 from tallario.study import SEED
-from tallario.workspace import materialize
+from tallario.workspace import MOST_TASKS, materialize
 
-MOST_SHARD_ROWS = 100_000
+SHARD_ROWS = 100_000
 # Small tables are still spread over this many shards, as long as each keeps enough rows to learn from.
 USUAL_SHARDS, FEWEST_SHARD_ROWS = 8, 800
 SUMS_PER_TASK = 16
@@ -29,7 +31,7 @@ UNWEIGHTED: ClassWeights = (1.0, 1.0)
 
 
 class Shard(NamedTuple):
-    """The rows of one task, as a feature matrix and 0/1 labels."""
+    """A share of the rows, as a feature matrix and 0/1 labels."""
 
     number: int
     x: np.ndarray
@@ -43,7 +45,7 @@ class ClassSizes(NamedTuple):
     positives: int
 
     @classmethod
-    def count(cls, examples: DataFrame) -> ClassSizes:
+    def of(cls, examples: DataFrame) -> ClassSizes:
         """Count the classes of a table with a ``label`` column."""
         return cls(*examples.selectExpr("count_if(label = 0)", "count_if(label = 1)").first())
 
@@ -60,41 +62,42 @@ class ClassSizes(NamedTuple):
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Checkpointed rows of ``(id, label, features, shard)``. ``real_sizes`` leaves out any synthetic ones.
+    """Checkpointed rows of ``(id, label, features, shard)``, with whole shards in each of ``tasks`` partitions.
 
     A row's shard and its place there follow from its id alone. Every shard is thus a uniform sample of the whole,
-    and a model comes out the same on any cluster and after any lost task.
+    and holds the same rows on any cluster and after any lost task. ``real_sizes`` leaves out synthetic rows.
     """
 
     rows: DataFrame
     shards: int
+    tasks: int
     width: int
     sizes: ClassSizes
     real_sizes: ClassSizes
 
     @classmethod
-    def of(cls, examples: DataFrame, most_shard_rows: int = MOST_SHARD_ROWS) -> TrainingSet:
+    def of(cls, examples: DataFrame, shard_rows: int = SHARD_ROWS) -> TrainingSet:
         """Lay out examples with a unique ``id``, a 0/1 ``label`` and ``features``. Both classes must occur."""
-        sizes = ClassSizes.count(examples)
-        return cls.of_counted(examples, sizes, sizes, most_shard_rows)
+        sizes = ClassSizes.of(examples)
+        return cls.of_counted(examples, sizes, sizes, shard_rows)
 
     @classmethod
     def of_counted(
-        cls, examples: DataFrame, sizes: ClassSizes, real_sizes: ClassSizes, most_shard_rows: int = MOST_SHARD_ROWS
+        cls, examples: DataFrame, sizes: ClassSizes, real_sizes: ClassSizes, shard_rows: int = SHARD_ROWS
     ) -> TrainingSet:
         """``of`` for examples whose class sizes are known, and which therefore need to be computed only once."""
         if not all(sizes):
             raise TrainingDataError(f"fitting needs rows of both classes, but got {sizes}")
-        shards = max(math.ceil(sum(sizes) / most_shard_rows), min(USUAL_SHARDS, sum(sizes) // FEWEST_SHARD_ROWS))
-        rows = _dealt(examples, F.pmod(random_bits(SEED, "shard", "id"), F.lit(shards)), shards)
-        return cls(rows, shards, len(rows.first()[FEATURES]), sizes, real_sizes)
+        shards = max(math.ceil(sum(sizes) / shard_rows), min(USUAL_SHARDS, sum(sizes) // FEWEST_SHARD_ROWS))
+        shard = F.pmod(random_bits(SEED, "shard", "id"), F.lit(shards)).cast("int").alias("shard")
+        tasks = min(shards, MOST_TASKS)
+        rows = _dealt(examples.select("id", "label", FEATURES, shard), tasks)
+        return cls(rows, shards, tasks, len(rows.first()[FEATURES]), sizes, real_sizes)
 
-    def merged(self, factor: int) -> TrainingSet:
-        """The same rows with every ``factor`` shards joined into one."""
-        shards = math.ceil(self.shards / factor)
-        if shards == self.shards:
-            return self
-        return replace(self, rows=_dealt(self.rows, F.col("shard") % shards, shards), shards=shards)
+    def in_fewer_tasks(self, factor: int) -> TrainingSet:
+        """The same shards with ``factor`` times as many in each partition."""
+        tasks = math.ceil(self.tasks / factor)
+        return self if tasks == self.tasks else replace(self, rows=_dealt(self.rows, tasks), tasks=tasks)
 
     def for_mllib(self, weights: ClassWeights = UNWEIGHTED) -> DataFrame:
         """The rows with the ``features``, ``label`` and ``weight`` columns that MLlib estimators take."""
@@ -102,42 +105,53 @@ class TrainingSet:
         return self.rows.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), "label", weight.alias("weight"))
 
     def map_shards(
-        self, work: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str, only: Collection[int] | None = None
+        self, numbers: Collection[int], work: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str
     ) -> DataFrame:
-        """The rows that ``work`` makes of each shard, or of the shards in ``only``."""
+        """The rows that ``work`` makes of each of the shards with the given ``numbers``."""
 
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            if batches := list(batches):
-                rows = pa.Table.from_batches(batches)
-                yield from work(Shard(rows["shard"][0].as_py(), as_matrix(rows[FEATURES]), rows["label"].to_numpy()))
+        def work_on_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for shard in _shards_in(batches):
+                yield from work(shard)
 
-        rows = self.rows if only is None else self.rows.where(f"shard IN ({', '.join(map(str, only))})")
-        return rows.drop("id").mapInArrow(on_partition, schema)
+        chosen = self.rows.where(f"shard IN ({', '.join(map(str, numbers))})")
+        return chosen.drop("id").mapInArrow(work_on_each, schema)
 
     def total(self, measure: Callable[[Shard], np.ndarray]) -> np.ndarray:
-        """The sum over all shards of the vector that ``measure`` gives.
+        """The sum over all shards of the figures that ``measure`` gives, as a flat array.
 
-        Many shards are summed in a tree of shuffles, always in shard order; only the last few sums are collected.
+        The tasks' sums are added up in a tree of shuffles, always in the same order. Only the last few are collected.
         """
+        tasks, schema = self.tasks, "part bigint, sums array<double>"
 
-        def as_row(shard: Shard) -> Iterator[pa.RecordBatch]:
-            yield _partial_sum(shard.number, measure(shard))
+        def sum_of_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            part, sums = None, 0.0
+            for shard in _shards_in(batches):
+                part, sums = shard.number % tasks, sums + np.ravel(measure(shard))
+            if part is not None:
+                yield _partial_sum(part, sums)
 
-        schema = "part bigint, sums array<double>"
-        partials, parts = self.map_shards(as_row, schema), self.shards
+        partials, parts = self.rows.drop("id").mapInArrow(sum_of_task, schema), tasks
         while parts > SUMS_PER_TASK:
             grouped = partials.withColumn("group", F.expr(f"part div {SUMS_PER_TASK}")).groupBy("group")
             partials, parts = grouped.applyInArrow(_add_group, schema), math.ceil(parts / SUMS_PER_TASK)
         return _add(partials.toArrow())
 
 
-def _dealt(examples: DataFrame, shard: Column, shards: int) -> DataFrame:
-    rows = examples.select("id", "label", FEATURES, shard.cast("int").alias("shard")).repartitionById(shards, "shard")
-    return materialize(rows.sortWithinPartitions(random_bits(SEED, "place", "id"), "id"))
+def _dealt(rows: DataFrame, tasks: int) -> DataFrame:
+    place = random_bits(SEED, "place", "id")
+    return materialize(rows.repartitionById(tasks, "shard").sortWithinPartitions("shard", place, "id"))
+
+
+def _shards_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
+    """The shards of a partition, one at a time."""
+    pieces = (batch.filter(pc.equal(batch["shard"], number)) for batch in batches for number in batch["shard"].unique())
+    for number, own in groupby(pieces, key=lambda piece: piece["shard"][0].as_py()):
+        rows = pa.Table.from_batches(own)
+        yield Shard(number, as_matrix(rows[FEATURES]), rows["label"].to_numpy())
 
 
 def _partial_sum(part: int, sums: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"part": [part], "sums": as_vectors(np.asarray(sums, np.float64).reshape(1, -1))})
+    return pa.record_batch({"part": [part], "sums": as_vectors(sums[None, :])})
 
 
 def _add(partials: pa.Table) -> np.ndarray:

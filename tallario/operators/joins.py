@@ -68,7 +68,8 @@ class ParentJoin:
         Both sides pick up the facts while they are partitioned by the key. After an outer join they no longer
         are, and the facts would cost one more shuffle of the whole result.
         """
-        on, members = [self.key, "_salt"] if self.crowded else [self.key], self._spread(members)
+        on = [self.key, "_salt"] if self.crowded else [self.key]
+        members = self._spread(members)
         if facts is not None:
             names = facts.drop(self.key).columns
             packed = facts.select(self.key, F.struct(*names))
@@ -88,7 +89,8 @@ class ParentJoin:
     def _spread(self, members: DataFrame) -> DataFrame:
         if not self.crowded:
             return members
-        return members.withColumns({"_salt": F.pmod(F.xxhash64(*self.spread_by), self._salts()), "_is_member": F.lit(True)})
+        salt = F.pmod(F.xxhash64(*self.spread_by), self._salts())
+        return members.withColumns({"_salt": salt, "_is_member": F.lit(True)})
 
     def _repeated(self, parents: DataFrame) -> DataFrame:
         if not self.crowded:

@@ -24,7 +24,7 @@ from tallario.functions.arithmetic import random_fraction
 from tallario.functions.cells import looked_up
 from tallario.functions.vectors import FEATURES, as_matrix, map_matrix
 from tallario.operators.ranking import top_per_group
-from tallario.workspace import materialize
+from tallario.workspace import MOST_TASKS, materialize
 
 # Distances this close to the k-th smallest tie with it.
 TIE = 1e-9
@@ -187,7 +187,7 @@ class _Index:
 
         cores = visits.sparkSession.sparkContext.defaultParallelism
         rows = max(sum(visitors.values()), sum(self.sizes.values()))
-        tasks = max(min(cores, len(self.sizes)), math.ceil(rows / self.rows_per_block))
+        tasks = max(min(cores, len(self.sizes)), min(math.ceil(rows / self.rows_per_block), MOST_TASKS))
         meeting = ["cell", "query_block", "point_block"]
         left, right = (side.repartition(tasks, *meeting).groupBy(meeting) for side in (queries, points))
         return left.cogroup(right).applyInArrow(compare_blocks, schema)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tallario.operators.joins import broadcast_if_small
 from tallario.study import ROW_ORDER
-from tallario.workspace import materialize
+from tallario.workspace import MOST_TASKS, materialize
 
-ROWS_PER_WINDOW = 250_000
+ROWS_PER_WINDOW = 100_000
 
 Order = Sequence[Column | str]
 
@@ -52,11 +52,11 @@ def running_totals(
 ) -> DataFrame:
     """Add ``running_<count>`` up to and including each row, and the group's ``total_<count>``.
 
-    ``order`` must have no ties within a group. No window sees much more than ``rows_per_window`` rows: a larger
-    table is cut into ranges of the sort order, and each range starts from the sum of the ranges before it.
+    ``order`` must have no ties within a group. A table of more than ``rows_per_window`` rows is cut into even
+    ranges of the sort order, whatever its groups, and each range starts from the sum of the ranges before it.
     """
     rows = materialize(df)
-    ranges = math.ceil(rows.count() / rows_per_window)
+    ranges = min(math.ceil(rows.count() / rows_per_window), MOST_TASKS)
     if ranges <= 1:
         return rows.withColumns({**_running(by, order, counts), **_totals(by, counts)})
 

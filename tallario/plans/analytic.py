@@ -156,7 +156,7 @@ def narrow_master(spark: SparkSession, output: str) -> DataFrame:
 
 def analytic_from_master(spark: SparkSession, folder: str) -> DataFrame:
     """The modelling table by way of a published master."""
-    return narrow_master(spark, publish_for_one_run(open_delivery(spark, folder), [PLAIN]))
+    return narrow_master(spark, publish_for_one_run(open_delivery(spark, folder), PLAIN))
 
 
 def analytic_direct(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:

@@ -96,11 +96,11 @@ def raw_module_profile(spark: SparkSession, folder: str, selection: Selection =
     return _listed(spark, selection).join(profile, COLUMN, "left").fillna(0)
 
 
-def head_rows(spark: SparkSession, folder: str, selection: Selection = INSPECTED, rows: int = PREVIEW_ROWS) -> DataFrame:
+def head_rows(spark: SparkSession, folder: str, selection: Selection = INSPECTED) -> DataFrame:
     """A preview of each module's first delivered rows, one cell per row."""
     previews = []
     for module, raw in open_delivery(spark, folder).open(selection).items():
-        first = raw.select(ROW_ORDER, *selection[module]).orderBy(ROW_ORDER).limit(rows)
+        first = raw.select(ROW_ORDER, *selection[module]).orderBy(ROW_ORDER).limit(PREVIEW_ROWS)
         numbered = first.withColumn("row_no", F.row_number().over(Window.orderBy(ROW_ORDER)))
         long = numbered.unpivot(["row_no", ROW_ORDER], list(selection[module]), "column_name", "value")
         previews.append(long.withColumn("module_name", F.lit(module.name)))

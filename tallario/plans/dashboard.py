@@ -18,12 +18,12 @@ from tallario.operators.sampling import sample_rows
 from tallario.plans import exploration
 from tallario.plans.analytic import analytic_rows, assembled_counts, published_analytic
 from tallario.plans.exploration import EVERYONE, GROUP, z_score_counts
-from tallario.plans.master import build_master, build_records
-from tallario.plans.publishing import published_master
+from tallario.plans.master import build_records
+from tallario.plans.publishing import publish_for_one_run, published_master
 from tallario.sources import files
 from tallario.sources.csv_tables import GZIP, PLAIN
 from tallario.sources.delivery import open_delivery
-from tallario.workspace import concurrently, literal_table, materialize, scratch_folder
+from tallario.workspace import concurrently, literal_table, materialize
 
 SOURCES = {"master": published_master, "analytic": published_analytic}
 PREVALENCE_DIMENSIONS = ("zona", "educacion_madre", "riqueza")
@@ -121,13 +121,19 @@ def load_dashboards(spark: SparkSession, output: str) -> dict[str, Dashboard]:
     return dict(zip(sources, concurrently(spark, lambda source: Dashboard.load(spark, output, source), sources)))
 
 
+def publish_dashboards(spark: SparkSession, output: str) -> DataFrame:
+    """Write the panels of each table that is published in ``output``, and return their headlines by ``source``."""
+    pages = load_dashboards(spark, output)
+    concurrently(spark, lambda source: write_reports(pages[source].panels(), f"{output}/dashboard/{source}"), pages)
+    return union_all(page.headline().select(F.lit(source).alias("source"), "*") for source, page in pages.items())
+
+
 def analytics_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the master and the modelling table, and give the page's headline figures for each."""
-    delivery, output = open_delivery(spark, folder), scratch_folder(spark, "published")
-    published_master(spark, output).write(build_master(delivery), [GZIP])
+    """Publish the master, the modelling table and the analytics page of each, and give their headline figures."""
+    delivery = open_delivery(spark, folder)
+    output = publish_for_one_run(delivery, GZIP)
     published_analytic(spark, output).write(analytic_rows(delivery), [PLAIN])
-    pages = load_dashboards(spark, output)
-    return union_all([page.headline().select(F.lit(source).alias("source"), "*") for source, page in pages.items()])
+    return publish_dashboards(spark, output)
 
 
 def prevalence_by_group(spark: SparkSession, folder: str) -> DataFrame:

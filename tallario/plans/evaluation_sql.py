@@ -22,7 +22,9 @@ WHERE score IS NOT NULL
 """
 
 _RATES = """
-tp / greatest(tp + fp, 1) AS precision, tp / greatest(tp + fn, 1) AS recall, 2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
+tp / greatest(tp + fp, 1) AS precision,
+tp / greatest(tp + fn, 1) AS recall,
+2 * tp / greatest(2 * tp + fp + fn, 1) AS f1
 """
 
 _OUTCOMES = f"""
@@ -92,7 +94,8 @@ WITH ranks AS (
     FROM ({PR_CURVES})
 )
 SELECT *
-FROM areas JOIN (SELECT model_name, coalesce(sum(step), 0) AS average_precision FROM steps GROUP BY ALL) USING (model_name)
+FROM areas
+JOIN (SELECT model_name, coalesce(sum(step), 0) AS average_precision FROM steps GROUP BY ALL) USING (model_name)
 """
 
 BEST_THRESHOLDS = f"""

@@ -44,7 +44,8 @@ WITH figures AS (
     FROM ({with_fences(SCORES_BY_BACKGROUND)})
     GROUP BY ALL
 )
-SELECT * REPLACE (coalesce(outliers, 0) AS outliers) FROM ({_LISTED_GROUPS}) LEFT JOIN figures USING (dimension, category)
+SELECT * REPLACE (coalesce(outliers, 0) AS outliers)
+FROM ({_LISTED_GROUPS}) LEFT JOIN figures USING (dimension, category)
 """
 
 _PAIRS = union_all(
@@ -67,7 +68,8 @@ WITH scores AS (
     FROM ({ASSEMBLED_CHILDREN})
     WHERE haz_score IS NOT NULL
 ), grid AS (
-    SELECT *, low + point_no * span / 199 AS x FROM (SELECT *, unnest(range(200)) AS point_no FROM scores WHERE span > 0)
+    SELECT *, low + point_no * span / 199 AS x
+    FROM (SELECT *, unnest(range(200)) AS point_no FROM scores WHERE span > 0)
 )
 SELECT point_no::INTEGER AS point_no, x, avg(exp(-pow((x - v) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density,
        density * max(n * span / 50) AS scaled_count
@@ -80,5 +82,6 @@ SELECT 'haz' AS report, metric AS row_label, 'Valor' AS column_label, value FROM
 UNION ALL
 SELECT 'correlation', x, y, r FROM ({CORRELATIONS})
 UNION ALL
-SELECT dimension, category, unnest({list(GROUP_FIGURES)}), unnest([{", ".join(GROUP_FIGURES)}]) FROM ({Z_SCORE_BY_GROUP})
+SELECT dimension, category, unnest({list(GROUP_FIGURES)}), unnest([{", ".join(GROUP_FIGURES)}])
+FROM ({Z_SCORE_BY_GROUP})
 """

@@ -64,7 +64,7 @@ def geo_report(
     spark: SparkSession, folder: str, departments: Sequence[str] | None = None, zone: str = ANY_ZONE
 ) -> DataFrame:
     """Publish the master, and rank its areas at each level with their shares and map positions."""
-    return publish_area_reports(spark, publish_for_one_run(open_delivery(spark, folder), [GZIP]), departments, zone)
+    return publish_area_reports(spark, publish_for_one_run(open_delivery(spark, folder), GZIP), departments, zone)
 
 
 def geocode_households(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,8 @@ from tallario.plans.master_sql import MASTER_TABLE, first_rows
 
 GEOCODED_HOUSEHOLDS = rf"""
 WITH digits AS (
-    SELECT *, CASE WHEN regexp_full_match(h0_ubigeo, '\d+(\.0)?') THEN ltrim(split_part(h0_ubigeo, '.', 1), '0') END AS d
+    SELECT *,
+           CASE WHEN regexp_full_match(h0_ubigeo, '\d+(\.0)?') THEN ltrim(split_part(h0_ubigeo, '.', 1), '0') END AS d
     FROM ({first_rows(study.RECH0)})
     WHERE hhid IS NOT NULL
 ), codes AS (
@@ -29,7 +30,8 @@ FROM ({MASTER_TABLE}) AS master LEFT JOIN ({GEOCODED_HOUSEHOLDS}) USING (hhid)
 """
 
 _RECORDS_BY_AREA = f"""
-SELECT *, unnest(['Departamento', 'Provincia', 'Distrito']) AS nivel, unnest([departamento, provincia, distrito]) AS area
+SELECT *, unnest(['Departamento', 'Provincia', 'Distrito']) AS nivel,
+       unnest([departamento, provincia, distrito]) AS area
 FROM ({LOCATED_RECORDS})
 """
 

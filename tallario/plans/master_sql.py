@@ -46,7 +46,8 @@ SELECT caseid, hhid, ninio_idx, llave_ninio, nivel_registro FROM ({LINKED_RECORD
 
 FIRST_DELIVERIES = union_all(
     f"""
-    SELECT * FROM (SELECT '{module.level}' AS nivel_registro, {", ".join(module.keys)}, src_row FROM ({first_rows(module)}))
+    SELECT *
+    FROM (SELECT '{module.level}' AS nivel_registro, {", ".join(module.keys)}, src_row FROM ({first_rows(module)}))
     WHERE COLUMNS(*) IS NOT NULL
     """
     for module in study.BASE_MODULES

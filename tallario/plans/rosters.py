@@ -13,6 +13,7 @@ from tallario.operators.joins import presence_flags
 from tallario.sources import csv_files
 from tallario.sources.delivery import open_delivery
 from tallario.study import FLAG_TOTAL, ROSTER_FLAGS, ROSTERS
+from tallario.workspace import concurrently, materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -44,15 +45,22 @@ def household_flags(files: DataFrame) -> DataFrame:
     return with_flag_total(presence_flags(households, "hhid", "roster", ROSTER_FLAGS))
 
 
-def typed_rosters(files: DataFrame) -> dict[str, DataFrame]:
-    """Each roster as one table, with trimmed text and the column types that all its files allow."""
+def publish_typed_rosters(files: DataFrame, output: str) -> DataFrame:
+    """Write each known roster as one Parquet table with trimmed text, and return the types inferred for all files.
+
+    A column gets the narrowest type that holds its cells in all the roster's files. The household key stays text.
+    """
+    inferred = materialize(csv_files.infer_types(files, ["roster"], as_text=[HOUSEHOLD_HEADER]))
     types = defaultdict(dict)
-    for column in sorted(csv_files.infer_types(files, ["roster"], as_text=[HOUSEHOLD_HEADER]).collect()):
+    for column in sorted(_of_known_rosters(inferred).collect()):
         types[column.roster][column.column_name] = column.inferred_type
-    return {
-        roster: csv_files.scan_typed(files.where(F.col("roster") == roster).drop("roster"), columns)
-        for roster, columns in types.items()
-    }
+
+    def write(roster: str) -> None:
+        table = csv_files.scan_typed(files.where(F.col("roster") == roster), types[roster])
+        table.write.mode("overwrite").parquet(f"{output}/{roster.lower()}.parquet")
+
+    concurrently(files.sparkSession, write, types)
+    return inferred
 
 
 def programme_flags(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,6 +81,7 @@ def csv_scan_projected(spark: SparkSession, folder: str, strict: bool = False) -
     return clean_text(lines.withColumnsRenamed(names), names.values())
 
 
-def csv_scan_inferred(spark: SparkSession, folder: str) -> DataFrame:
-    """The type and extremes of each roster column, judged on all its files. The household key stays text."""
-    return csv_files.infer_types(open_delivery(spark, folder).roster_files(), ["roster"], as_text=[HOUSEHOLD_HEADER])
+def csv_scan_inferred(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Publish the rosters as typed tables, and list the type and the extremes of each of their columns."""
+    files = open_delivery(spark, folder).roster_files()
+    return publish_typed_rosters(files, output or scratch_folder(spark, "rosters"))

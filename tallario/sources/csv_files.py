@@ -65,6 +65,10 @@ def scan_cells(files: DataFrame) -> DataFrame:
     return valued.withColumn("column_no", F.col("column_no") + 1).drop("header", "cells")
 
 
+def _cell_under(header: str) -> Column:
+    return F.expr(f"nullif(get(cells, int(array_position(header, {literal(header)})) - 1), '')")
+
+
 def _lacking(columns: Sequence[str]) -> Column:
     return F.array_except(F.lit(list(columns)), "header")
 
@@ -82,10 +86,7 @@ def scan_columns(files: DataFrame, columns: Sequence[str], strict: bool = False)
     """
     if strict and (refused := files_lacking(files, columns).orderBy("file_path").first()):
         raise MissingColumnsError(refused.file_path, refused.missing_columns)
-    picked = [
-        F.expr(f"nullif(get(cells, int(array_position(header, {literal(name)})) - 1), '') AS {quoted(name)}")
-        for name in columns
-    ]
+    picked = [_cell_under(header).alias(header) for header in columns]
     missing = F.nullif(F.array_join(_lacking(columns), ","), F.lit("")).alias("missing_columns")
     return records(files).select("*", *picked, missing).drop("header", "cells")
 
@@ -109,6 +110,16 @@ def infer_types(files: DataFrame, by: Sequence[str], as_text: Collection[str] =
 
 
 def scan_typed(files: DataFrame, types: Mapping[str, str]) -> DataFrame:
-    """The files as one table with cleaned cells of the given ``types``."""
-    text = clean_text(scan_columns(files, list(types)).drop("missing_columns"), types, keys=())
-    return text.withColumns({name: F.col(quoted(name)).cast(kind) for name, kind in types.items()})
+    """The files as one table of ``file_path``, ``row_no`` and the cleaned cells, with the given ``types``.
+
+    A header that is empty, or that differs from an earlier column only by case, gets underscores appended.
+    """
+    taken, picked, casts = {"", "file_path", "row_no"}, [], {}
+    for header, kind in types.items():
+        name = header
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        picked.append(_cell_under(header).alias(name))
+        casts[name] = F.col(quoted(name)).cast(kind)
+    return clean_text(records(files).select("file_path", "row_no", *picked), casts, keys=()).withColumns(casts)

@@ -55,11 +55,12 @@ def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
 def write_csv(df: DataFrame, path: str, **options: str) -> None:
     """Write a folder of UTF-8 CSV parts with headers, replacing earlier output.
 
-    Quotes are doubled, padding is kept and nulls are empty cells. A receipt with the size of the parts is
-    written last: without it the folder is unfinished, and with it a lost or shortened part shows at once.
+    Quotes are doubled, padding is kept, nulls are empty cells and nested values are JSON. A receipt with the size of
+    the parts is written last: without it the folder is unfinished, and with it a lost or cut part shows at once.
     """
     defaults = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-    df.write.mode("overwrite").options(lineSep="\n", **defaults, **options).csv(path)
+    nested = {name: F.to_json(quoted(name)) for name, kind in df.dtypes if kind.startswith(("struct", "array", "map"))}
+    df.withColumns(nested).write.mode("overwrite").options(lineSep="\n", **defaults, **options).csv(path)
     files.write_json(df.sparkSession, f"{path}/{RECEIPT}", _describe_parts(df.sparkSession, path))
 
 

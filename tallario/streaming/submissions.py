@@ -57,7 +57,10 @@ def count_daily_requests(requests: DataFrame, output: str) -> StreamJob:
 def stream_request_scoring(
     spark: SparkSession, folder: str, output: str | None = None, model_folder: str | None = None
 ) -> DataFrame:
-    """The stored scores after streaming in all submissions. Without ``model_folder``, a logistic model is saved first."""
+    """The stored scores after streaming in all submissions.
+
+    Without ``model_folder``, a logistic model is first fitted on the delivery and saved.
+    """
     if model_folder is None:
         model_folder = scratch_folder(spark, "model")
         fit_on_everyone(spark, folder, "clf_logistic").save(spark, model_folder)

@@ -20,6 +20,9 @@ Result = TypeVar("Result")
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 CONCURRENT_JOBS = 12
 
+# Where a number of partitions follows from the data, it stops here and the partitions grow instead.
+MOST_TASKS = 32_768
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may fall back to a temporary one."""

@@ -16,12 +16,17 @@ from tallario.session import open_session
 from tests.support import TABLES, shared_delivery
 
 # Deliberately corrupted cells, made up for the tests.
-ODD_CELLS = (None, "", "\t", "\u00a0", "NA", "null", "s/d", "13d", "inf", "1e999", "096", "99.0", "2.", "-0", " 1\u3000")
+BLANKS = (None, "", "\t", "\u00a0", "NA", "null")
+ODD_CELLS = (*BLANKS, "s/d", "13d", "inf", "1e999", "096", "99.0", "2.", "-0", " 1\u3000")
 
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.driver.memory": "6g",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session

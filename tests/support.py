@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
+from tallario.functions.cells import BYTE_ORDER_MARK
 from tallario.study import MODULES
 
 TABLES = (*(module.name for module in MODULES), "roster_files", "codebooks", "scoring_requests", "holdout_cases")
@@ -49,8 +50,8 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     assert sorted(actual.column_names) == sorted(expected.column_names)
     assert actual.num_rows == expected.num_rows
     names = actual.column_names
-    left, right = (sorted(zip(*(table[name].to_pylist() for name in names)), key=_sort_key) for table in (actual, expected))
-    for ours, theirs in zip(left, right):
+    left, right = (zip(*(table[name].to_pylist() for name in names)) for table in (actual, expected))
+    for ours, theirs in zip(sorted(left, key=_sort_key), sorted(right, key=_sort_key)):
         differences = {name: (a, b) for name, a, b in zip(names, ours, theirs) if not _same_cell(a, b, tolerance)}
         assert not differences, f"{differences} in {ours}"
 
@@ -85,6 +86,22 @@ def write_delivery(folder: Path, **tables: Iterable[Mapping]) -> str:
     return str(folder)
 
 
+def write_csv_tree(source: str, folder: Path) -> str:
+    """Write the Parquet delivery in ``source`` as files, the way a statistics office would."""
+    texts = {}
+    for module in MODULES:
+        table = pq.read_table(f"{source}/{module.name}.parquet").sort_by("src_row").drop_columns("src_row")
+        text = table.to_pandas().rename(columns=str.upper).to_csv(index=False, lineterminator="\r\n")
+        texts[f"{module.level}/{module.name.upper()}_2024.csv"] = BYTE_ORDER_MARK + text
+    for name, column in (("roster_files", "csv_text"), ("codebooks", "json_text")):
+        delivered = pq.read_table(f"{source}/{name}.parquet").drop_null().to_pylist()
+        texts |= {row["file_path"]: row[column] for row in delivered}
+    for path, text in texts.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(text.encode())
+    return str(folder)
+
+
 def family(household: str, line: str = "2", index: str = "1", **cells: str | None) -> dict[str, list[dict]]:
     """One complete child's row in each of the six study modules, with ``cells`` in place of the usual answers."""
     caseid = f"{household}  {line}"

@@ -115,12 +115,14 @@ def test_district_codes_are_repaired_but_never_cut(spark):
 
 
 def test_ages_in_words(spark):
-    expected = {0: "Recién nacido", 1: "1 mes", 11: "11 meses", 12: "1 año", 13: "1 año y 1 mes", 26: "2 años y 2 meses"}
+    expected = {0: "Recién nacido", 1: "1 mes", 11: "11 meses"}
+    expected |= {12: "1 año", 13: "1 año y 1 mes", 26: "2 años y 2 meses"}
     assert column_of(table_of(spark, expected, "cell int"), form.age_phrase(F.col("cell"))) == list(expected.values())
 
 
 def test_bands_leave_a_gap_and_tiers_start_at_their_bounds(spark):
-    table = table_of(spark, [(2.4, 144.9, 0.6), (2.5, 145.0, 0.4), (3.0, 150.0, 0.39)], "kg double, cm double, p double")
+    rows = [(2.4, 144.9, 0.6), (2.5, 145.0, 0.4), (3.0, 150.0, 0.39)]
+    table = table_of(spark, rows, "kg double, cm double, p double")
     assert column_of(table, form.birth_weight_band(F.col("kg"))) == ["bajo", None, "adecuado"]
     assert column_of(table, form.mother_height_band(F.col("cm"))) == ["baja", None, "adecuada"]
     assert column_of(table, form.risk_tier(F.col("p"), 0.6)) == ["alto", "moderado", "bajo"]

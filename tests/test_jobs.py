@@ -13,7 +13,7 @@ from tallario import cli, study
 from tallario.plans import audit, audit_sql, dashboard, maps, maps_sql, publishing
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
 from tallario.sources.csv_tables import RECEIPT
-from tests.support import family, rows_of, run_sql, shared_delivery, together, write_delivery
+from tests.support import family, rows_of, run_sql, shared_delivery, together, write_csv_tree, write_delivery
 
 
 def read_report(path: Path) -> list[list[str]]:
@@ -150,6 +150,16 @@ def test_profiling_goes_on_past_absent_modules_and_columns(spark, tmp_path, capl
     assert {"module rech0 lacks hv025", "module rec44 was not delivered"} <= set(caplog.messages)
 
 
+def test_a_csv_delivery_can_be_audited_from_the_command_line(spark, dirty_delivery, tmp_path):
+    assert cli.main(["audit", write_csv_tree(dirty_delivery, tmp_path / "raw"), str(tmp_path / "audit")]) == 0
+    assert all(len(read_report(tmp_path / "audit" / f"{query.__name__}.csv")) > 1 for query in cli.AUDITS)
+
+
+def test_candidate_models_can_be_evaluated_from_the_command_line(spark, dirty_delivery, tmp_path):
+    assert cli.main(["evaluate", dirty_delivery, str(tmp_path)]) == 0
+    assert all(len(read_report(tmp_path / f"{query.__name__}.csv")) > 1 for query in cli.EVALUATIONS)
+
+
 def test_estimated_keys_are_within_five_percent(spark):
     folder = shared_delivery("sf0.1")
     exact = {row["module_name"]: row for row in run_sql(audit_sql.KEY_AUDIT, folder).to_pylist()}
@@ -176,5 +186,5 @@ def test_estimated_quartiles_are_within_a_hundredth_of_their_ranks(spark):
 
 def test_the_scatter_sample_is_a_thousand_real_children(spark):
     folder = shared_delivery("sf0.01")
-    drawn = dashboard.sample_children(spark, folder).toPandas()
-    assert len(drawn.drop(columns="sample_no").drop_duplicates().merge(run_sql(ANALYTIC_ROWS, folder).to_pandas())) == 1000
+    drawn = dashboard.sample_children(spark, folder).drop("sample_no").toPandas()
+    assert len(drawn.drop_duplicates().merge(run_sql(ANALYTIC_ROWS, folder).to_pandas())) == 1000

@@ -1,11 +1,8 @@
 """Linking modules into the master and the modelling table, on deliveries small enough to check by eye."""
 
-import csv
 import json
 import re
-from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
 from tallario import study
@@ -14,7 +11,16 @@ from tallario.plans import analytic, analytic_sql, master, master_sql
 from tallario.sources import delivery
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import literal_table
-from tests.support import assert_same_rows, family, physical_plan, rows_of, run_sql, together, write_delivery
+from tests.support import (
+    assert_same_rows,
+    family,
+    physical_plan,
+    rows_of,
+    run_sql,
+    together,
+    write_csv_tree,
+    write_delivery,
+)
 
 
 def test_parents_without_descendants_stay_and_children_without_a_mother_go(spark, tmp_path):
@@ -63,7 +69,11 @@ def test_the_two_routes_differ_only_on_repeats_and_oddly_spelled_codes(spark, tm
     opened = open_delivery(spark, write_delivery(tmp_path, **tables))
     columns = ("hhid", "haz_score", study.TARGET)
     assert rows_of(analytic.analytic_rows(opened), *columns) == [("plain", -2.0, 0)]
-    assert rows_of(analytic.direct_rows(opened), *columns) == [("padded", 0.96, 0), ("plain", -2.0, 0), ("revisited", -2.01, 1)]
+    assert rows_of(analytic.direct_rows(opened), *columns) == [
+        ("padded", 0.96, 0),
+        ("plain", -2.0, 0),
+        ("revisited", -2.01, 1),
+    ]
 
 
 def test_copies_in_every_module_are_multiplied_without_being_spelled_out(spark, tmp_path):
@@ -97,19 +107,6 @@ def test_the_modelling_table_reads_only_its_columns_and_stays_in_the_jvm(spark,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
-def write_csv_tree(source: str, folder: Path) -> None:
-    """The Parquet delivery in ``source`` as files in the layout of a statistics office."""
-    for module in study.MODULES:
-        table = pq.read_table(f"{source}/{module.name}.parquet").sort_by("src_row").drop_columns("src_row")
-        (folder / module.level).mkdir(exist_ok=True)
-        with open(folder / module.level / f"{module.name.upper()}_2024.csv", "w", encoding="utf-8-sig", newline="") as file:
-            csv.writer(file).writerows([map(str.upper, table.column_names), *map(dict.values, table.to_pylist())])
-    for table, column in (("roster_files", "csv_text"), ("codebooks", "json_text")):
-        for row in pq.read_table(f"{source}/{table}.parquet").drop_null().to_pylist():
-            (folder / row["file_path"]).parent.mkdir(exist_ok=True)
-            (folder / row["file_path"]).write_bytes(row[column].encode())
-
-
 def test_a_tree_of_csv_files_gives_the_same_master(spark, dirty_delivery, tmp_path):
     write_csv_tree(dirty_delivery, tmp_path)
     assert_same_rows(master.master_table(spark, str(tmp_path)), run_sql(master_sql.MASTER_TABLE, dirty_delivery))

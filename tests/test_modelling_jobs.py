@@ -137,7 +137,8 @@ def test_the_long_runs_loss_falls_to_that_of_its_probabilities(spark, folder, bo
     train = frame(classifiers.clf_boosting_long(spark, folder), KEY).query("split == 'train'")
     likelihood = train.probability.where(train.label == 1, 1 - train.probability)
     assert losses[-1] == pytest.approx(-np.log(likelihood).groupby(train.label).mean().mean())
-    assert train.query("label == 1").prediction.sum() > boosted.query("split == 'train' and label == 1").prediction.sum()
+    stunted = train.query("label == 1")
+    assert stunted.prediction.sum() > boosted.loc[stunted.index].prediction.sum()
 
 
 def test_the_tournament_ranks_twelve_useful_models_and_keeps_their_reports(spark, folder, children, boosted, tmp_path):

@@ -72,7 +72,8 @@ def test_the_encoding_standardises_and_is_the_same_to_the_bit_in_any_layout(exam
 
 def test_constants_are_centred_and_unknown_categories_have_no_indicator(spark):
     schema = "n double, c string"
-    fitted = Encoding.fit(literal_table(spark, [(0.1, "b'\\"), (0.1, "Á"), (0.1, "Z"), (0.1, None)], schema), ["n"], ["c"])
+    known = literal_table(spark, [(0.1, "b'\\"), (0.1, "Á"), (0.1, "Z"), (0.1, None)], schema)
+    fitted = Encoding.fit(known, ["n"], ["c"])
     assert fitted.slots == [("n", None), ("c", "Z"), ("c", "b'\\"), ("c", "Á")]
     encoded = fitted.transform(literal_table(spark, [(0.1, None), (1.1, "z"), (2.1, "b'\\")], schema))
     assert rows_of(encoded, "features") == [([0, 0, 0, 0],), ([1, 0, 0, 0],), ([2, 0, 1, 0],)]
@@ -83,10 +84,11 @@ def test_free_text_is_refused_as_a_category(spark):
         Encoding.fit(spark.range(1000).selectExpr("string(id) AS note"), [], ["note"])
 
 
-def test_sums_over_many_shards_cover_every_row_once(examples, encoding):
-    sharded = TrainingSet.of(encoding.transform(examples), most_shard_rows=100)
+@pytest.mark.parametrize(("factor", "tasks"), [(1, 40), (8, 5)])
+def test_sums_over_many_shards_cover_every_row_once(examples, encoding, factor, tasks):
+    sharded = TrainingSet.of(encoding.transform(examples), shard_rows=100).in_fewer_tasks(factor)
     x, y = arrays(sharded.rows)
-    assert sharded.shards == sharded.rows.rdd.getNumPartitions() == 40
+    assert sharded.rows.rdd.getNumPartitions() == tasks
     total = sharded.total(lambda shard: np.r_[1, len(shard.y), shard.y @ shard.x])
     np.testing.assert_allclose(total, np.r_[40, len(y), y @ x])
 
@@ -138,7 +140,7 @@ def test_naive_bayes_matches_its_closed_form_when_a_class_lacks_a_category(examp
 
 def test_a_tree_takes_the_split_with_the_highest_gain_and_respects_the_leaf_size():
     chance = np.random.default_rng(5)
-    x = np.column_stack([chance.integers(0, 20, 300), np.zeros(300), chance.integers(0, 2, 300), chance.integers(-9, 9, 300)])
+    x = chance.integers([0, 0, 0, -9], [20, 1, 2, 9], size=(300, 4))
     residual, curvature = chance.normal(size=300) + (x[:, 3] > 2), chance.random(300)
 
     def fit(above):
@@ -168,10 +170,12 @@ def test_boosting_is_the_same_alone_together_and_in_any_layout(examples, encodin
 
 
 def test_boosting_on_many_shards_ranks_as_well_as_mllib_and_lowers_the_loss(examples, encoding, training, unseen):
-    settings, sharded = Boosting(trees=40, learning_rate=0.2), TrainingSet.of(encoding.transform(examples), most_shard_rows=200)
+    settings = Boosting(trees=40, learning_rate=0.2)
+    sharded = TrainingSet.of(encoding.transform(examples), shard_rows=200)
     model, tested = settings.fit(sharded), encoding.transform(unseen)
     mllib = GBTClassifier(maxIter=settings.trees, maxDepth=settings.max_depth, stepSize=settings.learning_rate, seed=1)
-    theirs = mllib.fit(training.for_mllib()).transform(tested.withColumn("features", array_to_vector(F.col("features"))))
+    vectors = tested.withColumn("features", array_to_vector(F.col("features")))
+    theirs = mllib.fit(training.for_mllib()).transform(vectors)
     their_area = roc_area(*zip(*theirs.select("label", vector_to_array(F.col("probability"))[1]).collect()))
     assert roc_area(arrays(tested)[1], scores(model, tested)) > their_area - 0.01
 
@@ -182,7 +186,8 @@ def test_boosting_on_many_shards_ranks_as_well_as_mllib_and_lowers_the_loss(exam
 
 def test_the_network_gradient_matches_finite_differences():
     chance = np.random.default_rng(6)
-    x, y, network = chance.normal(size=(9, 3)), chance.integers(0, 2, 9), NetworkModel((3, 4, 2, 1), chance.normal(size=29))
+    x, y = chance.normal(size=(9, 3)), chance.integers(0, 2, 9)
+    network = NetworkModel((3, 4, 2, 1), chance.normal(size=29))
 
     def loss(shift):
         return log_loss(replace(network, weights=network.weights + shift).log_odds(x), y).mean()
@@ -213,7 +218,9 @@ def test_fourier_features_approximate_the_radial_kernel():
     ],
     ids=lambda value: type(value).__name__,
 )
-def test_a_model_ranks_unseen_rows_and_scores_the_same_once_saved(spark, tmp_path, encoding, training, unseen, learner, least_area):
+def test_a_model_ranks_unseen_rows_and_scores_the_same_once_saved(
+    spark, tmp_path, encoding, training, unseen, learner, least_area
+):
     model = RiskModel(encoding, learner.fit(training), threshold=0.1 + 0.2, test_f1=0.5)
     before = model.predict(unseen).toArrow()
     assert roc_area(before["label"], before["probability"]) > least_area
@@ -241,4 +248,5 @@ def test_saving_replaces_the_model_and_loading_copes_with_a_missing_threshold(sp
 def test_drawn_settings_repeat_and_fill_their_ranges():
     assert draw_settings() == draw_settings() != draw_settings(seed=1)
     drawn = np.array([(s.trees, s.max_depth, s.learning_rate, s.subsample) for s in draw_settings(20_000)])
-    np.testing.assert_allclose([drawn.min(axis=0), drawn.max(axis=0)], [[100, 3, 0.01, 0.7], [799, 9, 0.21, 1]], atol=1e-3)
+    np.testing.assert_allclose(drawn.min(axis=0), [100, 3, 0.01, 0.7], atol=1e-3)
+    np.testing.assert_allclose(drawn.max(axis=0), [799, 9, 0.21, 1.0], atol=1e-3)

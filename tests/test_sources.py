@@ -67,14 +67,21 @@ def test_a_lacking_column_is_null_or_an_error(spark):
         csv_files.scan_columns(files, ["A", "B"], strict=True)
 
 
-def test_a_roster_gets_the_types_that_all_its_files_allow(spark):
+def test_a_roster_gets_the_types_that_all_its_files_allow(spark, tmp_path):
     header = "HHID,WHOLE,MIXED,HUGE,TEXT,EMPTY\n"
     files = files_of(spark, a=header + " 007,0042,1,9223372036854775808,1, ", b=header + "8,-3,.5,1, x ,NA")
-    typed = rosters.typed_rosters(files)["PS_VL"].select(header.strip().split(","))
+    rosters.publish_typed_rosters(files, str(tmp_path))
+    typed = spark.read.parquet(f"{tmp_path}/ps_vl.parquet").select(header.strip().split(","))
     assert [kind for _, kind in typed.dtypes] == ["string", "bigint", "double", "double", "string", "double"]
     assert rows_of(typed) == [("007", 42, 1.0, 2.0**63, "1", None), ("8", -3, 0.5, 1.0, "x", None)]
 
 
+def test_clashing_and_empty_headers_get_columns_of_their_own(spark, tmp_path):
+    rosters.publish_typed_rosters(files_of(spark, a="A,a,,ROW_NO,cells,x.y`z\n1,2,3,4,5,6"), str(tmp_path))
+    typed = spark.read.parquet(f"{tmp_path}/ps_vl.parquet").drop("file_path", "row_no")
+    assert typed.first().asDict() == {"A": 1, "a_": 2, "_": 3, "ROW_NO_": 4, "cells": 5, "x.y`z": 6}
+
+
 def test_files_without_households_are_skipped_with_a_warning(spark, caplog):
     rows = [
         ("a", "PS_VL", "HHID\n 1\n1 \nNA"),
@@ -144,7 +151,8 @@ def test_loading_fails_with_the_damage_or_the_absence(spark, tmp_path):
 
 
 def codebooks_of(spark, **texts):
-    rows = [(name, f"{name}.json", text if text is None or isinstance(text, str) else json.dumps(text)) for name, text in texts.items()]
+    texts = {name: json.dumps(text) if isinstance(text, dict | list) else text for name, text in texts.items()}
+    rows = [(name, f"{name}.json", text) for name, text in texts.items()]
     return literal_table(spark, rows, "module_name string, file_path string, json_text string")
 
 
@@ -158,7 +166,8 @@ def test_codebooks_of_every_shape_are_summarised_or_skipped(spark):
         listed=[{"variables": []}],
         broken='{"variables": [',
     )
-    assert rows_of(codebooks.summarize(books), "module_name", "variables_count", "entry_no", "variable", "source_file") == [
+    summary = codebooks.summarize(books)
+    assert rows_of(summary, "module_name", "variables_count", "entry_no", "variable", "source_file") == [
         ("bare", 0, 0, None, "ñ.pdf"),
         *(("long", 12, number + 1, f"V{number}", None) for number in range(10)),
         ("renamed", 2, 1, "A", None),

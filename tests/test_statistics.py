@@ -81,7 +81,8 @@ def test_trend_lines_are_null_for_a_constant_predictor(spark):
 def test_rows_that_differ_only_in_where_the_null_is_conflict(spark):
     rows = [("k", "a", None), ("k", None, "a"), ("same", None, "b"), ("same", None, "b"), (None, "c", "c")]
     audit = profiling.audit_key(literal_table(spark, rows, "key string, x string, y string"), ["key"]).first()
-    assert audit.asDict() == {"n_rows": 5, "null_key_rows": 1, "distinct_keys": 2, "surplus_rows": 2, "conflicting_keys": 1}
+    assert (audit.n_rows, audit.null_key_rows, audit.distinct_keys) == (5, 1, 2)
+    assert (audit.surplus_rows, audit.conflicting_keys) == (2, 1)
 
 
 def scored_cases(spark, **models):
@@ -98,7 +99,8 @@ def test_areas_and_best_threshold_of_a_small_ranking(spark):
             no_positives=[(0, 0.3), (0, 0.1)],
         )
     )
-    areas, best = by_key(metrics.ranking_metrics(points), "model_name"), by_key(metrics.best_f1_threshold(points), "model_name")
+    areas = by_key(metrics.ranking_metrics(points), "model_name")
+    best = by_key(metrics.best_f1_threshold(points), "model_name")
     assert (areas["usual"].roc_auc, areas["usual"].average_precision) == pytest.approx((0.75, 5 / 6))
     assert (areas["no_positives"].roc_auc, areas["no_positives"].average_precision) == (None, 0)
     assert (best["usual"].threshold, best["usual"].f1) == (0.6, 0.8)

@@ -79,7 +79,8 @@ def test_each_submission_is_scored_or_rejected_exactly_once(spark, stream_roughl
     stored = stream_roughly("scoring_requests", lambda rows, output: submissions.score_requests(rows, model, output))
     requests = distinct_requests(spark, dirty_delivery)
     assert_same_rows(stored, assess(requests, model))
-    assert_same_rows(spark.read.parquet(f"{tmp_path}/output/requests").select("request_id"), requests.select("request_id"))
+    written = spark.read.parquet(f"{tmp_path}/output/requests")
+    assert rows_of(written, "request_id") == rows_of(requests, "request_id")
 
 
 def test_an_earlier_row_that_arrives_late_replaces_or_withdraws_a_child(spark, tmp_path):
@@ -90,7 +91,8 @@ def test_an_earlier_row_that_arrives_late_replaces_or_withdraws_a_child(spark, t
 
     def zones_after(rows):
         rows.write.mode("append").parquet(str(inbox))
-        job = deliveries.track_prevalence(read_arrivals(spark, str(inbox)), open_delivery(spark, folder), f"{tmp_path}/out")
+        arrivals = read_arrivals(spark, str(inbox))
+        job = deliveries.track_prevalence(arrivals, open_delivery(spark, folder), f"{tmp_path}/out")
         return rows_of(job.catch_up().where("dimension IN ('zona', 'total')"), "category", "n_children", "n_stunted")
 
     assert zones_after(second_visits) == [("Rural", 1, 0), ("Urbano", 1, 0), ("total", 2, 0)]
