@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -50,52 +50,68 @@ def crowded_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) ->
 
 
 @dataclass(frozen=True)
-class ParentJoin:
-    """A join that gives members the columns of their parent, and stays even when one parent has most members.
+class Salting:
+    """How one side of a join on ``key`` is spread out. ``crowded`` maps its crowded keys to a number of tasks.
 
-    ``crowded`` maps such keys, each of which must have a member, to a number of tasks. Their members are spread
-    over those by the ``spread_by`` columns, and their parent is repeated for each. Adaptive execution cannot do
-    that here: it splits neither full outer joins nor joins that reuse the partitioning of an earlier step.
+    Their rows are dealt to those tasks by the ``spread_by`` columns, and the other side's rows are repeated for each.
+    Adaptive execution cannot do that here: it splits neither full outer joins nor joins that reuse the partitioning
+    of an earlier step. Without crowded keys, nothing changes.
     """
 
     key: str
-    crowded: Mapping[str, int]
-    spread_by: Sequence[str]
-
-    def __call__(self, members: DataFrame, parents: DataFrame, how: str, facts: DataFrame | None = None) -> DataFrame:
-        """Join with ``how`` as 'inner', 'left', 'right' or 'full', and left-join ``facts`` on the same key.
-
-        Both sides pick up the facts while they are partitioned by the key. After an outer join they no longer
-        are, and the facts would cost one more shuffle of the whole result.
-        """
-        on = [self.key, "_salt"] if self.crowded else [self.key]
-        members = self._spread(members)
-        if facts is not None:
-            names = facts.drop(self.key).columns
-            packed = facts.select(self.key, F.struct(*names))
-            members = members.join(self._repeated(packed.toDF(self.key, "_member_facts")), on, "left")
-            parents = parents.join(packed.toDF(self.key, "_parent_facts"), self.key, "left")
-        joined = members.join(self._repeated(parents), on, how)
-        if self.crowded:
-            joined = joined.where(F.col("_is_member") | (self._salts() == 1)).drop("_salt", "_is_member")
-        if facts is None:
-            return joined
-        unpacked = {name: F.expr(f"coalesce(_member_facts, _parent_facts).{quoted(name)}") for name in names}
-        return joined.withColumns(unpacked).drop("_member_facts", "_parent_facts")
+    spread_by: Sequence[str] = ()
+    crowded: Mapping[str, int] = field(default_factory=dict)
+
+    @property
+    def columns(self) -> list[str]:
+        """What ``spread`` and ``repeat`` add, to be joined on as well."""
+        return ["_salt_" + "_".join(self.spread_by)] if self.crowded else []
+
+    def tasks(self) -> Column:
+        """The number of tasks of a row's key."""
+        return F.coalesce(looked_up(self.key, self.crowded), F.lit(1)).cast("bigint")
+
+    def spread(self, df: DataFrame) -> DataFrame:
+        """The crowded side, each row with one salt."""
+        for salt in self.columns:
+            df = df.withColumn(salt, F.pmod(F.xxhash64(*self.spread_by), self.tasks()))
+        return df
+
+    def repeat(self, df: DataFrame) -> DataFrame:
+        """The other side, each row with every salt of its key."""
+        for salt in self.columns:
+            df = df.withColumn(salt, F.explode(F.sequence(F.lit(0), self.tasks() - 1)))
+        return df
 
-    def _salts(self) -> Column:
-        return F.coalesce(looked_up(self.key, self.crowded).cast("int"), F.lit(1))
 
-    def _spread(self, members: DataFrame) -> DataFrame:
-        if not self.crowded:
-            return members
-        salt = F.pmod(F.xxhash64(*self.spread_by), self._salts())
-        return members.withColumns({"_salt": salt, "_is_member": F.lit(True)})
+def join_many(left: DataFrame, right: DataFrame, of_left: Salting, of_right: Salting | None = None) -> DataFrame:
+    """An inner join in which either side may have crowded keys."""
+    of_right = of_right or Salting(of_left.key)
+    on, salts = of_left.key, [*of_left.columns, *of_right.columns]
+    return of_right.repeat(of_left.spread(left)).join(of_left.repeat(of_right.spread(right)), [on, *salts]).drop(*salts)
 
-    def _repeated(self, parents: DataFrame) -> DataFrame:
-        if not self.crowded:
-            return parents
-        return parents.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("bigint"), self._salts() - 1)))
+
+def join_parents(
+    members: DataFrame, parents: DataFrame, salting: Salting, how: str, facts: DataFrame | None = None
+) -> DataFrame:
+    """A 'right' or 'full' join of members to their parents. Each crowded key must have at least one member.
+
+    ``facts`` are left-joined on the same key. Both sides pick them up while they are partitioned by it; after an
+    outer join they no longer are, and the facts would cost one more shuffle of the whole result.
+    """
+    key, on = salting.key, [salting.key, *salting.columns]
+    members = salting.spread(members).withColumn("_is_member", F.lit(True))
+    unpacked = {}
+    if facts is not None:
+        names = facts.drop(key).columns
+        packed = facts.select(key, F.struct(*names))
+        members = members.join(salting.repeat(packed.toDF(key, "_member_facts")), on, "left")
+        parents = parents.join(packed.toDF(key, "_parent_facts"), key, "left")
+        unpacked = {name: F.expr(f"coalesce(_member_facts, _parent_facts).{quoted(name)}") for name in names}
+    joined = members.join(salting.repeat(parents), on, how)
+    if salting.crowded:
+        joined = joined.where(F.col("_is_member") | (salting.tasks() == 1))
+    return joined.withColumns(unpacked).drop("_is_member", "_member_facts", "_parent_facts", *salting.columns)
 
 
 def presence_flags(df: DataFrame, key: str, listed_in: str, flags: Mapping[str, str]) -> DataFrame:

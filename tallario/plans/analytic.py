@@ -49,17 +49,18 @@ def decode_module(
     return decoded.selectExpr(ROW_ORDER, *module.links, *(variable.name for variable in own))
 
 
-def _joins(delivery: Delivery, tables: Mapping[Module, DataFrame]) -> dict[str, DataFrame]:
+def _joins(delivery: Delivery, tables: Mapping[Module, DataFrame], of_bridge: Salting) -> dict[str, DataFrame]:
     """The result of each inner join, within the levels and then upwards. ``EVERYTHING`` is the last."""
-    levels = join_within_levels(tables, "inner")
-    households, women, children = (levels[level] for level in study.LEVEL_KEYS)
-    people = delivery.join_mothers(children, women, "inner")
+    levels = join_within_levels({module: tables[module] for module in tables if module != study.BRIDGE}, "inner")
+    households, children = levels[study.HOUSEHOLD], levels[study.CHILD]
+    women = join_many(tables[study.BRIDGE], levels[study.WOMAN], of_bridge)
+    people = join_many(children, women, delivery.children_by_mother, of_bridge)
     return {
         "household_modules": households,
         "woman_modules": women,
         "child_modules": children,
         "children_and_mothers": people,
-        EVERYTHING: delivery.join_households(people, households, "inner"),
+        EVERYTHING: join_many(people, households, delivery.people_by_household),
     }
 
 
@@ -69,7 +70,7 @@ def complete_children(delivery: Delivery, modules: Iterable[Module] = study.STUD
     def first_if_complete(raw: DataFrame, module: Module) -> DataFrame:
         return complete_cases(first_per_key(decode_module(raw, module), module.keys).drop(ROW_ORDER))
 
-    return _joins(delivery, delivery.open(modules, first_if_complete))[EVERYTHING]
+    return _joins(delivery, delivery.open(modules, first_if_complete), Salting("caseid"))[EVERYTHING]
 
 
 def analytic_rows(delivery: Delivery) -> DataFrame:
@@ -89,7 +90,8 @@ def direct_rows(delivery: Delivery) -> DataFrame:
         complete = complete_cases(decode_module(raw, module, BY_SPELLING))
         return first_per_key(complete, module.links).withColumnRenamed(ROW_ORDER, module.name)
 
-    children = _joins(delivery, delivery.open(study.STUDY_MODULES, first_complete))[EVERYTHING]
+    tables = delivery.open(study.STUDY_MODULES, first_complete)
+    children = _joins(delivery, tables, delivery.households_by_woman)[EVERYTHING]
     keyed = children.withColumns({"llave_ninio": child_key(), TARGET: stunting_flag(unmeasured=0)})
     return first_per_key(keyed, CHILD_ID, [module.name for module in PRECEDENCE]).selectExpr(*ANALYTIC_COLUMNS)
 
@@ -102,7 +104,7 @@ def _counted_joins(delivery: Delivery, variables: Iterable[Variable]) -> dict[st
         return decoded.groupBy(decoded.columns).agg(F.count("*").alias(module.name))
 
     tables, joins = delivery.open(study.STUDY_MODULES, counted), {}
-    for name, joined in _joins(delivery, tables).items():
+    for name, joined in _joins(delivery, tables, delivery.households_by_woman).items():
         counts = [module.name for module in tables if module.name in joined.columns]
         joins[name] = joined.withColumn(COPIES, F.expr(" * ".join(counts)))
     return joins

@@ -21,7 +21,7 @@ from tallario.plans.exploration import EVERYONE, GROUP, z_score_counts
 from tallario.plans.master import build_records
 from tallario.plans.publishing import publish_for_one_run, published_master
 from tallario.sources import files
-from tallario.sources.csv_tables import GZIP, PLAIN
+from tallario.sources.csv_tables import GZIP, PLAIN, write_reports
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import concurrently, literal_table, materialize
 

@@ -16,7 +16,7 @@ from tallario import study
 from tallario.functions.records import child_key, record_level, stunting_flag
 from tallario.operators import cleaning
 from tallario.operators.cleaning import clean_text
-from tallario.operators.joins import join_all, union_all
+from tallario.operators.joins import join_all, join_parents, union_all
 from tallario.operators.ranking import first_per_key, first_per_level
 from tallario.plans.rosters import household_flags
 from tallario.sources.delivery import Delivery, open_delivery
@@ -93,8 +93,8 @@ def build_records(
     flags = household_flags(delivery.roster_files()) if with_flags else None
     levels = blocks(delivery, modules, study.VARIABLES, cells)
     households, women = (levels[level].where("hhid IS NOT NULL") for level in (HOUSEHOLD, WOMAN))
-    people = delivery.join_mothers(levels[CHILD], women, "right")
-    records = delivery.join_households(people, households, "full", facts=flags)
+    people = join_parents(levels[CHILD], women, delivery.children_by_mother, "right")
+    records = join_parents(people, households, delivery.people_by_household, "full", facts=flags)
 
     derived = {"llave_ninio": child_key(), "nivel_registro": record_level()}
     if "haz_score" in records.columns:

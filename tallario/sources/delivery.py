@@ -15,7 +15,7 @@ from tallario import study
 from tallario.errors import MissingColumnsError
 from tallario.functions.cells import looked_up
 from tallario.operators.cleaning import clean_text
-from tallario.operators.joins import ROWS_PER_SALT, ParentJoin, crowded_keys, union_all
+from tallario.operators.joins import ROWS_PER_SALT, Salting, crowded_keys, union_all
 from tallario.operators.ranking import first_per_key
 from tallario.sources import csv_files, files
 from tallario.sources.csv_tables import read_csv
@@ -84,14 +84,19 @@ class Delivery(ABC):
         return self.table(name) if self.has(name) else literal_table(self.spark, [], schema)
 
     @cached_property
-    def join_mothers(self) -> ParentJoin:
-        """The join of children to mothers, prepared for keys, such as placeholders, with very many children."""
-        return ParentJoin("caseid", self._crowded(study.REC44, "caseid"), study.LEVEL_KEYS[study.CHILD])
+    def children_by_mother(self) -> Salting:
+        """How to spread children when a mother's key, such as a placeholder, has very many."""
+        return Salting("caseid", ["ninio_idx"], self._crowded(study.REC44, "caseid"))
 
     @cached_property
-    def join_households(self) -> ParentJoin:
-        """The join of women and their children to households, prepared for keys with very many of either."""
-        suspects, mothers, crowded = self._crowded(study.BRIDGE, "hhid"), self.join_mothers.crowded, {}
+    def households_by_woman(self) -> Salting:
+        """How to spread the bridge module when one woman's key leads to very many households."""
+        return Salting("caseid", ["hhid"], self._crowded(study.BRIDGE, "caseid"))
+
+    @cached_property
+    def people_by_household(self) -> Salting:
+        """How to spread women and children when a household's key has very many of either."""
+        suspects, mothers, crowded = self._crowded(study.BRIDGE, "hhid"), self.children_by_mother.crowded, {}
         if suspects or mothers:
             links = clean_text(self.table(study.BRIDGE.name).select(study.ROW_ORDER, *study.BRIDGE.links))
             women = first_per_key(links, study.BRIDGE.keys).where("hhid IS NOT NULL")
@@ -99,7 +104,7 @@ class Delivery(ABC):
             for_children = F.sum(looked_up("caseid", mothers)) if mothers else F.lit(None)
             tasks = F.ceil(F.count("*") / ROWS_PER_SALT + F.coalesce(for_children, F.lit(0)))
             crowded = dict(involved.groupBy("hhid").agg(tasks).collect())
-        return ParentJoin("hhid", crowded, study.LEVEL_KEYS[study.CHILD])
+        return Salting("hhid", study.LEVEL_KEYS[study.CHILD], crowded)
 
     def _crowded(self, module: Module, key: str) -> dict[str, int]:
         if sum(files.total_size(self.spark, path) for path in self._paths(module.name)) <= SMALL_MODULE_BYTES:

@@ -90,14 +90,18 @@ def test_crowded_households_and_mothers_are_salted_without_changing_any_row(spar
         *(family("placeholder", line=str(line)) for line in range(40)),
         {"rec44": [{"caseid": "h1 2", "hwidx": str(index)} for index in range(40)]},
         {"rech0": [{"hhid": "only in repeats"}], "rec0111": [{"caseid": "h2 2", "hhid": "only in repeats"}] * 40},
+        {"rec0111": [{"caseid": "h3 2", "hhid": f"h{number}", "v106": "1"} for number in range(40)]},
         {"roster_files": [{"file_path": "a.csv", "roster": "PS_VL", "csv_text": "HHID\nplaceholder\nh1"}]},
     )
     folder = write_delivery(tmp_path, **tables)
     opened = open_delivery(spark, folder)
-    assert opened.join_mothers.crowded.keys() == {"h1 2"}
-    assert opened.join_households.crowded.keys() == {"placeholder", "h1"}
+    assert opened.children_by_mother.crowded.keys() == {"h1 2"}
+    assert opened.households_by_woman.crowded.keys() == {"h2 2", "h3 2"}
+    assert opened.people_by_household.crowded.keys() == {"placeholder", "h1"}
     assert_same_rows(master.build_master(opened), run_sql(master_sql.MASTER_TABLE, folder))
     assert_same_rows(analytic.analytic_rows(opened), run_sql(analytic_sql.ANALYTIC_ROWS, folder))
+    assert_same_rows(analytic.direct_rows(opened), run_sql(analytic_sql.DIRECT_ROWS, folder))
+    assert_same_rows(analytic.assembled_children(spark, folder), run_sql(analytic_sql.ASSEMBLED_CHILDREN, folder))
 
 
 def test_the_modelling_table_reads_only_its_columns_and_stays_in_the_jvm(spark, dirty_delivery):

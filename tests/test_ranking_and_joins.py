@@ -54,19 +54,25 @@ def test_only_crowded_keys_are_found(lopsided):
     assert joins.crowded_keys(lopsided, "key", rows_per_salt=100) == {"crowded": 3}
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "right", "full"])
+@pytest.mark.parametrize("how", ["right", "full"])
 @pytest.mark.parametrize("crowded", [{}, {"crowded": 4, "7": 500, "39": 2}])
 def test_a_parent_join_equals_plain_joins(spark, lopsided, how, crowded):
     parent_keys = ["crowded", "childless", None, *map(str, range(30))]
     parents = literal_table(spark, [(key, f"of {key}") for key in parent_keys], "key string, parent string")
     facts = literal_table(spark, [("crowded", 1), ("childless", 2), ("39", 3), ("unknown", 4)], "key string, fact int")
     expected = lopsided.join(parents, "key", how).join(facts, "key", "left")
-    assert_same_rows(joins.ParentJoin("key", crowded, ["id"])(lopsided, parents, how, facts), expected)
+    assert_same_rows(joins.join_parents(lopsided, parents, joins.Salting("key", ["id"], crowded), how, facts), expected)
+
+
+def test_a_join_that_is_salted_on_both_sides_equals_the_plain_one(lopsided):
+    others = lopsided.where("id < 60").select("key", F.col("id").alias("other"))
+    ours, theirs = joins.Salting("key", ["id"], {"crowded": 4, "7": 2}), joins.Salting("key", ["other"], {"crowded": 3})
+    assert_same_rows(joins.join_many(lopsided, others, ours, theirs), lopsided.join(others, "key"))
 
 
 def test_a_crowded_key_is_shuffled_by_its_salt(spark, lopsided):
     parents = literal_table(spark, [("crowded",)], "key string")
-    plan = physical_plan(joins.ParentJoin("key", {"crowded": 4}, ["id"])(lopsided, parents, "full"))
+    plan = physical_plan(joins.join_parents(lopsided, parents, joins.Salting("key", ["id"], {"crowded": 4}), "full"))
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert len(shuffles) == 2 and all("_salt" in line for line in shuffles)
 
