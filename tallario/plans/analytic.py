@@ -17,7 +17,7 @@ from tallario.functions.arithmetic import total
 from tallario.functions.records import child_key, stunting_flag
 from tallario.operators import cleaning
 from tallario.operators.cleaning import BY_SPELLING, BY_VALUE, Reading, complete_cases, is_complete
-from tallario.operators.joins import repeat_rows, union_all
+from tallario.operators.joins import Salting, join_many, repeat_rows, union_all
 from tallario.operators.profiling import with_losses
 from tallario.operators.ranking import first_per_key
 from tallario.plans.master import MASTER_TYPES, blocks, build_records, join_within_levels
