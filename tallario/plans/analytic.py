@@ -1,68 +1,37 @@
-"""The modelling table, with one complete row per child, and the wider table behind the exploratory study.
+"""The modelling table, with one complete row per child.
 
-There are two routes to the modelling table. Through the master, each module's first row counts even if it is
-incomplete. On the direct route, a later complete row stands in for an incomplete first one.
+There are two routes to it. Through the master, each module's first row counts even if it is incomplete. On the
+direct route, a later complete row stands in for an incomplete first one.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.functions.arithmetic import total
 from tallario.functions.records import child_key, stunting_flag
-from tallario.operators import cleaning
-from tallario.operators.cleaning import BY_SPELLING, BY_VALUE, Reading, complete_cases, is_complete
-from tallario.operators.joins import Salting, join_many, repeat_rows, union_all
+from tallario.operators.cleaning import BY_SPELLING, complete_cases, is_complete, select_required
+from tallario.operators.joins import union_all
 from tallario.operators.profiling import with_losses
 from tallario.operators.ranking import first_per_key
-from tallario.plans.master import MASTER_TYPES, blocks, build_records, join_within_levels
+from tallario.plans.assembly import StudyJoins, decode_module
+from tallario.plans.master import MASTER_TYPES, blocks, build_records
 from tallario.plans.publishing import publish_for_one_run, published_master
 from tallario.sources.csv_tables import PLAIN, PublishedTable
 from tallario.sources.delivery import Delivery, open_delivery
-from tallario.study import ANALYTIC_COLUMNS, CHILD_ID, ROW_ORDER, TARGET, Module, Variable
-from tallario.workspace import scratch_folder
+from tallario.study import ANALYTIC_COLUMNS, CHILD_ID, ROW_ORDER, TARGET, Module
+from tallario.workspace import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
 # Whose delivery order decides between several complete combinations for one child.
 PRECEDENCE = (study.REC41, study.REC44, study.REC0111, study.REC42, study.RECH0, study.RECH23)
 
-ASSEMBLED_NUMBERS = ("haz_score", *study.NUMERIC_INPUTS, *(code.name for code in study.ORDINAL_CODES))
-ASSEMBLED_COLUMNS = ("caseid", "hhid", "ninio_idx", *ASSEMBLED_NUMBERS, *study.CATEGORICAL_INPUTS)
-COPIES = "copies"
-EVERYTHING = "children_and_households"
-
-
-def decode_module(
-    raw: DataFrame, module: Module, reading: Reading = BY_VALUE, variables: Iterable[Variable] = study.STUDY_VARIABLES
-) -> DataFrame:
-    """A module's row order, links and decoded ``variables``. Nothing else is read; an absent column is an error."""
-    own = [variable for variable in variables if variable.module == module]
-    needed = dict.fromkeys([ROW_ORDER, *module.links, *(variable.source for variable in own)])
-    text = cleaning.select_required(cleaning.align_child_index(raw, module), list(needed), module.name)
-    decoded = cleaning.derive_variables(cleaning.clean_text(text, keys=module.links), own, reading)
-    return decoded.selectExpr(ROW_ORDER, *module.links, *(variable.name for variable in own))
-
-
-def _joins(delivery: Delivery, tables: Mapping[Module, DataFrame], of_bridge: Salting) -> dict[str, DataFrame]:
-    """The result of each inner join, within the levels and then upwards. ``EVERYTHING`` is the last."""
-    levels = join_within_levels({module: tables[module] for module in tables if module != study.BRIDGE}, "inner")
-    households, children = levels[study.HOUSEHOLD], levels[study.CHILD]
-    women = join_many(tables[study.BRIDGE], levels[study.WOMAN], of_bridge)
-    people = join_many(children, women, delivery.children_by_mother, of_bridge)
-    return {
-        "household_modules": households,
-        "woman_modules": women,
-        "child_modules": children,
-        "children_and_mothers": people,
-        EVERYTHING: join_many(people, households, delivery.people_by_household),
-    }
-
 
 def complete_children(delivery: Delivery, modules: Iterable[Module] = study.STUDY_MODULES) -> DataFrame:
     """The children whose first row in each of ``modules`` has all of that module's study variables."""
@@ -70,7 +39,7 @@ def complete_children(delivery: Delivery, modules: Iterable[Module] = study.STUD
     def first_if_complete(raw: DataFrame, module: Module) -> DataFrame:
         return complete_cases(first_per_key(decode_module(raw, module), module.keys).drop(ROW_ORDER))
 
-    return _joins(delivery, delivery.open(modules, first_if_complete), Salting("caseid"))[EVERYTHING]
+    return StudyJoins.of(delivery, delivery.open(modules, first_if_complete), one_home_each=True).all_modules
 
 
 def analytic_rows(delivery: Delivery) -> DataFrame:
@@ -79,50 +48,37 @@ def analytic_rows(delivery: Delivery) -> DataFrame:
     return children.selectExpr(*ANALYTIC_COLUMNS)
 
 
-def direct_rows(delivery: Delivery) -> DataFrame:
-    """The modelling table on the direct route.
+def _direct_candidates(delivery: Delivery) -> DataFrame:
+    """One row per child and household, with each module's earliest complete row and a tally named after the module.
 
-    The earliest complete combination consists of each module's earliest complete row, so the modules are cut
-    down before they are joined and repeated keys never multiply.
+    Those rows make up the earliest complete combination, so repeated keys never have to be multiplied out.
     """
 
-    def first_complete(raw: DataFrame, module: Module) -> DataFrame:
-        complete = complete_cases(decode_module(raw, module, BY_SPELLING))
-        return first_per_key(complete, module.links).withColumnRenamed(ROW_ORDER, module.name)
-
-    tables = delivery.open(study.STUDY_MODULES, first_complete)
-    children = _joins(delivery, tables, delivery.households_by_woman)[EVERYTHING]
-    keyed = children.withColumns({"llave_ninio": child_key(), TARGET: stunting_flag(unmeasured=0)})
-    return first_per_key(keyed, CHILD_ID, [module.name for module in PRECEDENCE]).selectExpr(*ANALYTIC_COLUMNS)
+    def earliest_complete(raw: DataFrame, module: Module) -> DataFrame:
+        decoded = decode_module(raw, module, BY_SPELLING)
+        variables = decoded.drop(ROW_ORDER, *module.links).columns
+        placed = decoded.withColumn("place", F.when(is_complete(decoded, variables), F.col(ROW_ORDER)))
+        tally = F.expr(f"struct(count(*) AS delivered, count(place) AS complete, min(place) AS place) AS {module.name}")
+        return placed.groupBy(*module.links).agg(tally, *(F.min_by(name, "place").alias(name) for name in variables))
 
+    return StudyJoins.of(delivery, delivery.open(study.STUDY_MODULES, earliest_complete)).all_modules
 
-def _counted_joins(delivery: Delivery, variables: Iterable[Variable]) -> dict[str, DataFrame]:
-    """``_joins`` of all rows. Equal rows are counted beforehand, so the joins multiply ``copies``, not rows."""
 
-    def counted(raw: DataFrame, module: Module) -> DataFrame:
-        decoded = decode_module(raw, module, BY_SPELLING, variables).drop(ROW_ORDER)
-        return decoded.groupBy(decoded.columns).agg(F.count("*").alias(module.name))
+def _combinations(of: str) -> Column:
+    """How many combinations of 'delivered' or of 'complete' rows the candidates stand for; it may exceed 64 bits."""
+    return total(F.expr(" * ".join(f"double({module.name}.{of})" for module in study.STUDY_MODULES)))
 
-    tables, joins = delivery.open(study.STUDY_MODULES, counted), {}
-    for name, joined in _joins(delivery, tables, delivery.households_by_woman).items():
-        counts = [module.name for module in tables if module.name in joined.columns]
-        joins[name] = joined.withColumn(COPIES, F.expr(" * ".join(counts)))
-    return joins
 
+def _one_per_child(candidates: DataFrame) -> DataFrame:
+    complete = complete_cases(candidates, study.STUDY_COLUMNS)
+    keyed = complete.withColumns({"llave_ninio": child_key(), TARGET: stunting_flag(unmeasured=0)})
+    earliest = first_per_key(keyed, CHILD_ID, [f"{module.name}.place" for module in PRECEDENCE])
+    return earliest.selectExpr(*ANALYTIC_COLUMNS)
 
-def assembled_counts(delivery: Delivery) -> DataFrame:
-    """Each distinct combination of the six modules' rows, gaps included, with its number of ``copies``."""
-    joined = _counted_joins(delivery, (*study.STUDY_VARIABLES, *study.ORDINAL_CODES))[EVERYTHING]
-    return joined.selectExpr(*ASSEMBLED_COLUMNS, COPIES)
 
-
-def rows_after_joins(delivery: Delivery) -> DataFrame:
-    """The ``n_rows`` that each ``step`` of the assembly yields, worked out from the keys alone."""
-    sizes = [
-        joined.agg(F.lit(step).alias("step"), total(COPIES).alias("n_rows"))
-        for step, joined in _counted_joins(delivery, ()).items()
-    ]
-    return union_all(sizes)
+def direct_rows(delivery: Delivery) -> DataFrame:
+    """The modelling table on the direct route."""
+    return _one_per_child(_direct_candidates(delivery))
 
 
 def published_analytic(spark: SparkSession, output: str) -> PublishedTable:
@@ -142,7 +98,7 @@ def _publish(rows: DataFrame, output: str, origin: str, rows_before: int) -> Dat
 def _analytic_columns(master: DataFrame) -> DataFrame:
     if TARGET not in master.columns and "haz_score" in master.columns:
         master = master.withColumn(TARGET, stunting_flag())
-    return cleaning.select_required(master, [ROW_ORDER, *ANALYTIC_COLUMNS], "the master")
+    return select_required(master, [ROW_ORDER, *ANALYTIC_COLUMNS], "the master")
 
 
 def narrow_master(spark: SparkSession, output: str) -> DataFrame:
@@ -163,19 +119,9 @@ def analytic_from_master(spark: SparkSession, folder: str) -> DataFrame:
 
 def analytic_direct(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the modelling table straight from six modules, publish it and return it."""
-    delivery = open_delivery(spark, folder)
-    (assembled,) = _counted_joins(delivery, ())[EVERYTHING].agg(total(COPIES)).first()
-    return _publish(direct_rows(delivery), output or scratch_folder(spark, "published"), "assembled", assembled)
-
-
-def assembled_children(spark: SparkSession, folder: str) -> DataFrame:
-    """Child, mother and household side by side, with gaps left in and repeated keys multiplied out."""
-    return repeat_rows(assembled_counts(open_delivery(spark, folder)), COPIES)
-
-
-def join_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows left after each join of the six modules, which shows where children are lost or multiplied."""
-    return rows_after_joins(open_delivery(spark, folder))
+    candidates = materialize(_direct_candidates(open_delivery(spark, folder)))
+    (assembled,) = candidates.agg(_combinations("delivered")).first()
+    return _publish(_one_per_child(candidates), output or scratch_folder(spark, "published"), "assembled", assembled)
 
 
 def _unplaced_records(delivery: Delivery) -> DataFrame:
@@ -190,22 +136,19 @@ def _unplaced_records(delivery: Delivery) -> DataFrame:
 def row_attrition(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that each filter removes on the two routes to the modelling table."""
     delivery = open_delivery(spark, folder)
-    master, assembled = build_records(delivery, study.STUDY_MODULES), assembled_counts(delivery)
+    master, candidates = build_records(delivery, study.STUDY_MODULES), materialize(_direct_candidates(delivery))
     tallies = [
         _unplaced_records(delivery).agg(total("n").alias("unplaced")),
         master.agg(F.count("*").alias("master"), F.count_if(is_complete(master, ANALYTIC_COLUMNS)).alias("analytic")),
-        assembled.agg(
-            total(COPIES).alias("assembled"),
-            total(COPIES, is_complete(assembled, study.STUDY_COLUMNS)).alias("complete"),
-        ),
-        direct_rows(delivery).agg(F.count("*").alias("direct")),
+        candidates.agg(*(_combinations(of).cast("bigint").alias(of) for of in ("delivered", "complete"))),
+        _one_per_child(candidates).agg(F.count("*").alias("direct")),
     ]
-    counts = union_all([tally.unpivot([], None, "stage", "n") for tally in tallies])
+    counts = union_all(tally.unpivot([], None, "stage", "n") for tally in tallies)
     steps = counts.selectExpr("map_from_entries(collect_list(struct(stage, n))) AS n").selectExpr(
         """stack(4,
             'master_key_filter', n.master + n.unplaced, n.master,
             'master_complete_cases', n.master, n.analytic,
-            'direct_complete_cases', n.assembled, n.complete,
+            'direct_complete_cases', n.delivered, n.complete,
             'direct_dedupe', n.complete, n.direct
         ) AS (step, rows_before, rows_after)"""
     )

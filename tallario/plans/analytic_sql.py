@@ -1,8 +1,8 @@
-"""The modelling table on both routes, the assembled table and the attrition in DuckDB SQL."""
+"""The modelling table on both routes, and the attrition on the way, in DuckDB SQL."""
 
 from tallario import study
-from tallario.functions.cells_sql import by_spelling, label
-from tallario.plans.master_sql import CHILD_KEY, LINKED_RECORDS, MASTER_TABLE, cleaned
+from tallario.plans.assembly_sql import COMBINATIONS
+from tallario.plans.master_sql import CHILD_KEY, LINKED_RECORDS, MASTER_TABLE
 
 _IS_COMPLETE = " AND ".join(f"{name} IS NOT NULL" for name in study.STUDY_COLUMNS)
 
@@ -10,57 +10,21 @@ ANALYTIC_ROWS = f"""
 SELECT {", ".join(study.ANALYTIC_COLUMNS)} FROM ({MASTER_TABLE}) WHERE llave_ninio IS NOT NULL AND {_IS_COMPLETE}
 """
 
-_COMBINATIONS = f"""
-SELECT caseid, hhid, ninio_idx,
-       {by_spelling("c44_hw70")} / 100 AS haz_score,
-       {by_spelling("c44_hw1")} AS edad_meses,
-       {by_spelling("rec41_m19")} / 1000 AS peso_nacer_kg,
-       {by_spelling("rec42_v438")} / 10 AS talla_madre_cm,
-       {by_spelling("m01_v106")} AS v106,
-       {by_spelling("rech23_hv270")} AS hv270,
-       {by_spelling("h0_hv025")} AS hv025,
-       {label("hv025", study.ZONES)} AS zona,
-       {label(by_spelling("rech23_hv201"), study.WATER_SOURCES)} AS agua,
-       {label(by_spelling("rech23_hv205"), study.SANITATION)} AS saneamiento,
-       {label("hv270", study.WEALTH)} AS riqueza,
-       {label("v106", study.EDUCATION)} AS educacion_madre,
-       [birth.src_row, child.src_row, woman.src_row, health.src_row, home.src_row, dwelling.src_row] AS src_rows
-FROM ({cleaned(study.REC41)}) AS birth
-JOIN ({cleaned(study.REC44)}) AS child USING (caseid, ninio_idx)
-JOIN ({cleaned(study.REC0111)}) AS woman USING (caseid)
-JOIN ({cleaned(study.REC42)}) AS health USING (caseid)
-JOIN ({cleaned(study.RECH0)}) AS home USING (hhid)
-JOIN ({cleaned(study.RECH23)}) AS dwelling USING (hhid)
-"""
-
-ASSEMBLED_CHILDREN = f"SELECT * EXCLUDE (src_rows) FROM ({_COMBINATIONS})"
-
 DIRECT_ROWS = f"""
 SELECT caseid, hhid, {CHILD_KEY} AS llave_ninio, {", ".join(study.STUDY_COLUMNS)},
        (haz_score < -2)::INTEGER AS desnutricion_cronica
-FROM ({_COMBINATIONS})
+FROM ({COMBINATIONS})
 WHERE {_IS_COMPLETE}
 QUALIFY row_number() OVER (PARTITION BY caseid, llave_ninio ORDER BY src_rows) = 1
 """
 
-ROWS_AFTER_JOINS = f"""
-WITH households AS (SELECT hhid FROM ({cleaned(study.RECH0)}) JOIN ({cleaned(study.RECH23)}) USING (hhid)),
-women AS (SELECT caseid, hhid FROM ({cleaned(study.REC0111)}) JOIN ({cleaned(study.REC42)}) USING (caseid)),
-children AS (SELECT caseid FROM ({cleaned(study.REC41)}) JOIN ({cleaned(study.REC44)}) USING (caseid, ninio_idx))
-SELECT 'household_modules' AS step, count(*) AS n_rows FROM households
-UNION ALL SELECT 'woman_modules', count(*) FROM women
-UNION ALL SELECT 'child_modules', count(*) FROM children
-UNION ALL SELECT 'children_and_mothers', count(*) FROM children JOIN women USING (caseid)
-UNION ALL SELECT 'children_and_households', count(*) FROM ({_COMBINATIONS})
-"""
-
 ROW_ATTRITION = f"""
 WITH sizes AS (
     SELECT (SELECT count(*) FROM ({LINKED_RECORDS})) AS linked,
            (SELECT count(hhid) FROM ({LINKED_RECORDS})) AS master,
            (SELECT count(*) FROM ({ANALYTIC_ROWS})) AS analytic,
-           (SELECT count(*) FROM ({_COMBINATIONS})) AS assembled,
-           (SELECT count(*) FROM ({_COMBINATIONS}) WHERE {_IS_COMPLETE}) AS complete,
+           (SELECT count(*) FROM ({COMBINATIONS})) AS assembled,
+           (SELECT count(*) FROM ({COMBINATIONS}) WHERE {_IS_COMPLETE}) AS complete,
            (SELECT count(*) FROM ({DIRECT_ROWS})) AS direct
 ), steps AS (
     SELECT unnest(['master_key_filter', 'master_complete_cases', 'direct_complete_cases', 'direct_dedupe']) AS step,

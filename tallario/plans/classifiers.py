@@ -9,32 +9,34 @@ from tallario import study
 from tallario.functions.records import is_stunted
 from tallario.functions.vectors import FEATURES
 from tallario.models.artifact import RiskModel
+from tallario.models.encoding import Encoding
 from tallario.models.selection import CLASSIFIERS
 from tallario.models.training_set import TrainingSet
 from tallario.models.vote import NEIGHBOURS, VoteModel
 from tallario.operators.cleaning import complete_cases
 from tallario.operators.neighbours import nearest_neighbours
 from tallario.operators.ranking import top_per_group
-from tallario.plans.features import Holdout, encode_examples, load_examples
+from tallario.plans.features import Holdout, as_examples, encode_examples, load_examples
 from tallario.plans.maps import LOCATION_CELLS, locate
 from tallario.plans.master import build_records
 from tallario.plans.requests import DEPLOYED_THRESHOLD, valid_requests
 from tallario.sources.csv_tables import write_summary
 from tallario.sources.delivery import open_delivery
-from tallario.workspace import literal_table, scratch_folder
+from tallario.workspace import literal_table, materialize, scratch_folder
 
 # The share of true neighbours that the approximate search guarantees.
 APPROXIMATE_RECALL = 0.92
 
 
-def fit_on_everyone(spark: SparkSession, folder: str, name: str) -> RiskModel:
-    """One of the study's classifiers, with its encoding, fitted on the whole modelling table."""
-    encoding, examples = encode_examples(spark, folder)
-    return RiskModel(encoding, CLASSIFIERS[name].fit(TrainingSet.of(examples)), DEPLOYED_THRESHOLD, name)
+def fit_on_everyone(examples: DataFrame, name: str) -> RiskModel:
+    """One of the study's classifiers, with its encoding, fitted on all the examples."""
+    encoding = Encoding.fit(examples)
+    classifier = CLASSIFIERS[name].fit(TrainingSet.of(encoding.transform(examples)))
+    return RiskModel(encoding, classifier, DEPLOYED_THRESHOLD, name)
 
 
 def _score_requests(spark: SparkSession, folder: str, name: str, *details: str) -> DataFrame:
-    model = fit_on_everyone(spark, folder, name)
+    model = fit_on_everyone(load_examples(spark, folder), name)
     scored = model.classifier.predict(model.encoding.transform(valid_requests(spark, folder)))
     return scored.select("request_id", *details, "probability", "prediction")
 
@@ -128,7 +130,7 @@ def boosting_loss_curve(spark: SparkSession, folder: str, output: str | None = N
 
 def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     """What each input adds to the log odds of the logistic model, on the encoded scale. Slot -1 is the intercept."""
-    model = fit_on_everyone(spark, folder, "clf_logistic")
+    model = fit_on_everyone(load_examples(spark, folder), "clf_logistic")
     fitted = model.classifier
     terms = zip([("intercept", None), *model.encoding.slots], [fitted.intercept, *fitted.coefficients])
     rows = [(slot, *term, value, fitted.objective) for slot, (term, value) in enumerate(terms, -1)]
@@ -141,10 +143,11 @@ def geo_predicted_risk(spark: SparkSession, folder: str) -> DataFrame:
     The model is class-balanced, so this ranks the provinces; it does not estimate their prevalence.
     """
     records = locate(build_records(open_delivery(spark, folder), study.STUDY_MODULES, LOCATION_CELLS))
-    children = complete_cases(records, ["caseid", "ninio_idx", *study.MODEL_INPUTS])
-    model = fit_on_everyone(spark, folder, "clf_logistic")
+    scorable = complete_cases(records, ["caseid", "ninio_idx", *study.MODEL_INPUTS])
+    children = materialize(scorable.select("provincia", *study.ANALYTIC_COLUMNS))
+    model = fit_on_everyone(as_examples(complete_cases(children)), "clf_logistic")
     return (
-        model.predict(children.select("provincia", *study.STUDY_COLUMNS))
+        model.predict(children)
         .groupBy("provincia")
         .agg(
             F.count("*").alias("n_scored"),

@@ -16,7 +16,8 @@ from tallario.operators.cleaning import clean_text, complete_cases, is_complete
 from tallario.operators.joins import broadcast_if_small, union_all
 from tallario.operators.sampling import sample_rows
 from tallario.plans import exploration
-from tallario.plans.analytic import analytic_rows, assembled_counts, published_analytic
+from tallario.plans.analytic import analytic_rows, published_analytic
+from tallario.plans.assembly import assembled_counts
 from tallario.plans.exploration import EVERYONE, GROUP, z_score_counts
 from tallario.plans.master import build_records
 from tallario.plans.publishing import publish_for_one_run, published_master

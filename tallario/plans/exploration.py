@@ -14,8 +14,7 @@ from tallario.functions.arithmetic import percent, total
 from tallario.functions.records import is_stunted
 from tallario.operators import statistics
 from tallario.operators.joins import union_all
-from tallario.plans import analytic
-from tallario.plans.analytic import ASSEMBLED_COLUMNS, ASSEMBLED_NUMBERS, COPIES, assembled_counts
+from tallario.plans.assembly import ASSEMBLED_COLUMNS, ASSEMBLED_NUMBERS, REPEATS, assembled_counts, rows_after_joins
 from tallario.sources.csv_tables import read_written, write_summary
 from tallario.sources.delivery import Delivery, open_delivery
 from tallario.workspace import concurrently, materialize, scratch_folder
@@ -54,7 +53,7 @@ DENSITY_POINTS = 200
 
 def z_score_counts(children: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """The frequency of each z-score per category of ``dimensions``; the dimension 'total' takes everyone."""
-    weight = COPIES if COPIES in children.columns else None
+    weight = REPEATS if REPEATS in children.columns else None
     children = children.withColumn(EVERYONE, F.lit(EVERYONE))
     long = statistics.by_dimension(children, dimensions, ["haz_score", *([weight] if weight else [])])
     return statistics.frequencies(long, GROUP, "haz_score", weight)
@@ -96,20 +95,20 @@ def grouped_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Pairwise correlations of the z-score, the three measures, and the education, wealth and zone codes."""
-    pairs = statistics.correlations(assembled_counts(open_delivery(spark, folder)), ASSEMBLED_NUMBERS, COPIES)
+    pairs = statistics.correlations(assembled_counts(open_delivery(spark, folder)), ASSEMBLED_NUMBERS, REPEATS)
     return with_captions(pairs).select("x", "y", "x_label", "y_label", "n", "r")
 
 
 def kernel_density(spark: SparkSession, folder: str) -> DataFrame:
     """The z-score's smooth density curve, scaled to overlay its histogram."""
-    counts = statistics.frequencies(assembled_counts(open_delivery(spark, folder)), [], "haz_score", COPIES)
+    counts = statistics.frequencies(assembled_counts(open_delivery(spark, folder)), [], "haz_score", REPEATS)
     return statistics.kernel_density(counts, DENSITY_POINTS, Z_SCORE_BINS)
 
 
 def _log_assembly(delivery: Delivery, children: DataFrame) -> None:
-    for join, rows in analytic.rows_after_joins(delivery).collect():
+    for join, rows in rows_after_joins(delivery).collect():
         log.info("%d rows after joining %s", rows, join)
-    gaps = children.agg(*(total(COPIES, F.isnull(name)).alias(name) for name in ASSEMBLED_COLUMNS)).first()
+    gaps = children.agg(*(total(REPEATS, F.isnull(name)).alias(name) for name in ASSEMBLED_COLUMNS)).first()
     log.info("nulls per column: %s", gaps.asDict())
 
 
@@ -124,7 +123,7 @@ def publish_study(delivery: Delivery, output: str) -> None:
     _log_assembly(delivery, children)
 
     figures = materialize(_z_score_figures(children, [EVERYONE, *ORDERED_DIMENSIONS]))
-    pairs = statistics.correlations(children, ASSEMBLED_NUMBERS, COPIES)
+    pairs = statistics.correlations(children, ASSEMBLED_NUMBERS, REPEATS)
     square = pairs.groupBy(F.col("x").alias("variable")).pivot("y", list(ASSEMBLED_NUMBERS)).max("r")
     tables = {
         "haz": _overall_table(figures).toDF("Métrica", "Valor"),

@@ -1,8 +1,8 @@
 """The exploratory study in DuckDB SQL."""
 
 from tallario.functions.cells_sql import label, union_all
-from tallario.plans.analytic import ASSEMBLED_NUMBERS
-from tallario.plans.analytic_sql import ASSEMBLED_CHILDREN
+from tallario.plans.assembly import ASSEMBLED_NUMBERS
+from tallario.plans.assembly_sql import ASSEMBLED_CHILDREN
 from tallario.plans.exploration import CODE_CAPTIONS, GROUP_FIGURES, ORDERED_DIMENSIONS, SUMMARY_METRICS
 
 

@@ -10,7 +10,8 @@ from tallario import study
 from tallario.operators.cleaning import complete_cases, tidy_module
 from tallario.operators.joins import broadcast_if_small
 from tallario.operators.ranking import first_per_key
-from tallario.plans.analytic import complete_children, decode_module
+from tallario.plans.analytic import complete_children
+from tallario.plans.assembly import decode_module
 from tallario.plans.dashboard import TALLY_SCHEMA, prevalence_of, stunting_tallies
 from tallario.plans.master import FLAG_COLUMNS
 from tallario.plans.rosters import household_flags, with_flag_total

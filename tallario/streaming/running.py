@@ -10,12 +10,15 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tallario.sources import files
 
+# A backlog is worked off in batches of this size, so that a stop never costs more than one of them.
+BYTES_PER_CORE_AND_BATCH = 128 << 20
+
 
 def read_arrivals(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files at ``path``, present and future, as a stream. One must be there to give the schema."""
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    batch_bytes = BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).options(**limit)
     if files.is_file(spark, path):
         # The file source takes a folder or a pattern, but not the name of a file.
         folder, _, name = path.rpartition("/")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tallario.functions.form import LOW_WEIGHT, SHORT_MOTHER
 from tallario.models.artifact import RiskModel
 from tallario.plans.classifiers import fit_on_everyone
+from tallario.plans.features import load_examples
 from tallario.plans.requests import SCORING_REQUESTS, annotate, assess, set_aside
 from tallario.streaming.merged_table import MergedTable
 from tallario.streaming.running import StreamJob, read_arrivals
@@ -63,7 +64,7 @@ def stream_request_scoring(
     """
     if model_folder is None:
         model_folder = scratch_folder(spark, "model")
-        fit_on_everyone(spark, folder, "clf_logistic").save(spark, model_folder)
+        fit_on_everyone(load_examples(spark, folder), "clf_logistic").save(spark, model_folder)
     arrivals = read_arrivals(spark, f"{folder}/{SCORING_REQUESTS}.parquet")
     output = output or scratch_folder(spark, "scores")
     return score_requests(arrivals, RiskModel.load(spark, model_folder), output).catch_up()

@@ -7,7 +7,7 @@ import pytest
 
 from tallario import study
 from tallario.errors import MissingColumnsError
-from tallario.plans import analytic, analytic_sql, master, master_sql
+from tallario.plans import analytic, analytic_sql, assembly, assembly_sql, master, master_sql
 from tallario.sources import delivery
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import literal_table
@@ -78,8 +78,11 @@ def test_the_two_routes_differ_only_on_repeats_and_oddly_spelled_codes(spark, tm
 
 def test_copies_in_every_module_are_multiplied_without_being_spelled_out(spark, tmp_path):
     opened = open_delivery(spark, write_delivery(tmp_path, **together(*[family("again")] * 1000)))
-    assert rows_of(analytic.assembled_counts(opened), "copies") == [(1000**6,)]
-    assert analytic.direct_rows(opened).count() == 1
+    assert rows_of(assembly.assembled_counts(opened), "repeats") == [(1000**6,)]
+
+
+def test_the_direct_route_copes_with_more_combinations_than_a_count_can_hold(spark, tmp_path):
+    assert analytic.analytic_direct(spark, write_delivery(tmp_path, **together(*[family("again")] * 5000))).count() == 1
 
 
 def test_crowded_households_and_mothers_are_salted_without_changing_any_row(spark, tmp_path, monkeypatch):
@@ -101,7 +104,7 @@ def test_crowded_households_and_mothers_are_salted_without_changing_any_row(spar
     assert_same_rows(master.build_master(opened), run_sql(master_sql.MASTER_TABLE, folder))
     assert_same_rows(analytic.analytic_rows(opened), run_sql(analytic_sql.ANALYTIC_ROWS, folder))
     assert_same_rows(analytic.direct_rows(opened), run_sql(analytic_sql.DIRECT_ROWS, folder))
-    assert_same_rows(analytic.assembled_children(spark, folder), run_sql(analytic_sql.ASSEMBLED_CHILDREN, folder))
+    assert_same_rows(assembly.assembled_children(spark, folder), run_sql(assembly_sql.ASSEMBLED_CHILDREN, folder))
 
 
 def test_the_modelling_table_reads_only_its_columns_and_stays_in_the_jvm(spark, dirty_delivery):
@@ -136,4 +139,4 @@ def test_further_modules_find_their_level_by_their_keys(spark, tmp_path):
     assert "haz_score" not in record
     assert rows_of(opened.codebooks(), "module_name") == [("rec0111",)]
     with pytest.raises(MissingColumnsError, match="rec44 lacks required columns: hw70, hw1"):
-        analytic.decode_module(opened.table("rec44"), study.REC44)
+        assembly.decode_module(opened.table("rec44"), study.REC44)
