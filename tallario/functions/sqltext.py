@@ -8,6 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+# Spark would otherwise expand ${...} in a value that came from the data.
+ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quoted(name: str) -> str:
     """A column name that may hold dots, spaces or backticks."""
@@ -17,7 +20,7 @@ def quoted(name: str) -> str:
 def literal(value: str | float) -> str:
     """A string or double literal."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        return f"'{value.translate(ESCAPES)}'"
     return f"{float(value)!r}D"
 
 

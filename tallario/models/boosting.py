@@ -62,7 +62,7 @@ class BoostedTrees(Model):
         """What each tree in turn adds to the log odds of ``rows``."""
         for start, end in pairwise(self.bounds):
             tree = Splits(self.slot[start:end], self.cut[start:end], self.left[start:end])
-            yield self.value[start:end].take(rows.leaves(tree, self.depth))
+            yield self.value[start:end][rows.leaves(tree, self.depth)]
 
     def log_odds(self, rows: Rows) -> np.ndarray:
         """The prior plus all contributions."""
@@ -122,7 +122,7 @@ class _Stage:
     numbers: range
 
     def _derivatives(self, shard: Shard, log_odds: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-        weight, p = self.class_weights.take(shard.y), sigmoid(log_odds)
+        weight, p = self.class_weights[shard.y], sigmoid(log_odds)
         if self.settings.subsample < 1:
             random = np.random.default_rng([self.settings.seed, number, shard.number])
             weight = weight * (random.random(len(weight)) < self.settings.subsample)
@@ -136,7 +136,7 @@ class _Stage:
             derivatives = self._derivatives(shard, log_odds, number)
             tree, leaf = finder.grow(*derivatives, settings.max_depth, settings.min_leaf_rows, settings.penalty)
             residual, curvature = (np.bincount(leaf, values) for values in derivatives)
-            log_odds += (stride * residual / (curvature + settings.penalty)).take(leaf)
+            log_odds += (stride * residual / (curvature + settings.penalty))[leaf]
             yield number, tree
 
     def leaf_sums(self, shard: Shard, rows: Rows, trees: Sequence[Splits], shards: int) -> Iterator[np.ndarray]:
@@ -146,7 +146,7 @@ class _Stage:
             leaf = rows.leaves(tree, settings.max_depth)
             derivatives = self._derivatives(shard, log_odds, number)
             residual, curvature = (np.bincount(leaf, values, len(tree.left)) for values in derivatives)
-            log_odds += (settings.learning_rate * residual / (curvature + settings.penalty / shards)).take(leaf)
+            log_odds += (settings.learning_rate * residual / (curvature + settings.penalty / shards))[leaf]
             yield np.column_stack([residual, curvature])
 
 

@@ -100,7 +100,10 @@ class Tournament:
 def hold_tournament(
     training: TrainingSet, test: DataFrame, learners: Mapping[str, Learner] = CLASSIFIERS
 ) -> Tournament:
-    """Fit all ``learners`` side by side, and rank them by their F1 on the encoded ``test`` examples."""
+    """Fit all ``learners`` side by side, and rank them by their F1 on the encoded ``test`` examples.
+
+    A model's ``seconds`` run from its start to its last prediction, and include waiting for cores that others hold.
+    """
     spark = test.sparkSession
 
     def compete(name: str) -> tuple[Model, DataFrame, float]:

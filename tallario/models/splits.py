@@ -31,8 +31,9 @@ class Rows:
 
     def descend(self, tree: Splits, node: np.ndarray) -> np.ndarray:
         """Move each row one level down from its ``node``."""
-        values = self.x.take(self._starts + tree.slot.take(node))
-        return tree.left.take(node) + (values > tree.cut.take(node))
+        # No index is ever out of range; this mode merely spares NumPy the check, which takes half the time.
+        slot, cut, left = (column.take(node, mode="wrap") for column in tree)
+        return left + (self.x.take(self._starts + slot, mode="wrap") > cut)
 
     def leaves(self, tree: Splits, depth: int) -> np.ndarray:
         """The leaf of each row in a tree of at most ``depth`` levels."""
@@ -46,7 +47,8 @@ class Rows:
 class SplitFinder(Rows):
     """Chooses splits among each slot's quantiles by the second-order gain (Chen and Guestrin, 2016).
 
-    Only values above a slot's lowest cut are indexed, which leaves out the zeros of all the indicators.
+    A row has an entry, for the highest cut that it passes, in each slot where it passes any. That leaves out the
+    zeros of all the indicators.
     """
 
     def __init__(self, x: np.ndarray):
@@ -59,8 +61,8 @@ class SplitFinder(Rows):
         self._last_of_slot = (sizes.cumsum() - 1)[self._slot]
 
         passed = np.column_stack([np.searchsorted(own, column) for own, column in zip(cuts, self.x.T)])
-        self._entry_row, entry_slot = np.nonzero(passed)
-        self._entry_cut = (sizes.cumsum() - sizes)[entry_slot] + passed[self._entry_row, entry_slot] - 1
+        self._entries_per_row = np.count_nonzero(passed, axis=1)
+        self._entry_cut = (sizes.cumsum() - sizes + passed - 1)[passed > 0]
 
     def grow(
         self, residual: np.ndarray, curvature: np.ndarray, depth: int, min_leaf_rows: int, penalty: float
@@ -69,7 +71,7 @@ class SplitFinder(Rows):
         most = min(2 ** (depth + 1), 2 * len(residual))
         tree = Splits(np.zeros(most, np.intp), np.full(most, np.inf, np.float32), np.arange(most))
         measures = [residual, curvature, *([np.ones(len(residual))] if min_leaf_rows > 1 else [])]
-        measures = [(values, values.take(self._entry_row)) for values in measures]
+        measures = [(values, values.repeat(self._entries_per_row)) for values in measures]
         node, first, end = np.zeros(len(residual), np.intp), 0, 1
         for _ in range(depth):
             # Place 0 gathers the rows that already rest in a leaf of an earlier level.
@@ -88,7 +90,7 @@ class SplitFinder(Rows):
         self, place: np.ndarray, places: int, measures: list, min_leaf_rows: int, penalty: float
     ) -> tuple[np.ndarray, np.ndarray]:
         """For the rows at each ``place``, the cut with the highest gain, and that gain."""
-        cell = self._entry_cut * places + place.take(self._entry_row)
+        cell = self._entry_cut * places + place.repeat(self._entries_per_row)
         whole, above = [], []
         for by_row, by_entry in measures:
             histogram = np.bincount(cell, by_entry, len(self._cut) * places).reshape(-1, places)

@@ -147,7 +147,7 @@ def _shards_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Shard]:
     pieces = (batch.filter(pc.equal(batch["shard"], number)) for batch in batches for number in batch["shard"].unique())
     for number, own in groupby(pieces, key=lambda piece: piece["shard"][0].as_py()):
         rows = pa.Table.from_batches(own)
-        yield Shard(number, as_matrix(rows[FEATURES]), rows["label"].to_numpy())
+        yield Shard(number, as_matrix(rows[FEATURES]), rows["label"].to_numpy().astype(np.intp))
 
 
 def _partial_sum(part: int, sums: np.ndarray) -> pa.RecordBatch:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tallario import study
 from tallario.errors import MissingColumnsError
 from tallario.functions import cells, form, records
+from tallario.functions.sqltext import literal
 from tallario.operators import cleaning
 from tallario.operators.geography import geocode
 from tallario.workspace import literal_table
@@ -26,6 +27,11 @@ def test_white_space_is_exactly_what_unicode_calls_so(spark):
     assert sorted(column_of(characters.where(F.col("cell").rlike(cells.SPACE_PATTERN)))) == sorted(cells.WHITE_SPACE)
 
 
+def test_text_from_the_data_survives_as_a_literal(spark):
+    texts = ["it's", "back\\slash\\", "${system:user.name}", "100% _\n--", "\\u0041"]
+    assert list(spark.range(1).selectExpr(*map(literal, texts)).first()) == texts
+
+
 def test_cleaning_strips_the_ends_and_nulls_blanks(spark):
     expected = {" ": None, "\t": None, None: None, " NA\u00a0": None, "N/A": None, "nan": None, "NULL": None}
     expected |= {" 13": "13", "013": "013", "na": "na", "NA,N/A": "NA,N/A", ",": ",", "\u2003a  b\n": "a  b"}
