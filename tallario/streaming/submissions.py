@@ -6,6 +6,10 @@ With many submissions, choose the RocksDB state store, which holds that state on
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,12 +23,24 @@ from tallario.streaming.running import StreamJob, read_arrivals
 from tallario.workspace import scratch_folder
 
 
+def _without_nearby_retries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(np.unique_all(batch["request_id"].to_numpy()).indices)
+
+
+def _first_seen(rows: DataFrame) -> DataFrame:
+    """Each request once. Streams deduplicate only after the shuffle, so a storm of retries is thinned out before."""
+    return rows.mapInArrow(_without_nearby_retries, rows.schema).dropDuplicates(["request_id"])
+
+
 def score_requests(requests: DataFrame, model: RiskModel, output: str) -> StreamJob:
-    """Write each submission once: scored under ``status=scored``, or by its id under ``status=rejected``."""
-    first_seen = requests.dropDuplicates(["request_id"])
-    scored = assess(first_seen, model).withColumn("status", F.lit("scored"))
-    rejected = set_aside(first_seen).select("request_id", F.lit("rejected").alias("status"))
-    outcomes, path = scored.unionByName(rejected, allowMissingColumns=True), f"{output}/requests"
+    """Write each submission once: scored under ``status=scored``, or by its id under ``status=rejected``.
+
+    Any model will do but the neighbour vote, which needs a join of its own.
+    """
+    scored = assess(requests, model).withColumn("status", F.lit("scored"))
+    rejected = set_aside(requests).select("request_id", F.lit("rejected").alias("status"))
+    outcomes, path = _first_seen(scored.unionByName(rejected, allowMissingColumns=True)), f"{output}/requests"
 
     def stored_scores() -> DataFrame:
         stored = requests.sparkSession.read.schema(outcomes.schema).parquet(path)
@@ -43,8 +59,8 @@ def count_daily_requests(requests: DataFrame, output: str) -> StreamJob:
         "n_low_weight": F.count_if(F.col("peso_banda") == LOW_WEIGHT),
         "n_short_mother": F.count_if(F.col("talla_banda") == SHORT_MOTHER),
     }
-    annotated = annotate(requests.dropDuplicates(["request_id"]))
-    days = annotated.groupBy(utc_day).agg(*(count.alias(name) for name, count in counts.items()))
+    annotated = annotate(requests).select("request_id", utc_day, "valid", "peso_banda", "talla_banda")
+    days = _first_seen(annotated).groupBy("request_day").agg(*(count.alias(name) for name, count in counts.items()))
 
     def latest(versions: DataFrame) -> DataFrame:
         # Counts only grow, so the highest is the latest.

@@ -12,7 +12,9 @@ from tallario import cli, study
 from tallario.models.artifact import RiskModel
 from tallario.models.encoding import Encoding
 from tallario.models.linear import LinearModel
+from tallario.plans.classifiers import fit_on_everyone
 from tallario.plans.dashboard_sql import PREVALENCE_BY_GROUP
+from tallario.plans.features import load_examples
 from tallario.plans.requests import assess, distinct_requests
 from tallario.plans.rosters_sql import PROGRAMME_FLAGS
 from tallario.sources.delivery import open_delivery
@@ -83,6 +85,13 @@ def test_each_submission_is_scored_or_rejected_exactly_once(spark, stream_roughl
     assert rows_of(written, "request_id") == rows_of(requests, "request_id")
 
 
+def test_a_saved_boosted_model_scores_the_stream_like_the_batch(spark, dirty_delivery, tmp_path):
+    model = fit_on_everyone(load_examples(spark, dirty_delivery), "clf_boosting")
+    model.save(spark, str(tmp_path))
+    stored = submissions.stream_request_scoring(spark, dirty_delivery, model_folder=str(tmp_path))
+    assert_same_rows(stored, assess(distinct_requests(spark, dirty_delivery), model))
+
+
 def test_an_earlier_row_that_arrives_late_replaces_or_withdraws_a_child(spark, tmp_path):
     families = together(family("corrected", hw70="-300"), family("withdrawn", hv025="2", hw70="9998"))
     folder, inbox = write_delivery(tmp_path / "delivery", **families), tmp_path / "inbox"

@@ -35,6 +35,12 @@ def test_a_local_session_gets_a_temporary_folder():
     spark.sparkContext.setCheckpointDir.assert_called_once_with(folder)
 
 
+def test_a_materialized_table_is_read_from_the_shared_folder_not_from_executors(spark):
+    counts = workspace.materialize(spark.range(10).groupBy("id").count())
+    lineage = counts.rdd.toDebugString().decode()
+    assert "ReliableCheckpointRDD" in lineage and "Shuffled" not in lineage
+
+
 def test_concurrent_jobs_keep_their_order_and_pass_on_failures(spark):
     assert workspace.concurrently(spark, lambda rows: spark.range(rows).count(), [3, 1, 2]) == [3, 1, 2]
     with pytest.raises(ZeroDivisionError):
