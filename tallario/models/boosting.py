@@ -27,8 +27,8 @@ from pyspark.sql import DataFrame
 
 from tallario.functions.vectors import map_matrix
 from tallario.models.base import Model, log_loss, sigmoid
-from tallario.models.splits import Rows, SplitFinder, Splits
 from tallario.models.training_set import UNWEIGHTED, ClassWeights, Shard, TrainingSet
+from tallario.models.tree_splits import Rows, SplitFinder, Splits
 from tallario.study import SEED
 
 STAGES = 4

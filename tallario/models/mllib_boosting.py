@@ -1,0 +1,54 @@
+"""Boosting by MLlib, which chooses every split on all rows but needs a Spark job for each level of each tree."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallario.functions.vectors import FEATURES
+from tallario.models.base import Model
+from tallario.models.boosting import Boosting
+from tallario.models.training_set import TrainingSet
+
+
+@dataclass(frozen=True)
+class MllibBoostedTrees(Model):
+    """Boosted trees that are scored inside the JVM."""
+
+    trees: GBTClassificationModel
+
+    def score(self, rows: DataFrame) -> DataFrame:
+        scored = self.trees.transform(rows.withColumn("_vector", array_to_vector(F.col(FEATURES))))
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop("_vector")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.trees.save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> MllibBoostedTrees:
+        return cls(GBTClassificationModel.load(folder))
+
+
+@dataclass(frozen=True)
+class MllibBoosting:
+    """Fits ``settings`` the slow way. That pays off when a pattern is too rare to show in a single shard."""
+
+    settings: Boosting
+
+    def fit(self, training: TrainingSet) -> MllibBoostedTrees:
+        settings = self.settings
+        booster = GBTClassifier(
+            maxIter=settings.trees,
+            maxDepth=settings.max_depth,
+            stepSize=settings.learning_rate,
+            subsamplingRate=settings.subsample,
+            minInstancesPerNode=settings.min_leaf_rows,
+            weightCol="weight",
+            seed=settings.seed,
+        )
+        trees = booster.fit(training.for_mllib(settings.class_weights(training)))
+        return MllibBoostedTrees(trees.setFeaturesCol("_vector").setPredictionCol("").setRawPredictionCol(""))

@@ -21,9 +21,9 @@ from tallario.models.forest import Forest
 from tallario.models.linear import Discriminant, GaussianBayes, Logistic
 from tallario.models.network import Network
 from tallario.models.oversampling import oversampled
-from tallario.models.splits import Rows
 from tallario.models.svm import RadialSvm
 from tallario.models.training_set import TrainingSet
+from tallario.models.tree_splits import Rows
 from tallario.models.vote import NeighbourVote
 from tallario.operators import metrics
 from tallario.operators.joins import union_all

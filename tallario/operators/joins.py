@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from tallario.functions.cells import looked_up
 from tallario.functions.sqltext import quoted
-from tallario.workspace import materialize
+from tallario.workspace import MOST_TASKS, materialize
 
 BROADCAST_ROWS = 200_000
 ROWS_PER_SALT = 100_000
-KEY_SAMPLE_SHARE = 0.001
+SAMPLED_PER_SALT = 100
 MOST_SALTED_KEYS = 1_000
 REPEATS_PER_ROW = 10_000
 
@@ -43,7 +43,7 @@ def crowded_keys(df: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT) ->
     The counts are estimated from a sample and only steer the layout of a join, never its result. A key beyond
     the thousand largest holds under a thousandth of the rows, and is joined the ordinary way.
     """
-    share = min(1.0, KEY_SAMPLE_SHARE * ROWS_PER_SALT / rows_per_salt)
+    share = min(1.0, SAMPLED_PER_SALT / rows_per_salt)
     counts = df.select(key).sample(share, seed=0).dropna().groupBy(key).count()
     largest = counts.where(F.col("count") > share * rows_per_salt).orderBy(F.desc("count")).limit(MOST_SALTED_KEYS)
     return {value: math.ceil(count / share / rows_per_salt) for value, count in largest.collect()}
@@ -69,7 +69,7 @@ class Salting:
 
     def tasks(self) -> Column:
         """The number of tasks of a row's key."""
-        return F.coalesce(looked_up(self.key, self.crowded), F.lit(1)).cast("bigint")
+        return F.least(F.coalesce(looked_up(self.key, self.crowded), F.lit(1)), F.lit(MOST_TASKS)).cast("bigint")
 
     def spread(self, df: DataFrame) -> DataFrame:
         """The crowded side, each row with one salt."""

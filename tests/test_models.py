@@ -5,9 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import functions as F
+from pyspark.ml.classification import LogisticRegression
 
 from tallario.errors import TrainingDataError
 from tallario.models.artifact import SIDECAR, RiskModel
@@ -16,11 +14,12 @@ from tallario.models.boosting import Boosting, fit_together
 from tallario.models.encoding import Encoding
 from tallario.models.forest import Forest
 from tallario.models.linear import Discriminant, GaussianBayes, Logistic
+from tallario.models.mllib_boosting import MllibBoosting
 from tallario.models.network import Network, NetworkModel
 from tallario.models.selection import draw_settings
-from tallario.models.splits import Rows, SplitFinder, Splits
 from tallario.models.svm import RadialSvm, fourier_features
 from tallario.models.training_set import TrainingSet
+from tallario.models.tree_splits import Rows, SplitFinder, Splits
 from tallario.models.vote import NeighbourVote
 from tallario.workspace import literal_table, materialize
 from tests.support import assert_same_rows, roc_area, rows_of
@@ -173,11 +172,9 @@ def test_boosting_on_many_shards_ranks_as_well_as_mllib_and_lowers_the_loss(exam
     settings = Boosting(trees=40, learning_rate=0.2)
     sharded = TrainingSet.of(encoding.transform(examples), shard_rows=200)
     model, tested = settings.fit(sharded), encoding.transform(unseen)
-    mllib = GBTClassifier(maxIter=settings.trees, maxDepth=settings.max_depth, stepSize=settings.learning_rate, seed=1)
-    vectors = tested.withColumn("features", array_to_vector(F.col("features")))
-    theirs = mllib.fit(training.for_mllib()).transform(vectors)
-    their_area = roc_area(*zip(*theirs.select("label", vector_to_array(F.col("probability"))[1]).collect()))
-    assert roc_area(arrays(tested)[1], scores(model, tested)) > their_area - 0.01
+    ours, theirs = (scores(fitted, tested) for fitted in (model, MllibBoosting(settings).fit(training)))
+    _, labels = arrays(tested)
+    assert roc_area(labels, ours) > roc_area(labels, theirs) - 0.01
 
     losses, (x, y) = settings.loss_curve(model, sharded), arrays(sharded.rows)
     assert (np.diff(losses) < 0).all()
@@ -214,6 +211,7 @@ def test_fourier_features_approximate_the_radial_kernel():
         (Forest(trees=10), 0.88),
         (RadialSvm(), 0.92),
         (Boosting(), 0.92),
+        (MllibBoosting(Boosting(trees=5, max_depth=5, weighting="balanced")), 0.9),
         (Network(), 0.92),
     ],
     ids=lambda value: type(value).__name__,
