@@ -73,6 +73,23 @@ def roc_area(labels: Sequence[int], scores: Sequence[float]) -> float:
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
 
 
+def discriminant_odds(x: np.ndarray, y: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """The linear discriminant's log odds for the ``asked`` rows, by the textbook formula."""
+    means = np.array([x[y == label].mean(axis=0) for label in (0, 1)])
+    inverse = np.linalg.pinv((x - means[y]).T @ (x - means[y]) / (len(y) - 2), 1e-10)
+    return (asked - means.mean(axis=0)) @ inverse @ (means[1] - means[0]) + np.log(y.mean() / (1 - y.mean()))
+
+
+def bayes_odds(x: np.ndarray, y: np.ndarray, asked: np.ndarray) -> np.ndarray:
+    """Gaussian naive Bayes' log odds for the ``asked`` rows, by the textbook formula."""
+
+    def log_joint(own: np.ndarray) -> np.ndarray:
+        variance = own.var(axis=0) + 1e-9 * x.var(axis=0).max()
+        return np.log(len(own)) - ((asked - own.mean(axis=0)) ** 2 / variance + np.log(variance)).sum(axis=1) / 2
+
+    return log_joint(x[y == 1]) - log_joint(x[y == 0])
+
+
 def write_delivery(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write a delivery with the shared tables' columns. Unnamed cells are null and unnamed tables are empty.
 

@@ -18,7 +18,7 @@ from tallario.plans import classifiers, features, training
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
 from tallario.plans.maps_sql import LOCATED_RECORDS
 from tallario.plans.requests_sql import CHECKED_REQUESTS
-from tests.support import roc_area, run_sql, shared_delivery
+from tests.support import bayes_odds, discriminant_odds, roc_area, run_sql, shared_delivery
 
 KEY = list(study.CHILD_ID)
 
@@ -68,6 +68,15 @@ def test_submissions_get_the_logistic_optimums_probabilities(spark, folder, subm
     assert (scored.prediction == (scored.probability > 0.5)).all()
 
 
+def test_submissions_get_the_discriminants_and_the_naive_bayes_log_odds(spark, folder, children, submissions):
+    x, y, asked = encode(children, children), children[study.TARGET].to_numpy(), encode(submissions, children)
+    closed_forms = {classifiers.clf_discriminant: discriminant_odds, classifiers.clf_gaussian_nb: bayes_odds}
+    for query, closed_form in closed_forms.items():
+        scored = frame(query(spark, folder), "request_id")
+        np.testing.assert_allclose(scored.log_odds, closed_form(x, y, asked), rtol=1e-9, atol=1e-9)
+        assert (scored.prediction == (scored.log_odds > 0)).all()
+
+
 def test_provinces_average_the_risk_of_measured_and_unmeasured_children(spark, folder, logistic):
     records = run_sql(f"FROM ({LOCATED_RECORDS}) WHERE nivel_registro = 'nino'", folder).to_pandas()
     scorable = records.dropna(subset=study.MODEL_INPUTS)
@@ -113,6 +122,22 @@ def test_every_query_uses_the_same_split(spark, folder, boosted):
     assert split.split.equals(boosted.split) and (split.split == "test").sum() == math.ceil(len(split) / 5)
 
 
+@pytest.mark.parametrize("query", [classifiers.clf_boosting_pos_weight, classifiers.clf_boosting_balanced])
+def test_class_weights_make_boosting_call_more_stunted_children(spark, folder, boosted, query):
+    stunted = (boosted.split == "train") & (boosted.label == 1)
+    assert frame(query(spark, folder), KEY).prediction[stunted].sum() > boosted.prediction[stunted].sum()
+
+
+def test_an_unpruned_tree_fits_its_train_rows(spark, folder):
+    train = classifiers.clf_tree(spark, folder).where("split = 'train'").toPandas()
+    assert roc_area(train.label, train.probability) > 0.99
+
+
+def test_support_vector_probabilities_average_to_the_prevalence(spark, folder):
+    train = classifiers.clf_svm(spark, folder).where("split = 'train'").toPandas()
+    assert train.probability.mean() == pytest.approx(train.label.mean(), abs=1e-3)
+
+
 def test_a_saved_model_scores_as_before_with_the_best_test_threshold(spark, folder, boosted, tmp_path):
     reloaded = frame(training.model_round_trip(spark, folder, str(tmp_path)), KEY)
     assert (reloaded.probability_before == boosted.probability).all()

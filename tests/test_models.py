@@ -22,7 +22,7 @@ from tallario.models.training_set import TrainingSet
 from tallario.models.tree_splits import Rows, SplitFinder, Splits
 from tallario.models.vote import NeighbourVote
 from tallario.workspace import literal_table, materialize
-from tests.support import assert_same_rows, roc_area, rows_of
+from tests.support import assert_same_rows, bayes_odds, discriminant_odds, roc_area, rows_of
 
 
 def ring_examples(spark, rows, seed):
@@ -117,9 +117,7 @@ def test_logistic_regression_ends_where_the_gradient_vanishes_and_agrees_with_ml
 
 def test_the_discriminant_matches_its_closed_form(training):
     x, y = arrays(training.rows)
-    means = np.array([x[y == label].mean(axis=0) for label in (0, 1)])
-    inverse = np.linalg.pinv((x - means[y]).T @ (x - means[y]) / (len(y) - 2), 1e-10)
-    expected = (x - means.mean(axis=0)) @ inverse @ (means[1] - means[0]) + np.log(y.mean() / (1 - y.mean()))
+    expected = discriminant_odds(x, y, x)
     np.testing.assert_allclose(scores(Discriminant().fit(training), training.rows, "log_odds"), expected, atol=1e-9)
 
 
@@ -127,13 +125,8 @@ def test_naive_bayes_matches_its_closed_form_when_a_class_lacks_a_category(examp
     rows = encoding.transform(examples)
     lopsided = TrainingSet.of(rows.where("label = 0 OR group != 'a'"))
     (x, y), (everyone, _) = arrays(lopsided.rows), arrays(rows)
-
-    def log_joint(own):
-        variance = own.var(axis=0) + 1e-9 * x.var(axis=0).max()
-        return np.log(len(own)) - ((everyone - own.mean(axis=0)) ** 2 / variance + np.log(variance)).sum(axis=1) / 2
-
     model = GaussianBayes().fit(lopsided)
-    np.testing.assert_allclose(scores(model, rows, "log_odds"), log_joint(x[y == 1]) - log_joint(x[y == 0]), rtol=1e-8)
+    np.testing.assert_allclose(scores(model, rows, "log_odds"), bayes_odds(x, y, everyone), rtol=1e-8)
     assert scores(model, rows.where("group = 'a'")).max() == 0
 
 
