@@ -26,6 +26,12 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host of its file system."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toUri().toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -62,7 +68,8 @@ def listing(spark: SparkSession, folder: str) -> list[Entry]:
     return sorted(entry for entry in entries if not entry.name.startswith(("_", ".")))
 
 
-def _write(spark: SparkSession, path: str, content: bytes) -> None:
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write one small file, replacing an earlier one."""
     system, location = _locate(spark, path)
     with closing(system.create(location, True)) as stream:
         stream.write(content)
@@ -79,7 +86,7 @@ def _read(spark: SparkSession, path: str) -> bytes:
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one UTF-8 JSON document, replacing an earlier one."""
-    _write(spark, path, json.dumps(content, ensure_ascii=False, indent=2).encode("utf-8"))
+    write_bytes(spark, path, json.dumps(content, ensure_ascii=False, indent=2).encode("utf-8"))
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
@@ -91,7 +98,7 @@ def write_arrays(spark: SparkSession, path: str, arrays: Mapping[str, Any]) -> N
     """Write named numbers and arrays, to the last bit, as one NumPy archive."""
     archive = io.BytesIO()
     np.savez_compressed(archive, **arrays)
-    _write(spark, path, archive.getvalue())
+    write_bytes(spark, path, archive.getvalue())
 
 
 def read_arrays(spark: SparkSession, path: str) -> dict[str, Any]:
