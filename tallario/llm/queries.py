@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallario.llm import exact_dedup, packing, simhash, top_k
+from tallario.llm import exact_dedup, html_extraction, line_dedup, packing, simhash, top_k, toxicity
 from tallario.llm.bpe import Codec
 from tallario.llm.corpus import identified_texts, read_table
+from tallario.llm.pii import PiiDetector
+from tallario.llm.pii_labelers import RULES
 from tallario.llm.vocabulary import Vocabulary
 
 QUERY_EVERY = 100
+FOLDS = 5
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    texts = html_extraction.extract_main_text(read_table(spark, sf_dir, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -32,6 +41,25 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
     return packing.pack_documents(encoded).withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's spans of personal data as ``kind:start:end``, with counts and a digest of those found by rule."""
+
+    def spelled(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    docs = read_table(spark, sf_dir, "documents")
+    found = PiiDetector.fit(docs).find(docs).withColumn("base", F.filter("spans", lambda span: span["by_rule"]))
+    return found.select(
+        "doc_id",
+        *(count_of(rule.kind) for rule in RULES),
+        F.sha2(spelled("base"), 256).alias("base_sha256"),
+        spelled("spans").alias("spans"),
+    )
+
+
 def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the largest inner product."""
     vectors = top_k.quantise(read_table(spark, sf_dir, "embeddings"))
@@ -47,3 +75,16 @@ def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity. The labels of a fifth of them are ``held_out``, so that the scores can be judged."""
+    docs, labels = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % FOLDS == 0
+    model = toxicity.fit_from_labels(docs, labels.where(~held_out))
+    return model.classify(docs).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that share 80% of their words with an earlier line of the corpus."""
+    return line_dedup.remove_repeated_lines(read_table(spark, sf_dir, "documents"))
