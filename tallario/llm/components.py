@@ -22,7 +22,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         if links.isEmpty():
             break
         both_ways = F.array(*(F.struct(F.col(x).alias("node"), F.col(y).alias("near")) for x, y in ("ab", "ba")))
-        drawn = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("to")) for end in ("node", "near")]
+        drawn = [F.struct(F.xxhash64(F.lit(seed), x).alias("draw"), F.col(x).alias("to")) for x in ("node", "near")]
         move = links.select(F.inline(both_ways)).groupBy("node").agg(F.min(F.least(*drawn))["to"].alias("root"))
         move = stage(move, "moves")
         moves.append(move)

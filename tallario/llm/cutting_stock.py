@@ -80,7 +80,7 @@ def _greedy_pattern(left: np.ndarray) -> np.ndarray:
 
 
 def _starting_basis(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Greedy patterns, each used until one of its lengths runs out. That gives one per length, and a triangular basis."""
+    """Greedy patterns, each used until one of its lengths runs out. That gives one per length: a triangular basis."""
     left, patterns, uses = wanted.copy(), [], []
     while left.any():
         counts = _greedy_pattern(left)

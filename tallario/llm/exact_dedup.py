@@ -81,6 +81,8 @@ def _split_groups(members: DataFrame, width: int) -> DataFrame:
     child = ["parent", "digit", "goes_on"]
     cells = digits.groupBy(*child, "salt").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     whole = Window.partitionBy(*child)
-    children = cells.withColumns({"keep_id": F.max("keep_id").over(whole), "group_size": F.sum("group_size").over(whole)})
+    children = cells.withColumns(
+        {"keep_id": F.max("keep_id").over(whole), "group_size": F.sum("group_size").over(whole)}
+    )
     rest = F.when(F.col("goes_on") & (F.col("group_size") > 1), F.col("rest"))
     return digits.join(children, [*child, "salt"]).select("doc_id", "keep_id", "group_size", rest.alias("rest"))

@@ -30,7 +30,7 @@ FURNITURE = frozenset(
     "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
 )
 # Opening one of these ends an open element of the listed kinds.
-IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+IMPLIED_ENDS = {tag: kinds for kinds in ({"li"}, {"dd", "dt"}, {"td", "th"}, {"tr"}) for tag in kinds}
 LISTS = frozenset("dl menu ol table ul".split())
 
 # Words in a class, id or role that mark the furniture of a site or its article, and those that only describe a layout.
@@ -44,7 +44,8 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 QUALIFIERS = frozenset("category has no tag with without".split())
 
 MARKUP = re.compile(
-    r"""<(?:!--(?:-?>|.*?(?:-->|\Z))|[!?][^>]*+>?|(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?)""",
+    r"<!--(?:-?>|.*?(?:-->|\Z))|<[!?][^>]*+>?"
+    r"""|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
     re.DOTALL,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
@@ -187,7 +188,8 @@ class Page:
             self._too_deep += tag in CONTAINERS
             return
         parent, step = self._open[-1], tag + classes
-        element = Element(tag, step, xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1, parent, len(self.blocks))
+        path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1
+        element = Element(tag, step, path, parent, len(self.blocks))
         element.is_furniture = hidden or tag in FURNITURE
         element.is_suspect = tag == "form" or tag != "main" and not words.isdisjoint(FURNITURE_WORDS)
         element.is_article = tag in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)

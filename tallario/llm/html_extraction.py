@@ -21,6 +21,7 @@ from tallario.operators.ranking import top_per_group
 PATHS_PER_HOST = 4
 LEAST_SHARE = 0.2
 SPELLED_CHARACTERS = 500
+HOST_PATTERN = r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?/*(?:[^/?#@]*@)?([^/?#:]*)"
 
 
 def extract_main_text(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> DataFrame:
@@ -73,4 +74,4 @@ def winning_paths(pages: DataFrame, paths_per_host: int = PATHS_PER_HOST) -> Dat
 
 def _host() -> Column:
     """The host of ``url`` in lower case, or empty."""
-    return F.lower(F.regexp_extract(text_or_empty("url"), r"^\s*(?:[A-Za-z][\w+.-]*:(?=//))?/*(?:[^/?#@]*@)?([^/?#:]*)", 1))
+    return F.lower(F.regexp_extract(text_or_empty("url"), HOST_PATTERN, 1))

@@ -31,7 +31,8 @@ class LabelModel(NamedTuple):
 
     def posterior(self, votes: np.ndarray) -> np.ndarray:
         """For each row of votes, the chance that the case is real."""
-        chances = self.reliabilities[np.arange(votes.shape[1]), :, votes + 1].prod(axis=1) * [1 - self.share, self.share]
+        likelihoods = self.reliabilities[np.arange(votes.shape[1]), :, votes + 1].prod(axis=1)
+        chances = likelihoods * [1 - self.share, self.share]
         return chances[:, 1] / chances.sum(axis=1)
 
 

@@ -1,7 +1,8 @@
 """Removing every line that nearly repeats an earlier one, by an exact set-similarity join.
 
-Lines with the same set of words are first reduced to the earliest. Each remaining line is posted under the rarest of its
-words, and the lines under one word are filtered against each other. The pairs that pass are verified on their real words.
+Lines with the same set of words are first reduced to the earliest. Each remaining line is posted under the rarest of
+its words, and the lines under one word are filtered against each other. The pairs that pass are verified on their real
+words.
 
 One earlier match is enough to remove a line. So a line is first tried against a few candidates from its own block of
 each list. Only if none matches is it tried against all blocks and ever more candidates, until none is left. A million

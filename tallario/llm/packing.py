@@ -37,9 +37,9 @@ def pack_documents(
     Returns per piece: ``doc_id``, its ``start`` and ``length`` in the document, its ``ids``, ``doc_tokens``, and its
     ``sequence_id`` and ``offset`` there. Sequences are numbered from 0, and their pieces follow without gaps.
 
-    If even the best patterns would leave more than ``max_padding`` of all places empty, the emptiest are given up: their
-    pieces are laid end to end and cut where a sequence ends. Every row is packed, repeated ones and those without an id
-    too. Null or empty ``ids`` give the separator alone, an empty table no pieces. Other columns are ignored.
+    If even the best patterns would leave more than ``max_padding`` of all places empty, the emptiest are given up:
+    their pieces are laid end to end and cut where a sequence ends. Every row is packed, repeated ones and those without
+    an id too. Null or empty ``ids`` give the separator alone, an empty table no pieces. Other columns are ignored.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one token")
@@ -56,7 +56,7 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, capacity: int = CAPACITY, padding: int = 0) -> DataFrame:
-    """Per ``sequence_id``: its ``ids`` padded to ``capacity``, its real ``tokens``, and the ``offsets`` of its pieces."""
+    """Per ``sequence_id``: its ``ids`` padded to ``capacity``, its real ``tokens``, and its pieces' ``offsets``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     grouped = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"), F.sum("length").alias("tokens"))
     joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
@@ -110,8 +110,8 @@ def _number(whole: DataFrame) -> DataFrame:
 def _slots(patterns: Mapping[Pattern, int], filled: int, capacity: int, max_padding: float) -> list[tuple]:
     """Runs of ranks of one length, and where they go among the places of all sequences laid end to end.
 
-    From ``origin`` on, a run puts ``copies`` pieces side by side every ``stride`` places. There are at most two patterns
-    per length, and a pattern has fewer than ``sqrt(2 * capacity)`` distinct lengths, which bounds the runs.
+    From ``origin`` on, a run puts ``copies`` pieces side by side every ``stride`` places. There are at most two
+    patterns per length, and a pattern has fewer than ``sqrt(2 * capacity)`` distinct lengths, which bounds the runs.
     """
     tokens = filled * capacity + sum(sum(pattern) * uses for pattern, uses in patterns.items())
     slots, taken, given_up = [], Counter(), Counter()
@@ -140,7 +140,8 @@ def _slots(patterns: Mapping[Pattern, int], filled: int, capacity: int, max_padd
 def _rank(rests: DataFrame, histogram: Mapping[int, int], capacity: int) -> DataFrame:
     """Add each piece's ``rank`` from 0 within its ``length``.
 
-    Frequent lengths are salted into cells. There are at most ``MOST_TASKS + capacity``, whose first ranks are broadcast.
+    Frequent lengths are salted into cells. There are at most ``MOST_TASKS + capacity``, whose first ranks are
+    broadcast.
     """
     per_cell = max(ROWS_PER_SALT, math.ceil(sum(histogram.values()) / MOST_TASKS))
     salts = ", ".join(str(histogram.get(length, 0) // per_cell + 1) for length in range(capacity))

@@ -26,7 +26,7 @@ CONTEXT_CHARACTERS = 48
 
 @dataclass(frozen=True)
 class SpanClassifier:
-    """For one kind: what was learned about its labelers, and ``weights[signal, value + 1]`` for their votes and the hints."""
+    """For one kind: the model of its labelers, and ``weights[signal, value + 1]`` for their votes and the hints."""
 
     labelers: LabelModel
     weights: np.ndarray
@@ -38,7 +38,8 @@ class SpanClassifier:
         votes = signals[:, : -len(HINTS)]
         labelers = fit_label_model(votes, counts)
         odds = np.log(labelers.reliabilities[:, 1] / labelers.reliabilities[:, 0])
-        start = np.concatenate([odds.ravel(), np.zeros(3 * len(HINTS)), [np.log(labelers.share / (1 - labelers.share))]])
+        bias = np.log(labelers.share / (1 - labelers.share))
+        start = np.concatenate([odds.ravel(), np.zeros(3 * len(HINTS)), [bias]])
         indicators = (signals[:, :, None] == [-1, 0, 1]).reshape(len(signals), len(start) - 1)
         fitted = fit_soft_logistic(np.c_[indicators, np.ones(len(signals))], labelers.posterior(votes), counts, start)
         return cls(labelers, fitted[:-1].reshape(-1, 3), float(fitted[-1]))
@@ -78,14 +79,14 @@ class PiiDetector:
     def find(self, docs: DataFrame) -> DataFrame:
         """Add or replace ``spans``: each ``start``, ``end``, ``kind``, and whether it was found ``by_rule``.
 
-        Places count code points from 0, the end exclusive. Spans are ordered by start and then as in ``KINDS``. Those of
-        the rules all stay, even where they overlap; a proposed one is added unless the span before it covers it. A null or
-        empty text has no spans.
+        Places count code points from 0, the end exclusive. Spans are ordered by start and then as in ``KINDS``. Those
+        of the rules all stay, even where they overlap; a proposed one is added unless the span before it covers it. A
+        null or empty text has no spans.
         """
         return docs.withColumn("spans", self._spans(text_or_empty()))
 
     def redact(self, docs: DataFrame) -> DataFrame:
-        """Replace each span of ``text`` by its kind, as in ``<EMAIL>``. Overlapping spans become one, and null stays null."""
+        """Replace each span of ``text`` by its kind, as in ``<EMAIL>``. Overlapping spans merge; null stays null."""
         text = text_or_empty()
         masked = let(self._spans(text), lambda spans: F.when(F.size(spans) > 0, _masked(text, spans)))
         return docs.withColumn("text", F.coalesce(masked, "text"))
@@ -101,7 +102,10 @@ class PiiDetector:
             return F.transform(spans, lambda span: _record(start=span["start"], **order, end=span["end"]))
 
         def uncovered(spans: Column) -> Column:
-            return F.filter(spans, lambda span, n: ~span["proposed"] | (n == 0) | (span["end"] > F.get(spans, n - 1)["end"]))
+            def counts(span: Column, n: Column) -> Column:
+                return ~span["proposed"] | (n == 0) | (span["end"] > F.get(spans, n - 1)["end"])
+
+            return F.filter(spans, counts)
 
         return F.transform(
             let(F.sort_array(_gather(text, (*RULES, *PROPOSERS), accepted)), uncovered),
@@ -118,7 +122,7 @@ def _signals(proposer: Proposer, span: Column) -> Column:
 
 
 def _gather(text: Column, sources: Sequence[Rule | Proposer], shape: Callable[..., Column]) -> Column:
-    """What ``shape`` makes of each source's matches, in one array. A source is skipped if the text lacks what it needs."""
+    """What ``shape`` makes of each source's matches, in one array. Sources whose needs the text lacks are skipped."""
     needs = list(dict.fromkeys(source.needs for source in sources))
 
     def from_text(bound: Column) -> Column:
@@ -141,7 +145,8 @@ def _matches(text: Column, pattern: str) -> Column:
     def located(found: Column, gaps: Column) -> Column:
         def describe(passed: Column, n: Column) -> Column:
             start = passed + F.length(gaps[n])
-            before, after = F.substring(gaps[n], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS), F.substring(gaps[n + 1], 1, 2)
+            before = F.substring(gaps[n], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+            after = F.substring(gaps[n + 1], 1, 2)
             return _record(start=start, end=start + F.length(found[n]), text=found[n], before=before, after=after)
 
         widths = F.transform(found, lambda match, n: F.length(gaps[n]) + F.length(match))
@@ -171,4 +176,5 @@ def _masked(text: Column, spans: Column) -> Column:
         last_gap = cut(wide, F.element_at(ends, -1), F.length(wide) / 4)
         return F.concat(F.array_join(F.transform(spans, gap_and_mask), ""), last_gap)
 
-    return let(F.encode(text, "UTF-32"), lambda wide: let(F.sort_array(spans["end"]), lambda ends: assemble(wide, ends)))
+    ends = F.sort_array(spans["end"])
+    return let(F.encode(text, "UTF-32"), lambda wide: let(ends, lambda bound: assemble(wide, bound)))

@@ -1,7 +1,7 @@
 """What may be personal data, and the weak labelers that vote on each candidate: +1 for, -1 against, 0 to abstain.
 
-Patterns are written for the JVM. Possessive quantifiers and look-behinds keep them linear and off the stack on any text,
-without changing what they match.
+Patterns are written for the JVM. Possessive quantifiers and look-behinds keep them linear and off the stack on any
+text, without changing what they match.
 """
 
 from __future__ import annotations
@@ -40,7 +40,9 @@ MONTHS = "January|February|March|April|May|June|July|August|September|October|No
 IMPERSONAL = "build|invoice|isbn|order|part|ref|serial|sku|tracking|version"
 
 EMAIL_LOCAL = "[A-Za-z0-9._%+-]"
-OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+FOUR_OCTETS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\b\.?){4}$"
+# National telephone formats: two North American ones, the French and the German.
+PHONE_FORMATS = (r"\(\d{3}\) ?\d{3}-\d{4}", r"\d{3}([.-])\d{3}\1\d{4}", r"0\d(?:[ .]\d\d){4}", r"0\d{2,4}[ /]\d{6,8}")
 CAPITALISED = r"\p{Lu}\p{Ll}{1,24}+"
 TITLES = "Mrs|Mr|Ms|Dr|Prof|Herr|Frau|Mme|Sra|Sr"
 
@@ -128,7 +130,7 @@ RULES = (
         "@",
         lambda text: F.lit(True),
     ),
-    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", "[0-9]", lambda text: text.rlike(rf"^(?:{OCTET}\b\.?){{4}}$")),
+    Rule("ip", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", "[0-9]", lambda text: text.rlike(FOUR_OCTETS)),
     Rule("card", "[0-9](?:[ -]?[0-9])++", "[0-9]", _passes_luhn),
     Rule("phone", r"\+[0-9][ ().0-9-]+[0-9]", "[0-9]", lambda text: F.length(_digits(text)).between(9, 15)),
 )
@@ -168,10 +170,11 @@ PROPOSERS = (
     ),
     Proposer(
         "phone",
-        r"(?=[(0-9])(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])(?:[0-9]{2,4}[ .-]){0,3}[0-9]{2,8}+(?![ .-]?\d|\w)",
+        r"(?=[(0-9])(?<![\w+.-])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-])"
+        r"(?:[0-9]{2,4}[ .-]){0,3}[0-9]{2,8}+(?![ .-]?\d|\w)",
         "[0-9]",
         {
-            "regex": _shape(r"^(?:\(\d{3}\) ?\d{3}-\d{4}|\d{3}([.-])\d{3}\1\d{4}|0\d(?:[ .]\d\d){4}|0\d{2,4}[ /]\d{6,8})$"),
+            "regex": _shape(f"^(?:{'|'.join(PHONE_FORMATS)})$"),
             "length": _veto(lambda text: F.length(_digits(text)).between(7, 12)),
             "area_codes": _shape(r"^\([2-9]\d\d\)"),
             "context": _context("phone|tel|telephone|call|mobile|cell|fax|telefon|teléfono|téléphone"),
@@ -199,7 +202,8 @@ PROPOSERS = (
     ),
     Proposer(
         "birth_date",
-        rf"(?=[0-9A-S])(?<![\w./-])(?:\d{{4}}-\d\d-\d\d|\d\d?([./])\d\d?\1\d{{4}}|(?:\d\d? )?(?:{MONTHS})(?: \d\d?,)? \d{{4}})\b",
+        r"(?=[0-9A-S])(?<![\w./-])(?:\d{4}-\d\d-\d\d|\d\d?([./])\d\d?\1\d{4}"
+        rf"|(?:\d\d? )?(?:{MONTHS})(?: \d\d?,)? \d{{4}})\b",
         "[0-9]",
         {
             "regex": _veto(lambda text: text.rlike(r"\b(?:19|20)\d\d\b")),
@@ -220,8 +224,8 @@ PROPOSERS = (
         "name",
         # A title with its name, or the last two of a run of capitalised words and a known given name before them.
         rf"(?=\p{{Lu}})(?<!\p{{L}})(?:(?:{TITLES})\.?(?: {CAPITALISED}){{1,3}}+|(?=\p{{L}}++ \p{{Lu}})"
-        rf"(?:(?iu:{'|'.join(GIVEN_NAMES)}) )?{CAPITALISED} (?:\p{{Lu}}\. )?(?!(?:{TITLES})\b){CAPITALISED}(?! \p{{Lu}}))"
-        r"(?!\p{L})",
+        rf"(?:(?iu:{'|'.join(GIVEN_NAMES)}) )?{CAPITALISED} (?:\p{{Lu}}\. )?"
+        rf"(?!(?:{TITLES})\b){CAPITALISED}(?! \p{{Lu}}))(?!\p{{L}})",
         r"\p{Lu}",
         {
             "regex": _shape(rf"^(?:{TITLES})\b"),

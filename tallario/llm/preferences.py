@@ -50,18 +50,19 @@ def format_preferences(
 ) -> DataFrame:
     """Render the turns (``pair_id``, ``side``, ``turn``, ``role``, ``text``) of each pair of conversations.
 
-    ``side`` is 'chosen' or 'rejected', and both number their turns alike. The turns before the first at which they differ
-    in role or text, or which only one has, are rendered once as ``prompt``. Each side's later turns follow as ``chosen``
-    and ``rejected``, with the spans to train on in ``chosen_mask`` and ``rejected_mask``; ``prompt_turns`` counts the
-    shared turns. Equal conversations thus have empty completions, and a lone side an empty prompt.
+    ``side`` is 'chosen' or 'rejected', and both number their turns alike. The turns before the first at which they
+    differ in role or text, or which only one has, are rendered once as ``prompt``. Each side's later turns follow as
+    ``chosen`` and ``rejected``, with the spans to train on in ``chosen_mask`` and ``rejected_mask``; ``prompt_turns``
+    counts the shared turns. Equal conversations thus have empty completions, and a lone side an empty prompt.
 
-    A pair is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it goes on in further parts,
-    whose strings are to be joined in order, so that no task must hold a conversation of any length.
+    A pair is one row, with ``part`` 0, unless its turn numbers reach ``turns_per_part``. Then it goes on in further
+    parts, whose strings are to be joined in order, so that no task must hold a conversation of any length.
 
     A null text is empty and a null role 'unknown'. Rows without a pair, a turn number or one of the two sides cannot be
     placed and are left out. Of rows that claim one turn, the greatest text counts. Other columns are ignored.
     """
-    message = F.struct(F.coalesce("text", F.lit("")).alias("text"), F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"))
+    role = F.coalesce("role", F.lit(UNKNOWN_ROLE))
+    message = F.struct(F.coalesce("text", F.lit("")).alias("text"), role.alias("role"))
     placed = turns.select("pair_id", "side", F.col("turn").cast("long"), message.alias("message"))
     placed = placed.where(F.col("side").isin(*SIDES)).dropna(subset=["pair_id", "turn"])
     aligned = placed.groupBy("pair_id", "turn").agg(

@@ -52,7 +52,8 @@ class WordSplitter:
     def _find_reserved(self, raw: bytes, offsets: np.ndarray) -> np.ndarray:
         spans = []
         if self._reserved and self._reserved.search(raw):
-            spans = [found.span() for text in pairwise(offsets.tolist()) for found in self._reserved.finditer(raw, *text)]
+            texts = pairwise(offsets.tolist())
+            spans = [found.span() for start, end in texts for found in self._reserved.finditer(raw, start, end)]
         return np.array(spans, np.int64).reshape(-1, 2)
 
     def _classes(self, raw: bytes, data: np.ndarray) -> np.ndarray:

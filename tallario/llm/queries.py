@@ -42,7 +42,7 @@ def packed_sequences(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Every document's spans of personal data as ``kind:start:end``, with counts and a digest of those found by rule."""
+    """Every document's personal data as ``kind:start:end``, with counts and a digest of the spans found by rule."""
 
     def spelled(spans: str) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")

@@ -65,7 +65,7 @@ class ToxicityModel:
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES) -> ToxicityModel:
-    """Fit with ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) of a random part of the corpus. Their mean is the prior."""
+    """Fit with ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) of random documents. Their mean is the prior."""
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
     return fit_toxicity(docs, labels.where("toxic = 1"), prior, max_positives)
 
@@ -88,7 +88,7 @@ def fit_toxicity(
     marked = docs.select("doc_id", text_or_empty().alias("text")).join(
         F.broadcast(drawn.withColumn("confirmed", F.lit(True))), "doc_id", "left"
     )
-    marked = marked.select(F.xxhash64("doc_id", "text").alias("draw"), "text", F.isnotnull("confirmed").alias("confirmed"))
+    marked = marked.selectExpr("xxhash64(doc_id, text) AS draw", "text", "confirmed IS NOT NULL AS confirmed")
     slots = _telling_slots(marked, prior)
     if not len(slots):
         return ToxicityModel(slots, np.array([NEVER]))
@@ -105,7 +105,7 @@ def fit_toxicity(
 
     def train(shard: pa.Table) -> pa.Table:
         weights = fit_nonnegative_pu(positives, SparseRows.from_arrow(shard.sort_by("draw")), prior, len(slots))
-        return pa.table({"column": np.arange(len(weights)), "weight": weights, "docs": np.full(len(weights), len(shard))})
+        return pa.table({"column": np.arange(len(weights)), "weight": weights, "docs": [len(shard)] * len(weights)})
 
     shards = rows.withColumn("shard", F.pmod("draw", F.lit(math.ceil(rows.count() / shard_docs))))
     fitted = shards.groupBy("shard").applyInArrow(train, "column long, weight double, docs long")

@@ -40,7 +40,7 @@ def unmarked_page(article: str, remarks: str, number: int) -> str:
         ("<ARTICLE><P><b>open<br><p>cut &lt;p&gt; off<a hre", "open\ncut <p> off"),
         ("<nav>menu</nav><footer>only furniture</footer>", ""),
         ("<form><div><h1>Wrapped</h1><p>in one form</p></div></form>", "Wrapped\nin one form"),
-        ("<div><h1>Above</h1><div class=x><p>its long body</p></div><div class=x>in parts</div></div>", "Above\nits long body\nin parts"),
+        ("<div><h1>Top</h1><div class=x><p>long body</p></div><div class=x>end</div></div>", "Top\nlong body\nend"),
         ("<ul><li><a href=a>Home</a></ul><p>Loose prose</p></div></span>", "Loose prose"),
         ("<div>" * 3_000 + "deep" + "</div>" * 3_000, "deep"),
         ("<article>" + "<p>long" * 50_000, "\n".join(["long"] * 50_000)),
@@ -51,7 +51,7 @@ def test_single_pages(markup, text):
     assert Page(markup).main_text() == text
 
 
-@given(st.lists(st.sampled_from([*"<>/=\"' &;!-x", "<p>", "</p>", "<div ", "</div>", "<script", "<li>", "<svg>", "<a>"])))
+@given(st.lists(st.sampled_from([*"<>/=\"' &;!-x", *"<p> </p> <div </div> <script <li> <svg> <a>".split()])))
 def test_any_markup_gives_trimmed_lines(parts):
     text = Page("".join(parts)).main_text()
     assert all(line and line == " ".join(line.split()) for line in text.splitlines())

@@ -73,7 +73,7 @@ def test_planted_data_is_masked_and_clean_text_is_not(spark, detector):
 
 def test_rule_spans_of_tangled_texts(spark, detector):
     chance = random.Random(1)
-    parts = [*"0123456789..--  @@+()_a\né😀", "255.", "256", "00", "a@b.c", "1.2.3.4", "4111111111111111", "+49 30 1234567"]
+    parts = [*"0123456789..--  @@+()_a\né😀", *"255. 256 00 a@b.c 1.2.3.4 4111111111111111".split(), "+49 30 1234567"]
     texts = ["".join(chance.choices(parts, k=chance.randrange(1, 200))) for _ in range(800)]
     found = detector.find(documents(spark, enumerate(texts)).repartition(2))
     assert not re.search("Python|Arrow|Pandas", physical_plan(found))

@@ -36,7 +36,10 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, tokeni
 
 @pytest.mark.parametrize(
     ("query", "statement"),
-    [(queries.exact_duplicates, queries_sql.EXACT_DUPLICATES), (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS)],
+    [
+        (queries.exact_duplicates, queries_sql.EXACT_DUPLICATES),
+        (queries.nearest_embeddings, queries_sql.NEAREST_EMBEDDINGS),
+    ],
     ids=["exact duplicates", "nearest embeddings"],
 )
 def test_query_matches_its_sql(spark, query, statement):

@@ -13,7 +13,8 @@ TEMPLATE = ChatTemplate(opening="[", after_role=":", closing="]", trained_role="
 
 
 def turns(spark, rows):
-    return with_clashing_columns(literal_table(spark, rows, "pair_id long, side string, turn int, role string, text string"))
+    schema = "pair_id long, side string, turn int, role string, text string"
+    return with_clashing_columns(literal_table(spark, rows, schema))
 
 
 def pair(pair_id, *conversations):
@@ -33,7 +34,8 @@ def test_the_prompt_ends_at_the_first_difference(spark):
         *pair(4, "u:x", "u:x a:longer"),
         *pair(5, "u:alone"),
         *[(6, "chosen", 0, None, None), (6, "rejected", 0, "unknown", ""), (6, "chosen", 1, "a", "p")],
-        *[(6, "chosen", 1, "a", "q"), (6, "chosen", None, "a", "z"), (6, None, 2, "a", "z"), (None, "chosen", 0, "a", "z")],
+        *[(6, "chosen", 1, "a", "q"), (6, "chosen", None, "a", "z")],
+        *[(6, None, 2, "a", "z"), (None, "chosen", 0, "a", "z")],
     ]
     formatted = format_preferences(turns(spark, rows[::-1]), TEMPLATE)
     assert not re.search("Python|Arrow|Pandas", physical_plan(formatted))

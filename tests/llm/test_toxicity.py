@@ -28,7 +28,8 @@ def test_the_prior_decides_whether_a_mark_means_positive():
 
 def test_unconfirmed_toxic_documents_are_found_across_shards(spark):
     chance = random.Random(1)
-    insults = [" ".join(chance.choices(["Blorg!", "snivelwit", "GRUMP"], k=3)) if n % 10 == 0 else "" for n in range(2_000)]
+    words = ["Blorg!", "snivelwit", "GRUMP"]
+    insults = [" ".join(chance.choices(words, k=3)) if n % 10 == 0 else "" for n in range(2_000)]
     rows = [(n, f"{prose(chance, 60)} {insult}") for n, insult in enumerate(insults)]
     rows += [(2_001, None), (2_002, ""), (2_003, " é "), (2_004, prose(chance, 300_000)), rows[1], (None, "plain")]
     docs = with_clashing_columns(documents(spark, rows))
