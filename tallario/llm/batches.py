@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 3 << 20
 
+# Odd multipliers that scatter 64-bit values: the golden ratio, and one of SplitMix64's.
+SCATTER = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of a row of consecutive runs begins, followed by the end of the last."""
@@ -86,6 +89,23 @@ def pack_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def leading_bytes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Up to eight bytes from each start, as one number."""
+    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
+    return eight_bytes[starts] << (64 - 8 * np.minimum(lengths, 8)).astype(np.uint64)
+
+
+def rough_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A quick hash of each run's length and its first and last eight bytes, for uses that tolerate collisions."""
+    tail = leading_bytes(data, starts + np.maximum(lengths - 8, 0), lengths)
+    return leading_bytes(data, starts, lengths) + ((tail ^ tail >> 29) + lengths.astype(np.uint64)) * SCATTER[1]
+
+
+def slots_of(hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Each hash's place in a table of ``2 ** bits``."""
+    return ((hashes ^ hashes >> 32) * SCATTER[0] >> 64 - bits).astype(np.int32)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words between ASCII white space, and per occurrence the number of its text and of its word."""
     lists = pc.ascii_split_whitespace(texts)

@@ -17,7 +17,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallario.llm.batches import sorted_distinct, split_words, text_portions, text_slices, unpack_bytes
+from tallario.llm.batches import (
+    leading_bytes,
+    rough_hashes,
+    slots_of,
+    sorted_distinct,
+    split_words,
+    text_portions,
+    text_slices,
+    unpack_bytes,
+)
 from tallario.llm.corpus import stage, text_or_empty
 from tallario.llm.counters import count_slots
 from tallario.llm.pu_learning import SparseRows, fit_nonnegative_pu, sigmoid
@@ -34,8 +43,6 @@ THRESHOLD = 0.5
 NEVER = -30.0
 
 PUNCTUATION = string.punctuation + "¡¿«»‘’“”„…–—"
-# Odd multipliers that scatter 64-bit values: the golden ratio, and one of SplitMix64's.
-SCATTER = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xBF58476D1CE4E5B9))
 
 
 @dataclass(frozen=True)
@@ -166,9 +173,6 @@ def _word_slots(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A row of feature slots for each distinct word, and per occurrence the number of its text and of its word."""
     distinct, owners, words = split_words(texts)
     data, offsets = unpack_bytes(pc.utf8_trim(pc.utf8_lower(distinct), PUNCTUATION))
-    lengths = np.diff(offsets).astype(np.uint64)
-    eight_bytes = np.ndarray(len(data) + 1, "<u8", np.append(data, np.zeros(8, np.uint8)), strides=(1,))
-    head, tail = eight_bytes[offsets[:-1]], np.where(lengths > 8, eight_bytes[np.maximum(offsets[1:] - 8, 0)], 0)
-    beginnings = [(head << 64 - 8 * np.minimum(lengths, size)) + size for size in PREFIX_BYTES]
-    hashes = np.stack([*beginnings, beginnings[-1] ^ (tail * SCATTER[0] + lengths + 1) * SCATTER[1]], axis=1)
-    return ((hashes ^ hashes >> 32) * SCATTER[0] >> 64 - SLOT_BITS).astype(np.int32), owners, words
+    starts, lengths = offsets[:-1], np.diff(offsets)
+    beginnings = [leading_bytes(data, starts, np.minimum(lengths, size)) + size for size in PREFIX_BYTES]
+    return slots_of(np.stack([*beginnings, rough_hashes(data, starts, lengths)], axis=1), SLOT_BITS), owners, words
