@@ -25,6 +25,9 @@ BLOCKS = HEADINGS | CONTAINERS | frozenset(
     "address blockquote br caption dd details dialog dl dt fieldset figcaption figure hgroup hr legend li menu ol p "
     "pre summary table tbody tfoot th thead tr ul".split()
 )
+NEVER_SUSPECT = HEADINGS | {"main"}
+# Without a class or an id, these say nothing about what they hold.
+ANONYMOUS = frozenset("center div td".split())
 FRAME = frozenset("html head body".split())
 FURNITURE = frozenset(
     "aside audio button canvas dialog footer header label menu nav object select svg template video".split()
@@ -50,6 +53,8 @@ MARKUP = re.compile(
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Python refuses to convert thousands of digits, and eight already exceed every code point.
+LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{8})[0-9]*")
 INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -127,7 +132,9 @@ class Page:
         present = {container.path for container in self.containers}
         path = next((path for path in winning_paths if path in present), None)
         path = self.best_container().path if path is None else path
-        chosen = (container for container in self.containers if container.path == path)
+        chosen = [container for container in self.containers if container.path == path]
+        if chosen[0].step in ANONYMOUS:
+            chosen = [max(chosen, key=lambda container: container.score * (1 + self._has_headline(container)))]
         blocks = (block for container in chosen for block in self.blocks[container.first : container.end])
         # Where no container sets the article apart from the page, bare links are taken for menus.
         return "\n".join(block.text for block in blocks if not block.is_furniture and (path or block.prose))
@@ -157,7 +164,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text and not self._muted:
-            self._texts.append(html.unescape(text))
+            self._texts.append(html.unescape(LONG_NUMBER.sub(r"\1", text) if "&#" in text else text))
             if self._in_link:
                 self._linked += len("".join(self._texts[-1].split()))
 
@@ -191,7 +198,7 @@ class Page:
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1
         element = Element(tag, step, path, parent, len(self.blocks))
         element.is_furniture = hidden or tag in FURNITURE
-        element.is_suspect = tag == "form" or tag != "main" and not words.isdisjoint(FURNITURE_WORDS)
+        element.is_suspect = tag == "form" or tag not in NEVER_SUSPECT and not words.isdisjoint(FURNITURE_WORDS)
         element.is_article = tag in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
         self._open.append(element)
         if tag in CONTAINERS:
@@ -256,11 +263,13 @@ def _container_of(element: Element) -> Element:
 
 
 def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:
-    """A tag's classes, sorted and without their numbers; the words of its names; and whether it is hidden."""
+    """A tag's sorted classes, or else its id, without numbers; the words of its names; and whether it is hidden."""
     values = {name.lower(): "".join(value) for name, *value in ATTRIBUTE.findall(attributes)}
     classes = [NAME_PART.findall(name) for name in values.get("class", "").split()]
     classes = [parts for parts in classes if parts and parts[0].lower() not in QUALIFIERS]
     names = [*classes, NAME_PART.findall(f"{values.get('id', '')} {values.get('role', '')}")]
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or INVISIBLE.search(values.get("style", ""))
     spelled = "".join(sorted({"." + "-".join(parts).lower() for parts in classes}))
+    if not spelled and names[-1]:
+        spelled = "#" + "-".join(names[-1]).lower()
     return spelled, frozenset(part.lower() for parts in names for part in parts), bool(hidden)

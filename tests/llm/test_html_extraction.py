@@ -42,10 +42,12 @@ def unmarked_page(article: str, remarks: str, number: int) -> str:
         ("<form><div><h1>Wrapped</h1><p>in one form</p></div></form>", "Wrapped\nin one form"),
         ("<div><h1>Top</h1><div class=x><p>long body</p></div><div class=x>end</div></div>", "Top\nlong body\nend"),
         ("<ul><li><a href=a>Home</a></ul><p>Loose prose</p></div></span>", "Loose prose"),
+        ("<table><tr><td><a>Home</a><td><p>The story</p><h2 id=related>Kin</h2><td>Ads</table>", "The story\nKin"),
+        ("&#" + "0" * 5_000 + "65;&#" + "9" * 5_000, "A\ufffd"),
         ("<div>" * 3_000 + "deep" + "</div>" * 3_000, "deep"),
         ("<article>" + "<p>long" * 50_000, "\n".join(["long"] * 50_000)),
     ],
-    ids=range(10),
+    ids=range(12),
 )
 def test_single_pages(markup, text):
     assert Page(markup).main_text() == text
