@@ -50,7 +50,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each one's result is written to the shared folder and read back by the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read back by the next."""
     docs = read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = stage(apply(spark, docs, sf_dir), name)
