@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallario.operators.cleaning import clean_text
 from tallario.operators.joins import presence_flags
 from tallario.sources import csv_files
+from tallario.sources.csv_tables import write_csv
 from tallario.sources.delivery import open_delivery
 from tallario.study import FLAG_TOTAL, ROSTER_FLAGS, ROSTERS
 from tallario.workspace import concurrently, materialize, scratch_folder
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 HOUSEHOLD_HEADER = "HHID"
 IDENTIFYING_HEADERS = (HOUSEHOLD_HEADER, "QHCLUSTER", "HVIDX")
+MOST_WARNINGS = 1_000
+MOST_COLUMNS = 20_000
 
 
 def _of_known_rosters(files: DataFrame) -> DataFrame:
@@ -26,9 +29,14 @@ def _of_known_rosters(files: DataFrame) -> DataFrame:
 
 
 def warn_of_unusable_files(files: DataFrame) -> None:
-    """Log each roster file that names no households. The names are fetched one partition at a time."""
-    unusable = csv_files.files_lacking(_of_known_rosters(files), [HOUSEHOLD_HEADER])
-    for file in unusable.select("file_path").hint("rebalance").toLocalIterator():
+    """Log each roster file that names no households. Of too many for a log, a list is written and named instead."""
+    unusable = csv_files.files_lacking(_of_known_rosters(files), [HOUSEHOLD_HEADER]).select("file_path")
+    first = unusable.orderBy("file_path").limit(MOST_WARNINGS + 1).collect()
+    if len(first) > MOST_WARNINGS:
+        write_csv(unusable, path := scratch_folder(files.sparkSession, "skipped-rosters"))
+        log.warning("skipping the files listed in %s: they have no %s column", path, HOUSEHOLD_HEADER)
+        return
+    for file in first:
         log.warning("skipping %s: it has no %s column", file.file_path, HOUSEHOLD_HEADER)
 
 
@@ -51,8 +59,10 @@ def publish_typed_rosters(files: DataFrame, output: str) -> DataFrame:
     A column gets the narrowest type that holds its cells in all the roster's files. The household key stays text.
     """
     inferred = materialize(csv_files.infer_types(files, ["roster"], as_text=[HOUSEHOLD_HEADER]))
-    types = defaultdict(dict)
-    for column in sorted(_of_known_rosters(inferred).collect()):
+    types, columns = defaultdict(dict), _of_known_rosters(inferred).limit(MOST_COLUMNS + 1).collect()
+    if len(columns) > MOST_COLUMNS:
+        raise ValueError(f"the rosters have over {MOST_COLUMNS} different headers; some files may lack theirs")
+    for column in sorted(columns):
         types[column.roster][column.column_name] = column.inferred_type
 
     def write(roster: str) -> None:

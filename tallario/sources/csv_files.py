@@ -2,7 +2,8 @@
 
 Spark's CSV source applies one header to all the files of a scan. Here the files are rows of
 ``(file_path, csv_text)``, and built-in string functions read each by its own header, so a million differing
-files are still one scan. Any further columns of the input are carried along.
+files are still one scan. Any further columns of the input are carried along. A large file comes as several
+rows, each with the header and a run of its records, and the number of ``records_before`` them.
 """
 
 from __future__ import annotations
@@ -16,8 +17,10 @@ from tallario.errors import MissingColumnsError
 from tallario.functions import cells
 from tallario.functions.sqltext import literal, quoted
 from tallario.operators.cleaning import clean_text
+from tallario.sources import csv_records
 
 RECORDS_PER_RUN = 2_000
+RECORDS_BEFORE = "records_before"
 
 # Possessive throughout, so that matching needs neither backtracking nor stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -26,9 +29,38 @@ _TEXT = f"if(startswith(csv_text, {literal(cells.BYTE_ORDER_MARK)}), substr(csv_
 
 
 def read_folder(spark: SparkSession, *paths: str) -> DataFrame:
-    """The CSV files at or below ``paths`` as rows of ``(file_path, csv_text)``."""
-    texts = spark.read.text(list(paths), wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}")
-    return texts.select("_metadata.file_path", F.col("value").alias("csv_text"))
+    """The CSV files at or below ``paths`` as rows of ``(file_path, csv_text, records_before)``.
+
+    Small and gzip files are read whole. A large plain one is read by many tasks, and never held in one piece.
+    """
+
+    def scan(kind: str, **options: str | bool) -> DataFrame:
+        reader = spark.read.options(recursiveFileLookup=True, pathGlobFilter="*.{csv,CSV,csv.gz}", **options)
+        return reader.load(list(paths), kind)
+
+    def whole(which: Column) -> DataFrame:
+        texts = scan("text", wholetext=True).where(which)
+        return texts.selectExpr("_metadata.file_path", "value AS csv_text", f"0L AS {RECORDS_BEFORE}")
+
+    is_plain = ~F.col("_metadata.file_name").endswith(".gz")
+    total, largest = scan("binaryFile").where(is_plain).agg(F.sum("length"), F.max("length")).first()
+    if not total or largest <= (limit := csv_records.task_bytes(spark, total)):
+        return whole(F.lit(True))
+    is_large = is_plain & (F.col("_metadata.file_size") > limit)
+    lines = csv_records.as_lines(scan("text", lineSep="\n").where(is_large))
+    mended = csv_records.mend_records(lines) if csv_records.has_broken_records(lines) else lines
+    return whole(F.lit(True)) if mended is None else whole(~is_large).union(_in_runs(csv_records.without_empty(mended)))
+
+
+def _in_runs(found: DataFrame) -> DataFrame:
+    in_order = F.array_join(F.sort_array(F.collect_list(F.struct("row", "line")))["line"], "\n")
+    runs = found.groupBy(*csv_records.BLOCK, F.expr(f"row div {RECORDS_PER_RUN}"))
+    runs = runs.agg(F.min("row").alias("row"), F.count("*").alias("records"), in_order.alias("run"))
+    return csv_records.count_before(runs, "records").join(csv_records.headers(found), "file_path").select(
+        "file_path",
+        F.concat_ws("\n", F.when(F.col("before") > 0, F.col("header")), "run", F.lit("")),
+        F.greatest(F.col("before") - 1, F.lit(0)),
+    )
 
 
 def _split_cells(record: str) -> str:
@@ -49,13 +81,14 @@ def records(files: DataFrame, records_per_run: int = RECORDS_PER_RUN) -> DataFra
 
     Files are cut into runs of records that are dealt out evenly, so one huge file does not hold up the rest.
     """
-    carried = [*(name for name in files.columns if name != "csv_text"), "header"]
+    carried = [*files.drop("csv_text", RECORDS_BEFORE).columns, "header"]
+    before = (F.col(RECORDS_BEFORE) if RECORDS_BEFORE in files.columns else F.lit(0)).alias("_before")
     lines = with_header(files).withColumn("_lines", F.expr(f"regexp_extract_all({_TEXT}, {literal(_RECORD)}, 0)"))
     starts = f"sequence(2, greatest(size(_lines), 2), {records_per_run})"
     runs = F.expr(f"transform({starts}, start -> slice(_lines, start, {records_per_run}))")
-    dealt = lines.select(*carried, F.posexplode_outer(runs).alias("_run_no", "_run")).hint("rebalance")
+    dealt = lines.select(*carried, before, F.posexplode_outer(runs).alias("_run_no", "_run")).hint("rebalance")
     split = dealt.selectExpr("*", f"posexplode(transform(_run, line -> {_split_cells('line')})) AS (_place, cells)")
-    return split.select(*carried, F.expr(f"_run_no * {records_per_run}L + _place + 1 AS row_no"), "cells")
+    return split.select(*carried, F.expr(f"_before + _run_no * {records_per_run}L + _place + 1 AS row_no"), "cells")
 
 
 def scan_cells(files: DataFrame) -> DataFrame:
@@ -75,7 +108,8 @@ def _lacking(columns: Sequence[str]) -> Column:
 
 def files_lacking(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The ``file_path`` of each file whose header lacks some of ``columns``, and those ``missing_columns``."""
-    checked = with_header(files).select("file_path", _lacking(columns).alias("missing_columns"))
+    beginnings = files.where(F.col(RECORDS_BEFORE) == 0) if RECORDS_BEFORE in files.columns else files
+    checked = with_header(beginnings).select("file_path", _lacking(columns).alias("missing_columns"))
     return checked.where(F.size("missing_columns") > 0)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import re
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from json import JSONDecodeError
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from tallario.errors import DamagedCopyError
 from tallario.functions.cells import BYTE_ORDER_MARK, WHITE_SPACE
 from tallario.functions.sqltext import quoted
-from tallario.sources import files
+from tallario.sources import csv_records, files
 from tallario.study import ROW_ORDER
 from tallario.workspace import concurrently, materialize
 
@@ -26,21 +27,46 @@ GZIP, PLAIN = "gzip", "plain"
 SUFFIXES = {GZIP: ".csv.gz", PLAIN: ".csv"}
 COPIES = tuple(SUFFIXES)
 RECEIPT = "_receipt.json"
+# How Spark and the JVM name a file that cannot be read or unpacked. Any other failure says nothing about the copy.
+READ_FAILURES = re.compile("FAILED_READ_FILE|ChecksumException|TextParsingException|ZipException|DecompressorStream")
 
 
 def read_csv(spark: SparkSession, path: str, **options: str | bool) -> DataFrame:
     """A CSV file, or a folder of parts with one header, as text columns with tidy lower-case names.
 
-    Unless the file has a ``src_row`` of its own, one is added that sorts in file order. Cells may hold line
-    breaks; pass ``multiLine=False`` where none does, and Spark will also split single large files.
+    Unless the file has a ``src_row`` of its own, one is added that sorts in file order. Cells may hold line breaks. A
+    large plain file is read by many tasks, unless ``multiLine`` is given. A part with another header fails the read.
     """
-    defaults = {"header": True, "escape": '"', "multiLine": True, "ignoreCorruptFiles": False}
-    raw = spark.read.options(**{**defaults, **options}).csv(path)
-    names = [name.strip(BYTE_ORDER_MARK + WHITE_SPACE).lower() for name in raw.columns]
-    if ROW_ORDER in names:
-        return with_types(raw.toDF(*names), {ROW_ORDER: "bigint"})
+    parts = files.listing(spark, path)
+    settings = {"header": True, "escape": '"', "ignoreCorruptFiles": False, "enforceSchema": len(parts) < 2, **options}
+    limit = csv_records.task_bytes(spark, sum(part.size for part in parts))
     place = F.struct("_metadata.file_name", "_metadata.file_block_start", F.monotonically_increasing_id().alias("row"))
-    return raw.withColumn(ROW_ORDER, place).toDF(*names, ROW_ORDER)
+    if "multiLine" not in options and any(part.size > limit and not part.name.endswith(".gz") for part in parts):
+        lines = csv_records.as_lines(spark.read.text(path, lineSep="\n"))
+        settings["multiLine"] = csv_records.has_broken_records(lines)
+        if settings["multiLine"] and (mended := csv_records.mend_records(lines)) is not None:
+            return _parse_records(csv_records.without_empty(mended), spark.read.options(**settings).csv(path).columns)
+    raw = spark.read.options(**{"multiLine": True, **settings}).csv(path)
+    return _in_row_order(raw.select("*", place), raw.columns)
+
+
+def _parse_records(records: DataFrame, header: Sequence[str]) -> DataFrame:
+    headers = csv_records.headers(records)
+    if headers.select(F.rtrim("header", F.lit("\r"))).distinct().count() > 1:
+        raise ValueError(f"the parts beside {headers.first().file_path} do not all have the same header")
+    data = records.join(headers, "file_path").where("struct(block, row) != header_place")
+    schema = ", ".join(f"cell_{number} string" for number in range(len(header)))
+    cells = F.from_csv(F.regexp_replace("line", r"\r\z", ""), schema, {"escape": '"'})
+    parsed = data.select(F.inline(F.array(cells)), F.struct(*csv_records.PLACE))
+    return _in_row_order(parsed, header)
+
+
+def _in_row_order(placed: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Name the cells by the header. The last column is the rows' order, unless they have one of their own."""
+    names = [name.strip(BYTE_ORDER_MARK + WHITE_SPACE).lower() for name in header]
+    if ROW_ORDER in names:
+        return with_types(placed.toDF(*names, "_place").drop("_place"), {ROW_ORDER: "bigint"})
+    return placed.toDF(*names, ROW_ORDER)
 
 
 def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
@@ -52,16 +78,17 @@ def with_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     return df.withColumns(casts)
 
 
-def write_csv(df: DataFrame, path: str, **options: str) -> None:
+def write_csv(df: DataFrame, path: str, build: str | None = None, **options: str) -> None:
     """Write a folder of UTF-8 CSV parts with headers, replacing earlier output.
 
     Quotes are doubled, padding is kept, nulls are empty cells and nested values are JSON. A receipt with the size of
     the parts is written last: without it the folder is unfinished, and with it a lost or cut part shows at once.
+    It also names the ``build``, by which outputs that belong together are recognised.
     """
     defaults = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
     nested = {name: F.to_json(quoted(name)) for name, kind in df.dtypes if kind.startswith(("struct", "array", "map"))}
     df.withColumns(nested).write.mode("overwrite").options(lineSep="\n", **defaults, **options).csv(path)
-    files.write_json(df.sparkSession, f"{path}/{RECEIPT}", _describe_parts(df.sparkSession, path))
+    files.write_json(df.sparkSession, f"{path}/{RECEIPT}", {**_describe_parts(df.sparkSession, path), "build": build})
 
 
 def write_summary(df: DataFrame, path: str, **options: str) -> None:
@@ -77,7 +104,7 @@ def write_reports(reports: Mapping[str, DataFrame], folder: str) -> None:
 
 def read_written(spark: SparkSession, path: str, types: Mapping[str, str], **options: str) -> DataFrame:
     """What ``write_csv`` wrote, cell for cell, with the given column types."""
-    return with_types(read_csv(spark, path, lineSep="\n", **options), types)
+    return with_types(read_csv(spark, path, lineSep="\n", multiLine=True, **options), types)
 
 
 def _describe_parts(spark: SparkSession, path: str) -> dict[str, int]:
@@ -106,15 +133,19 @@ class PublishedTable:
         """Where the plain or the gzip copy lies."""
         return self.stem + SUFFIXES[copy]
 
-    def write(self, df: DataFrame, copies: Sequence[str] = COPIES) -> None:
+    def write(self, df: DataFrame, copies: Sequence[str] = COPIES, build: str | None = None) -> None:
         """Replace the given copies. ``df`` is evaluated once per copy, so stage a costly one first."""
         codecs = {GZIP: "gzip", PLAIN: "none"}
-        concurrently(self.spark, lambda copy: write_csv(df, self.path(copy), compression=codecs[copy]), copies)
+        concurrently(self.spark, lambda copy: write_csv(df, self.path(copy), build, compression=codecs[copy]), copies)
 
     def finished_copies(self) -> list[str]:
         """The copies whose writing came to its end. A single file, as other tools publish, counts too."""
         return [copy for copy in COPIES if files.is_file(self.spark, self.path(copy)) or self._receipt(copy)]
 
+    def builds(self) -> set[str | None]:
+        """The builds that the finished copies come from; None stands for one without a name."""
+        return {(self._receipt(copy) or {}).get("build") for copy in self.finished_copies()}
+
     def read(self, copy: str) -> DataFrame:
         """One copy, lazily and without any check."""
         if files.is_file(self.spark, self.path(copy)):
@@ -141,14 +172,16 @@ class PublishedTable:
 
     def _read_through(self, copy: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         path, receipt = self.path(copy), self._receipt(copy)
-        if receipt and receipt != _describe_parts(self.spark, path):
+        if receipt and not _describe_parts(self.spark, path).items() <= receipt.items():
             raise DamagedCopyError(f"{path} no longer has the parts that were written")
         try:
             return materialize(narrow(self.read(copy)))
         except (Py4JJavaError, PySparkException) as error:
+            if not READ_FAILURES.search(str(error)):
+                raise
             raise DamagedCopyError(f"{path} cannot be read to its end") from error
 
-    def _receipt(self, copy: str) -> dict[str, int] | None:
+    def _receipt(self, copy: str) -> dict | None:
         path = f"{self.path(copy)}/{RECEIPT}"
         try:
             return files.read_json(self.spark, path) if files.is_file(self.spark, path) else None

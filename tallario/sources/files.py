@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import json
+import uuid
 from collections.abc import Mapping
 from contextlib import closing
 from typing import Any, NamedTuple
@@ -69,10 +70,22 @@ def listing(spark: SparkSession, folder: str) -> list[Entry]:
 
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
-    """Write one small file, replacing an earlier one."""
+    """Write one small file. It takes the place of an earlier one in one step, so no reader sees a part of it."""
     system, location = _locate(spark, path)
-    with closing(system.create(location, True)) as stream:
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    draft = hadoop.Path(location.getParent(), f"_draft-{uuid.uuid4().hex}")
+    with closing(system.create(draft, False)) as stream:
         stream.write(content)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(system.getUri(), spark._jsc.hadoopConfiguration())
+    context.rename(system.makeQualified(draft), system.makeQualified(location), options)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller itself has made in this run."""
+    system, location = _locate(spark, folder)
+    system.delete(location, True)
 
 
 def _read(spark: SparkSession, path: str) -> bytes:

@@ -5,7 +5,10 @@ from __future__ import annotations
 import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
+from contextlib import AbstractContextManager
+from itertools import count
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import numpy as np
@@ -15,11 +18,29 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 
 from tallario.functions.cells import BYTE_ORDER_MARK
+from tallario.sources import files
 from tallario.study import MODULES
 
 TABLES = (*(module.name for module in MODULES), "roster_files", "codebooks", "scoring_requests", "holdout_cases")
 
 
+class Stop(Exception):
+    """Stands for a job that is killed."""
+
+
+def stopping_after(writes: int) -> AbstractContextManager:
+    """Let that many small files be written, such as manifests and receipts, and then stop the job."""
+    write, numbers = files.write_bytes, count(1)
+
+    def write_until_stopped(*arguments) -> None:
+        if (number := next(numbers)) <= writes:
+            write(*arguments)
+        if number >= writes:
+            raise Stop
+
+    return mock.patch.object(files, "write_bytes", write_until_stopped)
+
+
 def shared_delivery(scale: str) -> str:
     """The folder of the shared test tables at one scale."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

@@ -9,10 +9,11 @@ import random
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallario.errors import DamagedCopyError, MissingColumnsError
 from tallario.plans import rosters
-from tallario.sources import codebooks, csv_files
+from tallario.sources import codebooks, csv_files, csv_records
 from tallario.sources.csv_tables import COPIES, GZIP, PLAIN, PublishedTable, read_csv
 from tallario.workspace import literal_table
 from tests.support import assert_same_rows, rows_of
@@ -102,6 +103,44 @@ def test_a_csv_module_keeps_leading_zeros_and_its_file_order(spark, tmp_path):
     assert [tuple(row)[:2] for row in module.orderBy("src_row").collect()] == [("02", "two\nlines"), ("01", "x")]
 
 
+@pytest.fixture
+def small_splits(spark, monkeypatch):
+    """Files of a few kilobytes count as large."""
+    monkeypatch.setattr(csv_records, "LEAST_SPLIT_BYTES", 1_000)
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "5000")
+    yield
+    spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
+@pytest.mark.parametrize(
+    "notes", [["plain", 'a "b", c'], ["two\nlines", '\n\n"\n,', "é", "long\n" * 5]], ids=["lines", "breaks"]
+)
+def test_one_large_file_is_read_by_many_tasks_in_file_order(spark, tmp_path, small_splits, notes):
+    rows = [(f"{number:05d}", notes[number % len(notes)]) for number in range(2_500)]
+    with (tmp_path / "large.csv").open("w", encoding="utf-8-sig", newline="") as file:
+        csv.writer(file).writerows([("ID", "Note"), *rows[:9], (), *rows[9:]])
+    module = read_csv(spark, str(tmp_path / "large.csv")).orderBy("src_row").collect()
+    assert [(row.id, row.note) for row in module] == rows and len({row.src_row[1] for row in module}) > 5
+
+    (tmp_path / "small.csv").write_text("Note,ID\nother,x")
+    runs = csv_files.read_folder(spark, str(tmp_path)).checkpoint()
+    expected = [(1, "x", "other"), *((number, *row) for number, row in enumerate(rows, 1))]
+    assert rows_of(csv_files.scan_columns(runs, ["ID", "Note"]), "row_no", "ID", "Note") == sorted(expected)
+    assert runs.count() > 5
+
+
+def test_stray_quotes_beside_line_breaks_are_still_read_right(spark, tmp_path, small_splits):
+    (tmp_path / "large.csv").write_text("ID,Note\n" + '1,5" pipe\n2,"a\nb"\n' * 500)
+    assert rows_of(read_csv(spark, str(tmp_path)).groupBy("note").count()) == [('5" pipe', 500), ("a\nb", 500)]
+
+
+def test_parts_with_differing_headers_are_refused(spark, tmp_path):
+    (tmp_path / "part-0.csv").write_text("HHID,HV025\n001,1")
+    (tmp_path / "part-1.csv").write_text("HV025,HHID\n1,002")
+    with pytest.raises(Exception, match="header does not conform|FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
+
+
 @pytest.mark.parametrize("copy", COPIES)
 def test_awkward_text_survives_publishing_twice(spark, tmp_path, copy):
     chance = random.Random(6)
@@ -140,6 +179,12 @@ def test_a_damaged_gzip_copy_gives_way_to_the_plain_one(published, damage):
     assert (loaded.copy, loaded.path, loaded.rows.count()) == (PLAIN, published.path(PLAIN), 20_000)
 
 
+def test_other_failures_are_not_taken_for_damage(published):
+    with pytest.raises(Exception, match="no space left") as failure:
+        published.load(lambda rows: rows.select(F.assert_true(F.col("id") < 0, "no space left")))
+    assert not isinstance(failure.value, DamagedCopyError)
+
+
 def test_loading_fails_with_the_damage_or_the_absence(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path / "single"), {})
     with pytest.raises(FileNotFoundError):
@@ -184,3 +229,11 @@ def test_allowed_values_come_from_a_variables_first_entry(spark):
     ]
     (rule,) = codebooks.allowed_ranges(codebooks_of(spark, module={"variables": entries})).collect()
     assert (rule.column_name, sorted(map(tuple, rule.ranges))) == ("a", [(0, 0), (3, 6), (98, 98)])
+
+
+def test_repeated_keys_and_padded_values_are_read(spark):
+    entry = '{"variable": "X", "variable": "A", "alternativas": [{"valor": " 1"}, {"valor": 2, "valor": 3}]}'
+    books = codebooks_of(spark, module=f'{{"variables": [], "variables": [{entry}]}}', trailing="{} x")
+    assert rows_of(codebooks.summarize(books), "module_name", "variable") == [("module", "A")]
+    (rule,) = codebooks.allowed_ranges(books).collect()
+    assert sorted(map(tuple, rule.ranges)) == [(1, 1), (3, 3)]
