@@ -19,6 +19,7 @@ ROWS_PER_SALT = 100_000
 SAMPLED_PER_SALT = 100
 MOST_SALTED_KEYS = 1_000
 REPEATS_PER_ROW = 10_000
+REPEATS_PER_TASK = 1_000_000
 
 
 def broadcast_if_small(summary: DataFrame, most_rows: int = BROADCAST_ROWS) -> DataFrame:
@@ -91,6 +92,34 @@ def join_many(left: DataFrame, right: DataFrame, of_left: Salting, of_right: Sal
     return of_right.repeat(of_left.spread(left)).join(of_left.repeat(of_right.spread(right)), [on, *salts]).drop(*salts)
 
 
+def join_multiplying(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_tile: int = ROWS_PER_SALT
+) -> DataFrame:
+    """An inner join of distinct rows in which a key may come many times on both sides.
+
+    Every key whose two counts multiply to more than ``rows_per_tile`` is cut into a grid of tiles of about that many
+    results. A row's place in the grid is a hash of all its values, so even one child's key is spread out.
+    """
+    keys, sides = list(keys), {"_left": materialize(left), "_right": materialize(right)}
+    counts = join_all([rows.groupBy(keys).agg(F.count("*").alias(side)) for side, rows in sides.items()], keys, "inner")
+    opposite = dict(zip(sides, reversed(sides)))
+    cuts = [
+        F.ceil(F.col(side) / F.greatest(F.lit(math.sqrt(rows_per_tile)), rows_per_tile / F.col(other))).alias(side)
+        for side, other in opposite.items()
+    ]
+    grids = broadcast_if_small(counts.where(f"double(_left) * _right > {rows_per_tile}").select(*keys, *cuts))
+    tiles = grids.agg(F.sum(F.col("_left") * F.col("_right"))).first()[0] or 0
+    tasks = min(max(rows.rdd.getNumPartitions() for rows in sides.values()) + 2 * tiles + 1, MOST_TASKS)
+
+    def tiled(side: str) -> DataFrame:
+        own = F.pmod(F.xxhash64(*sides[side].columns), F.coalesce(side, F.lit(1)))
+        every = F.explode(F.sequence(F.lit(0), F.coalesce(opposite[side], F.lit(1)) - 1))
+        placed = sides[side].join(grids, keys, "left").withColumn(side, own).withColumn(opposite[side], every)
+        return placed.repartition(tasks, *keys, *sides)
+
+    return tiled("_left").join(tiled("_right").hint("merge"), [*keys, *sides]).drop(*sides)
+
+
 def join_parents(
     members: DataFrame, parents: DataFrame, salting: Salting, how: str, facts: DataFrame | None = None
 ) -> DataFrame:
@@ -122,8 +151,9 @@ def presence_flags(df: DataFrame, key: str, listed_in: str, flags: Mapping[str,
 
 def repeat_rows(df: DataFrame, times: str, repeats_per_row: int = REPEATS_PER_ROW) -> DataFrame:
     """Each row as often as its ``times`` column says. Long runs are cut up and dealt out before they unfold."""
-    count = F.col(times)
+    df, count = materialize(df), F.col(times)
+    wanted = math.ceil((df.agg(F.sum(count.cast("double"))).first()[0] or 0) / REPEATS_PER_TASK)
     runs = df.where(count > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), count, F.lit(repeats_per_row))))
     run = F.sequence("_from", F.least(count, F.col("_from") + (repeats_per_row - 1)))
-    dealt = runs.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    dealt = runs.repartition(max(df.sparkSession.sparkContext.defaultParallelism, min(wanted, MOST_TASKS)))
     return dealt.withColumn("_copy", F.explode(run)).drop(times, "_from", "_copy")

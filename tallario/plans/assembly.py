@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import math
+from collections.abc import Iterable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from tallario import study
 from tallario.functions.arithmetic import total
 from tallario.operators import cleaning
 from tallario.operators.cleaning import BY_SPELLING, BY_VALUE, Reading
-from tallario.operators.joins import Salting, join_many, repeat_rows, union_all
+from tallario.operators.joins import ROWS_PER_SALT, Salting, join_many, join_multiplying, repeat_rows, union_all
 from tallario.plans.master import join_within_levels
 from tallario.sources.delivery import Delivery, open_delivery
 from tallario.study import ROW_ORDER, Module, Variable
@@ -54,14 +56,41 @@ class StudyJoins(NamedTuple):
         return cls(households, women, children, people, join_many(people, households, delivery.people_by_household))
 
 
+def _most_combinations(tables: Mapping[Module, DataFrame]) -> int:
+    """A bound on the rows that any join can give one key: the product of each module's largest group."""
+    groups = {module: [["caseid"]] if module == study.REC44 else [list(module.keys)] for module in tables}
+    groups[study.BRIDGE].append(["hhid"])
+    keys = union_all(
+        tables[module].dropna(subset=key).select(F.lit(module.name).alias("module"), F.xxhash64(*key).alias("key"))
+        for module, own in groups.items()
+        for key in own
+    )
+    largest = keys.groupBy("module", "key").count().groupBy("module").agg(F.max("count"))
+    return math.prod(size for _, size in largest.collect())
+
+
 def _counted_joins(delivery: Delivery, variables: Iterable[Variable]) -> StudyJoins:
-    """The joins of all rows. Equal rows are counted beforehand, so that counts get multiplied instead of rows."""
+    """The joins of all rows. Equal rows are counted beforehand, so that counts get multiplied instead of rows.
+
+    Rows that differ still multiply. If one key could get more than a task should make, the joins are tiled.
+    """
 
-    def counted(raw: DataFrame, module: Module) -> DataFrame:
-        decoded = decode_module(raw, module, BY_SPELLING, variables).drop(ROW_ORDER)
-        return decoded.groupBy(decoded.columns).agg(F.count("*").alias(module.name))
+    def counted(rows: DataFrame, module: Module) -> DataFrame:
+        return rows.groupBy(rows.drop(ROW_ORDER).columns).agg(F.count("*").alias(module.name))
 
-    return StudyJoins.of(delivery, delivery.open(study.STUDY_MODULES, counted))
+    decoded = delivery.open(study.STUDY_MODULES, partial(decode_module, reading=BY_SPELLING, variables=variables))
+    tables = {module: counted(rows, module) for module, rows in decoded.items()}
+    is_crowded = _most_combinations(decoded) > ROWS_PER_SALT
+
+    def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return join_multiplying(left, right, keys, ROWS_PER_SALT) if is_crowded else left.join(right, list(keys))
+
+    households, women, children = (
+        join(*(tables[module] for module in tables if module.level == level), keys)
+        for level, keys in study.LEVEL_KEYS.items()
+    )
+    people = join(children, women, ["caseid"])
+    return StudyJoins(households, women, children, people, join(people, households, ["hhid"]))
 
 
 def _with_repeats(joined: DataFrame) -> DataFrame:

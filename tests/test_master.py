@@ -4,6 +4,7 @@ import json
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.errors import MissingColumnsError
@@ -81,6 +82,16 @@ def test_copies_in_every_module_are_multiplied_without_being_spelled_out(spark,
     assert rows_of(assembly.assembled_counts(opened), "repeats") == [(1000**6,)]
 
 
+def test_a_million_combinations_of_one_child_are_spread_over_tasks(spark, tmp_path):
+    child = family("one")
+    child["rec41"] = [{**child["rec41"][0], "m19": str(2_000 + grams)} for grams in range(1_000)]
+    child["rec44"] = [{**child["rec44"][0], "hw70": str(-score)} for score in range(1_000)]
+    opened = open_delivery(spark, write_delivery(tmp_path, **together(child, family("two"))))
+    assembled = assembly.assembled_counts(opened).withColumn("task", F.spark_partition_id()).checkpoint()
+    assert assembled.count() == assembled.select("hhid", "peso_nacer_kg", "haz_score").distinct().count() == 1_000_001
+    assert assembled.groupBy("task").count().agg(F.max("count")).first()[0] < 200_000
+
+
 def test_the_direct_route_copes_with_more_combinations_than_a_count_can_hold(spark, tmp_path):
     assert analytic.analytic_direct(spark, write_delivery(tmp_path, **together(*[family("again")] * 5000))).count() == 1
 
