@@ -4,12 +4,15 @@ The points are cut into cells by a k-d tree fitted on a sample of bounded size.
 whose k-th nearest point bounds how far away its true neighbours can be. It then visits only the cells whose
 bounding boxes lie within that distance, about three on the study's data. Both visits are shuffles on the cell. A
 cell with too many points or too many visitors is divided, so that a task compares two blocks of bounded size.
+
+The first tree has a bounded number of cells. Each one that stays crowded gets a tree of its own, and so on. Those live
+in tables, so the cells keep their size, and a query its cost, however many points there are.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,9 +23,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallario.functions.arithmetic import random_fraction
-from tallario.functions.cells import looked_up
+from tallario.functions.arithmetic import random_fraction, total
 from tallario.functions.vectors import FEATURES, as_matrix, map_matrix
+from tallario.operators.joins import broadcast_if_small
 from tallario.operators.ranking import top_per_group
 from tallario.workspace import MOST_TASKS, materialize
 
@@ -30,14 +33,19 @@ from tallario.workspace import MOST_TASKS, materialize
 TIE = 1e-9
 
 POINTS_PER_CELL = 2_048
-MOST_CELLS = 16_384
+CELLS_PER_TREE = 1_024
+CROWDED_CELL = 4
 SAMPLE_PER_CELL = 32
 ROWS_PER_BLOCK = 16_384
 DISTANCES_AT_ONCE = 1 << 18
+# Queries that would save equally by staying home are decided in this many lots.
+LOTS = 16
 
 # How much a cut through empty space is preferred. Few searches cross the gap between an indicator's 0 and 1.
 GAP_PREFERENCE = 20
 
+Comparison = Callable[[pa.Table, pa.Table], list]
+
 
 class _Pairs(NamedTuple):
     """Query rows, the points or cells that they are near to, and how near."""
@@ -80,9 +88,9 @@ class _Cells:
 
     def home(self) -> Column:
         """The cell that a row's features fall in."""
-        return map_matrix(self._descend, "bigint") if len(self.left) > 1 else F.lit(0).cast("bigint")
+        return map_matrix(self.descend, "bigint") if len(self.left) > 1 else F.lit(0).cast("bigint")
 
-    def _descend(self, x: np.ndarray) -> np.ndarray:
+    def descend(self, x: np.ndarray) -> np.ndarray:
         node, rows = np.zeros(len(x), np.int64), np.arange(len(x))
         while (self.left[node] != node).any():
             node = self.left[node] + (x[rows, self.slot[node]] > self.cut[node])
@@ -135,97 +143,222 @@ def _closest(visitors: pa.Table, block: pa.Table, k: int) -> _Pairs:
     return _Pairs.joined(found)
 
 
-@dataclass(frozen=True)
-class _Index:
-    """The points by cell, with the size and the bounding box of each."""
+class _Crowd(NamedTuple):
+    """Rows by ``cell``. ``divided`` lists the cells with several blocks, among which rows are dealt by ``identity``."""
 
-    points: DataFrame
-    cells: _Cells
-    sizes: Mapping[int, int]
-    boxes: np.ndarray
-    rows_per_block: int
+    rows: DataFrame
+    identity: str
+    tasks: int = 1
+    divided: DataFrame | None = None
 
     @classmethod
-    def build(cls, points: DataFrame, rows: int, k: int, points_per_cell: int, rows_per_block: int) -> _Index:
-        per_cell = max(SAMPLE_PER_CELL, 4 * k)
-        wanted = per_cell * min(math.ceil(rows / points_per_cell), MOST_CELLS)
-        sampled = points.where(random_fraction(0, "cells", "id") < wanted / rows).select(FEATURES)
-        sample = np.unique(as_matrix(sampled.toArrow()[FEATURES]), axis=0)
-        cells = _Cells.fit(sample, most=2 * per_cell, fewest=k)
-
-        placed = points.select(cells.home().alias("cell"), F.struct(*points.columns).alias("point"))
-        slots = [f"point.{FEATURES}[{slot}]" for slot in range(sample.shape[1])]
-        lowest, highest = (", ".join(f"{extreme}({slot})" for slot in slots) for extreme in ("min", "max"))
-        box = F.expr(f"array(array({lowest}), array({highest})) AS box")
-        extents = placed.groupBy("cell").agg(F.count("*").alias("n"), box).collect()
-        boxes = cells.enclose({extent.cell: np.array(extent.box) for extent in extents})
-        return cls(placed, cells, {extent.cell: extent.n for extent in extents}, boxes, rows_per_block)
-
-    def _blocks(self, sizes: Mapping[int, int]) -> Column:
-        blocks = {cell: math.ceil(rows / self.rows_per_block) for cell, rows in sizes.items()}
-        divided = {cell: count for cell, count in blocks.items() if count > 1}
-        return F.coalesce(looked_up("cell", divided).cast("int"), F.lit(1))
-
-    def visit(
-        self, visits: DataFrame, compare: Callable[[pa.Table, pa.Table], list], schema: StructType, whole_cell: bool
-    ) -> DataFrame:
-        """Run ``compare`` on blocks of a cell's visitors and points. Each visitor meets one block or all of them."""
-        visitors = dict(visits.groupBy("cell").count().collect())
-        point_blocks, query_blocks = self._blocks(self.sizes), self._blocks(visitors)
-
-        def every(blocks: Column) -> Column:
-            return F.explode(F.sequence(F.lit(0), blocks - 1))
-
-        met = every(point_blocks) if whole_cell else F.pmod(F.hash("query", "cell"), point_blocks)
-        queries = visits.withColumn("query_block", F.pmod(F.hash("query"), query_blocks)).withColumn("point_block", met)
-        points = self.points.withColumn("point_block", F.pmod(F.hash("point.id"), point_blocks))
-        points = points.withColumn("query_block", every(query_blocks))
+    def of(cls, rows: DataFrame, identity: str, rows_per_block: int) -> _Crowd:
+        blocks = rows.groupBy("cell").agg((F.count("*") / rows_per_block).alias("blocks"))
+        cells, size, largest = blocks.agg(F.count("*"), total("blocks"), F.max("blocks")).first()
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        tasks = max(min(cores, cells), min(math.ceil(size), MOST_TASKS), 1)
+        divided = blocks.where("blocks > 1").select("cell", F.ceil("blocks").cast("int"))
+        return cls(rows, identity, tasks, broadcast_if_small(divided) if cells and largest > 1 else None)
+
+    def with_blocks(self, rows: DataFrame, name: str) -> DataFrame:
+        """Add the number of blocks that this crowd has in each row's cell."""
+        if self.divided is None:
+            return rows.withColumn(name, F.lit(1))
+        return rows.join(self.divided.toDF("cell", name), "cell", "left").fillna(1, name)
+
+    def meet(self, hosts: _Crowd, compare: Comparison, schema: StructType, whole_cell: bool = True) -> DataFrame:
+        """Run ``compare`` on blocks of a cell's rows and its hosts. Each row meets one block of hosts, or all."""
+
+        def every(blocks: str) -> Column:
+            return F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+
+        def one(blocks: str, identity: str) -> Column:
+            return F.pmod(F.hash(identity, "cell", F.lit(blocks)), blocks)
+
+        left, right = (hosts.with_blocks(self.with_blocks(side.rows, "block"), "host_block") for side in (self, hosts))
+        left = left.withColumn("block", one("block", self.identity))
+        left = left.withColumn("host_block", every("host_block") if whole_cell else one("host_block", self.identity))
+        right = right.withColumn("host_block", one("host_block", hosts.identity)).withColumn("block", every("block"))
         nothing = to_arrow_schema(schema).empty_table()
 
-        def compare_blocks(left: pa.Table, right: pa.Table) -> pa.Table:
-            return pa.table(compare(left, right), schema.names) if left.num_rows and right.num_rows else nothing
+        def compare_blocks(guests: pa.Table, block: pa.Table) -> pa.Table:
+            return pa.table(compare(guests, block), schema.names) if guests.num_rows and block.num_rows else nothing
 
-        cores = visits.sparkSession.sparkContext.defaultParallelism
-        rows = max(sum(visitors.values()), sum(self.sizes.values()))
-        tasks = max(min(cores, len(self.sizes)), min(math.ceil(rows / self.rows_per_block), MOST_TASKS))
-        meeting = ["cell", "query_block", "point_block"]
-        left, right = (side.repartition(tasks, *meeting).groupBy(meeting) for side in (queries, points))
+        meeting, tasks = ["cell", "block", "host_block"], max(self.tasks, hosts.tasks)
+        left, right = (side.repartition(tasks, *meeting).groupBy(meeting) for side in (left, right))
         return left.cogroup(right).applyInArrow(compare_blocks, schema)
 
 
-def _staying_home(at_home: _Pairs, abroad: _Pairs, queries: int, k: int, recall: float) -> np.ndarray:
-    """The queries that save the most visits by staying home, while at most ``1 - recall`` of all rows may be wrong.
+def _extents(placed: DataFrame, width: int, *by: str) -> DataFrame:
+    """The size ``n`` and the ``low`` and ``high`` corner of each cell."""
+    slots = [f"point.{FEATURES}[{slot}]" for slot in range(width)]
+    low, high = (F.expr(f"array({', '.join(f'{extreme}({slot})' for slot in slots)})") for extreme in ("min", "max"))
+    return placed.groupBy(*by).agg(F.count("*").alias("n"), low.alias("low"), high.alias("high"))
+
+
+@dataclass(frozen=True)
+class _Layout:
+    """How finely the points are cut. None of it changes the result of an exact search."""
+
+    k: int
+    points_per_cell: int
+    cells_per_tree: int
+    rows_per_block: int
+
+    @property
+    def sampled_per_cell(self) -> int:
+        return max(SAMPLE_PER_CELL, 4 * self.k)
+
+    def is_sampled(self, rows: Column, level: int, identity: str) -> Column:
+        """Whether a point helps to fit the tree over its ``rows`` points."""
+        wanted = self.sampled_per_cell * F.least(F.ceil(rows / self.points_per_cell), F.lit(self.cells_per_tree))
+        return random_fraction(level, "cells", identity) < wanted / rows
+
+    def fit(self, sampled: pa.Table) -> _Cells:
+        return _Cells.fit(np.unique(as_matrix(sampled[FEATURES]), axis=0), 2 * self.sampled_per_cell, self.k)
+
+    def subdivide(self, placed: DataFrame, sizes: DataFrame, level: int) -> DataFrame | None:
+        """The points of crowded cells, each with the ``part`` of its cell that it falls in; None if none can be cut."""
+
+        def fit_tree(sampled: pa.Table) -> pa.Table:
+            return pa.table({"cell": sampled["cell"][:1], **{name: [x] for name, x in vars(self.fit(sampled)).items()}})
+
+        def descend(points: pa.Table, tree: pa.Table) -> list:
+            cells = _Cells(*(tree[name][0].values.to_numpy() for name in ("slot", "cut", "left")))
+            nodes = cells.descend(as_matrix(points["point"].combine_chunks().field(FEATURES)))
+            return [points["cell"], points["point"], nodes]
+
+        crowd = placed.join(broadcast_if_small(sizes.where(F.col("n") > CROWDED_CELL * self.points_per_cell)), "cell")
+        sampled = crowd.where(self.is_sampled(F.col("n"), level, "point.id")).select("cell", f"point.{FEATURES}")
+        schema = "cell long, slot array<long>, cut array<double>, left array<long>"
+        trees = materialize(sampled.groupBy("cell").applyInArrow(fit_tree, schema).where("size(left) > 1"))
+        if trees.isEmpty():
+            return None
+        schema = StructType(placed.schema.fields[:]).add("node", "long")
+        moved = _Crowd.of(crowd, "point.id", self.rows_per_block).meet(_Crowd(trees, "cell"), descend, schema)
+        return materialize(moved.select("cell", F.xxhash64("cell", "node").alias("part"), "point"))
+
+
+@dataclass(frozen=True)
+class _Index:
+    """The points by their smallest cell, the first tree with its boxes, and each further level's ``part`` boxes."""
+
+    points: _Crowd
+    cells: _Cells
+    boxes: np.ndarray
+    levels: Sequence[DataFrame]
+    rows_per_block: int
+
+    @classmethod
+    def build(cls, points: DataFrame, rows: int, layout: _Layout) -> _Index:
+        sampled = points.where(layout.is_sampled(F.lit(rows), 0, "id")).select(FEATURES).toArrow()
+        cells, width = layout.fit(sampled), len(sampled[FEATURES][0])
+        placed = materialize(points.select(cells.home().alias("cell"), F.struct(*points.columns).alias("point")))
+        extents = _extents(placed, width, "cell").collect()
+        boxes = cells.enclose({extent.cell: np.array([extent.low, extent.high]) for extent in extents})
+
+        levels, sizes = [], _extents(placed, width, "cell").select("cell", "n")
+        is_crowded = any(extent.n > CROWDED_CELL * layout.points_per_cell for extent in extents)
+        while is_crowded and (moved := layout.subdivide(placed, sizes, len(levels) + 1)) is not None:
+            levels.append(materialize(_extents(moved, width, "cell", "part")))
+            unmoved = placed.join(broadcast_if_small(levels[-1].select("cell").distinct()), "cell", "left_anti")
+            placed, sizes = materialize(unmoved.union(moved.drop("cell"))), levels[-1].selectExpr("part AS cell", "n")
+        return cls(_Crowd.of(placed, "point.id", layout.rows_per_block), cells, boxes, levels, layout.rows_per_block)
+
+    def visit(self, visits: DataFrame, compare: Comparison, schema: StructType, whole_cell: bool) -> DataFrame:
+        """Run ``compare`` on blocks of a cell's visitors and points."""
+        return _Crowd.of(visits, "query", self.rows_per_block).meet(self.points, compare, schema, whole_cell)
+
+    def lead_down(self, visits: DataFrame, choose: Callable[[pa.Table, np.ndarray, np.ndarray], dict]) -> DataFrame:
+        """Send visitors of subdivided cells on, level by level. ``choose`` gets the parts and how far each one is."""
+        names = visits.columns
+
+        def choose_parts(visitors: pa.Table, parts: pa.Table) -> list:
+            low, high = as_matrix(parts["low"]), as_matrix(parts["high"])
+            step, chosen = max(1, DISTANCES_AT_ONCE // low.size), []
+            for some in (visitors[start : start + step] for start in range(0, len(visitors), step)):
+                x = as_matrix(some[FEATURES])[:, None]
+                distances = np.linalg.norm(x - x.clip(low, high), axis=2)
+                chosen.append(pa.table(choose(some, parts["part"].to_numpy(), distances)))
+            return pa.concat_tables(chosen).select(names).columns
+
+        for level in self.levels:
+            crowd = _Crowd.of(visits, "query", self.rows_per_block)
+            onward = crowd.meet(_Crowd(level, "cell"), choose_parts, visits.schema)
+            arrived = visits.join(broadcast_if_small(level.select("cell").distinct()), "cell", "left_anti")
+            visits = materialize(onward.unionByName(arrived))
+        return visits
+
+
+def _nearest_part(visitors: pa.Table, parts: np.ndarray, distances: np.ndarray) -> dict:
+    """Each visitor's nearest part. Its ``border`` shrinks to the distance of the second nearest."""
+    border = np.minimum(visitors["border"].to_numpy(), np.partition(distances, 1, axis=1)[:, 1])
+    nearest = parts[distances.argmin(axis=1)]
+    return {**dict(zip(visitors.column_names, visitors.columns)), "cell": nearest, "border": border}
+
+
+def _parts_in_reach(visitors: pa.Table, parts: np.ndarray, distances: np.ndarray) -> dict:
+    """Each visitor once per part within its radius, but for its ``home``, which it visits anyway."""
+    radius, home = (visitors[name].to_numpy()[:, None] for name in ("radius", "home"))
+    rows, reached = np.nonzero((distances <= radius) & (parts != home))
+    return {**dict(zip(visitors.column_names, visitors.take(rows).columns)), "cell": parts[reached]}
+
+
+def _doubtful(at_home: _Pairs, abroad: _Pairs, queries: int, k: int) -> np.ndarray:
+    """How many of each query's rows may be wrong if it stays home.
 
     A neighbour at home is certainly a true one if it is no farther than the box of every other cell.
     """
     border = np.full(queries, np.inf)
     np.minimum.at(border, abroad.query, abroad.distance)
     certain = np.bincount(at_home.query, at_home.distance <= border[at_home.query], queries)
-    doubtful = np.maximum(k - certain, 1)
-    order = np.argsort(-np.bincount(abroad.query, minlength=queries) / doubtful, kind="stable")
-    return order[doubtful[order].cumsum() <= (1 - recall) * k * queries]
+    return np.maximum(k - certain, 1).astype(np.int64)
+
+
+def _keep_some_home(visits: DataFrame, k: int, recall: float) -> DataFrame:
+    """Cancel the trips of the queries that save the most, while at most ``1 - recall`` of all rows may be wrong."""
+    lot = f"(doubtful * 64 + least(trips, 63)) * {LOTS} + pmod(hash(query), {LOTS})"
+    lots = visits.where("cell = home").groupBy(F.expr(lot).alias("lot"))
+    sums = [F.sum(name).alias(name) for name in ("trips", "doubtful")]
+    lots = lots.agg(F.count("*").alias("queries"), *sums).collect()
+    allowance, staying = (1 - recall) * k * sum(row.queries for row in lots), [-1]
+    for row in sorted(lots, key=lambda row: (-row.trips / row.doubtful, row.lot)):
+        if row.trips and row.doubtful <= allowance:
+            allowance -= row.doubtful
+            staying.append(row.lot)
+    return visits.where(f"cell = home OR {lot} NOT IN ({', '.join(map(str, staying))})")
 
 
 def _plan_visits(queries: DataFrame, index: _Index, k: int, recall: float) -> DataFrame:
     """Each query once per ``cell`` that it has to visit, with the ``radius`` beyond which no neighbour can lie."""
     cells, boxes = index.cells, index.boxes
     first_visits = queries.select("query", FEATURES, F.lit(math.inf).alias("radius"), cells.home().alias("cell"))
-    if len(index.sizes) == 1:
+    if len(cells.left) == 1 and not index.levels:
         return first_visits
+    first_visits = first_visits.withColumns({"first_cell": F.col("cell"), "border": F.lit(math.inf)})
+    first_visits = index.lead_down(materialize(first_visits), _nearest_part)
 
     def bound(visitors: pa.Table, block: pa.Table) -> list:
-        everyone, home, enough = np.arange(visitors.num_rows), visitors["cell"][0].as_py(), block.num_rows >= k
+        everyone, enough = np.arange(visitors.num_rows), block.num_rows >= k
+        home, first_cell, border = (visitors[name].to_numpy() for name in ("cell", "first_cell", "border"))
         at_home, radius = _closest(visitors, block, k), np.full(len(everyone), 0.0 if enough else np.inf)
         np.maximum.at(radius, at_home.query, at_home.distance + 2 * TIE)
 
+        # The other parts of a query's own first cell lie abroad too, from its border on.
         reached = cells.within(boxes, as_matrix(visitors[FEATURES]), radius)
-        abroad = _Pairs(*(column[reached.target != home] for column in reached))
-        going = ~np.isin(abroad.query, _staying_home(at_home, abroad, len(everyone), k, recall if enough else 1.0))
-        rows, cell = np.r_[everyone, abroad.query[going]], np.r_[np.full(len(everyone), home), abroad.target[going]]
-        return [visitors["query"].take(rows), visitors[FEATURES].take(rows), radius[rows], cell]
+        near = np.isfinite(border) & (border <= radius)
+        elsewhere = tuple(column[reached.target != first_cell[reached.query]] for column in reached)
+        abroad = _Pairs.joined([elsewhere, (everyone[near], first_cell[near], border[near])])
+        rows, cell = np.r_[everyone, abroad.query], np.r_[home, abroad.target]
+        # A query with too few points at home has no trips that could be spared.
+        trips, doubtful = np.bincount(abroad.query, None, len(home)) * enough, _doubtful(at_home, abroad, len(home), k)
+        figures = (column[rows] for column in (radius, home, trips, doubtful))
+        return [visitors["query"].take(rows), visitors[FEATURES].take(rows), cell, *figures]
 
-    schema = StructType([queries.schema["query"], queries.schema[FEATURES]]).add("radius", "double").add("cell", "long")
-    return materialize(index.visit(first_visits, bound, schema, whole_cell=False))
+    added = [f"0L AS {name}" for name in ("home", "trips", "doubtful")]
+    schema = first_visits.selectExpr("query", FEATURES, "cell", "radius", *added).schema
+    visits = materialize(index.visit(first_visits, bound, schema, whole_cell=False))
+    return index.lead_down(_keep_some_home(visits, k, recall) if recall < 1 else visits, _parts_in_reach)
 
 
 def _candidates(visits: DataFrame, index: _Index, k: int) -> DataFrame:
@@ -233,7 +366,7 @@ def _candidates(visits: DataFrame, index: _Index, k: int) -> DataFrame:
         found = _closest(visitors, block, k)
         return [visitors["query"].take(found.query), block["point"].take(found.target), found.distance]
 
-    schema = StructType([visits.schema["query"], index.points.schema["point"]]).add("distance", "double")
+    schema = StructType([visits.schema["query"], index.points.rows.schema["point"]]).add("distance", "double")
     return index.visit(visits, search, schema, whole_cell=True)
 
 
@@ -244,6 +377,7 @@ def nearest_neighbours(
     recall: float = 1.0,
     points_per_cell: int = POINTS_PER_CELL,
     rows_per_block: int = ROWS_PER_BLOCK,
+    cells_per_tree: int = CELLS_PER_TREE,
 ) -> DataFrame:
     """The ``k`` points nearest to each query by Euclidean distance, as rows of ``(query, point, distance)``.
 
@@ -260,7 +394,7 @@ def nearest_neighbours(
         schema = StructType([queries.schema["query"]]).add("point", points.schema).add("distance", "double")
         return queries.sparkSession.createDataFrame([], schema)
 
-    index = _Index.build(points, rows, k, points_per_cell, rows_per_block)
+    index = _Index.build(points, rows, _Layout(k, points_per_cell, cells_per_tree, rows_per_block))
     candidates = _candidates(_plan_visits(queries, index, k, recall), index, k)
     by_distance = Window.partitionBy("query").orderBy("distance")
     kth = F.nth_value("distance", k).over(by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))

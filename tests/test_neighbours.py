@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tallario.models.oversampling import balanced_examples, synthetic_rows
+from tallario.operators import neighbours
 from tallario.operators.neighbours import nearest_neighbours
 from tallario.workspace import literal_table
 from tests.support import assert_same_rows, physical_plan, rows_of
@@ -34,7 +35,15 @@ def encoded_like_children(chance, rows):
     return matrix
 
 
-@pytest.mark.parametrize("layout", [{}, {"points_per_cell": 30}, {"points_per_cell": 150, "rows_per_block": 40}])
+@pytest.mark.parametrize(
+    "layout",
+    [
+        {},
+        {"points_per_cell": 30},
+        {"points_per_cell": 150, "rows_per_block": 40},
+        {"points_per_cell": 20, "rows_per_block": 70, "cells_per_tree": 4},
+    ],
+)
 def test_neighbours_are_exact_in_any_layout(spark, layout):
     chance = np.random.default_rng(1)
     points, queries = encoded_like_children(chance, 1500), encoded_like_children(chance, 300)
@@ -54,6 +63,21 @@ def test_an_approximate_search_keeps_its_promised_recall(spark):
     assert 0.9 * len(found) < len(set(found) & set(brute_force(queries, points))) < len(found)
 
 
+def test_comparisons_per_query_do_not_grow_with_the_points_and_fall_with_the_recall(spark, monkeypatch):
+    compared, chance = [], np.random.default_rng(5)
+    queries, find = chance.random((400, 3)), neighbours._candidates
+
+    def count_comparisons(visits, index, k):
+        compared.append(visits.join(index.points.rows, "cell").count() / len(queries))
+        return find(visits, index, k)
+
+    monkeypatch.setattr(neighbours, "_candidates", count_comparisons)
+    few, many = chance.random((3_000, 3)), chance.random((48_000, 3))
+    for points, recall in ((few, 1.0), (many, 1.0), (many, 0.9)):
+        search(spark, queries, points, recall=recall, points_per_cell=100, cells_per_tree=32)
+    assert compared[1] < 2 * compared[0] and compared[2] < 0.9 * compared[1]
+
+
 @pytest.mark.parametrize("points", [[], [[0.0]], [[1.0]] * 3])
 def test_with_few_points_all_are_neighbours(spark, points):
     assert search(spark, [[0.0], [5.0]], points).count() == 2 * len(points)
