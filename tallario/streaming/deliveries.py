@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -16,14 +18,14 @@ from tallario.plans.dashboard import TALLY_SCHEMA, prevalence_of, stunting_talli
 from tallario.plans.master import FLAG_COLUMNS
 from tallario.plans.rosters import household_flags, with_flag_total
 from tallario.sources.delivery import ROSTER_FILES, Delivery, open_delivery
-from tallario.streaming.merged_table import MergedTable
+from tallario.streaming.merged_table import MergedTable, buckets_holding, in_bucket_order
 from tallario.streaming.running import StreamJob, read_arrivals
 from tallario.study import REC44, ROW_ORDER, Module
 from tallario.workspace import materialize, scratch_folder, stage_table
 
 
 def _first_rows(rows: DataFrame, module: Module, path: str) -> MergedTable:
-    return MergedTable(rows.sparkSession, path, rows.schema, lambda merged: first_per_key(merged, module.keys))
+    return MergedTable(rows.sparkSession, path, rows.schema, module.keys, partial(first_per_key, keys=module.keys))
 
 
 def ingest_module(arrivals: DataFrame, module: Module, output: str) -> StreamJob:
@@ -42,7 +44,7 @@ def track_programme_flags(roster_files: DataFrame, output: str) -> StreamJob:
         return with_flag_total(flags.groupBy("hhid").agg(*highest))
 
     schema = StructType.fromDDL(", ".join(["hhid string", *(f"{flag} int" for flag in FLAG_COLUMNS)]))
-    table = MergedTable(roster_files.sparkSession, f"{output}/flags", schema, any_listing)
+    table = MergedTable(roster_files.sparkSession, f"{output}/flags", schema, ["hhid"], any_listing)
     writer = roster_files.writeStream.foreachBatch(lambda batch, _: table.merge(household_flags(batch)))
     return StreamJob(writer, output, table.read)
 
@@ -51,11 +53,11 @@ def track_prevalence(measurements: DataFrame, delivery: Delivery, output: str) -
     """Publish the prevalence after each batch of child measurements; the other modules come from ``delivery``.
 
     Only the children in a batch are looked at again: what their stored rows contributed is taken back, and what
-    their first rows now contribute is added.
+    their first rows now contribute is added. A small batch reads only its own buckets of the stored tables.
     """
     spark, keys = delivery.spark, list(REC44.keys)
     other_modules = [module for module in study.STUDY_MODULES if module != REC44]
-    backgrounds = stage_table(complete_children(delivery, other_modules), "backgrounds")
+    backgrounds = stage_table(in_bucket_order(complete_children(delivery, other_modules), keys), "backgrounds")
     rows = decode_module(measurements, REC44)
     children = _first_rows(rows, REC44, f"{output}/children")
 
@@ -67,7 +69,8 @@ def track_prevalence(measurements: DataFrame, delivery: Delivery, output: str) -
         before = children.read(broadcast_if_small(batch.select(keys)))
         after = first_per_key(before.unionByName(batch), keys)
         changes = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-        counted = backgrounds.join(broadcast_if_small(complete_cases(changes).drop(ROW_ORDER)), keys)
+        nearby = buckets_holding(backgrounds, batch.select(keys))
+        counted = nearby.join(broadcast_if_small(complete_cases(changes).drop(ROW_ORDER)), keys)
         updated = prevalence_of(figures(version).unionByName(stunting_tallies(counted, weight=F.col("sign"))))
         # These figures count only once the merge has raised the version, so a stop in between loses nothing.
         updated.write.mode("overwrite").parquet(f"{output}/figures/{version + 1}")

@@ -2,15 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallario.sources import files
 
 VERSION_BITS = 30
+BUCKET, BUCKETS = "key_bucket", 1 << 16
+MOST_NAMED_BUCKETS = 2_048
+
+
+def _bucket_of(keys: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def in_bucket_order(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows sorted by a hash bucket of their keys, so that Parquet's statistics say where each bucket lies."""
+    return rows.withColumn(BUCKET, _bucket_of(keys)).orderBy(BUCKET)
+
+
+def buckets_holding(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Of a table stored in bucket order, the part that can hold the given keys. Other files and pages are not read."""
+    buckets = [bucket for (bucket,) in keys.select(_bucket_of(keys.columns)).distinct().take(MOST_NAMED_BUCKETS + 1)]
+    wanted = f"{BUCKET} IN ({', '.join(map(str, buckets or [-1]))}) OR {BUCKET} IS NULL"
+    return (stored if len(buckets) > MOST_NAMED_BUCKETS else stored.where(wanted)).drop(BUCKET)
 
 
 def _parts(version: int) -> set[int]:
@@ -27,13 +46,16 @@ class MergedTable:
 
     Each merge writes one new folder, which counts only once Spark has marked it finished. Every second folder also
     absorbs the one before, every fourth the three before, and so on. After ``n`` merges a row has been rewritten,
-    and a reader opens, at most ``log2(n)`` folders.
+    and a reader opens, at most ``log2(n)`` folders. Absorbed folders that this object wrote are removed one merge
+    later, when their readers are done; those of earlier runs are left alone.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
+    keys: Sequence[str]
     combine: Callable[[DataFrame], DataFrame]
+    _written: set[int] = field(default_factory=set, init=False)
 
     def version(self) -> int:
         """The number of finished merges."""
@@ -46,17 +68,24 @@ class MergedTable:
     def merge(self, rows: DataFrame) -> None:
         """Add a batch of rows."""
         current = self.version()
-        absorbed = self._scan(_parts(current) - _parts(current + 1))
-        writer = self.combine(absorbed.unionByName(rows)).write.mode("overwrite")
+        absorbed = self._scan(_parts(current) - _parts(current + 1)).drop(BUCKET)
+        writer = in_bucket_order(self.combine(absorbed.unionByName(rows)), self.keys).write.mode("overwrite")
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(self._folder(current + 1))
+        for retired in self._written - _parts(current):
+            files.remove_own(self.spark, self._folder(retired))
+            self._written.remove(retired)
+        self._written.add(current + 1)
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The current table, or only its rows with the given ``keys``, which are picked before any is shuffled."""
+        """The current table, or only its rows with the given ``keys``, for which only their buckets are read."""
         stored = self._scan(_parts(self.version()))
-        return self.combine(stored if keys is None else stored.join(keys, keys.columns, "left_semi"))
+        if keys is not None:
+            stored = buckets_holding(stored, keys.select(*self.keys)).join(keys, list(self.keys), "left_semi")
+        return self.combine(stored.drop(BUCKET))
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/{version:010d}"
 
     def _scan(self, parts: set[int]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, sorted(parts)))
+        schema = StructType(self.schema.fields[:]).add(BUCKET, "integer")
+        return self.spark.read.schema(schema).parquet(*map(self._folder, sorted(parts)))

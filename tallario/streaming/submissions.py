@@ -1,7 +1,7 @@
 """Form submissions scored and counted as they arrive.
 
 A retry may come any time after its original, so there is no watermark and Spark's state keeps every request id.
-With many submissions, choose the RocksDB state store, which holds that state on disk.
+The library's session holds that state on disk, in RocksDB.
 """
 
 from __future__ import annotations
@@ -66,7 +66,7 @@ def count_daily_requests(requests: DataFrame, output: str) -> StreamJob:
         # Counts only grow, so the highest is the latest.
         return versions.groupBy("request_day").agg(*(F.max(name).alias(name) for name in counts))
 
-    table = MergedTable(requests.sparkSession, f"{output}/days", days.schema, latest)
+    table = MergedTable(requests.sparkSession, f"{output}/days", days.schema, ["request_day"], latest)
     writer = days.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.merge(changed))
     return StreamJob(writer, output, table.read)
 

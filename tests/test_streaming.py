@@ -20,7 +20,7 @@ from tallario.plans.rosters_sql import PROGRAMME_FLAGS
 from tallario.sources.delivery import open_delivery
 from tallario.streaming import deliveries, submissions
 from tallario.streaming.deliveries_sql import FIRST_MEASUREMENTS
-from tallario.streaming.merged_table import MergedTable
+from tallario.streaming.merged_table import MergedTable, buckets_holding
 from tallario.streaming.running import read_arrivals
 from tallario.streaming.submissions_sql import DAILY_REQUESTS
 from tallario.workspace import literal_table
@@ -92,6 +92,12 @@ def test_a_saved_boosted_model_scores_the_stream_like_the_batch(spark, dirty_del
     assert_same_rows(stored, assess(distinct_requests(spark, dirty_delivery), model))
 
 
+def test_without_a_saved_model_the_stream_is_scored_by_a_logistic_one(spark, dirty_delivery):
+    model = fit_on_everyone(load_examples(spark, dirty_delivery), "clf_logistic")
+    stored = submissions.stream_request_scoring(spark, dirty_delivery)
+    assert_same_rows(stored, assess(distinct_requests(spark, dirty_delivery), model))
+
+
 def test_an_earlier_row_that_arrives_late_replaces_or_withdraws_a_child(spark, tmp_path):
     families = together(family("corrected", hw70="-300"), family("withdrawn", hv025="2", hw70="9998"))
     folder, inbox = write_delivery(tmp_path / "delivery", **families), tmp_path / "inbox"
@@ -115,7 +121,7 @@ def test_a_merged_table_reads_few_folders_and_ignores_an_unfinished_one(spark, t
     def highest(rows):
         return rows.groupBy("key").agg(F.max("value").alias("value"))
 
-    table = MergedTable(spark, str(tmp_path), batch(0).schema, highest)
+    table = MergedTable(spark, str(tmp_path), batch(0).schema, ["key"], highest)
     assert table.read().isEmpty()
     for number in range(6):
         table.merge(batch(number))
@@ -126,6 +132,16 @@ def test_a_merged_table_reads_few_folders_and_ignores_an_unfinished_one(spark, t
     assert {int(Path(file).parent.name) for file in table.read().inputFiles()} == {4, 6}
     table.merge(batch(6))
     assert rows_of(table.read(literal_table(spark, [(2,), (3,)], "key int"))) == [(2, 6), (3, 3)]
+    assert {int(folder.name) for folder in tmp_path.iterdir()} == {4, 6, 7}
+
+
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path):
+    rows = spark.range(400_000).toDF("key")
+    MergedTable(spark, str(tmp_path), rows.schema, ["key"], lambda merged: merged).merge(rows)
+    found = buckets_holding(spark.read.parquet(f"{tmp_path}/{1:010d}"), rows.where("key = 7"))
+    assert (7,) in found.collect()
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() <= 40_000
 
 
 def test_catching_up_from_the_command_line_twice_merges_once(spark, dirty_delivery, tmp_path):
