@@ -1,84 +1,47 @@
-"""Gradient-boosted trees on log loss, in a fixed number of Spark jobs however many trees and models there are.
-
-MLlib's booster scans and shuffles the data once per level of every tree: six thousand times for a thousand trees
-of depth six, and two hundred thousand times for one parameter search. Here the trees are added in a few stages
-of two jobs each.
-
-1. Propose. Several shards, other ones in each stage, continue boosting on their own rows from the model so far.
-   They take turns to supply the splits of the stage's trees, as in stochastic boosting (Friedman, 2002).
-2. Weigh. Every shard sends all its rows through those trees in order, and Spark sums the residuals and
-   curvatures per leaf. Each leaf's value is then a Newton step on all training rows.
-
-The jobs carry no state but the model itself, so a lost task is simply run again.
-"""
+"""Gradient-boosted trees on log loss, grown and scored by MLlib. Every split is chosen on all training rows."""
 
 from __future__ import annotations
 
-import math
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
 from typing import Literal
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallario.functions.vectors import map_matrix
-from tallario.models.base import Model, log_loss, sigmoid
-from tallario.models.training_set import UNWEIGHTED, ClassWeights, Shard, TrainingSet
-from tallario.models.tree_splits import Rows, SplitFinder, Splits
+from tallario.functions.vectors import FEATURES
+from tallario.models.base import Model
+from tallario.models.training_set import UNWEIGHTED, ClassWeights, TrainingSet
 from tallario.study import SEED
 
-STAGES = 4
-PROPOSERS = 8
-
 
 @dataclass(frozen=True)
 class BoostedTrees(Model):
-    """Trees stored end to end: tree ``t`` has the nodes from ``bounds[t]`` up to ``bounds[t + 1]``."""
+    """Boosted trees that are scored inside the JVM."""
 
-    prior: float
-    depth: int
-    bounds: np.ndarray
-    slot: np.ndarray
-    cut: np.ndarray
-    left: np.ndarray
-    value: np.ndarray
-
-    @classmethod
-    def constant(cls, prior: float, depth: int) -> BoostedTrees:
-        """A model without trees, which gives every row the log odds ``prior``."""
-        return cls(prior, depth, np.zeros(1, np.int64), *(np.empty(0, kind) for kind in ("i2", "f4", "i4", "f8")))
-
-    def extended(self, trees: Sequence[Splits], values: np.ndarray) -> BoostedTrees:
-        """The model with more trees, whose nodes have the given ``values``."""
-        ends = self.bounds[-1] + np.cumsum([len(tree.left) for tree in trees], dtype=np.int64)
-        splits = map(np.concatenate, zip((self.slot, self.cut, self.left), *trees))
-        return BoostedTrees(self.prior, self.depth, np.r_[self.bounds, ends], *splits, np.r_[self.value, values])
-
-    def contributions(self, rows: Rows) -> Iterator[np.ndarray]:
-        """What each tree in turn adds to the log odds of ``rows``."""
-        for start, end in pairwise(self.bounds):
-            tree = Splits(self.slot[start:end], self.cut[start:end], self.left[start:end])
-            yield self.value[start:end][rows.leaves(tree, self.depth)]
-
-    def log_odds(self, rows: Rows) -> np.ndarray:
-        """The prior plus all contributions."""
-        return sum(self.contributions(rows), np.full(len(rows.x), self.prior))
+    trees: GBTClassificationModel
 
     def score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("probability", map_matrix(lambda x: sigmoid(self.log_odds(Rows(x))), "double"))
+        trees = self.trees
+        columns = {trees.featuresCol: "_vector", trees.predictionCol: "", trees.rawPredictionCol: ""}
+        scored = trees.transform(rows.withColumn("_vector", array_to_vector(F.col(FEATURES))), columns)
+        return scored.withColumn("probability", vector_to_array(F.col("probability"))[1]).drop("_vector")
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        self.trees.save(folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> BoostedTrees:
+        return cls(GBTClassificationModel.load(folder))
 
 
 @dataclass(frozen=True)
 class Boosting:
-    """The settings of one boosted model.
+    """The settings of one boosted model. A fit takes a Spark job per level of every tree, so run fits side by side.
 
     ``weighting`` is 'balanced' to even out the classes as they are, or 'ratio' to weight positives by the class
-    ratio from before any oversampling. ``subsample`` is the share of rows that each tree learns from, and
-    ``penalty`` pulls the values of light leaves towards 0.
+    ratio from before any oversampling. ``subsample`` is the share of rows that each tree learns from.
     """
 
     trees: int = 100
@@ -87,7 +50,6 @@ class Boosting:
     subsample: float = 1.0
     min_leaf_rows: int = 1
     weighting: Literal["balanced", "ratio"] | None = None
-    penalty: float = 1.0
     seed: int = SEED
 
     def class_weights(self, training: TrainingSet) -> ClassWeights:
@@ -96,105 +58,18 @@ class Boosting:
         return {None: UNWEIGHTED, "balanced": training.sizes.balanced_weights, "ratio": ratio}[self.weighting]
 
     def fit(self, training: TrainingSet) -> BoostedTrees:
-        return fit_together([self], training)[0]
-
-    def loss_curve(self, model: BoostedTrees, training: TrainingSet) -> np.ndarray:
-        """The weighted mean log loss over ``training`` after each of the model's trees, from one pass."""
-        class_weights = np.array(self.class_weights(training))
-
-        def losses(shard: Shard) -> list[float]:
-            weight, log_odds, sums = class_weights[shard.y], model.prior, []
-            for contribution in model.contributions(Rows(shard.x)):
-                log_odds = log_odds + contribution
-                sums.append(weight @ log_loss(log_odds, shard.y))
-            return sums
-
-        return training.total(losses) / (class_weights @ training.sizes)
-
-
-@dataclass(frozen=True)
-class _Stage:
-    """What a task needs to add the trees with the given ``numbers`` to one model."""
-
-    settings: Boosting
-    class_weights: np.ndarray
-    model: BoostedTrees
-    numbers: range
-
-    def _derivatives(self, shard: Shard, log_odds: np.ndarray, number: int) -> tuple[np.ndarray, np.ndarray]:
-        weight, p = self.class_weights[shard.y], sigmoid(log_odds)
-        if self.settings.subsample < 1:
-            random = np.random.default_rng([self.settings.seed, number, shard.number])
-            weight = weight * (random.random(len(weight)) < self.settings.subsample)
-        return weight * (shard.y - p), weight * p * (1 - p)
-
-    def propose(self, shard: Shard, finder: SplitFinder, turn: int, turns: int) -> Iterator[tuple[int, Splits]]:
-        """This shard's trees. Each moves the shard as far as the trees of all ``turns`` will move the model."""
-        settings, log_odds = self.settings, self.model.log_odds(finder)
-        stride = 1 - (1 - min(settings.learning_rate, 1)) ** turns
-        for number in self.numbers[turn::turns]:
-            derivatives = self._derivatives(shard, log_odds, number)
-            tree, leaf = finder.grow(*derivatives, settings.max_depth, settings.min_leaf_rows, settings.penalty)
-            residual, curvature = (np.bincount(leaf, values) for values in derivatives)
-            log_odds += (stride * residual / (curvature + settings.penalty))[leaf]
-            yield number, tree
-
-    def leaf_sums(self, shard: Shard, rows: Rows, trees: Sequence[Splits], shards: int) -> Iterator[np.ndarray]:
-        """Residual and curvature per node of each tree. Between trees, the shard takes its own Newton step."""
-        settings, log_odds = self.settings, self.model.log_odds(rows)
-        for number, tree in zip(self.numbers, trees):
-            leaf = rows.leaves(tree, settings.max_depth)
-            derivatives = self._derivatives(shard, log_odds, number)
-            residual, curvature = (np.bincount(leaf, values, len(tree.left)) for values in derivatives)
-            log_odds += (settings.learning_rate * residual / (curvature + settings.penalty / shards))[leaf]
-            yield np.column_stack([residual, curvature])
-
-
-def _propose(stages: Sequence[_Stage], training: TrainingSet, first_shard: int) -> list[list[Splits]]:
-    turns = min(PROPOSERS, training.shards)
-    turn_of = {(first_shard + turn) % training.shards: turn for turn in range(turns)}
-
-    def grow(shard: Shard) -> Iterator[pa.RecordBatch]:
-        finder = SplitFinder(shard.x)
-        for place, stage in enumerate(stages):
-            if grown := dict(stage.propose(shard, finder, turn_of[shard.number], turns)):
-                splits = {name: list(arrays) for name, arrays in zip(Splits._fields, zip(*grown.values()))}
-                yield pa.record_batch({"place": [place] * len(grown), "number": list(grown), **splits})
-
-    schema = "place bigint, number bigint, slot array<smallint>, cut array<float>, left array<int>"
-    proposed = training.map_shards(turn_of, grow, schema).toArrow().sort_by("number")
-    trees = defaultdict(list)
-    for place, *splits in zip(*(proposed[name].to_numpy() for name in ("place", *Splits._fields))):
-        trees[place].append(Splits(*splits))
-    return [trees[place] for place in range(len(stages))]
-
-
-def _weigh(stages: Sequence[_Stage], proposals: Sequence[list[Splits]], training: TrainingSet) -> list[BoostedTrees]:
-    shards = training.shards
-
-    def leaf_sums(shard: Shard) -> np.ndarray:
-        rows = Rows(shard.x)
-        per_model = (stage.leaf_sums(shard, rows, trees, shards) for stage, trees in zip(stages, proposals))
-        return np.concatenate([sums for per_tree in per_model for sums in per_tree])
-
-    nodes = [sum(len(tree.left) for tree in trees) for trees in proposals]
-    totals = np.split(training.total(leaf_sums).reshape(-1, 2), np.cumsum(nodes)[:-1])
-    return [
-        stage.model.extended(trees, stage.settings.learning_rate * sums[:, 0] / (sums[:, 1] + stage.settings.penalty))
-        for stage, trees, sums in zip(stages, proposals, totals)
-    ]
-
-
-def fit_together(candidates: Sequence[Boosting], training: TrainingSet, stages: int = STAGES) -> list[BoostedTrees]:
-    """Fit several models in the same jobs. Each comes out as it would if fitted alone."""
-    weights = [np.array(settings.class_weights(training)) for settings in candidates]
-    models = [
-        BoostedTrees.constant(math.log(mass[1] / mass[0]), settings.max_depth)
-        for settings, mass in zip(candidates, np.multiply(weights, training.sizes))
-    ]
-    for done in range(stages):
-        numbers = [range(each.trees * done // stages, each.trees * (done + 1) // stages) for each in candidates]
-        if any(numbers):
-            current = list(map(_Stage, candidates, weights, models, numbers))
-            models = _weigh(current, _propose(current, training, first_shard=done * PROPOSERS), training)
-    return models
+        booster = GBTClassifier(
+            maxIter=self.trees,
+            maxDepth=self.max_depth,
+            stepSize=self.learning_rate,
+            subsamplingRate=self.subsample,
+            minInstancesPerNode=self.min_leaf_rows,
+            weightCol="weight",
+            seed=self.seed,
+        )
+        return BoostedTrees(booster.fit(training.for_mllib(self.class_weights(training))))
+
+    def loss_curve(self, model: BoostedTrees, training: TrainingSet) -> list[float]:
+        """The weighted mean log loss over ``training`` after each of the model's trees. MLlib reports twice that."""
+        rows = training.for_mllib(self.class_weights(training))
+        return [loss / 2 for loss in model.trees.evaluateEachIteration(rows)]

@@ -1,10 +1,10 @@
-"""From model inputs to feature vectors: standardised numbers first, then one indicator per known category."""
+"""From model inputs to feature vectors: standardised numbers, an indicator per known category, passed columns."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -21,28 +21,37 @@ GRID = 1 << 60
 
 @dataclass(frozen=True)
 class Encoding:
-    """The fitted mean and population deviation of each numeric input, and the sorted categories of the others."""
+    """The fitted mean and population deviation of each numeric input, and the sorted categories of the others.
+
+    The ``passed`` columns follow at the end of a vector as they are, nulls included.
+    """
 
     means: dict[str, float]
     deviations: dict[str, float]
     categories: dict[str, list[str]]
+    passed: list[str] = field(default_factory=list)
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, numeric: Sequence[str] = NUMERIC_INPUTS, categorical: Sequence[str] = CATEGORICAL_INPUTS
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str] = NUMERIC_INPUTS,
+        categorical: Sequence[str] = CATEGORICAL_INPUTS,
+        passed: Sequence[str] = (),
+        most_categories: int = MOST_CATEGORIES,
     ) -> Encoding:
         """Learn the encoding in two passes over ``rows``. A constant column gets the deviation 1.
 
-        The first pass finds each column's range and checks that the categories are few. The second sums the
-        numbers as integers on a fine grid over that range. Unlike sums of doubles, those do not depend on the
-        order of the rows, so a refit gives the same features to the last bit, and with them the same trees.
+        The first pass finds each column's range and refuses free text, by about ``most_categories``. The second
+        sums the numbers as integers on a fine grid over that range. Unlike sums of doubles, those do not depend on
+        the order of the rows, so a refit gives the same features to the last bit, and with them the same trees.
         """
         extent = rows.selectExpr(
             *(f"array(double(min({name})), double(max({name}))) AS {name}" for name in map(quoted, numeric)),
             *(f"hll_sketch_estimate(hll_sketch_agg({name})) AS {name}" for name in map(quoted, categorical)),
         ).first()
-        if unbounded := [name for name in categorical if extent[name] > MOST_CATEGORIES]:
-            raise TrainingDataError(f"more than {MOST_CATEGORIES} categories in {', '.join(unbounded)}")
+        if unbounded := [name for name in categorical if extent[name] > most_categories]:
+            raise TrainingDataError(f"more than {most_categories} categories in {', '.join(unbounded)}")
 
         lows = {name: extent[name][0] or 0.0 for name in numeric}
         spans = {name: ((extent[name][1] or 0.0) - lows[name]) or 1.0 for name in numeric}
@@ -56,15 +65,17 @@ class Encoding:
             mean, mean_square = Fraction(first, GRID * max(count, 1)), Fraction(second, GRID * max(count, 1))
             means[name] = lows[name] + spans[name] * float(mean)
             deviations[name] = spans[name] * math.sqrt(max(mean_square - mean**2, 0)) or 1.0
-        return cls(means, deviations, {name: sorted(sums[name]) for name in categorical})
+        return cls(means, deviations, {name: sorted(sums[name]) for name in categorical}, list(passed))
 
     @property
     def slots(self) -> list[tuple[str, str | None]]:
         """The input and, for an indicator, the category behind each position of a vector."""
         indicators = [(name, category) for name, known in self.categories.items() for category in known]
-        return [*((name, None) for name in self.means), *indicators]
+        return [*((name, None) for name in self.means), *indicators, *((name, None) for name in self.passed)]
 
     def _slot(self, name: str, category: str | None) -> str:
+        if name in self.passed:
+            return f"double({quoted(name)})"
         if category is None:
             return f"({quoted(name)} - {literal(self.means[name])}) / {literal(self.deviations[name])}"
         return f"double({quoted(name)} <=> {literal(category)})"

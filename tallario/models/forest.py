@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -19,8 +18,6 @@ from tallario.sources import files
 from tallario.study import SEED
 from tallario.workspace import concurrently
 
-log = logging.getLogger(__name__)
-
 # The greatest depth that MLlib supports.
 UNPRUNED = 30
 
@@ -47,6 +44,11 @@ class ForestModel(Model):
         trees = sum(grove.getNumTrees for grove in self.groves)
         return scored.withColumn("probability", F.col("_votes") / trees).drop("_vector", "_votes")
 
+    def importances(self) -> np.ndarray:
+        """Each slot's share of a tree's gain in weighted impurity, averaged over the trees that gain anything."""
+        shares = np.array([tree.featureImportances.toArray() for grove in self.groves for tree in grove.trees])
+        return shares.sum(axis=0) / max(shares.any(axis=1).sum(), 1)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         for number, grove in enumerate(self.groves):
             grove.save(f"{folder}/grove-{number}")
@@ -61,20 +63,18 @@ class Forest:
     """Gini trees, each grown on its own resample and choosing among the square root of the slots at each split.
 
     With ``trees=1`` it is a single tree on all rows and slots. Unpruned trees grow with the data, but a model has
-    to fit in memory. So once there are more rows per tree than ``most_leaves`` allows, the leaves get a minimum
-    size that keeps their total within it; every row is still learned from.
+    to fit in memory. So ``max_rows`` bounds the labelled rows of a fit: of more, a uniform sample of that size is
+    learned from, and with None all are. The trees are never pruned.
     """
 
     trees: int = 100
     max_depth: int = UNPRUNED
-    bins: int = 64
-    most_leaves: int = 10_000_000
+    bins: int = 256
+    max_rows: int | None = 500_000
     seed: int = SEED
 
     def fit(self, training: TrainingSet) -> ForestModel:
-        leaf_rows = math.ceil(sum(training.sizes) * self.trees / self.most_leaves)
-        if leaf_rows > 1:
-            log.warning("to stay within %d leaves, each gets at least %d rows", self.most_leaves, leaf_rows)
+        training = training.at_most(self.max_rows)
         groves = min(GROVES, self.trees)
         weights = tuple(round(weight / WEIGHT_STEP) * WEIGHT_STEP for weight in training.sizes.balanced_weights)
         rows = training.in_fewer_tasks(groves).for_mllib(weights)
@@ -86,7 +86,7 @@ class Forest:
                 featureSubsetStrategy="sqrt" if self.trees > 1 else "all",
                 maxDepth=self.max_depth,
                 maxBins=self.bins,
-                minInstancesPerNode=leaf_rows,
+                minInstancesPerNode=1,
                 weightCol="weight",
                 cacheNodeIds=True,
                 # MLlib adds the partition's number to the seed, so the groves' seeds keep that far apart.

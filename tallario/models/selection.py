@@ -7,15 +7,14 @@ import random
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from itertools import batched, product
 from statistics import fmean
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallario.functions.vectors import map_matrix
 from tallario.models.base import Learner, Model
-from tallario.models.boosting import Boosting, fit_together
+from tallario.models.boosting import Boosting
 from tallario.models.encoding import Encoding
 from tallario.models.forest import Forest
 from tallario.models.linear import Discriminant, GaussianBayes, Logistic
@@ -23,7 +22,6 @@ from tallario.models.network import Network
 from tallario.models.oversampling import oversampled
 from tallario.models.svm import RadialSvm
 from tallario.models.training_set import TrainingSet
-from tallario.models.tree_splits import Rows
 from tallario.models.vote import NeighbourVote
 from tallario.operators import metrics
 from tallario.operators.joins import union_all
@@ -40,7 +38,7 @@ CLASSIFIERS: dict[str, Learner] = {
     "clf_svm": RadialSvm(),
     "clf_knn": NeighbourVote(),
     "clf_gaussian_nb": GaussianBayes(),
-    "clf_tree": Forest(trees=1, bins=256),
+    "clf_tree": Forest(trees=1, max_rows=50_000_000),
     "clf_forest": Forest(),
     "clf_boosting": Boosting(),
     "clf_boosting_pos_weight": Boosting(max_depth=6, learning_rate=0.3, weighting="ratio"),
@@ -159,24 +157,19 @@ def cross_validate(examples: DataFrame, candidates: Sequence[Boosting], folds: i
     """Judge oversampled boosting on stratified folds of unencoded ``examples``.
 
     Encoding and oversampling are refitted inside each fold, so a held-out row shapes neither, and only real rows
-    are judged. The folds run side by side, and within a fold all candidates share the same passes over the data.
+    are judged. Each fold is prepared once, and the fits of all folds and candidates run side by side.
     """
-    folded = materialize(stratified_folds(examples, "label", ["id"], folds))
+    spark, folded = examples.sparkSession, materialize(stratified_folds(examples, "label", ["id"], folds))
 
-    def f1_of_candidates(fold: int) -> list[float]:
+    def prepare(fold: int) -> tuple[TrainingSet, DataFrame]:
         fitting, held_out = folded.where(F.col("fold") != fold), folded.where(F.col("fold") == fold)
         encoding = Encoding.fit(fitting)
-        models = fit_together(candidates, oversampled(encoding.transform(fitting)))
+        return oversampled(encoding.transform(fitting)), encoding.transform(held_out)
 
-        def log_odds(x: np.ndarray) -> np.ndarray:
-            rows = Rows(x)
-            return np.column_stack([model.log_odds(rows) for model in models])
+    def f1_of(trial: tuple[Boosting, tuple[TrainingSet, DataFrame]]) -> float:
+        settings, (training, held_out) = trial
+        measured = metrics.binary_metrics(as_cases(settings.fit(training).predict(held_out), "candidate")).first()
+        return measured.f1 if measured else 0.0
 
-        calls = F.posexplode_outer(map_matrix(log_odds, "array<double>")).alias(MODEL, "log_odds")
-        scored = encoding.transform(held_out).select("label", calls)
-        cases = scored.selectExpr(MODEL, "label AS y_true", "int(log_odds > 0) AS y_pred")
-        f1 = dict(metrics.binary_metrics(cases).select(MODEL, "f1").collect())
-        return [f1.get(place, 0.0) for place in range(len(models))]
-
-    by_fold = concurrently(examples.sparkSession, f1_of_candidates, range(1, folds + 1))
-    return [Trial(settings, fold_f1) for settings, fold_f1 in zip(candidates, zip(*by_fold))]
+    scores = concurrently(spark, f1_of, product(candidates, concurrently(spark, prepare, range(1, folds + 1))))
+    return [Trial(settings, fold_f1) for settings, fold_f1 in zip(candidates, batched(scores, folds))]

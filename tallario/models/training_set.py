@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from itertools import groupby
 from typing import NamedTuple
@@ -16,14 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallario.errors import TrainingDataError
-from tallario.functions.arithmetic import random_bits
+from tallario.functions.arithmetic import random_bits, random_fraction
 from tallario.functions.vectors import FEATURES, as_matrix, as_vectors
 from tallario.study import SEED
 from tallario.workspace import MOST_TASKS, materialize
 
 SHARD_ROWS = 100_000
-# Small tables are still spread over this many shards, as long as each keeps enough rows to learn from.
-USUAL_SHARDS, FEWEST_SHARD_ROWS = 8, 800
 SUMS_PER_TASK = 16
 
 ClassWeights = tuple[float, float]
@@ -88,12 +86,18 @@ class TrainingSet:
         """``of`` for examples whose class sizes are known, and which therefore need to be computed only once."""
         if not all(sizes):
             raise TrainingDataError(f"fitting needs rows of both classes, but got {sizes}")
-        shards = max(math.ceil(sum(sizes) / shard_rows), min(USUAL_SHARDS, sum(sizes) // FEWEST_SHARD_ROWS))
+        shards = math.ceil(sum(sizes) / shard_rows)
         shard = F.pmod(random_bits(SEED, "shard", "id"), F.lit(shards)).cast("int").alias("shard")
         tasks = min(shards, MOST_TASKS)
         rows = _dealt(examples.select("id", "label", FEATURES, shard), tasks)
         return cls(rows, shards, tasks, len(rows.first()[FEATURES]), sizes, real_sizes)
 
+    def at_most(self, rows: int | None) -> TrainingSet:
+        """All rows if they are no more than ``rows``, or else a uniform sample of about that many."""
+        if rows is None or sum(self.sizes) <= rows:
+            return self
+        return TrainingSet.of(self.rows.where(random_fraction(SEED, "bound", "id") < rows / sum(self.sizes)))
+
     def in_fewer_tasks(self, factor: int) -> TrainingSet:
         """The same shards with ``factor`` times as many in each partition."""
         tasks = math.ceil(self.tasks / factor)
@@ -104,18 +108,6 @@ class TrainingSet:
         weight = F.when(F.col("label") == 1, weights[1]).otherwise(weights[0])
         return self.rows.select(array_to_vector(F.col(FEATURES)).alias(FEATURES), "label", weight.alias("weight"))
 
-    def map_shards(
-        self, numbers: Collection[int], work: Callable[[Shard], Iterable[pa.RecordBatch]], schema: str
-    ) -> DataFrame:
-        """The rows that ``work`` makes of each of the shards with the given ``numbers``."""
-
-        def work_on_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for shard in _shards_in(batches):
-                yield from work(shard)
-
-        chosen = self.rows.where(f"shard IN ({', '.join(map(str, numbers))})")
-        return chosen.drop("id").mapInArrow(work_on_each, schema)
-
     def total(self, measure: Callable[[Shard], np.ndarray]) -> np.ndarray:
         """The sum over all shards of the figures that ``measure`` gives, as a flat array.
 

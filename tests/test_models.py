@@ -10,19 +10,17 @@ from pyspark.ml.classification import LogisticRegression
 from tallario.errors import TrainingDataError
 from tallario.models.artifact import SIDECAR, RiskModel
 from tallario.models.base import log_loss, sigmoid
-from tallario.models.boosting import Boosting, fit_together
+from tallario.models.boosting import Boosting
 from tallario.models.encoding import Encoding
 from tallario.models.forest import Forest
-from tallario.models.linear import Discriminant, GaussianBayes, Logistic
-from tallario.models.mllib_boosting import MllibBoosting
+from tallario.models.linear import Discriminant, GaussianBayes, LinearModel, Logistic
 from tallario.models.network import Network, NetworkModel
 from tallario.models.selection import draw_settings
 from tallario.models.svm import RadialSvm, fourier_features
 from tallario.models.training_set import TrainingSet
-from tallario.models.tree_splits import Rows, SplitFinder, Splits
 from tallario.models.vote import NeighbourVote
 from tallario.workspace import literal_table, materialize
-from tests.support import assert_same_rows, bayes_odds, discriminant_odds, roc_area, rows_of
+from tests.support import Stop, assert_same_rows, bayes_odds, discriminant_odds, roc_area, rows_of, stopping_after
 
 
 def ring_examples(spark, rows, seed):
@@ -130,48 +128,33 @@ def test_naive_bayes_matches_its_closed_form_when_a_class_lacks_a_category(examp
     assert scores(model, rows.where("group = 'a'")).max() == 0
 
 
-def test_a_tree_takes_the_split_with_the_highest_gain_and_respects_the_leaf_size():
-    chance = np.random.default_rng(5)
-    x = chance.integers([0, 0, 0, -9], [20, 1, 2, 9], size=(300, 4))
-    residual, curvature = chance.normal(size=300) + (x[:, 3] > 2), chance.random(300)
+def test_boosting_finds_a_pattern_too_rare_for_any_one_shard(spark):
+    features = "array(double(id < 24), double(id % 7)) AS features"
+    rows = spark.range(4_000).selectExpr("id", "int(id < 24) AS label", features)
+    sharded = TrainingSet.of(rows, shard_rows=500)
+    assert sharded.rows.where("label = 1").groupBy("shard").count().where("count >= 20").isEmpty()
+    predicted = Boosting(trees=3, min_leaf_rows=20).fit(sharded).predict(rows)
+    assert predicted.where("prediction != label").isEmpty()
 
-    def fit(above):
-        return sum(residual[side].sum() ** 2 / (curvature[side].sum() + 1) for side in (above, ~above))
 
-    tree, leaf = SplitFinder(x).grow(residual, curvature, depth=4, min_leaf_rows=20, penalty=1.0)
-    best = max(fit(column > value) for column in x.T for value in np.unique(column))
-    assert fit(x[:, tree.slot[0]] > tree.cut[0]) == pytest.approx(best)
-    assert (leaf == Rows(x).leaves(tree, 4)).all() and np.isinf(tree.cut[leaf]).all()
-    assert np.unique_counts(leaf).counts.min() >= 20
-
-
-def test_leaf_values_are_newton_steps_on_the_rows_of_all_shards(training):
-    model, (x, y) = Boosting(trees=1, learning_rate=0.5).fit(training), arrays(training.rows)
-    leaf, share = Rows(x).leaves(Splits(model.slot, model.cut, model.left), model.depth), y.mean()
-    expected = 0.5 * np.bincount(leaf, y - share) / (np.bincount(leaf) * share * (1 - share) + 1)
-    assert training.shards > 1 and sigmoid(model.prior) == pytest.approx(share)
-    np.testing.assert_allclose(model.value, expected, atol=1e-12)
-
-
-def test_boosting_is_the_same_alone_together_and_in_any_layout(examples, encoding, training):
-    deep, sampled = Boosting(trees=17, max_depth=6), Boosting(trees=3, subsample=0.7, weighting="balanced")
+def test_boosting_repeats_in_any_layout_and_reports_its_weighted_loss(examples, encoding, training):
+    settings = Boosting(trees=8, subsample=0.7, weighting="balanced")
+    model, (_, y) = settings.fit(training), arrays(training.rows)
+    probability = scores(model, training.rows)
     relaid = TrainingSet.of(encoding.transform(examples.repartition(3)))
-    for settings, together in zip((deep, sampled), fit_together([deep, sampled], training)):
-        np.testing.assert_equal(vars(together), vars(settings.fit(relaid)))
-        assert len(together.bounds) == settings.trees + 1
+    np.testing.assert_array_equal(probability, scores(settings.fit(relaid), training.rows))
 
+    losses, surprise = settings.loss_curve(model, training), -np.log(np.where(y, probability, 1 - probability))
+    assert len(losses) == 8 and (np.diff(losses) < 0).all()
+    assert losses[-1] == pytest.approx((surprise[y == 0].mean() + surprise[y == 1].mean()) / 2)
 
-def test_boosting_on_many_shards_ranks_as_well_as_mllib_and_lowers_the_loss(examples, encoding, training, unseen):
-    settings = Boosting(trees=40, learning_rate=0.2)
-    sharded = TrainingSet.of(encoding.transform(examples), shard_rows=200)
-    model, tested = settings.fit(sharded), encoding.transform(unseen)
-    ours, theirs = (scores(fitted, tested) for fitted in (model, MllibBoosting(settings).fit(training)))
-    _, labels = arrays(tested)
-    assert roc_area(labels, ours) > roc_area(labels, theirs) - 0.01
 
-    losses, (x, y) = settings.loss_curve(model, sharded), arrays(sharded.rows)
-    assert (np.diff(losses) < 0).all()
-    assert losses[-1] == pytest.approx(log_loss(model.log_odds(Rows(x)), y).mean())
+def test_trees_are_never_pruned_but_may_learn_from_a_bounded_sample(training):
+    vast = replace(training, sizes=training.sizes._make(size * 10**6 for size in training.sizes))
+    (grove,) = Forest(trees=1, max_depth=2, max_rows=None).fit(vast).groves
+    assert grove.getMinInstancesPerNode() == 1
+    assert training.at_most(4_000) is training
+    assert sum(training.at_most(1_000).sizes) == pytest.approx(1_000, rel=0.1)
 
 
 def test_the_network_gradient_matches_finite_differences():
@@ -204,7 +187,7 @@ def test_fourier_features_approximate_the_radial_kernel():
         (Forest(trees=10), 0.88),
         (RadialSvm(), 0.92),
         (Boosting(), 0.92),
-        (MllibBoosting(Boosting(trees=5, max_depth=5, weighting="balanced")), 0.9),
+        (Boosting(trees=5, max_depth=5, weighting="balanced"), 0.9),
         (Network(), 0.92),
     ],
     ids=lambda value: type(value).__name__,
@@ -236,6 +219,26 @@ def test_saving_replaces_the_model_and_loading_copes_with_a_missing_threshold(sp
     assert RiskModel.load(spark, str(tmp_path)).threshold == 0.5
 
 
+def test_a_save_that_stops_leaves_the_old_model_or_the_new_one(spark, tmp_path, encoding):
+    def model(threshold):
+        return RiskModel(encoding, LinearModel(np.zeros(5), threshold), threshold)
+
+    model(0.25).save(spark, str(tmp_path))
+    for writes, threshold in ((1, 0.25), (2, 0.25), (3, 0.75)):
+        with stopping_after(writes), pytest.raises(Stop):
+            model(0.75).save(spark, str(tmp_path))
+        loaded = RiskModel.load(spark, str(tmp_path))
+        assert loaded.threshold == loaded.classifier.intercept == threshold
+
+
+def test_passed_columns_end_the_vector_and_survive_saving(spark, tmp_path):
+    rows = literal_table(spark, [(1.0, "a", 7, None), (3.0, "b", 0, 2.5)], "n double, c string, p int, q double")
+    fitted = Encoding.fit(rows, ["n"], ["c"], passed=["q", "p"])
+    RiskModel(fitted, LinearModel(np.zeros(5), 0.0)).save(spark, str(tmp_path))
+    encoded = RiskModel.load(spark, str(tmp_path)).encoding.transform(rows)
+    assert rows_of(encoded, "features") == [([-1, 1, 0, None, 7],), ([1, 0, 1, 2.5, 0],)]
+
+
 def test_drawn_settings_repeat_and_fill_their_ranges():
     assert draw_settings() == draw_settings() != draw_settings(seed=1)
     drawn = np.array([(s.trees, s.max_depth, s.learning_rate, s.subsample) for s in draw_settings(20_000)])
