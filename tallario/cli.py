@@ -17,6 +17,7 @@ from tallario.plans import (
     dashboard,
     evaluation,
     exploration,
+    extended,
     maps,
     publishing,
     requests,
@@ -93,6 +94,11 @@ def _analytic_direct(spark: SparkSession, options: Namespace) -> None:
     analytic.analytic_direct(spark, options.delivery, options.output)
 
 
+def _extended(spark: SparkSession, options: Namespace) -> None:
+    """Publish the modelling table with eight further predictors, and compare models with and without them."""
+    extended.predictor_set_comparison(spark, options.delivery, options.output)
+
+
 def _study(spark: SparkSession, options: Namespace) -> None:
     """Publish the z-score summary, the correlations and the summaries by wealth and education."""
     exploration.publish_study(open_delivery(spark, options.delivery), options.output)
@@ -104,8 +110,9 @@ def _dashboard(spark: SparkSession, options: Namespace) -> None:
 
 
 def _areas(spark: SparkSession, options: Namespace) -> None:
-    """Rank the published master's departments, provinces and districts."""
-    maps.publish_area_reports(spark, options.output, options.departments, options.zone)
+    """Rank the published master's departments, provinces and districts, and write the data behind their page."""
+    page = maps.geographic_page(spark, options.output, options.departments, options.zone, options.top)
+    write_reports({"geographic_page": page}, options.output)
 
 
 def _train(spark: SparkSession, options: Namespace) -> None:
@@ -113,6 +120,11 @@ def _train(spark: SparkSession, options: Namespace) -> None:
     training.model_training_run(spark, options.delivery, options.output)
 
 
+def _train_published(spark: SparkSession, options: Namespace) -> None:
+    """Train, threshold and save the model from the published modelling table alone."""
+    training.train_on_published(spark, options.output, options.search)
+
+
 def _evaluate(spark: SparkSession, options: Namespace) -> None:
     """Judge candidate models by their predictions for held-out children."""
     _write_answers(spark, options, EVALUATIONS)
@@ -148,12 +160,16 @@ def _parser() -> ArgumentParser:
     command("master", _master).add_argument("--mode", choices=publishing.REFRESH_MODES, default=publishing.AUTO)
     command("analytic", _analytic, reads_delivery=False)
     command("analytic-direct", _analytic_direct)
+    command("extended", _extended)
     command("study", _study)
     command("dashboard", _dashboard, reads_delivery=False)
     areas = command("areas", _areas, reads_delivery=False)
     areas.add_argument("--departments", nargs="*", help="by default, all")
     areas.add_argument("--zone", choices=[ANY_ZONE, *study.ZONES.values()], default=ANY_ZONE)
+    areas.add_argument("--top", type=int, choices=maps.RANKING_LENGTHS, default=maps.USUAL_LENGTH, metavar="5..50")
     command("train", _train)
+    published = command("train-published", _train_published, reads_delivery=False)
+    published.add_argument("--search", action="store_true", help="compare the classifiers and tune boosting first")
     command("evaluate", _evaluate)
     score = command("score", _score)
     score.add_argument("--model", required=True, help="the folder of a saved model")

@@ -86,8 +86,9 @@ def published_analytic(spark: SparkSession, output: str) -> PublishedTable:
     return PublishedTable(spark, f"{output}/analytic", MASTER_TYPES)
 
 
-def _publish(rows: DataFrame, output: str, origin: str, rows_before: int) -> DataFrame:
-    table, written = published_analytic(rows.sparkSession, output), Observation()
+def publish_children(rows: DataFrame, table: PublishedTable, origin: str, rows_before: int) -> DataFrame:
+    """Write a modelling table, log how many of the ``origin`` rows it lost and its prevalence, and read it back."""
+    written = Observation()
     table.write(rows.observe(written, F.count("*").alias("rows"), total(TARGET).alias("stunted")), [PLAIN])
     children, stunted = written.get["rows"], written.get["stunted"]
     log.info("%d %s rows gave %d children (%d lost)", rows_before, origin, children, rows_before - children)
@@ -109,7 +110,8 @@ def narrow_master(spark: SparkSession, output: str) -> DataFrame:
     master = published_master(spark, output).load(_analytic_columns).rows
     rows, complete = master.agg(F.count("*"), F.count_if(is_complete(master))).first()
     log.info("%d of the master's %d rows are complete (%d lost)", complete, rows, rows - complete)
-    return _publish(first_per_key(complete_cases(master), CHILD_ID).drop(ROW_ORDER), output, "complete", complete)
+    children = first_per_key(complete_cases(master), CHILD_ID).drop(ROW_ORDER)
+    return publish_children(children, published_analytic(spark, output), "complete", complete)
 
 
 def analytic_from_master(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,7 +123,8 @@ def analytic_direct(spark: SparkSession, folder: str, output: str | None = None)
     """Build the modelling table straight from six modules, publish it and return it."""
     candidates = materialize(_direct_candidates(open_delivery(spark, folder)))
     (assembled,) = candidates.agg(_combinations("delivered")).first()
-    return _publish(_one_per_child(candidates), output or scratch_folder(spark, "published"), "assembled", assembled)
+    table = published_analytic(spark, output or scratch_folder(spark, "published"))
+    return publish_children(_one_per_child(candidates), table, "assembled", assembled)
 
 
 def _unplaced_records(delivery: Delivery) -> DataFrame:

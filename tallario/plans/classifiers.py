@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,6 +139,17 @@ def logistic_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return literal_table(spark, rows, "slot int, feature string, category string, coefficient double, objective double")
 
 
+def forest_importance(spark: SparkSession, folder: str) -> DataFrame:
+    """The eight inputs ranked by their share of the impurity that the forest's splits remove."""
+    holdout = Holdout.of(load_examples(spark, folder))
+    forest, shares = CLASSIFIERS["clf_forest"].fit(TrainingSet.of(holdout.train)), Counter()
+    for (feature, _), share in zip(holdout.encoding.slots, forest.importances().tolist(), strict=True):
+        shares[feature] += share
+    in_order = sorted(study.MODEL_INPUTS, key=lambda feature: (-shares[feature], feature))
+    rows = [(feature, shares[feature], rank) for rank, feature in enumerate(in_order, 1)]
+    return literal_table(spark, rows, "feature string, importance double, rank int")
+
+
 def geo_predicted_risk(spark: SparkSession, folder: str) -> DataFrame:
     """The mean predicted risk of each province's children, measured or not.
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,19 +14,22 @@ from tallario.models.encoding import Encoding
 from tallario.models.oversampling import synthetic_rows
 from tallario.models.selection import SEARCH_FOLDS
 from tallario.operators import sampling
-from tallario.plans.analytic import analytic_rows
+from tallario.operators.cleaning import complete_cases, select_required
+from tallario.plans.analytic import analytic_rows, published_analytic
+from tallario.plans.master import build_records
 from tallario.plans.requests import valid_requests
 from tallario.sources.delivery import open_delivery
 from tallario.study import CHILD_ID
-from tallario.workspace import literal_table, materialize_spread
+from tallario.workspace import literal_table, materialize, materialize_spread
 
 IDENTITY = tuple(f"id.{key}" for key in CHILD_ID)
 STANDARDIZED_NAMES = {"edad_meses": "z_edad", "peso_nacer_kg": "z_peso", "talla_madre_cm": "z_talla"}
+PASSED_COLUMNS = ("peso_madre_kg", "edad_madre", study.FLAG_TOTAL)
 
 
-def as_examples(children: DataFrame) -> DataFrame:
+def as_examples(children: DataFrame, inputs: Sequence[str] = study.MODEL_INPUTS) -> DataFrame:
     """A modelling table's ``id``, ``label`` and inputs. The z-score defines the label, so it is left behind."""
-    return children.select(F.struct(*CHILD_ID).alias("id"), F.col(study.TARGET).alias("label"), *study.MODEL_INPUTS)
+    return children.select(F.struct(*CHILD_ID).alias("id"), F.col(study.TARGET).alias("label"), *inputs)
 
 
 def load_examples(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,6 +37,17 @@ def load_examples(spark: SparkSession, folder: str) -> DataFrame:
     return materialize_spread(as_examples(analytic_rows(open_delivery(spark, folder))))
 
 
+def load_published_examples(spark: SparkSession, published: str) -> DataFrame:
+    """The examples of the modelling table in the folder ``published``, whichever route wrote it.
+
+    Raises ``FileNotFoundError`` without the table, and ``MissingColumnsError`` if it lacks a key, an input or the
+    target.
+    """
+    needed = [*CHILD_ID, study.TARGET, *study.MODEL_INPUTS]
+    table = published_analytic(spark, published).load(lambda rows: select_required(rows, needed, "the modelling table"))
+    return as_examples(complete_cases(table.rows))
+
+
 def encode_examples(spark: SparkSession, folder: str) -> tuple[Encoding, DataFrame]:
     """An encoding fitted on all of the delivery's examples, and those examples with their features."""
     examples = load_examples(spark, folder)
@@ -100,6 +115,18 @@ def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     return slots.where(f"slot < {len(encoding.means)} OR value = 1").withColumn("n_slots", F.lit(len(encoding.slots)))
 
 
+def encode_passthrough(spark: SparkSession, folder: str, passed: Sequence[str] = PASSED_COLUMNS) -> DataFrame:
+    """Each child's feature vector with further numbers of the master at its end, without the indicators that are 0."""
+    records = build_records(open_delivery(spark, folder), study.STUDY_MODULES, with_flags=True)
+    examples = materialize(as_examples(complete_cases(records, study.ANALYTIC_COLUMNS), [*study.MODEL_INPUTS, *passed]))
+    encoding = Encoding.fit(examples, passed=passed)
+    slots = encoding.transform(examples).select("id.*", F.posexplode(FEATURES).alias("slot", "value"))
+    feature = F.get(F.lit([name for name, _ in encoding.slots]), "slot")
+    n_slots = F.lit(len(encoding.slots))
+    named = slots.select(*CHILD_ID, "slot", feature.alias("feature"), "value", n_slots.alias("n_slots"))
+    return named.where(~F.col("feature").isin(*encoding.categories) | (F.col("value") == 1))
+
+
 def class_balance(spark: SparkSession, folder: str) -> DataFrame:
     """The shares of stunted and other children, and the weights that offset the imbalance."""
     return sampling.class_balance(analytic_rows(open_delivery(spark, folder)), study.TARGET)

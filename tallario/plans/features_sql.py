@@ -1,7 +1,8 @@
 """Scaling, categories, class weights and folds in DuckDB SQL."""
 
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
-from tallario.plans.features import STANDARDIZED_NAMES
+from tallario.plans.features import PASSED_COLUMNS, STANDARDIZED_NAMES
+from tallario.plans.master_sql import MASTER_TABLE
 from tallario.plans.requests_sql import CHECKED_REQUESTS
 from tallario.study import CATEGORICAL_INPUTS, NUMERIC_INPUTS
 
@@ -36,6 +37,24 @@ scales AS (
 SELECT *, (SELECT 3 + count(*) FROM slots)::INTEGER AS n_slots FROM entries
 """
 
+VECTORS_WITH_PASSED_COLUMNS = f"""
+WITH slots AS MATERIALIZED ({CATEGORY_SLOTS}),
+children AS MATERIALIZED (FROM ({MASTER_TABLE}) SEMI JOIN ({ANALYTIC_ROWS}) USING (caseid, llave_ninio)),
+entries AS (
+    SELECT caseid, llave_ninio, unnest([0, 1, 2]) AS slot, unnest({list(STANDARDIZED_NAMES)}) AS feature,
+           unnest([{", ".join(STANDARDIZED_NAMES.values())}]) AS value
+    FROM ({STANDARDIZED_INPUTS})
+    UNION ALL
+    SELECT caseid, llave_ninio, slot, feature, 1
+    FROM (SELECT caseid, llave_ninio, {_LABELS} FROM children) JOIN slots USING (feature, category)
+    UNION ALL
+    SELECT caseid, llave_ninio, (SELECT max(slot) FROM slots) + unnest([1, 2, 3]), unnest({list(PASSED_COLUMNS)}),
+           unnest([{", ".join(PASSED_COLUMNS)}])
+    FROM children
+)
+SELECT *, (SELECT max(slot) + 1 FROM entries) AS n_slots FROM entries
+"""
+
 CLASS_BALANCE = f"""
 SELECT label, n, n / sum(n) OVER () AS share, sum(n) OVER () / (count(*) OVER () * n) AS balanced_weight,
        if(label = 0, 1, (sum(n) OVER () - n) / n) AS ratio_weight

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallario import study
@@ -23,7 +23,9 @@ from tallario.workspace import concurrently, literal_table, materialize
 
 LOCATION_CELLS = ("h0_ubigeo", "h0_latitudy", "h0_longitudx")
 WATCHED_DEPARTMENTS = ("Áncash", "Cajamarca", "Cusco", "Huancavelica", "Lima", "Loreto", "Piura", "Puno")
+PAGE_DEPARTMENTS = ("Áncash", "Arequipa", "Cusco", "Junín", "Lima", "Loreto", "Puno", geography.UNKNOWN)
 RANKING_LENGTHS = range(5, 51)
+USUAL_LENGTH = 15
 
 # The estimate's rank is off by at most one part in this many.
 QUARTILE_ACCURACY = 1_000
@@ -43,23 +45,92 @@ def _measured_children(spark: SparkSession, folder: str) -> DataFrame:
     return complete_cases(_located_records(spark, folder), ["caseid", "ninio_idx", "haz_score"])
 
 
-def publish_area_reports(
-    spark: SparkSession, output: str, departments: Sequence[str] | None = None, zone: str = ANY_ZONE
-) -> DataFrame:
-    """Rank the areas of the master published in ``output``, write one CSV per level beside it, and return all."""
-    needed = [*LOCATION_CELLS, "zona"]
-    master = published_master(spark, output).load(lambda rows: select_required(rows, needed, "the master"))
-    records = geography.filter_records(locate(clean_text(master.rows)), departments, zone)
+def _check_length(length: int) -> None:
+    if length not in RANKING_LENGTHS:
+        raise ValueError(f"a ranking lists {RANKING_LENGTHS[0]} to {RANKING_LENGTHS[-1]} areas, not {length}")
+
+
+def _coverage(records: Column) -> list[Column]:
+    areas = {"departamentos": "departamento", "provincias": "prov_cod", "distritos": "dist_cod"}
+    return [total(records).alias("registros"), *(F.count_distinct(area).alias(name) for name, area in areas.items())]
+
+
+def _districts(records: DataFrame) -> DataFrame:
+    return records.groupBy("zona", "departamento", "prov_cod", "dist_cod").count()
+
+
+def _filter_options(records: DataFrame) -> DataFrame:
+    labels = records.unpivot([], ["departamento", "zona"], "filter_name", "value")
+    ordinal = F.row_number().over(Window.partitionBy("filter_name").orderBy("value"))
+    schema = "filter_name string, value string, ordinal int"
+    any_zone = literal_table(records.sparkSession, [("zona", ANY_ZONE, 0)], schema)
+    return labels.distinct().dropna().withColumn("ordinal", ordinal).unionByName(any_zone)
+
+
+def _published_records(
+    spark: SparkSession, output: str, departments: Sequence[str] | None, zone: str
+) -> tuple[DataFrame, DataFrame]:
+    """All located records of the published master, and those that pass the filter. Without zones, any zone passes."""
+
+    def needed(rows: DataFrame) -> DataFrame:
+        return select_required(rows, [*LOCATION_CELLS, *{"zona"}.intersection(rows.columns)], "the master")
+
+    records = locate(clean_text(published_master(spark, output).load(needed).rows))
+    if "zona" not in records.columns:
+        records, zone = records.withColumn("zona", F.lit(None).cast("string")), ANY_ZONE
+    return records, geography.filter_records(records, departments, zone)
+
+
+def _write_area_reports(records: DataFrame, output: str) -> DataFrame:
     areas = materialize(geography.rank_areas(records, averages=["lat", "lon"]))
 
     def write(level: str) -> None:
         report = areas.where(F.col("nivel") == level).select("rank", "area", "registros", "pct").orderBy("rank")
         write_csv(report.toDF("#", LEVELS[level], "registros", "%"), f"{output}/reporte_{LEVELS[level]}.csv")
 
-    concurrently(spark, write, LEVELS)
+    concurrently(records.sparkSession, write, LEVELS)
     return areas
 
 
+def publish_area_reports(
+    spark: SparkSession, output: str, departments: Sequence[str] | None = None, zone: str = ANY_ZONE
+) -> DataFrame:
+    """Rank the areas of the master published in ``output``, write one CSV per level beside it, and return all."""
+    return _write_area_reports(_published_records(spark, output, departments, zone)[1], output)
+
+
+def geographic_page(
+    spark: SparkSession,
+    output: str,
+    departments: Sequence[str] | None = None,
+    zone: str = ANY_ZONE,
+    length: int = USUAL_LENGTH,
+) -> DataFrame:
+    """All that the geographic page shows of the master published in ``output``, from one reading of it.
+
+    Rows are named by ``panel``, ``section`` and ``item``. The 'option' panel lists the filters' choices in all records.
+    'coverage' counts the records that pass the filter and their areas, and 'area' ranks and places those areas, the
+    first ``length`` marked ``in_top``. The ranked reports are also written beside the master.
+    """
+    _check_length(length)
+    everyone, chosen = _published_records(spark, output, departments, zone)
+    options = _filter_options(everyone).toDF("section", "item", "rank").withColumn("panel", F.lit("option"))
+    figures = _districts(chosen).agg(*_coverage(F.col("count"))).where("registros > 0").unpivot([], None, "item", "n")
+    page = _write_area_reports(chosen, output).selectExpr(
+        "'area' AS panel", "nivel AS section", "area AS item", "registros AS n", "rank", "pct", "lat", "lon"
+    )
+    page = page.withColumn("in_top", F.col("rank") <= length).unionByName(options, allowMissingColumns=True)
+    coverage = figures.selectExpr("'coverage' AS panel", "'total' AS section", "*")
+    return page.unionByName(coverage, allowMissingColumns=True)
+
+
+def geo_dashboard(
+    spark: SparkSession, folder: str, departments: Sequence[str] | None = PAGE_DEPARTMENTS, zone: str = "Urbano"
+) -> DataFrame:
+    """Publish the master, and give its geographic page for the urban records of a few large departments."""
+    return geographic_page(spark, publish_for_one_run(open_delivery(spark, folder), GZIP), departments, zone)
+
+
 def geo_report(
     spark: SparkSession, folder: str, departments: Sequence[str] | None = None, zone: str = ANY_ZONE
 ) -> DataFrame:
@@ -73,29 +144,18 @@ def geocode_households(spark: SparkSession, folder: str) -> DataFrame:
     return locate(households.where("hhid IS NOT NULL")).select("hhid", *CODES, *LEVELS.values(), "zona", "lat", "lon")
 
 
-def geo_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def geo_coverage(spark: SparkSession, folder: str, departments: Sequence[str] | None = None) -> DataFrame:
     """The records, departments, provinces and districts under each choice of the zone filter."""
-    districts = _located_records(spark, folder).groupBy("zona", "departamento", "prov_cod", "dist_cod").count()
-    coverage = (
-        districts.withColumn("zone_filter", F.explode(F.array(F.lit(ANY_ZONE), "zona")))
-        .groupBy("zone_filter")
-        .agg(
-            total("count").alias("registros"),
-            F.count_distinct("departamento").alias("departamentos"),
-            F.count_distinct("prov_cod").alias("provincias"),
-            F.count_distinct("dist_cod").alias("distritos"),
-        )
-    )
+    districts = _districts(geography.filter_records(_located_records(spark, folder), departments))
+    zoned = districts.withColumn("zone_filter", F.explode(F.array(F.lit(ANY_ZONE), "zona")))
+    coverage = zoned.groupBy("zone_filter").agg(*_coverage(F.col("count")))
     choices = literal_table(spark, [(zone,) for zone in (ANY_ZONE, *study.ZONES.values())], "zone_filter string")
     return choices.join(coverage, "zone_filter", "left").fillna(0)
 
 
 def geo_filter_options(spark: SparkSession, folder: str) -> DataFrame:
     """The departments and zones that occur, in sorted order, as choices for the filters."""
-    labels = _located_records(spark, folder).unpivot([], ["departamento", "zona"], "filter_name", "value")
-    ordinal = F.row_number().over(Window.partitionBy("filter_name").orderBy("value"))
-    any_zone = literal_table(spark, [("zona", ANY_ZONE, 0)], "filter_name string, value string, ordinal int")
-    return labels.distinct().dropna().withColumn("ordinal", ordinal).unionByName(any_zone)
+    return _filter_options(_located_records(spark, folder))
 
 
 def geo_top_areas(
@@ -103,11 +163,10 @@ def geo_top_areas(
     folder: str,
     departments: Sequence[str] | None = WATCHED_DEPARTMENTS,
     zone: str = "Rural",
-    length: int = 15,
+    length: int = USUAL_LENGTH,
 ) -> DataFrame:
     """The areas with the most records at each level, among the chosen departments and zone."""
-    if length not in RANKING_LENGTHS:
-        raise ValueError(f"a ranking lists {RANKING_LENGTHS[0]} to {RANKING_LENGTHS[-1]} areas, not {length}")
+    _check_length(length)
     areas = geography.rank_areas(geography.filter_records(_located_records(spark, folder), departments, zone))
     return areas.where(F.col("rank") <= length).withColumn("rank", F.col("rank").cast("int"))
 

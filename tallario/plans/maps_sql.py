@@ -2,7 +2,7 @@
 
 from tallario import study
 from tallario.functions.cells_sql import by_value, label, number
-from tallario.plans.maps import WATCHED_DEPARTMENTS
+from tallario.plans.maps import PAGE_DEPARTMENTS, WATCHED_DEPARTMENTS
 from tallario.plans.master_sql import MASTER_TABLE, first_rows
 
 GEOCODED_HOUSEHOLDS = rf"""
@@ -80,6 +80,22 @@ UNION ALL
 SELECT 'zona', 'Todas', 0
 """
 
+_ON_PAGE = f"zona = 'Urbano' AND departamento IN {PAGE_DEPARTMENTS}"
+
+URBAN_PAGE = f"""
+SELECT 'area' AS panel, nivel AS section, area AS item, registros AS n, rank, pct, lat, lon, rank <= 15 AS in_top
+FROM ({_ranked_areas(_ON_PAGE)})
+UNION ALL BY NAME
+SELECT 'option' AS panel, filter_name AS section, value AS item, ordinal AS rank FROM ({FILTER_OPTIONS})
+UNION ALL BY NAME
+SELECT 'coverage' AS panel, 'total' AS section,
+       unnest(['registros', 'departamentos', 'provincias', 'distritos']) AS item,
+       unnest([count(*), count(DISTINCT departamento), count(DISTINCT prov_cod), count(DISTINCT dist_cod)]) AS n
+FROM ({LOCATED_RECORDS})
+WHERE {_ON_PAGE}
+HAVING count(*) > 0
+"""
+
 PREVALENCE_BY_AREA = f"""
 SELECT nivel, area, count(*) AS n_measured, count(*) FILTER (haz_score < -2) AS n_stunted,
        100 * n_stunted / n_measured AS pct_stunted, avg(haz_score) AS mean_haz

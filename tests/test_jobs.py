@@ -3,6 +3,7 @@
 import csv
 import json
 import logging
+import shutil
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -12,8 +13,18 @@ import pytest
 from tallario import cli, study
 from tallario.plans import audit, audit_sql, dashboard, maps, maps_sql, publishing
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
-from tallario.sources.csv_tables import RECEIPT
-from tests.support import family, rows_of, run_sql, shared_delivery, together, write_csv_tree, write_delivery
+from tallario.sources.csv_tables import COPIES, RECEIPT
+from tests.support import (
+    Stop,
+    family,
+    rows_of,
+    run_sql,
+    shared_delivery,
+    stopping_after,
+    together,
+    write_csv_tree,
+    write_delivery,
+)
 
 
 def read_report(path: Path) -> list[list[str]]:
@@ -78,6 +89,16 @@ def test_the_leftovers_of_a_stopped_build_are_replaced(spark, small_delivery, tm
     assert len(read_report(tmp_path / "master.csv")) == 1 + 3
 
 
+@pytest.mark.parametrize("writes", [1, 2, 3])
+def test_a_forced_rebuild_that_stops_ends_as_one_build(spark, output, tmp_path, writes):
+    folder, newer = shutil.copytree(output, tmp_path / "output"), write_delivery(tmp_path / "newer", **family("9"))
+    with stopping_after(writes), pytest.raises(Stop):
+        publishing.refresh_master(spark, newer, str(folder), publishing.FORCE)
+    assert publishing.refresh_master(spark, newer, str(folder)).action == ("skipped" if writes == 3 else "built")
+    assert json.loads((folder / publishing.MANIFEST).read_text())["row_count"] == 1
+    assert [publishing.published_master(spark, str(folder)).read(copy).count() for copy in COPIES] == [1, 1]
+
+
 def test_narrowing_reports_its_losses_and_the_prevalence(output, caplog):
     assert cli.main(["analytic", str(output)]) == 0
     header, *rows = read_report(output / "analytic.csv")
@@ -97,7 +118,9 @@ def test_a_master_from_elsewhere_gets_its_target_or_is_refused(spark, tmp_path,
     assert "riqueza, educacion_madre" in caplog.text
 
 
-@pytest.mark.parametrize("command", [["analytic"], ["dashboard"], ["areas"], ["master", "no-such-delivery"]])
+@pytest.mark.parametrize(
+    "command", [["analytic"], ["dashboard"], ["areas"], ["train-published"], ["master", "no-such-delivery"]]
+)
 def test_an_absent_input_gives_status_one(spark, tmp_path, command):
     assert cli.main([*command, str(tmp_path)]) == cli.ABSENT_INPUT
 
@@ -136,6 +159,21 @@ def test_area_reports_are_ranked_and_follow_the_filters(output):
     assert read_report(output / "reporte_distrito.csv")[1:] == [["1", "Áncash · Prov 01 · Dist 01", "1", "100.0"]]
 
 
+def test_the_geographic_page_copes_without_zones_and_without_matches(spark, tmp_path):
+    (tmp_path / "master.csv").write_text("h0_ubigeo,h0_latitudy,h0_longitudx\n150101,-12,-77\n150102,-10,\n80101,,\n")
+    page = maps.geographic_page(spark, str(tmp_path), ["Lima"], "Rural")
+    coverage = [("departamentos", 1), ("distritos", 2), ("provincias", 1), ("registros", 2)]
+    assert rows_of(page.where("panel = 'coverage'"), "item", "n") == coverage
+    assert rows_of(page.where("section = 'Departamento'"), "item", "pct", "lat", "lon") == [("Lima", 100, -11, -77)]
+    options = [("option", "Cusco"), ("option", "Lima"), ("option", "Todas")]
+    assert rows_of(maps.geographic_page(spark, str(tmp_path), []), "panel", "item") == options
+
+
+def test_training_refuses_a_published_table_without_its_target(spark, tmp_path):
+    (tmp_path / "analytic.csv").write_text(",".join(study.ANALYTIC_COLUMNS[:-1]))
+    assert cli.main(["train-published", str(tmp_path)]) == cli.MISSING_COLUMNS
+
+
 def test_top_areas_take_any_filter_but_only_usual_lengths(spark, small_delivery):
     assert maps.geo_top_areas(spark, small_delivery, departments=[]).isEmpty()
     assert maps.geo_top_areas(spark, small_delivery, departments=["Lima"], zone="Todas", length=5).count() == 3

@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -14,13 +15,15 @@ from tallario.models.base import sigmoid
 from tallario.models.boosting import Boosting
 from tallario.models.linear import Logistic
 from tallario.models.selection import CLASSIFIERS
-from tallario.plans import classifiers, features, training
+from tallario.plans import classifiers, extended, features, training
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
 from tallario.plans.maps_sql import LOCATED_RECORDS
 from tallario.plans.requests_sql import CHECKED_REQUESTS
 from tests.support import bayes_odds, discriminant_odds, roc_area, run_sql, shared_delivery
 
 KEY = list(study.CHILD_ID)
+FEW_LEARNERS = {"logistic": Logistic(), "boosting": Boosting(trees=20)}
+FEW_CANDIDATES = [Boosting(trees=1, max_depth=1), Boosting(trees=30, subsample=0.8)]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +31,22 @@ def folder():
     return shared_delivery("sf0.01")
 
 
+@pytest.fixture(scope="module", autouse=True)
+def long_run_fitted_once():
+    """A thousand trees take minutes, so the queries that fit them on the same train rows share one fit."""
+    fit, fitted = Boosting.fit, {}
+
+    def fit_once(settings, rows):
+        if settings.trees < 1_000:
+            return fit(settings, rows)
+        if (key := (settings, rows.sizes)) not in fitted:
+            fitted[key] = fit(settings, rows)
+        return fitted[key]
+
+    with mock.patch.object(Boosting, "fit", fit_once):
+        yield
+
+
 @pytest.fixture(scope="module")
 def children(folder):
     return run_sql(ANALYTIC_ROWS, folder).to_pandas().set_index(KEY).sort_index()
@@ -133,6 +152,62 @@ def test_an_unpruned_tree_fits_its_train_rows(spark, folder):
     assert roc_area(train.label, train.probability) > 0.99
 
 
+def assert_beats_height_alone(scored, children, margin=0.02):
+    test = scored[scored.split == "test"]
+    height = children.talla_madre_cm.reindex(test.index).fillna(children.talla_madre_cm.mean())
+    assert scored.probability.between(0, 1).all() and len(test) == math.ceil(len(scored) / 5)
+    assert roc_area(test.label, test.probability) > roc_area(test.label, -height) - margin
+
+
+def assert_has_the_best_threshold(scored):
+    test = scored[scored.split == "test"]
+    called = {cut: test.label[test.probability >= cut] for cut in sorted(test.probability)}
+    f1 = {cut: 2 * labels.sum() / (len(labels) + test.label.sum()) for cut, labels in called.items()}
+    assert set(scored.threshold) == {max(f1, key=f1.get)} and set(scored.f1) == {max(f1.values())}
+    assert (scored.prediction == (scored.probability >= scored.threshold)).all()
+
+
+@pytest.mark.parametrize("query", [classifiers.clf_forest, classifiers.clf_mlp])
+def test_the_forest_and_the_network_score_every_child_usefully(spark, folder, children, query):
+    scored = frame(query(spark, folder), KEY)
+    assert scored.index.equals(children.index) and (scored.prediction == (scored.probability > 0.5)).all()
+    assert_beats_height_alone(scored, children)
+
+
+def test_boosting_meets_the_bar_on_thousands_of_test_rows(spark):
+    folder = shared_delivery("sf0.1")
+    children = run_sql(ANALYTIC_ROWS, folder).to_pandas().set_index(KEY)
+    assert_beats_height_alone(frame(classifiers.clf_boosting(spark, folder), KEY), children, margin=0)
+
+
+def test_height_and_birth_weight_matter_more_to_the_forest_than_any_category(spark, folder):
+    ranking = frame(classifiers.forest_importance(spark, folder), "rank")
+    assert sorted(ranking.feature) == sorted(study.MODEL_INPUTS) and ranking.importance.is_monotonic_decreasing
+    assert ranking.importance.sum() == pytest.approx(1) and {"talla_madre_cm", "peso_nacer_kg"} < {*ranking.feature[:3]}
+
+
+def test_a_model_is_released_from_the_published_table(spark, folder, children, tmp_path):
+    scored = frame(training.train_from_published(spark, folder, str(tmp_path)), KEY)
+    assert len(scored) == len(report(tmp_path / "analytic.csv"))
+    assert_beats_height_alone(scored, children)
+    assert_has_the_best_threshold(scored)
+    sidecar = json.loads((tmp_path / "training" / "model" / "metadata.json").read_text())
+    assert {sidecar["optimal_threshold"]} == set(scored.threshold)
+
+
+def test_both_predictor_sets_are_judged_on_the_same_children(spark, folder, children, tmp_path):
+    scored = frame(extended.predictor_set_comparison(spark, folder, str(tmp_path)), ["predictor_set", *KEY])
+    base, further = scored.loc["base"], scored.loc["extended"]
+    assert base.split.equals(further.split) and not base.probability.equals(further.probability)
+    for own in (base, further):
+        assert_beats_height_alone(own, children)
+        assert_has_the_best_threshold(own)
+        test = own[own.split == "test"]
+        np.testing.assert_allclose(own.roc_auc, roc_area(test.label, test.probability))
+        assert (own.goal_met == (own.f1 >= 0.75)).all()
+    assert "imc_madre" in (tmp_path / "predictors" / "extended" / "model" / "model.json").read_text()
+
+
 def test_support_vector_probabilities_average_to_the_prevalence(spark, folder):
     train = classifiers.clf_svm(spark, folder).where("split = 'train'").toPandas()
     assert train.probability.mean() == pytest.approx(train.label.mean(), abs=1e-3)
@@ -186,9 +261,8 @@ def test_the_tournament_ranks_twelve_useful_models_and_keeps_their_reports(spark
 def released(spark, folder, tmp_path_factory):
     """The whole job with a short list of learners and of candidates, and the folder that it wrote."""
     output = tmp_path_factory.mktemp("training")
-    learners = {"logistic": Logistic(), "boosting": Boosting(trees=20)}
-    candidates = [Boosting(trees=1, max_depth=1), Boosting(trees=30, subsample=0.8)]
-    scored = training.train_and_release(features.load_examples(spark, folder), str(output), learners, candidates)
+    with mock.patch.dict(CLASSIFIERS, FEW_LEARNERS, clear=True):
+        scored = training.model_training_run(spark, folder, str(output), FEW_CANDIDATES)
     return frame(scored, KEY), output
 
 
@@ -210,6 +284,18 @@ def test_the_whole_job_oversamples_only_train_rows_and_releases_the_best_candida
     assert report(output / "final" / "confusion_matrix.csv").n.sum() == len(test)
 
 
+def test_the_search_and_the_oversampled_tournament_alone_agree_with_the_whole_job(spark, folder, released):
+    trials = frame(training.random_search(spark, folder, candidates=FEW_CANDIDATES), "draw_no")
+    written = report(released[1] / "search" / "trials.csv").set_index("draw_no").sort_index()
+    pd.testing.assert_frame_equal(trials, written, check_dtype=False, check_index_type=False)
+    np.testing.assert_allclose(trials.mean_f1, trials.filter(like="f1_fold").mean(axis=1))
+
+    with mock.patch.dict(CLASSIFIERS, FEW_LEARNERS, clear=True):
+        board = frame(training.tournament_smote(spark, folder), "model_name")
+    written = report(released[1] / "tournament_smote" / "leaderboard.csv").set_index("model_name").sort_index()
+    np.testing.assert_allclose(board[["n_fit", "f1", "roc_auc"]], written[["n_fit", "f1", "roc_auc"]])
+
+
 def test_the_released_model_scores_submissions_from_the_command_line(spark, released, folder, submissions, tmp_path):
     assert cli.main(["score", folder, str(tmp_path), "--model", str(tmp_path)]) == cli.ABSENT_INPUT
     assert cli.main(["score", folder, str(tmp_path), "--model", str(released[1] / "model")]) == 0
