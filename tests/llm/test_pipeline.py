@@ -9,7 +9,8 @@ import pytest
 
 import corpus_pipeline
 from tallario.llm import corpus, queries, queries_sql
-from tests.llm.support import TO_LOWER, shared_rows
+from tallario.workspace import literal_table
+from tests.llm.support import TO_LOWER, shared_rows, with_clashing_columns
 from tests.llm.test_pii import rule_spans
 from tests.llm.test_simhash import components, fingerprint
 from tests.support import assert_same_rows, run_sql, shared_delivery
@@ -34,6 +35,27 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, monkeypatch, tokeni
     assert b"".join(piece.ids for piece in pieces) == np.array(ids, "<u4").tobytes()
 
 
+# Made up for the test, the address too.
+ODD_ROWS = [
+    (-1, None, None, None, None),
+    (-2, "", "en", "web", 0),
+    *[(-3, "Write to jo@example.org", "en", None, 23)] * 2,
+    (None, "Without an id", None, "web", None),
+    (-4, "long " * 200_000, "en", "web", 10**6),
+]
+
+
+@pytest.mark.parametrize(("rows", "staying"), [(ODD_ROWS, [-1, -3, -4, None]), ([], [])], ids=["odd", "empty"])
+def test_the_stages_cope_with_odd_rows_and_with_none(spark, rows, staying):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    docs = with_clashing_columns(literal_table(spark, rows, schema))
+    columns = docs.columns
+    for name, apply in corpus_pipeline.STAGES:
+        assert docs.columns == columns
+        docs = corpus.stage(apply(spark, docs, shared_delivery("sf0.001")), name)
+    assert sorted((piece.doc_id for piece in docs.where("start = 0").collect()), key=str) == staying
+
+
 @pytest.mark.parametrize(
     ("query", "statement"),
     [
