@@ -19,7 +19,7 @@ from tallario.operators.cleaning import clean_text
 from tallario.operators.joins import join_all, join_parents, union_all
 from tallario.operators.ranking import first_per_key, first_per_level
 from tallario.plans.rosters import household_flags
-from tallario.sources.delivery import Delivery, open_delivery
+from tallario.sources.delivery import Delivery, FullDelivery, open_delivery
 from tallario.study import CHILD, HOUSEHOLD, ROW_ORDER, TARGET, WOMAN, Module, Variable
 
 RECORD_KEYS = {HOUSEHOLD: ("hhid",), WOMAN: ("hhid", "caseid"), CHILD: ("hhid", "caseid", "ninio_idx")}
@@ -165,3 +165,8 @@ def dedupe_by_level(spark: SparkSession, folder: str) -> DataFrame:
 def master_table(spark: SparkSession, folder: str) -> DataFrame:
     """The whole master, from a folder of Parquet tables or of any number of CSV modules."""
     return build_master(open_delivery(spark, folder))
+
+
+def master_all_modules(spark: SparkSession, folder: str) -> DataFrame:
+    """The master of a Parquet delivery, with the thousands of columns of the modules in ``module_files`` as well."""
+    return build_master(FullDelivery(spark, folder))

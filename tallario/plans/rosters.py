@@ -21,7 +21,6 @@ log = logging.getLogger(__name__)
 HOUSEHOLD_HEADER = "HHID"
 IDENTIFYING_HEADERS = (HOUSEHOLD_HEADER, "QHCLUSTER", "HVIDX")
 MOST_WARNINGS = 1_000
-MOST_COLUMNS = 20_000
 
 
 def _of_known_rosters(files: DataFrame) -> DataFrame:
@@ -59,9 +58,9 @@ def publish_typed_rosters(files: DataFrame, output: str) -> DataFrame:
     A column gets the narrowest type that holds its cells in all the roster's files. The household key stays text.
     """
     inferred = materialize(csv_files.infer_types(files, ["roster"], as_text=[HOUSEHOLD_HEADER]))
-    types, columns = defaultdict(dict), _of_known_rosters(inferred).limit(MOST_COLUMNS + 1).collect()
-    if len(columns) > MOST_COLUMNS:
-        raise ValueError(f"the rosters have over {MOST_COLUMNS} different headers; some files may lack theirs")
+    types, columns = defaultdict(dict), _of_known_rosters(inferred).limit(csv_files.MOST_HEADERS + 1).collect()
+    if len(columns) > csv_files.MOST_HEADERS:
+        raise ValueError(f"the rosters have over {csv_files.MOST_HEADERS} different headers; some may lack theirs")
     for column in sorted(columns):
         types[column.roster][column.column_name] = column.inferred_type
 

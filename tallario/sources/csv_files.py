@@ -9,18 +9,21 @@ rows, each with the header and a run of its records, and the number of ``records
 from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallario.errors import MissingColumnsError
 from tallario.functions import cells
-from tallario.functions.sqltext import literal, quoted
+from tallario.functions.sqltext import literal, literals, quoted
 from tallario.operators.cleaning import clean_text
 from tallario.sources import csv_records
 
 RECORDS_PER_RUN = 2_000
 RECORDS_BEFORE = "records_before"
+MOST_HEADERS = 20_000
 
 # Possessive throughout, so that matching needs neither backtracking nor stack, however long a cell is.
 _CELL = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
@@ -98,6 +101,28 @@ def scan_cells(files: DataFrame) -> DataFrame:
     return valued.withColumn("column_no", F.col("column_no") + 1).drop("header", "cells")
 
 
+def headers_by(files: DataFrame, group: str) -> dict[str, list[str]]:
+    """The names, in lower case and sorted, that the files of each ``group`` have between them."""
+    names = with_header(files).select(group, F.explode("header").alias("name")).select(group, F.lower("name"))
+    found = names.distinct().take(MOST_HEADERS + 1)
+    if len(found) > MOST_HEADERS:
+        raise ValueError(f"the files have over {MOST_HEADERS} different headers; some may lack theirs")
+    return {key: [name for _, name in own if name] for key, own in groupby(sorted(found), itemgetter(0))}
+
+
+def scan_aligned(files: DataFrame, names: Sequence[str]) -> DataFrame:
+    """One row per record with its ``cells`` in the order of the lower-case ``names``; null where a file lacks one.
+
+    The names are looked up once per file, which matters when there are hundreds.
+    """
+    # Exploding a single value keeps Spark from parsing the header again for every name.
+    lowered = with_header(files).withColumn("header", F.expr("explode(array(transform(header, name -> lower(name))))"))
+    places = F.expr(f"transform(array({literals(names)}), name -> int(array_position(header, name)) - 1)")
+    aligned = F.expr("transform(_places, place -> get(cells, place))")
+    placed = lowered.withColumn("_places", places).drop("header")
+    return records(placed).withColumn("cells", aligned).drop("_places", "header")
+
+
 def _cell_under(header: str) -> Column:
     return F.expr(f"nullif(get(cells, int(array_position(header, {literal(header)})) - 1), '')")
 

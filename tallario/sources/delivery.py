@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from abc import ABC, abstractmethod
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tallario import study
 from tallario.errors import MissingColumnsError
 from tallario.functions.cells import looked_up
+from tallario.functions.sqltext import quoted
 from tallario.operators.cleaning import clean_text
 from tallario.operators.joins import ROWS_PER_SALT, Salting, crowded_keys, union_all
 from tallario.operators.ranking import first_per_key
@@ -22,7 +23,7 @@ from tallario.sources.csv_tables import read_csv
 from tallario.study import Module
 from tallario.workspace import concurrently, literal_table
 
-ROSTER_FILES, CODEBOOKS = "roster_files", "codebooks"
+ROSTER_FILES, MODULE_FILES, CODEBOOKS = "roster_files", "module_files", "codebooks"
 
 # A module this small is no burden to one task even if all its rows share a key.
 SMALL_MODULE_BYTES = 4 << 20
@@ -31,6 +32,16 @@ SMALL_MODULE_BYTES = 4 << 20
 MODULE_ALIASES = {"programas_sociales_x_hogar": "ps_hogar", "rec93dvdisciplina": "rec93dv"}
 
 
+def _recognize(name: str, columns: Collection[str]) -> Module:
+    """A module's level follows from the keys among its columns."""
+    if "caseid" in columns:
+        index = next((index for index in study.CHILD_INDEXES if index in columns), None)
+        return Module(name, study.CHILD if index else study.WOMAN, name, index)
+    if "hhid" in columns:
+        return Module(name, study.HOUSEHOLD, name)
+    raise MissingColumnsError(f"module {name}", ["hhid or caseid"])
+
+
 class Delivery(ABC):
     """Opens each table of a delivery once, whatever format it came in."""
 
@@ -127,6 +138,30 @@ class ParquetDelivery(Delivery):
         return self.spark.read.parquet(*paths)
 
 
+class FullDelivery(ParquetDelivery):
+    """A Parquet delivery together with the further modules whose CSV files are the rows of ``module_files``.
+
+    A module's files may differ in their headers, and are matched by name. Its rows are in order of ``file_id``.
+    """
+
+    @cached_property
+    def _further(self) -> dict[str, list[str]]:
+        return csv_files.headers_by(self.table(MODULE_FILES), "module_name") if self.has(MODULE_FILES) else {}
+
+    @cached_property
+    def modules(self) -> tuple[Module, ...]:
+        keyed = {name: columns for name, columns in self._further.items() if {"hhid", "caseid"}.intersection(columns)}
+        return (*super().modules, *(_recognize(name, columns) for name, columns in keyed.items() if not self.has(name)))
+
+    def table(self, name: str) -> DataFrame:
+        if self.has(name) or name not in self._further:
+            return super().table(name)
+        own = self.table(MODULE_FILES).where(F.col("module_name") == name).select("file_id", "csv_text")
+        cells = [f"get(cells, {place}) AS {quoted(column)}" for place, column in enumerate(self._further[name])]
+        order = f"struct(file_id, row_no) AS {study.ROW_ORDER}"
+        return csv_files.scan_aligned(own, self._further[name]).selectExpr(order, *cells)
+
+
 class CsvDelivery(Delivery):
     """A tree with any number of CSV modules and rosters, and of JSON codebooks.
 
@@ -138,16 +173,11 @@ class CsvDelivery(Delivery):
     def modules(self) -> tuple[Module, ...]:
         known = {module.name: module for module in study.MODULES}
         names = {*self._found["csv"], *(module.name for module in study.BASE_MODULES)} - set(self._rosters)
-        return tuple(concurrently(self.spark, lambda name: known.get(name) or self._recognize(name), sorted(names)))
-
-    def _recognize(self, name: str) -> Module:
-        columns = self.table(name).columns
-        if "caseid" in columns:
-            index = next((index for index in study.CHILD_INDEXES if index in columns), None)
-            return Module(name, study.CHILD if index else study.WOMAN, name, index)
-        if "hhid" in columns:
-            return Module(name, study.HOUSEHOLD, name)
-        raise MissingColumnsError(f"module {name}", ["hhid or caseid"])
+
+        def describe(name: str) -> Module:
+            return known.get(name) or _recognize(name, self.table(name).columns)
+
+        return tuple(concurrently(self.spark, describe, sorted(names)))
 
     @cached_property
     def _found(self) -> dict[str, dict[str, list[str]]]:

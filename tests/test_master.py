@@ -131,6 +131,21 @@ def test_a_tree_of_csv_files_gives_the_same_master(spark, dirty_delivery, tmp_pa
     assert open_delivery(spark, str(tmp_path)).codebooks().count() == len(list(tmp_path.glob("*/*.json")))
 
 
+def test_modules_in_a_table_of_files_are_matched_by_header_and_ordered_by_file(spark, tmp_path):
+    folder = write_delivery(tmp_path, **family("1"))
+    texts = [
+        (7, "rech1", "HHID,X,Y\n1,late,late"),
+        (3, "rech1", '\ufeff X ,ID1,HHID\r\n"a,b",2024, 1\r\nsecond,2024,1'),
+        (1, "rech1", "X\nkeyless"),
+        (4, "dit", "CASEID,BIDX,X\n1 2,2,sibling\n1 2,1,child"),
+        (5, "empty", ""),
+    ]
+    table = literal_table(spark, texts, "file_id long, module_name string, csv_text string")
+    table.write.parquet(f"{folder}/module_files.parquet")
+    (record,) = master.master_all_modules(spark, folder).collect()
+    assert (record.rech1_x, record.rech1_y, record.dit_x, record.haz_score) == ("a,b", None, "child", -1.5)
+
+
 def test_further_modules_find_their_level_by_their_keys(spark, tmp_path):
     texts = {
         "RECH0_2024.csv": "HHID,HV025\n1,2",
