@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -13,13 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallario.llm.batches import text_slices
-from tallario.llm.corpus import text_or_empty
+from tallario.llm.corpus import stage, text_or_empty
 from tallario.llm.transducer import Transducer, compile_lexicon
 from tallario.llm.vocabulary import ID_TYPE, LONG_WORD_BYTES, Vocabulary
 from tallario.sources import files
 from tallario.workspace import scratch_folder
 
 LEXICON_WORDS = 100_000
+CLASSES_PER_DOUBLING = 16
 COUNTS_AT_ONCE = 1 << 20
 
 
@@ -46,6 +48,16 @@ def word_counts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return counted.groupBy("word").agg(F.sum("count").alias("count"))
 
 
+def commonest_words(counts: DataFrame, most: int) -> list[bytes]:
+    """Up to ``most`` of the commonest words. A histogram finds the cut, so that no other word leaves its task."""
+    frequency = F.floor(CLASSES_PER_DOUBLING * F.log2("count")).alias("frequency")
+    repeated = stage(counts.where("count > 1").select("word", frequency), "word-frequencies")
+    classes = sorted(repeated.groupBy("frequency").count().collect(), reverse=True)
+    totals = accumulate(words for _, words in classes)
+    too_rare = next((frequency for (frequency, _), total in zip(classes, totals) if total > most), 0)
+    return repeated.where(F.col("frequency") > too_rare).toArrow()["word"].to_pylist()
+
+
 @dataclass(frozen=True)
 class Codec:
     """Encodes and decodes as the tokenizers library does, adding no special tokens and skipping none.
@@ -60,10 +72,8 @@ class Codec:
 
     @classmethod
     def for_corpus(cls, docs: DataFrame, vocabulary: Vocabulary, lexicon_words: int = LEXICON_WORDS) -> Codec:
-        """Compile the ``lexicon_words`` commonest words of ``docs``. Spark hands the file to every executor."""
-        spark = docs.sparkSession
-        commonest = word_counts(docs, vocabulary).orderBy(F.desc("count"), "word").limit(lexicon_words)
-        words = [bytes(row.word) for row in commonest.collect()]
+        """Compile up to ``lexicon_words`` common words of ``docs``. Spark hands the file to every executor."""
+        spark, words = docs.sparkSession, commonest_words(word_counts(docs, vocabulary), lexicon_words)
         packed = vocabulary.merge(pa.array(words, pa.binary())).to_pylist()
         lexicon = compile_lexicon(zip(words, (np.frombuffer(ids, ID_TYPE).tolist() for ids in packed), strict=True))
         path = scratch_folder(spark, "lexicon") + ".fst"
