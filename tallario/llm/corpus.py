@@ -93,12 +93,13 @@ def salts_for(size: Column, rows_per_salt: int = ROWS_PER_SALT) -> Column:
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join each row to its group. ``groups`` is staged and narrow, with one row and a ``size`` per ``key``.
 
-    Few groups are broadcast. Otherwise the largest are salted by the ``spread_by`` columns; a group beyond those
-    holds under a ten-thousandth of the rows.
+    Few groups are broadcast. Otherwise those with over a ten-thousandth of the rows, of which there cannot be ten
+    thousand, are salted by the ``spread_by`` columns.
     """
     if groups.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(groups), key, "left")
-    largest = groups.where(F.col("size") > ROWS_PER_SALT).orderBy(F.desc("size"), key).limit(MOST_SALTED_KEYS)
+    crowded_from = max(ROWS_PER_SALT, groups.agg(F.sum("size")).first()[0] / MOST_SALTED_KEYS)
+    largest = groups.where(F.col("size") > crowded_from)
     crowded = F.broadcast(largest.select(key, salts_for(F.col("size")).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
     spread = rows.join(crowded, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))

@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallario.functions.arithmetic import random_fraction
 from tallario.llm.batches import (
     leading_bytes,
     rough_hashes,
@@ -86,12 +87,12 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from the ``doc_id`` in ``confirmed`` and from every row of ``docs``, of which a share ``prior`` is toxic.
 
-    Of more than ``max_positives`` confirmed ids, that many are drawn, since every shard needs them all. If none of them
-    is in ``docs``, the model calls nothing toxic. Repeated rows are trained on once, rows without an id are
+    Of more than ``max_positives`` confirmed ids, about that many are drawn, since every shard needs them all. If none
+    of them is in ``docs``, the model calls nothing toxic. Repeated rows are trained on once, rows without an id are
     unlabelled, and other columns are ignored.
     """
-    spark = docs.sparkSession
-    drawn = confirmed.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id")).limit(max_positives)
+    ids = confirmed.select("doc_id").dropna().distinct()
+    drawn = ids.where(random_fraction(0, "positives", "doc_id") * ids.count() < max_positives)
     marked = docs.select("doc_id", text_or_empty().alias("text")).join(
         F.broadcast(drawn.withColumn("confirmed", F.lit(True))), "doc_id", "left"
     )
