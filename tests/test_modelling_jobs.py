@@ -3,6 +3,7 @@
 import csv
 import json
 import math
+from concurrent.futures import ThreadPoolExecutor
 from unittest import mock
 
 import numpy as np
@@ -15,6 +16,7 @@ from tallario.models.base import sigmoid
 from tallario.models.boosting import Boosting
 from tallario.models.linear import Logistic
 from tallario.models.selection import CLASSIFIERS
+from tallario.models.training_set import TrainingSet
 from tallario.plans import classifiers, extended, features, training
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
 from tallario.plans.maps_sql import LOCATED_RECORDS
@@ -32,19 +34,23 @@ def folder():
 
 
 @pytest.fixture(scope="module", autouse=True)
-def long_run_fitted_once():
-    """A thousand trees take minutes, so the queries that fit them on the same train rows share one fit."""
-    fit, fitted = Boosting.fit, {}
+def long_run(request, spark, folder):
+    """A thousand trees take minutes. If a selected test needs them, they are fitted once, beside the other tests."""
+    if not any("shared_long_run" in item.fixturenames for item in request.session.items):
+        return None
+    rows = TrainingSet.of(features.Holdout.of(features.load_examples(spark, folder)).train)
+    return rows.sizes, ThreadPoolExecutor(1).submit(CLASSIFIERS["clf_boosting_long"].fit, rows)
+
+
+@pytest.fixture
+def shared_long_run(long_run, monkeypatch):
+    fit, (sizes, fitted) = Boosting.fit, long_run
 
     def fit_once(settings, rows):
-        if settings.trees < 1_000:
-            return fit(settings, rows)
-        if (key := (settings, rows.sizes)) not in fitted:
-            fitted[key] = fit(settings, rows)
-        return fitted[key]
+        is_long_run = (settings, rows.sizes) == (CLASSIFIERS["clf_boosting_long"], sizes)
+        return fitted.result() if is_long_run else fit(settings, rows)
 
-    with mock.patch.object(Boosting, "fit", fit_once):
-        yield
+    monkeypatch.setattr(Boosting, "fit", fit_once)
 
 
 @pytest.fixture(scope="module")
@@ -228,35 +234,6 @@ def test_a_saved_model_scores_as_before_with_the_best_test_threshold(spark, fold
     assert sidecar["f1_score_test"] == max(f1.values())
 
 
-def test_the_long_runs_loss_falls_to_that_of_its_probabilities(spark, folder, boosted, tmp_path):
-    losses = frame(classifiers.boosting_loss_curve(spark, folder, str(tmp_path)), "round_no").train_loss.to_numpy()
-    assert len(losses) == 1000 and losses.max() <= math.log(2) and (losses[50:] <= losses[:-50]).all()
-    (log_file,) = (tmp_path / "train_loss.tsv").glob("part-*")
-    assert [float(row["train_loss"]) for row in csv.DictReader(log_file.open(), delimiter="\t")] == losses.tolist()
-
-    train = frame(classifiers.clf_boosting_long(spark, folder), KEY).query("split == 'train'")
-    likelihood = train.probability.where(train.label == 1, 1 - train.probability)
-    assert losses[-1] == pytest.approx(-np.log(likelihood).groupby(train.label).mean().mean())
-    stunted = train.query("label == 1")
-    assert stunted.prediction.sum() > boosted.loc[stunted.index].prediction.sum()
-
-
-def test_the_tournament_ranks_twelve_useful_models_and_keeps_their_reports(spark, folder, children, boosted, tmp_path):
-    board = frame(training.tournament(spark, folder, str(tmp_path)), "rank")
-    test = children[boosted.split == "test"]
-    assert set(board.model_name) == set(CLASSIFIERS) and board.f1.is_monotonic_decreasing
-    assert set(board.n_fit) == {len(children) - len(test)} and set(board.tp + board.fn) == {test[study.TARGET].sum()}
-
-    by_height_alone = roc_area(test[study.TARGET], -test.talla_madre_cm)
-    coarse = board.model_name.isin(["clf_tree", "clf_knn", "clf_gaussian_nb"])
-    assert board.roc_auc[coarse].min() > 0.52 and board.roc_auc[~coarse].min() > by_height_alone - 0.02
-
-    assert len(report(tmp_path / "predictions.csv")) == 12 * len(test)
-    assert set(report(tmp_path / "confusion_matrix.csv").model_name) == set(board.model_name[:4])
-    assert report(tmp_path / "pr_curve.csv").model_name.nunique() == 12
-    assert (report(tmp_path / "leaderboard.csv").seconds > 0).all()
-
-
 @pytest.fixture(scope="module")
 def released(spark, folder, tmp_path_factory):
     """The whole job with a short list of learners and of candidates, and the folder that it wrote."""
@@ -325,3 +302,34 @@ def test_batch_scores_follow_the_saved_threshold_and_rank_like_the_logistic_mode
     assert (scored.riesgo == np.select([probability >= 0.6117, probability >= 0.4], ["alto", "moderado"], "bajo")).all()
     assert (scored.prediccion_label == (scored.riesgo == "alto")).all()
     assert np.corrcoef(probability.rank(), pd.Series(logistic(submissions)).rank())[0, 1] >= 0.6
+
+
+@pytest.mark.usefixtures("shared_long_run")
+def test_the_long_runs_loss_falls_to_that_of_its_probabilities(spark, folder, boosted, tmp_path):
+    losses = frame(classifiers.boosting_loss_curve(spark, folder, str(tmp_path)), "round_no").train_loss.to_numpy()
+    assert len(losses) == 1000 and losses.max() <= math.log(2) and (losses[50:] <= losses[:-50]).all()
+    (log_file,) = (tmp_path / "train_loss.tsv").glob("part-*")
+    assert [float(row["train_loss"]) for row in csv.DictReader(log_file.open(), delimiter="\t")] == losses.tolist()
+
+    train = frame(classifiers.clf_boosting_long(spark, folder), KEY).query("split == 'train'")
+    likelihood = train.probability.where(train.label == 1, 1 - train.probability)
+    assert losses[-1] == pytest.approx(-np.log(likelihood).groupby(train.label).mean().mean())
+    stunted = train.query("label == 1")
+    assert stunted.prediction.sum() > boosted.loc[stunted.index].prediction.sum()
+
+
+@pytest.mark.usefixtures("shared_long_run")
+def test_the_tournament_ranks_twelve_useful_models_and_keeps_their_reports(spark, folder, children, boosted, tmp_path):
+    board = frame(training.tournament(spark, folder, str(tmp_path)), "rank")
+    test = children[boosted.split == "test"]
+    assert set(board.model_name) == set(CLASSIFIERS) and board.f1.is_monotonic_decreasing
+    assert set(board.n_fit) == {len(children) - len(test)} and set(board.tp + board.fn) == {test[study.TARGET].sum()}
+
+    by_height_alone = roc_area(test[study.TARGET], -test.talla_madre_cm)
+    coarse = board.model_name.isin(["clf_tree", "clf_knn", "clf_gaussian_nb"])
+    assert board.roc_auc[coarse].min() > 0.52 and board.roc_auc[~coarse].min() > by_height_alone - 0.02
+
+    assert len(report(tmp_path / "predictions.csv")) == 12 * len(test)
+    assert set(report(tmp_path / "confusion_matrix.csv").model_name) == set(board.model_name[:4])
+    assert report(tmp_path / "pr_curve.csv").model_name.nunique() == 12
+    assert (report(tmp_path / "leaderboard.csv").seconds > 0).all()
