@@ -27,7 +27,7 @@ from tallario.llm.corpus import (
     stage,
 )
 from tallario.llm.counters import count_slots
-from tallario.operators.joins import union_all
+from tallario.operators.joins import BROADCAST_ROWS, union_all
 from tallario.operators.ranking import first_per_key
 
 SIMILARITY = 0.8
@@ -38,6 +38,7 @@ CANDIDATE_GROWTH = 16
 
 LINE = ["doc_id", "line"]
 OTHER_LINE = ["other_doc_id", "other_line"]
+POSTING = [*LINE, "size", "position", "bitmap_0", "bitmap_1"]
 LINE_TYPE = "struct<doc_id: long, line: int>"
 
 
@@ -52,7 +53,7 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, block
     if not 0.001 <= similarity <= 1:
         raise ValueError("similarity must lie between 0.001 and 1")
     texts, exact = identified_texts(docs), Fraction(similarity).limit_denominator(1_000_000)
-    frequencies = line_index.frequency_classes(count_slots(texts, line_index.count_words, line_index.COUNTERS))
+    frequencies = line_index.frequency_classes(count_slots(texts, line_index.count_words, 1 << line_index.COUNTER_BITS))
     sketches = texts.mapInArrow(
         partial(line_index.sketch_lines, frequencies=frequencies, similarity=exact), line_index.SKETCH_SCHEMA
     )
@@ -64,29 +65,37 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, block
 
 def _later_matches(texts: DataFrame, sets: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
     """The lines among ``sets`` that are similar to an earlier one."""
-    postings = _postings(sets, block_rows)
-    rows, wanted, matches = postings.withColumn("asks", F.lit(True)), FIRST_CANDIDATES, []
-    cut_short = [postings.where("blocks > 1").select(*LINE, "word")]
+    crowded = _crowded_words(sets, block_rows)
+    postings = _postings(sets, crowded)
+    rows = _in_blocks(postings, ["word", "block"]).withColumn("asks", F.lit(True))
+    wanted, matches, cut_short = FIRST_CANDIDATES, [], [postings.where("blocks > 1").select(*LINE, "position")]
     while True:
-        in_order = rows.drop("blocks").repartition("word", "block").sortWithinPartitions("word", "block", "size", *LINE)
         search = partial(line_index.find_candidates, similarity=similarity, wanted=wanted)
-        candidates = stage(in_order.mapInArrow(search, line_index.CANDIDATE_SCHEMA), "line-candidates")
+        candidates = stage(rows.mapInArrow(search, line_index.CANDIDATE_SCHEMA), "line-candidates")
         matches.append(stage(_verify(texts, candidates, similarity), "line-matches"))
 
-        unfinished = union_all([*cut_short, candidates.where("unfinished").select(*LINE, "word")])
+        unfinished = union_all([*cut_short, candidates.where("unfinished").select(*LINE, "position")])
         pending = stage(unfinished.join(broadcast_if_few(matches[-1]), LINE, "left_anti"), "pending-lines")
         if pending.isEmpty():
             return broadcast_if_few(union_all(matches))
-        rows, wanted, cut_short = _across_blocks(postings, pending, similarity), wanted * CANDIDATE_GROWTH, []
+        pending = broadcast_if_few(pending)
+        asking = _postings(sets.join(pending, LINE, "left_semi"), crowded).join(pending, pending.columns, "left_semi")
+        rows = _across_blocks(postings, stage(asking, "asking-postings"), similarity)
+        wanted, cut_short = wanted * CANDIDATE_GROWTH, []
 
 
-def _across_blocks(postings: DataFrame, pending: DataFrame, similarity: Fraction) -> DataFrame:
-    """Bring each block's ``pending`` postings together with every block of their list that can hold a partner.
+def _in_blocks(postings: DataFrame, block: list[str], *further: str) -> DataFrame:
+    """Postings with those of one ``block`` in a row. A single long as the key lets Spark use its radix sort."""
+    keyed = postings.select(F.xxhash64(*block).alias("key"), *POSTING, *further)
+    return keyed.repartition("key").sortWithinPartitions("key")
+
+
+def _across_blocks(postings: DataFrame, asking: DataFrame, similarity: Fraction) -> DataFrame:
+    """Bring each block's ``asking`` postings together with every block of their list that can hold a partner.
 
     The length and positional filters are applied to whole classes of postings first. Lines that merely fill in one
     template share a long list, but too late in their prefixes to match, and so are never sent around.
     """
-    asking = stage(postings.join(broadcast_if_few(pending), [*LINE, "word"], "left_semi"), "asking-postings")
     lists = asking.select("word", "blocks").distinct()
     lists = stage(lists.select("word", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")), "lists")
     listed = stage(postings.join(broadcast_if_few(lists), ["word", "block"], "left_semi"), "listed-postings")
@@ -102,7 +111,7 @@ def _across_blocks(postings: DataFrame, pending: DataFrame, similarity: Fraction
     visited = listed.join(routed.select("word", "block", "other_block").distinct(), ["word", "other_block"])
 
     rows = routed.withColumn("asks", F.lit(True)).unionByName(visited.withColumn("asks", F.lit(False)))
-    return rows.withColumn("block", F.expr("bigint(block) * blocks + other_block")).drop("other_block")
+    return _in_blocks(rows, ["word", "block", "other_block"], "asks")
 
 
 def _enough(shared: Column, size: Column, other_size: Column, similarity: Fraction) -> Column:
@@ -111,16 +120,17 @@ def _enough(shared: Column, size: Column, other_size: Column, similarity: Fracti
     return shared.cast("long") * whole >= (size.cast("long") + other_size) * similarity.numerator
 
 
-def _postings(sets: DataFrame, block_rows: int) -> DataFrame:
-    """Each line under each ``word`` of its prefix, in one ``block`` of that word's list.
-
-    The lists' lengths are estimated from a sample, which only steers into how many ``blocks`` they are cut.
-    """
-    postings = sets.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
+def _crowded_words(sets: DataFrame, block_rows: int) -> DataFrame:
+    """The words whose lists are cut into ``blocks``. Their ``size`` comes from a sample, and only steers that."""
     every = max(1, block_rows // SAMPLED_PER_BLOCK)
-    sample = postings.where(F.pmod(F.hash(*LINE), F.lit(every)) == 0)
+    sample = sets.where(F.pmod(F.hash(*LINE), F.lit(every)) == 0).select(F.explode("prefix").alias("word"))
     lengths = sample.groupBy("word").agg((F.count("*") * every).alias("size")).where(F.col("size") > block_rows)
-    crowded = stage(lengths.withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int")), "crowded-words")
+    return stage(lengths.withColumn("blocks", F.ceil(F.col("size") / block_rows).cast("int")), "crowded-words")
+
+
+def _postings(sets: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Each line under each ``word`` of its prefix, in one ``block`` of that word's list."""
+    postings = sets.select("*", F.posexplode("prefix").alias("position", "word")).drop("prefix")
     postings = attach_groups(postings.withColumnRenamed("size", "words"), crowded, "word", LINE)
     postings = postings.drop("size").withColumnRenamed("words", "size").fillna(1, "blocks")
     return postings.withColumn("block", F.pmod(F.xxhash64(*LINE), "blocks").cast("int"))
@@ -128,9 +138,13 @@ def _postings(sets: DataFrame, block_rows: int) -> DataFrame:
 
 def _verify(texts: DataFrame, candidates: DataFrame, similarity: Fraction) -> DataFrame:
     """The lines that really reach the similarity with one of their candidates."""
-    involved = candidates.select(F.inline(F.array(F.struct(*LINE), F.struct(*OTHER_LINE).cast(LINE_TYPE)))).distinct()
-    lines = texts.select("doc_id", F.posexplode(_lines()).alias("line", "text"))
-    lines = lines.join(broadcast_if_few(stage(involved, "candidate-lines")), LINE, "left_semi")
+    ends = candidates.select(F.inline(F.array(F.struct(*LINE), F.struct(*OTHER_LINE).cast(LINE_TYPE)))).distinct()
+    involved = stage(ends.groupBy("doc_id").agg(F.collect_list("line").alias("wanted")), "candidate-lines")
+    if (involved.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= BROADCAST_ROWS:
+        involved = F.broadcast(involved)
+    sources = texts.join(involved, "doc_id").select("doc_id", "wanted", _lines().alias("lines"))
+    picked = F.transform("wanted", lambda n: F.struct(n.alias("line"), F.get("lines", n).alias("text")))
+    lines = sources.select("doc_id", F.inline(picked))
     words = stage(lines.select(*LINE, F.array_distinct(lower_words(F.col("text"))).alias("words")), "candidate-words")
 
     pairs = candidates.select(*LINE, *OTHER_LINE).distinct()

@@ -21,27 +21,33 @@ from tallario.llm.batches import (
     offsets_of,
     portions,
     ranges,
+    rough_hashes,
     run_starts,
+    slots_of,
     sorted_distinct,
     split_words,
     text_slices,
+    unpack_bytes,
     whole_groups,
 )
 
-COUNTERS = 1 << 22
+COUNTER_BITS = 22
 PAIRS_AT_ONCE = 1 << 19
 FIRST_STRIDE = 16
 
 SKETCH_SCHEMA = (
     "doc_id long, line int, digest_0 long, digest_1 long, size int, bitmap_0 long, bitmap_1 long, prefix array<int>"
 )
-CANDIDATE_SCHEMA = "doc_id long, line int, word int, other_doc_id long, other_line int, unfinished boolean"
+CANDIDATE_SCHEMA = "doc_id long, line int, position int, other_doc_id long, other_line int, unfinished boolean"
 
 
 def count_words(batch: pa.RecordBatch, counts: np.ndarray) -> None:
     """Add the batch's words to hashed counters. Words that share one look commoner, which costs time but no match."""
-    distinct, _, words = split_words(pc.ascii_lower(batch["text"]))
-    np.add.at(counts, _digests(distinct)[:, 0] % COUNTERS, np.bincount(words, minlength=len(distinct)))
+    data, offsets = unpack_bytes(pc.ascii_lower(batch["text"]))
+    data = np.insert(data, offsets, ord(" "))
+    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+    np.add.at(counts, slots_of(rough_hashes(data, starts, ends - starts), COUNTER_BITS), 1)
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
@@ -58,8 +64,9 @@ def sketch_lines(
         distinct, owners, words = split_words(lines.flatten())
         if not len(words):
             continue
-        digests = _digests(distinct)
-        by_rarity = np.lexsort([digests[:, 0], frequencies[digests[:, 0] % COUNTERS]])
+        digests, (data, offsets) = _digests(distinct), unpack_bytes(distinct)
+        counters = slots_of(rough_hashes(data, offsets[:-1], np.diff(offsets)), COUNTER_BITS)
+        by_rarity = np.lexsort([digests[:, 0], frequencies[counters]])
         members = sorted_distinct(owners << 32 | np.argsort(by_rarity)[words])
         digests, ranks = digests[by_rarity], members & 0xFFFFFFFF
 
@@ -87,11 +94,13 @@ def sketch_lines(
 def find_candidates(batches: Iterator[pa.RecordBatch], similarity: Fraction, wanted: int) -> Iterator[pa.RecordBatch]:
     """For each posting that ``asks``, the first ``wanted`` earlier lines in its block that pass the filters.
 
-    Postings come sorted by ``word``, ``block`` and ``size``. One that may have more candidates is ``unfinished``.
+    Postings come sorted by the ``key`` of their block. One that may have more candidates is ``unfinished``.
     """
-    for rows in whole_groups(batches, ["word", "block"]):
+    for rows in whole_groups(batches, ["key"]):
+        blocks = np.cumsum(run_starts(rows["key"])) << 32
+        by_size = np.argsort(blocks | rows["size"], kind="stable")
+        rows = {name: column[by_size] for name, column in rows.items()}
         sizes = rows["size"].astype(np.int64)
-        blocks = np.cumsum(run_starts(rows["word"], rows["block"])) << 32
         # The positional filter on a posting's own side bounds its partners' size from above.
         largest = (sizes - rows["position"]) * (similarity.numerator + similarity.denominator) // similarity.numerator
         largest = np.minimum(largest - sizes, 0xFFFFFFFF)
@@ -108,7 +117,7 @@ def find_candidates(batches: Iterator[pa.RecordBatch], similarity: Fraction, wan
                 nth = found[own] + np.arange(len(own)) - np.searchsorted(own, own) + 1
                 np.add.at(found, own, 1)
                 own, other, nth = own[nth <= wanted], other[nth <= wanted], nth[nth <= wanted]
-                columns = {name: rows[name][own] for name in ("doc_id", "line", "word")}
+                columns = {name: rows[name][own] for name in ("doc_id", "line", "position")}
                 columns |= {f"other_{name}": rows[name][other] for name in ("doc_id", "line")}
                 yield pa.record_batch({**columns, "unfinished": nth == wanted})
             nexts[asking] += steps

@@ -58,8 +58,8 @@ def test_odd_rows(spark):
 
 def test_variants_of_one_line_give_few_candidates():
     count = 500
-    columns = {name: np.zeros(count, np.int32) for name in ("word", "block", "position", "line")}
-    columns |= {name: np.zeros(count, np.int64) for name in ("bitmap_0", "bitmap_1")}
+    columns = {name: np.zeros(count, np.int32) for name in ("position", "line")}
+    columns |= {name: np.zeros(count, np.int64) for name in ("key", "bitmap_0", "bitmap_1")}
     postings = pa.table({**columns, "doc_id": np.arange(count), "size": np.full(count, 30), "asks": [True] * count})
     candidates = line_index.find_candidates(postings.to_batches(64), Fraction(4, 5), wanted=2)
     assert sum(map(len, candidates)) == 2 * count - 3
