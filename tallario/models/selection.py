@@ -41,9 +41,10 @@ CLASSIFIERS: dict[str, Learner] = {
     "clf_tree": Forest(trees=1, max_rows=50_000_000),
     "clf_forest": Forest(),
     "clf_boosting": Boosting(),
-    "clf_boosting_pos_weight": Boosting(max_depth=6, learning_rate=0.3, weighting="ratio"),
+    # MLlib has no penalty on light leaves, so the deep trees are kept from single rows by a least leaf size.
+    "clf_boosting_pos_weight": Boosting(max_depth=6, learning_rate=0.3, min_leaf_rows=20, weighting="ratio"),
     "clf_boosting_balanced": Boosting(max_depth=5, min_leaf_rows=20, weighting="balanced"),
-    "clf_boosting_long": Boosting(trees=1_000, max_depth=6, learning_rate=0.03, weighting="balanced"),
+    "clf_boosting_long": Boosting(trees=1_000, max_depth=6, learning_rate=0.03, min_leaf_rows=20, weighting="balanced"),
     "clf_mlp": Network(),
 }
 
