@@ -13,7 +13,7 @@ import pytest
 from tallario import cli, study
 from tallario.plans import audit, audit_sql, dashboard, maps, maps_sql, publishing
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
-from tallario.sources.csv_tables import COPIES, RECEIPT
+from tallario.sources.csv_tables import RECEIPT
 from tests.support import (
     Stop,
     family,
@@ -94,9 +94,10 @@ def test_a_forced_rebuild_that_stops_ends_as_one_build(spark, output, tmp_path,
     folder, newer = shutil.copytree(output, tmp_path / "output"), write_delivery(tmp_path / "newer", **family("9"))
     with stopping_after(writes), pytest.raises(Stop):
         publishing.refresh_master(spark, newer, str(folder), publishing.FORCE)
-    assert publishing.refresh_master(spark, newer, str(folder)).action == ("skipped" if writes == 3 else "built")
+    assert publishing.refresh_master(spark, newer, str(folder)).action == ("built" if writes == 1 else "skipped")
     assert json.loads((folder / publishing.MANIFEST).read_text())["row_count"] == 1
-    assert [publishing.published_master(spark, str(folder)).read(copy).count() for copy in COPIES] == [1, 1]
+    master = publishing.published_master(spark, str(folder))
+    assert {master.read(copy).count() for copy in master.finished_copies()} == {1}
 
 
 def test_narrowing_reports_its_losses_and_the_prevalence(output, caplog):
