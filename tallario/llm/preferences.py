@@ -72,7 +72,8 @@ def format_preferences(
     # A turn on which both sides agree travels on only once.
     differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
     step = F.struct("turn", differs.alias("differs"), "chosen", F.when(differs, F.col("rejected")).alias("rejected"))
-    by_part = aligned.groupBy("pair_id", F.expr(f"turn div {turns_per_part}").alias("part"))
+    # With a part that cannot be null, both branches get the same filters, and so share the first shuffle.
+    by_part = aligned.groupBy("pair_id", F.expr(f"coalesce(turn div {turns_per_part}, 0)").alias("part"))
     parts = by_part.agg(F.sort_array(F.collect_list(step)).alias("steps"))
     forks = by_part.agg(F.min(F.when(differs, F.col("turn"))).alias("fork"))
     forks = forks.withColumn("fork", F.min("fork").over(Window.partitionBy("pair_id")))
