@@ -41,7 +41,8 @@ class Boosting:
     """The settings of one boosted model. A fit takes a Spark job per level of every tree, so run fits side by side.
 
     ``weighting`` is 'balanced' to even out the classes as they are, or 'ratio' to weight positives by the class
-    ratio from before any oversampling. ``subsample`` is the share of rows that each tree learns from.
+    ratio from before any oversampling. ``subsample`` is the share of rows that each tree learns from, and splits are
+    chosen between ``bins`` quantiles of each slot.
     """
 
     trees: int = 100
@@ -49,6 +50,7 @@ class Boosting:
     learning_rate: float = 0.1
     subsample: float = 1.0
     min_leaf_rows: int = 1
+    bins: int = 64
     weighting: Literal["balanced", "ratio"] | None = None
     seed: int = SEED
 
@@ -64,6 +66,7 @@ class Boosting:
             stepSize=self.learning_rate,
             subsamplingRate=self.subsample,
             minInstancesPerNode=self.min_leaf_rows,
+            maxBins=self.bins,
             weightCol="weight",
             seed=self.seed,
         )

@@ -6,7 +6,7 @@ import logging
 import random
 import time
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import batched, product
 from statistics import fmean
 
@@ -32,6 +32,9 @@ from tallario.workspace import concurrently, literal_table, materialize
 
 log = logging.getLogger(__name__)
 
+# MLlib has no penalty on light leaves, so deep trees are kept from single rows by a least leaf size and coarser bins.
+DEEP_BOOSTING = Boosting(max_depth=6, min_leaf_rows=20, bins=32)
+
 CLASSIFIERS: dict[str, Learner] = {
     "clf_logistic": Logistic(),
     "clf_discriminant": Discriminant(),
@@ -41,10 +44,9 @@ CLASSIFIERS: dict[str, Learner] = {
     "clf_tree": Forest(trees=1, max_rows=50_000_000),
     "clf_forest": Forest(),
     "clf_boosting": Boosting(),
-    # MLlib has no penalty on light leaves, so the deep trees are kept from single rows by a least leaf size.
-    "clf_boosting_pos_weight": Boosting(max_depth=6, learning_rate=0.3, min_leaf_rows=20, weighting="ratio"),
-    "clf_boosting_balanced": Boosting(max_depth=5, min_leaf_rows=20, weighting="balanced"),
-    "clf_boosting_long": Boosting(trees=1_000, max_depth=6, learning_rate=0.03, min_leaf_rows=20, weighting="balanced"),
+    "clf_boosting_pos_weight": replace(DEEP_BOOSTING, learning_rate=0.3, weighting="ratio"),
+    "clf_boosting_balanced": replace(DEEP_BOOSTING, max_depth=5, weighting="balanced"),
+    "clf_boosting_long": replace(DEEP_BOOSTING, trees=1_000, learning_rate=0.03, weighting="balanced"),
     "clf_mlp": Network(),
 }
 
