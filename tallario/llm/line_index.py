@@ -32,7 +32,8 @@ from tallario.llm.batches import (
 )
 
 COUNTER_BITS = 22
-PAIRS_AT_ONCE = 1 << 19
+BYTES_AT_ONCE = 1 << 20
+PAIRS_AT_ONCE = 1 << 17
 FIRST_STRIDE = 16
 
 SKETCH_SCHEMA = (
@@ -43,11 +44,12 @@ CANDIDATE_SCHEMA = "doc_id long, line int, position int, other_doc_id long, othe
 
 def count_words(batch: pa.RecordBatch, counts: np.ndarray) -> None:
     """Add the batch's words to hashed counters. Words that share one look commoner, which costs time but no match."""
-    data, offsets = unpack_bytes(pc.ascii_lower(batch["text"]))
-    data = np.insert(data, offsets, ord(" "))
-    is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
-    starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
-    np.add.at(counts, slots_of(rough_hashes(data, starts, ends - starts), COUNTER_BITS), 1)
+    for part in text_slices([batch], "text", BYTES_AT_ONCE // 4):
+        data, offsets = unpack_bytes(pc.ascii_lower(part["text"]))
+        data = np.insert(data, offsets, ord(" "))
+        is_space = (data == ord(" ")) | (data - ord("\t") <= ord("\r") - ord("\t"))
+        starts, ends = (np.flatnonzero(is_space[1:] != is_space[:-1]) + 1).reshape(-1, 2).T
+        np.add.at(counts, slots_of(rough_hashes(data, starts, ends - starts), COUNTER_BITS), 1)
 
 
 def frequency_classes(counts: np.ndarray) -> np.ndarray:
@@ -59,7 +61,7 @@ def sketch_lines(
     batches: Iterator[pa.RecordBatch], frequencies: np.ndarray, similarity: Fraction
 ) -> Iterator[pa.RecordBatch]:
     """For each line with words: a 128-bit digest of their set, its size, its bitmap, and its prefix of rarest words."""
-    for batch in text_slices(batches, "text"):
+    for batch in text_slices(batches, "text", BYTES_AT_ONCE):
         lines = pc.split_pattern(pc.ascii_lower(batch["text"]), "\n")
         distinct, owners, words = split_words(lines.flatten())
         if not len(words):
