@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallario.llm.arrays import let, running_sums
+from tallario.llm.corpus import broadcast_if_few, stage
 
 SIDES = ("chosen", "rejected")
 TURNS_PER_PART = 1_024
 UNKNOWN_ROLE = "unknown"
 
+PART = ["pair_id", "part"]
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -65,15 +68,17 @@ def format_preferences(
     message = F.struct(F.coalesce("text", F.lit("")).alias("text"), role.alias("role"))
     placed = turns.select("pair_id", "side", F.col("turn").cast("long"), message.alias("message"))
     placed = placed.where(F.col("side").isin(*SIDES)).dropna(subset=["pair_id", "turn"])
-    aligned = placed.groupBy("pair_id", "turn").agg(
+    # With a part that cannot be null, both branches below get the same filters, and so share the one shuffle of texts.
+    placed = placed.withColumn("part", F.expr(f"coalesce(turn div {turns_per_part}, 0)"))
+    dealt = _reduce_crowded(placed, len(SIDES) * turns_per_part).repartition(*PART)
+    aligned = dealt.groupBy(*PART, "turn").agg(
         *(F.max(F.when(F.col("side") == side, F.col("message"))).alias(side) for side in SIDES)
     )
 
-    # A turn on which both sides agree travels on only once.
+    # A turn on which both sides agree is held only once.
     differs = ~F.col("chosen").eqNullSafe(F.col("rejected"))
     step = F.struct("turn", differs.alias("differs"), "chosen", F.when(differs, F.col("rejected")).alias("rejected"))
-    # With a part that cannot be null, both branches get the same filters, and so share the first shuffle.
-    by_part = aligned.groupBy("pair_id", F.expr(f"coalesce(turn div {turns_per_part}, 0)").alias("part"))
+    by_part = aligned.groupBy(*PART)
     parts = by_part.agg(F.sort_array(F.collect_list(step)).alias("steps"))
     forks = by_part.agg(F.min(F.when(differs, F.col("turn"))).alias("fork"))
     forks = forks.withColumn("fork", F.min("fork").over(Window.partitionBy("pair_id")))
@@ -82,7 +87,7 @@ def format_preferences(
     parted = F.filter("steps", lambda step: step["turn"] >= F.col("fork"))
     rejected = F.transform(parted, lambda step: F.when(step["differs"], step["rejected"]).otherwise(step["chosen"]))
     sections = {"prompt": shared["chosen"], "chosen": parted["chosen"], "rejected": rejected}
-    split = parts.join(forks, ["pair_id", "part"])
+    split = parts.join(forks, PART)
     return split.withColumns({f"in_{name}": F.array_compact(own) for name, own in sections.items()}).select(
         "pair_id",
         "part",
@@ -90,3 +95,16 @@ def format_preferences(
         *(template.render(F.col(f"in_{name}")).alias(name) for name in sections),
         *(template.mask(F.col(f"in_{side}")).alias(f"{side}_mask") for side in SIDES),
     )
+
+
+def _reduce_crowded(placed: DataFrame, most_rows: int) -> DataFrame:
+    """Where repeated turns swell a part beyond ``most_rows``, keep the one that counts before they meet in one task.
+
+    The parts are counted without their texts, so that those of all other parts are shuffled only once.
+    """
+    crowded = stage(placed.groupBy(*PART).count().where(F.col("count") > most_rows).drop("count"), "crowded-parts")
+    if crowded.isEmpty():
+        return placed
+    crowded = broadcast_if_few(crowded)
+    repeats = placed.join(crowded, PART, "left_semi").groupBy(*PART, "turn", "side")
+    return placed.join(crowded, PART, "left_anti").unionByName(repeats.agg(F.max("message").alias("message")))

@@ -7,7 +7,7 @@ import re
 from tallario.llm.preferences import SIDES, ChatTemplate, format_preferences
 from tallario.workspace import literal_table
 from tests.llm.support import with_clashing_columns
-from tests.support import physical_plan
+from tests.support import physical_plan, rows_of
 
 TEMPLATE = ChatTemplate(opening="[", after_role=":", closing="]", trained_role="a")
 
@@ -61,5 +61,15 @@ def test_a_very_long_conversation_comes_whole_in_parts(spark):
     assert answers == [f"{turn[2:]}]" for turn in chosen[1_501:] if turn[0] == "a"]
 
 
+def test_a_turn_that_fills_the_table_counts_once(spark):
+    claims = [(1, "chosen", 1, "a", f"{n:04}") for n in range(3_000)]
+    rows = [*pair(1, "u:hi", "u:hi a:no"), *claims, *pair(2, "u:x a:y", "u:x a:z")]
+    formatted = format_preferences(turns(spark, rows), TEMPLATE)
+    assert rows_of(formatted, "pair_id", "prompt", *SIDES) == [
+        (1, "[u:hi]", "[a:2999]", "[a:no]"),
+        (2, "[u:x]", "[a:y]", "[a:z]"),
+    ]
+
+
 def test_empty_table(spark):
     assert format_preferences(turns(spark, [])).collect() == []
