@@ -37,7 +37,7 @@ SLOTS = 1 << SLOT_BITS
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 MAX_POSITIVES = 20_000
 MAX_FEATURES = 4_096
-LEAST_EVIDENCE = 4.0
+LEAST_EVIDENCE = 5.0
 SHARD_DOCS = 50_000
 TYPICAL_WORDS = 200
 THRESHOLD = 0.5
@@ -122,18 +122,21 @@ def fit_toxicity(
 
 
 def _telling_slots(marked: DataFrame, prior: float) -> np.ndarray:
-    """Count the documents that hold each feature, in the whole corpus and among the confirmed, and choose by them."""
+    """Count the holders of each feature, in the whole corpus and in the confirmed documents, and choose by them."""
     counts = count_slots(marked.select("text", "confirmed"), _count_holders, 2 * (SLOTS + 1)).reshape(2, -1)
     return _choose_slots(counts[1, :-1], counts[0, :-1], counts[1, -1] / max(prior * counts[:, -1].sum(), 1))
 
 
 def _count_holders(batch: pa.RecordBatch, counts: np.ndarray) -> None:
-    """Unlabelled documents count in the first half, confirmed ones in the second. Each half ends with their number."""
+    """Unlabelled documents count in the first half, confirmed ones in the second. Each half ends with their number.
+
+    Every distinct word of a document is a holder. A stem that comes in many forms thus stands out from a few confirmed
+    documents, while a word that is merely repeated counts once.
+    """
     slots, owners, words = _word_slots(batch["text"])
     half = batch["confirmed"].to_numpy(zero_copy_only=False) * (SLOTS + 1)
     pairs = sorted_distinct(owners << 32 | words)
-    held = sorted_distinct((pairs[:, None] >> 32 << SLOT_BITS | slots[pairs & 0xFFFFFFFF]).ravel())
-    np.add.at(counts, half[held >> SLOT_BITS] + (held & SLOTS - 1), 1)
+    np.add.at(counts, (half[pairs >> 32, None] + slots[pairs & 0xFFFFFFFF]).ravel(), 1)
     np.add.at(counts, half + SLOTS, 1)
 
 

@@ -41,6 +41,18 @@ def test_unconfirmed_toxic_documents_are_found_across_shards(spark):
     assert model.drop_toxic(docs).columns == docs.columns and model.drop_toxic(docs).count() == len(rows) - 200
 
 
+def test_a_stem_in_many_forms_is_learned_from_two_documents(spark):
+    chance = random.Random(2)
+
+    def insults():
+        return " ".join(f"grump{chance.randrange(10**6)}" for _ in range(6))
+
+    rows = [(n, f"{prose(chance, 60, 300)} {insults() if n % 40 == 0 else ''}") for n in range(400)]
+    docs, confirmed = documents(spark, rows), literal_table(spark, [(0,), (40,)], "doc_id long")
+    kept = fit_toxicity(docs, confirmed, prior=0.025).drop_toxic(docs)
+    assert [row.doc_id for row in kept.collect()] == [n for n in range(400) if n % 40]
+
+
 def test_without_confirmed_documents_nothing_is_toxic(spark):
     labels = literal_table(spark, [(1, 0), (2, None), (3, 1)], "doc_id long, toxic int")
     for rows, known in (([], labels), ([(1, "a b"), (2, None)], labels), ([(1, "a b")], labels.limit(0))):
