@@ -93,15 +93,26 @@ def salts_for(size: Column, rows_per_salt: int = ROWS_PER_SALT) -> Column:
 def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Sequence[str]) -> DataFrame:
     """Left-join each row to its group. ``groups`` is staged and narrow, with one row and a ``size`` per ``key``.
 
-    Few groups are broadcast. Otherwise those with over a ten-thousandth of the rows, of which there cannot be ten
-    thousand, are salted by the ``spread_by`` columns.
+    Few groups are broadcast. Otherwise the crowded ones are salted by the ``spread_by`` columns.
     """
     if groups.count() <= BROADCAST_ROWS:
         return rows.join(F.broadcast(groups), key, "left")
-    crowded_from = max(ROWS_PER_SALT, groups.agg(F.sum("size")).first()[0] / MOST_SALTED_KEYS)
-    largest = groups.where(F.col("size") > crowded_from)
-    crowded = F.broadcast(largest.select(key, salts_for(F.col("size")).alias("salts")))
+    return join_salted(rows, groups, groups.select(key, "size"), spread_by, "left")
+
+
+def join_salted(
+    rows: DataFrame, facts: DataFrame, sizes: DataFrame, spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to one row of ``facts`` per key. ``sizes`` has the key columns and the ``size`` of each in ``rows``.
+
+    Keys with over a ten-thousandth of the rows, of which there cannot be ten thousand, are dealt out by the
+    ``spread_by`` columns, and their facts are repeated for each part.
+    """
+    keys = sizes.drop("size").columns
+    crowded_from = max(ROWS_PER_SALT, (sizes.agg(F.sum("size")).first()[0] or 0) / MOST_SALTED_KEYS)
+    largest = sizes.where(F.col("size") > crowded_from)
+    crowded = F.broadcast(largest.select(*keys, salts_for(F.col("size")).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
-    spread = rows.join(crowded, key, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
-    repeated = groups.join(crowded, key, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.drop("salts").join(repeated.drop("salts"), [key, "salt"], "left").drop("salt")
+    spread = rows.join(crowded, keys, "left").withColumn("salt", F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = facts.join(crowded, keys, "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.drop("salts").join(repeated.drop("salts"), [*keys, "salt"], how).drop("salt")

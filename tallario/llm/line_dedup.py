@@ -23,6 +23,7 @@ from tallario.llm.corpus import (
     attach_groups,
     broadcast_if_few,
     identified_texts,
+    join_salted,
     lower_words,
     stage,
 )
@@ -137,7 +138,7 @@ def _postings(sets: DataFrame, crowded: DataFrame) -> DataFrame:
 
 
 def _verify(texts: DataFrame, candidates: DataFrame, similarity: Fraction) -> DataFrame:
-    """The lines that really reach the similarity with one of their candidates."""
+    """The lines that really reach the similarity with one of their candidates. A candidate of many is salted."""
     ends = candidates.select(F.inline(F.array(F.struct(*LINE), F.struct(*OTHER_LINE).cast(LINE_TYPE)))).distinct()
     involved = stage(ends.groupBy("doc_id").agg(F.collect_list("line").alias("wanted")), "candidate-lines")
     if (involved.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= BROADCAST_ROWS:
@@ -148,7 +149,8 @@ def _verify(texts: DataFrame, candidates: DataFrame, similarity: Fraction) -> Da
     words = stage(lines.select(*LINE, F.array_distinct(lower_words(F.col("text"))).alias("words")), "candidate-words")
 
     pairs = candidates.select(*LINE, *OTHER_LINE).distinct()
-    both = pairs.join(words.toDF(*OTHER_LINE, "other_words"), OTHER_LINE).join(words, LINE)
+    demand = candidates.groupBy(*OTHER_LINE).agg(F.count("*").alias("size"))
+    both = join_salted(pairs, words.toDF(*OTHER_LINE, "other_words"), demand, LINE).join(words, LINE)
     shared = F.size(F.array_intersect("words", "other_words"))
     return both.where(_enough(shared, F.size("words"), F.size("other_words"), similarity)).select(*LINE).distinct()
 
