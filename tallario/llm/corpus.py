@@ -103,7 +103,7 @@ def attach_groups(rows: DataFrame, groups: DataFrame, key: str, spread_by: Seque
 def join_salted(
     rows: DataFrame, facts: DataFrame, sizes: DataFrame, spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to one row of ``facts`` per key. ``sizes`` has the key columns and the ``size`` of each in ``rows``.
+    """Join ``rows`` to one row of ``facts`` per key. ``sizes`` has the key columns and their ``size`` in ``rows``.
 
     Keys with over a ten-thousandth of the rows, of which there cannot be ten thousand, are dealt out by the
     ``spread_by`` columns, and their facts are repeated for each part.

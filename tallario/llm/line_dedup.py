@@ -11,22 +11,15 @@ variants of one notice thus cost about a million comparisons, and still no match
 
 from __future__ import annotations
 
+import math
 from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallario.llm import line_index
-from tallario.llm.corpus import (
-    WHITE_SPACE,
-    attach_groups,
-    broadcast_if_few,
-    identified_texts,
-    join_salted,
-    lower_words,
-    stage,
-)
+from tallario.llm import line_index, line_packets
+from tallario.llm.corpus import WHITE_SPACE, attach_groups, broadcast_if_few, identified_texts, join_salted, stage
 from tallario.llm.counters import count_slots
 from tallario.operators.joins import BROADCAST_ROWS, union_all
 from tallario.operators.ranking import first_per_key
@@ -36,6 +29,8 @@ BLOCK_ROWS = 1_024
 SAMPLED_PER_BLOCK = 16
 FIRST_CANDIDATES = 2
 CANDIDATE_GROWTH = 16
+# So many crowded words, at eight bytes each, may be sent to every task.
+MOST_SENT_WORDS = 2_000_000
 
 LINE = ["doc_id", "line"]
 OTHER_LINE = ["other_doc_id", "other_line"]
@@ -61,18 +56,22 @@ def remove_repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, block
     digest = ["digest_0", "digest_1"]
     sets = stage(first_per_key(sketches, digest, LINE).drop(*digest), "line-sets")
     staying = sets.select(*LINE).join(_later_matches(texts, sets, exact, block_rows), LINE, "left_anti")
-    return _rewrite(texts, staying.groupBy("doc_id").agg(F.collect_list("line").alias("staying")))
+    return _rewrite(texts, _lines_by_document(staying, "staying"))
+
+
+def _lines_by_document(lines: DataFrame, name: str) -> DataFrame:
+    """Distinct lines as a list per document. They lie too scattered for lists made before the shuffle to pay."""
+    return lines.repartition("doc_id").groupBy("doc_id").agg(F.collect_list("line").alias(name))
 
 
 def _later_matches(texts: DataFrame, sets: DataFrame, similarity: Fraction, block_rows: int) -> DataFrame:
     """The lines among ``sets`` that are similar to an earlier one."""
     crowded = _crowded_words(sets, block_rows)
     postings = _postings(sets, crowded)
-    rows = _in_blocks(postings, ["word", "block"]).withColumn("asks", F.lit(True))
+    found = _search_own_blocks(sets, crowded, similarity)
     wanted, matches, cut_short = FIRST_CANDIDATES, [], [postings.where("blocks > 1").select(*LINE, "position")]
     while True:
-        search = partial(line_index.find_candidates, similarity=similarity, wanted=wanted)
-        candidates = stage(rows.mapInArrow(search, line_index.CANDIDATE_SCHEMA), "line-candidates")
+        candidates = stage(found, "line-candidates")
         matches.append(stage(_verify(texts, candidates, similarity), "line-matches"))
 
         unfinished = union_all([*cut_short, candidates.where("unfinished").select(*LINE, "position")])
@@ -81,8 +80,30 @@ def _later_matches(texts: DataFrame, sets: DataFrame, similarity: Fraction, bloc
             return broadcast_if_few(union_all(matches))
         pending = broadcast_if_few(pending)
         asking = _postings(sets.join(pending, LINE, "left_semi"), crowded).join(pending, pending.columns, "left_semi")
-        rows = _across_blocks(postings, stage(asking, "asking-postings"), similarity)
         wanted, cut_short = wanted * CANDIDATE_GROWTH, []
+        found = _search(_across_blocks(postings, stage(asking, "asking-postings"), similarity), similarity, wanted)
+
+
+def _search(rows: DataFrame, similarity: Fraction, wanted: int) -> DataFrame:
+    search = partial(line_index.find_candidates, similarity=similarity, wanted=wanted)
+    return rows.mapInArrow(search, line_index.CANDIDATE_SCHEMA)
+
+
+def _search_own_blocks(sets: DataFrame, crowded: DataFrame, similarity: Fraction) -> DataFrame:
+    """The first candidates of all postings. Those travel in packets, unless the crowded words need a shuffled join."""
+    if crowded.count() > MOST_SENT_WORDS:
+        rows = _in_blocks(_postings(sets, crowded), ["word", "block"])
+        return _search(rows.withColumn("asks", F.lit(True)), similarity, FIRST_CANDIDATES)
+
+    words, blocks = (column.to_numpy() for column in crowded.select("word", "blocks").toArrow().sort_by("word"))
+    count = sets.agg(F.sum(F.col("size") * float(1 - similarity) + 1)).first()[0] or 1
+    buckets = math.ceil(count / line_packets.BUCKET_POSTINGS)
+    pack = partial(line_packets.pack_postings, crowded=words, blocks=blocks, buckets=buckets)
+    packets = sets.mapInArrow(pack, line_packets.PACKET_SCHEMA).repartition("bucket").sortWithinPartitions("bucket")
+    return packets.mapInArrow(
+        lambda batches: line_index.find_candidates(line_packets.unpack_postings(batches), similarity, FIRST_CANDIDATES),
+        line_index.CANDIDATE_SCHEMA,
+    )
 
 
 def _in_blocks(postings: DataFrame, block: list[str], *further: str) -> DataFrame:
@@ -139,20 +160,20 @@ def _postings(sets: DataFrame, crowded: DataFrame) -> DataFrame:
 
 def _verify(texts: DataFrame, candidates: DataFrame, similarity: Fraction) -> DataFrame:
     """The lines that really reach the similarity with one of their candidates. A candidate of many is salted."""
-    ends = candidates.select(F.inline(F.array(F.struct(*LINE), F.struct(*OTHER_LINE).cast(LINE_TYPE)))).distinct()
-    involved = stage(ends.groupBy("doc_id").agg(F.collect_list("line").alias("wanted")), "candidate-lines")
-    if (involved.agg(F.sum(F.size("wanted"))).first()[0] or 0) <= BROADCAST_ROWS:
+    pairs = stage(candidates.select(*LINE, *OTHER_LINE).distinct(), "candidate-pairs")
+    if pairs.isEmpty():
+        return pairs.select(*LINE)
+    ends = pairs.select(F.inline(F.array(F.struct(*LINE), F.struct(*OTHER_LINE).cast(LINE_TYPE)))).distinct()
+    involved = stage(_lines_by_document(ends, "wanted"), "candidate-lines")
+    if involved.agg(F.sum(F.size("wanted"))).first()[0] <= BROADCAST_ROWS:
         involved = F.broadcast(involved)
     sources = texts.join(involved, "doc_id").select("doc_id", "wanted", _lines().alias("lines"))
-    picked = F.transform("wanted", lambda n: F.struct(n.alias("line"), F.get("lines", n).alias("text")))
-    lines = sources.select("doc_id", F.inline(picked))
-    words = stage(lines.select(*LINE, F.array_distinct(lower_words(F.col("text"))).alias("words")), "candidate-words")
-
-    pairs = candidates.select(*LINE, *OTHER_LINE).distinct()
-    demand = candidates.groupBy(*OTHER_LINE).agg(F.count("*").alias("size"))
-    both = join_salted(pairs, words.toDF(*OTHER_LINE, "other_words"), demand, LINE).join(words, LINE)
-    shared = F.size(F.array_intersect("words", "other_words"))
-    return both.where(_enough(shared, F.size("words"), F.size("other_words"), similarity)).select(*LINE).distinct()
+    picked = F.transform("wanted", lambda n: F.struct(n.alias("line"), F.get("lines", n).cast("binary").alias("text")))
+    lines = stage(sources.select("doc_id", F.inline(picked)), "candidate-texts")
+
+    demand = pairs.groupBy(*OTHER_LINE).agg(F.count("*").alias("size"))
+    both = join_salted(pairs, lines.toDF(*OTHER_LINE, "other_text"), demand, LINE).join(lines, LINE)
+    return both.mapInArrow(partial(line_index.verify_pairs, similarity=similarity), LINE_TYPE).distinct()
 
 
 def _lines() -> Column:

@@ -68,9 +68,12 @@ def sketch_lines(
             continue
         digests, (data, offsets) = _digests(distinct), unpack_bytes(distinct)
         counters = slots_of(rough_hashes(data, offsets[:-1], np.diff(offsets)), COUNTER_BITS)
-        by_rarity = np.lexsort([digests[:, 0], frequencies[counters]])
-        members = sorted_distinct(owners << 32 | np.argsort(by_rarity)[words])
-        digests, ranks = digests[by_rarity], members & 0xFFFFFFFF
+        # Words that tie in this order are posted under the same number, so their order does not matter.
+        by_rarity = np.argsort(frequencies[counters].astype(np.int64) << 32 | digests[:, 1] & 0xFFFFFFFF)
+        rank_of = np.empty_like(by_rarity)
+        rank_of[by_rarity] = np.arange(len(by_rarity))
+        members = sorted_distinct(owners << 32 | rank_of[words])
+        digests, ranks = digests.take(by_rarity, axis=0), members & 0xFFFFFFFF
 
         starts = np.flatnonzero(run_starts(members >> 32))
         numbers, sizes = members[starts] >> 32, np.diff(starts, append=len(members))
@@ -126,6 +129,19 @@ def find_candidates(batches: Iterator[pa.RecordBatch], similarity: Fraction, wan
             asking, stride = asking[(nexts[asking] < ends[asking]) & (found[asking] < wanted)], stride * 4
 
 
+def verify_pairs(batches: Iterator[pa.RecordBatch], similarity: Fraction) -> Iterator[pa.RecordBatch]:
+    """The ``doc_id`` and ``line`` of each pair whose ``text`` and ``other_text``, as bytes, really are similar."""
+
+    def similar(text: bytes, other_text: bytes) -> bool:
+        words, others = set(text.lower().split()), set(other_text.lower().split())
+        shared = len(words & others)
+        return shared * similarity.denominator >= (len(words) + len(others) - shared) * similarity.numerator
+
+    for batch in text_slices(batches, "text", BYTES_AT_ONCE):
+        verdicts = map(similar, batch["text"].to_pylist(), batch["other_text"].to_pylist())
+        yield batch.select(["doc_id", "line"]).filter(pa.array(verdicts, pa.bool_()))
+
+
 def _passing(
     rows: dict[str, np.ndarray], sizes: np.ndarray, own: np.ndarray, other: np.ndarray, similarity: Fraction
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 from fractions import Fraction
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from tallario.llm import corpus, line_index, queries
+from tallario.llm import corpus, line_dedup, line_index, line_packets, queries
 from tallario.llm.line_dedup import remove_repeated_lines
 from tests.llm.support import documents, prose, shared_rows, with_clashing_columns, words_of
 from tests.support import shared_delivery
@@ -32,6 +34,8 @@ def compare_all(rows, similarity=Fraction(4, 5)):
 @pytest.mark.parametrize(("similarity", "broadcast_rows"), [("0.8", 0), ("0.5", 100_000)])
 def test_dense_lines_in_small_blocks(spark, monkeypatch, similarity, broadcast_rows):
     monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
+    monkeypatch.setattr(line_dedup, "MOST_SENT_WORDS", broadcast_rows)
+    monkeypatch.setattr(line_packets, "BUCKET_POSTINGS", 100)
     chance = random.Random(1)
     rows = [(n, "\n".join(prose(chance, chance.randrange(12), 16) for _ in range(6))) for n in range(-20, 100)]
     found = remove_repeated_lines(documents(spark, rows), float(similarity), block_rows=16).collect()
@@ -65,6 +69,22 @@ def test_variants_of_one_line_give_few_candidates():
     assert sum(map(len, candidates)) == 2 * count - 3
 
 
+def test_packets_keep_every_posting_and_cut_only_crowded_lists():
+    count = 1_000
+    columns = {name: np.arange(count, dtype=kind) - 5 for name, kind in line_packets.OF_LINE.items()}
+    prefixes = pa.array([[n % 50, -7] for n in range(count)], pa.list_(pa.int32()))
+    lines = pa.table({**columns, "prefix": prefixes}).to_batches(300)
+    packets = pa.Table.from_batches(line_packets.pack_postings(lines, np.array([-7]), np.array([20]), buckets=9))
+    buckets = [batch.to_pylist() for batch in line_packets.unpack_postings(packets.sort_by("bucket").to_batches(2))]
+
+    postings = [row for bucket in buckets for row in bucket]
+    expected = [(n - 5, position, word) for n in range(count) for position, word in enumerate([n % 50, -7])]
+    assert sorted((row["doc_id"], row["position"], row["key"] >> 32) for row in postings) == expected
+    assert all(row[name] == row["doc_id"] for row in postings for name in line_packets.OF_LINE)
+    blocks = [len(list(rows)) for bucket in buckets for _, rows in groupby(bucket, itemgetter("key"))]
+    assert len(blocks) == 50 + 20 and max(blocks) < 100
+
+
 def test_empty_table(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
