@@ -21,6 +21,7 @@ from tallario.plans import classifiers, extended, features, training
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
 from tallario.plans.maps_sql import LOCATED_RECORDS
 from tallario.plans.requests_sql import CHECKED_REQUESTS
+from tallario.workspace import concurrently
 from tests.support import bayes_odds, discriminant_odds, roc_area, run_sql, shared_delivery
 
 KEY = list(study.CHILD_ID)
@@ -183,7 +184,11 @@ def test_the_forest_and_the_network_score_every_child_usefully(spark, folder, ch
 def test_boosting_meets_the_bar_on_thousands_of_test_rows(spark):
     folder = shared_delivery("sf0.1")
     children = run_sql(ANALYTIC_ROWS, folder).to_pandas().set_index(KEY)
-    assert_beats_height_alone(frame(classifiers.clf_boosting(spark, folder), KEY), children, margin=0)
+    queries = [classifiers.clf_boosting, classifiers.clf_boosting_pos_weight, classifiers.clf_boosting_balanced]
+    plain, *weighted = concurrently(spark, lambda query: frame(query(spark, folder), KEY), queries)
+    assert_beats_height_alone(plain, children, margin=0)
+    for scored in weighted:
+        assert_beats_height_alone(scored, children)
 
 
 def test_height_and_birth_weight_matter_more_to_the_forest_than_any_category(spark, folder):
