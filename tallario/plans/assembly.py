@@ -56,23 +56,23 @@ class StudyJoins(NamedTuple):
         return cls(households, women, children, people, join_many(people, households, delivery.people_by_household))
 
 
-def _most_combinations(tables: Mapping[Module, DataFrame]) -> int:
-    """A bound on the rows that any join can give one key: the product of each module's largest group."""
-    groups = {module: [["caseid"]] if module == study.REC44 else [list(module.keys)] for module in tables}
-    groups[study.BRIDGE].append(["hhid"])
+def _largest_groups(tables: Mapping[Module, DataFrame]) -> dict[str, dict[str, int]]:
+    """For a join on ``caseid`` and one on ``hhid``, the most rows by which each module can multiply one key."""
+    groups = [(module, ["caseid"] if module == study.REC44 else list(module.keys)) for module in tables]
+    groups.append((study.BRIDGE, ["hhid"]))
     keys = union_all(
-        tables[module].dropna(subset=key).select(F.lit(module.name).alias("module"), F.xxhash64(*key).alias("key"))
-        for module, own in groups.items()
-        for key in own
+        tables[module].dropna(subset=key).select(F.lit(number).alias("number"), F.xxhash64(*key).alias("key"))
+        for number, (module, key) in enumerate(groups)
     )
-    largest = keys.groupBy("module", "key").count().groupBy("module").agg(F.max("count"))
-    return math.prod(size for _, size in largest.collect())
+    largest = dict(keys.groupBy("number", "key").count().groupBy("number").agg(F.max("count")).collect())
+    sizes = [(module.name, largest.get(number, 0)) for number, (module, _) in enumerate(groups)]
+    return {"caseid": dict(sizes[:-1]), "hhid": dict(sizes)}
 
 
 def _counted_joins(delivery: Delivery, variables: Iterable[Variable]) -> StudyJoins:
     """The joins of all rows. Equal rows are counted beforehand, so that counts get multiplied instead of rows.
 
-    Rows that differ still multiply. If one key could get more than a task should make, the joins are tiled.
+    Rows that differ still multiply. A join in which one key could get more than a task should make is tiled.
     """
 
     def counted(rows: DataFrame, module: Module) -> DataFrame:
@@ -80,9 +80,10 @@ def _counted_joins(delivery: Delivery, variables: Iterable[Variable]) -> StudyJo
 
     decoded = delivery.open(study.STUDY_MODULES, partial(decode_module, reading=BY_SPELLING, variables=variables))
     tables = {module: counted(rows, module) for module, rows in decoded.items()}
-    is_crowded = _most_combinations(decoded) > ROWS_PER_SALT
+    largest = _largest_groups(decoded)
 
     def join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+        is_crowded = math.prod(largest[keys[0]].get(name, 1) for name in left.columns + right.columns) > ROWS_PER_SALT
         return join_multiplying(left, right, keys, ROWS_PER_SALT) if is_crowded else left.join(right, list(keys))
 
     households, women, children = (
