@@ -2,6 +2,7 @@
 
 Features are hashed words and word beginnings. Counts over the whole corpus pick those that the confirmed documents hold
 far too often. Each shard of the corpus then trains a positive-unlabelled classifier on them, and those are averaged.
+Equal texts count once throughout, or the ordinary words of a much copied toxic text would pass for toxic ones.
 """
 
 from __future__ import annotations
@@ -31,12 +32,12 @@ from tallario.llm.batches import (
 from tallario.llm.corpus import stage, text_or_empty
 from tallario.llm.counters import count_slots
 from tallario.llm.pu_learning import SparseRows, fit_nonnegative_pu, sigmoid
+from tallario.operators.joins import BROADCAST_ROWS
 
 SLOT_BITS = 21
 SLOTS = 1 << SLOT_BITS
 PREFIX_BYTES = (3, 4, 5, 6, 7, 8)
 MAX_POSITIVES = 20_000
-MAX_FEATURES = 4_096
 LEAST_EVIDENCE = 5.0
 SHARD_DOCS = 50_000
 TYPICAL_WORDS = 200
@@ -73,9 +74,15 @@ class ToxicityModel:
 
 
 def fit_from_labels(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES) -> ToxicityModel:
-    """Fit with ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) of random documents. Their mean is the prior."""
-    prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    return fit_toxicity(docs, labels.where("toxic = 1"), prior, max_positives)
+    """Fit with ``labels`` (``doc_id``, ``toxic`` 0, 1 or null) of random documents.
+
+    The prior is their mean with each distinct text counted once. An id that is not in ``docs`` is a text of its own.
+    """
+    draws = _draws_by_id(docs)
+    labelled = labels.select("doc_id", "toxic").join(draws, "doc_id", "left")
+    per_text = labelled.groupBy(F.coalesce("draw", F.xxhash64("doc_id"))).agg(F.avg("toxic").alias("toxic"))
+    prior = per_text.agg(F.avg("toxic")).first()[0] or 0.0
+    return _fit(docs, draws, labels.where("toxic = 1"), prior, max_positives, SHARD_DOCS)
 
 
 def fit_toxicity(
@@ -85,18 +92,38 @@ def fit_toxicity(
     max_positives: int = MAX_POSITIVES,
     shard_docs: int = SHARD_DOCS,
 ) -> ToxicityModel:
-    """Learn from the ``doc_id`` in ``confirmed`` and from every row of ``docs``, of which a share ``prior`` is toxic.
+    """Learn from the ``doc_id`` in ``confirmed`` and from ``docs``, of whose distinct texts a share ``prior`` is toxic.
 
-    Of more than ``max_positives`` confirmed ids, about that many are drawn, since every shard needs them all. If none
-    of them is in ``docs``, the model calls nothing toxic. Repeated rows are trained on once, rows without an id are
-    unlabelled, and other columns are ignored.
+    Each distinct text is counted and trained on once, and is confirmed if any of its ids is. Of more than
+    ``max_positives`` confirmed texts, about that many are drawn, since every shard needs them all. If there is none,
+    the model calls nothing toxic. Rows without an id confirm nothing, and other columns are ignored.
     """
-    ids = confirmed.select("doc_id").dropna().distinct()
-    drawn = ids.where(random_fraction(0, "positives", "doc_id") * ids.count() < max_positives)
-    marked = docs.select("doc_id", text_or_empty().alias("text")).join(
-        F.broadcast(drawn.withColumn("confirmed", F.lit(True))), "doc_id", "left"
-    )
-    marked = marked.selectExpr("xxhash64(doc_id, text) AS draw", "text", "confirmed IS NOT NULL AS confirmed")
+    return _fit(docs, _draws_by_id(docs), confirmed, prior, max_positives, shard_docs)
+
+
+def _draws_by_id(docs: DataFrame) -> DataFrame:
+    """Each row's ``doc_id`` and ``draw``, a hash of its text alone."""
+    return stage(docs.select("doc_id", F.xxhash64(text_or_empty()).alias("draw")), "toxicity-draws")
+
+
+def _distinct_texts(docs: DataFrame, draws: DataFrame) -> DataFrame:
+    """Every ``text`` once, with its ``draw``. While few draws repeat, only the texts that have those are shuffled."""
+    texts = docs.select(text_or_empty().alias("text")).withColumn("draw", F.xxhash64("text"))
+    repeated = stage(draws.groupBy("draw").count().where("count > 1").select("draw"), "toxicity-repeats")
+    if repeated.count() > BROADCAST_ROWS:
+        return stage(texts.distinct(), "toxicity-texts")
+    copied = stage(texts.join(F.broadcast(repeated), "draw", "left_semi").distinct(), "toxicity-texts")
+    return texts.join(F.broadcast(repeated), "draw", "left_anti").unionByName(copied)
+
+
+def _fit(
+    docs: DataFrame, draws: DataFrame, confirmed: DataFrame, prior: float, max_positives: int, shard_docs: int
+) -> ToxicityModel:
+    known = draws.join(confirmed.select("doc_id"), "doc_id", "left_semi").select("draw").distinct()
+    known = stage(known, "toxicity-confirmed")
+    drawn = known.where(random_fraction(0, "positives", "draw") * known.count() < max_positives)
+    marked = _distinct_texts(docs, draws).join(F.broadcast(drawn.withColumn("confirmed", F.lit(True))), "draw", "left")
+    marked = marked.selectExpr("draw", "text", "confirmed IS NOT NULL AS confirmed")
     slots = _telling_slots(marked, prior)
     if not len(slots):
         return ToxicityModel(slots, np.array([NEVER]))
@@ -108,7 +135,7 @@ def fit_toxicity(
             yield pa.record_batch({"draw": batch["draw"], "confirmed": batch["confirmed"], **features})
 
     rows = marked.mapInArrow(describe, "draw long, confirmed boolean, columns array<int>, values array<float>")
-    rows = stage(rows.distinct(), "toxicity-features")
+    rows = stage(rows, "toxicity-features")
     positives = SparseRows.from_arrow(rows.where("confirmed").orderBy("draw").limit(max_positives).toArrow())
 
     def train(shard: pa.Table) -> pa.Table:
@@ -118,7 +145,7 @@ def fit_toxicity(
     shards = rows.withColumn("shard", F.pmod("draw", F.lit(math.ceil(rows.count() / shard_docs))))
     fitted = shards.groupBy("shard").applyInArrow(train, "column long, weight double, docs long")
     means = fitted.groupBy("column").agg(F.sum(F.col("weight") * F.col("docs")) / F.sum("docs"))
-    return ToxicityModel(slots, np.array([weight for _, weight in sorted(means.collect())]))
+    return ToxicityModel(slots, means.toArrow().sort_by("column").column(1).to_numpy())
 
 
 def _telling_slots(marked: DataFrame, prior: float) -> np.ndarray:
@@ -150,8 +177,7 @@ def _choose_slots(confirmed: np.ndarray, others: np.ndarray, confirmed_share: fl
         return np.zeros(0, np.int64)
     if_toxic = min(max(confirmed_share, by_chance), 0.9 + 0.1 * by_chance)
     evidence = confirmed * np.log(if_toxic / by_chance) + others * np.log((1 - if_toxic) / (1 - by_chance))
-    telling = np.flatnonzero(evidence >= LEAST_EVIDENCE)
-    return telling[np.argsort(-evidence[telling], kind="stable")[:MAX_FEATURES]]
+    return np.flatnonzero(evidence >= LEAST_EVIDENCE)
 
 
 def _columns_of(slots: np.ndarray) -> np.ndarray:

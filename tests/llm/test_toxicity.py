@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import string
 import zlib
 
 import numpy as np
+import pytest
 
-from tallario.llm import queries
+from tallario.llm import queries, toxicity
 from tallario.llm.pu_learning import SparseRows, fit_nonnegative_pu
 from tallario.llm.toxicity import fit_from_labels, fit_toxicity
 from tallario.workspace import literal_table
@@ -53,6 +55,42 @@ def test_a_stem_in_many_forms_is_learned_from_two_documents(spark):
     assert [row.doc_id for row in kept.collect()] == [n for n in range(400) if n % 40]
 
 
+def corpus_with_copies(spark, copies):
+    """Every tenth of 2,000 documents is toxic and every third labelled. Then come confirmed copies of a long text."""
+    chance = random.Random(3)
+    rows = [(n, f"{prose(chance, 60)} {'' if n % 10 else 'blorg snivelwit grump'}") for n in range(2_000)]
+    long_text = f"{prose(chance, 3_000)} {'blorg snivelwit grump ' * 30}"
+    rows += [(2_000 + n, long_text) for n in range(copies)]
+    labels = [(n, int(n >= 2_000 or n % 10 == 0)) for n, _ in rows if n >= 2_000 or n % 3 == 0]
+    return documents(spark, rows), literal_table(spark, labels, "doc_id long, toxic int")
+
+
+def test_recall_holds_when_a_long_toxic_text_has_a_thousand_copies(spark):
+    docs, labels = corpus_with_copies(spark, 1_000)
+    kept = fit_from_labels(docs, labels).drop_toxic(docs).select("doc_id").collect()
+    assert [row.doc_id for row in kept] == [n for n in range(2_000) if n % 10]
+
+
+def test_copies_change_neither_the_prior_nor_the_drawn_positives(spark, monkeypatch):
+    alone = fit_from_labels(*corpus_with_copies(spark, 1), max_positives=50)
+    for broadcast_rows in (100, 0):
+        monkeypatch.setattr(toxicity, "BROADCAST_ROWS", broadcast_rows)
+        model = fit_from_labels(*corpus_with_copies(spark, 200), max_positives=50)
+        assert len(model.slots) and model.slots.tolist() == alone.slots.tolist()
+        assert model.weights == pytest.approx(alone.weights)
+
+
+def test_every_telling_feature_is_kept_however_many(spark):
+    chance = random.Random(4)
+    insults = [" ".join("".join(chance.choices(string.ascii_lowercase, k=9)) for _ in range(50)) for _ in range(40)]
+    # The last insult is the rarest, so that over ten thousand features have more evidence than its own.
+    toxic = sorted(insults * 12) + ["9snivelwit " * 20] * 10
+    rows = [(n, f"{prose(chance, 60)} {insult}") for n, insult in enumerate(toxic + [""] * 4_000)]
+    docs, confirmed = documents(spark, rows), spark.range(0, len(toxic), 2).toDF("doc_id")
+    kept = fit_toxicity(docs, confirmed, prior=len(toxic) / len(rows)).drop_toxic(docs)
+    assert [row.doc_id for row in kept.collect()] == list(range(len(toxic), len(rows)))
+
+
 def test_without_confirmed_documents_nothing_is_toxic(spark):
     labels = literal_table(spark, [(1, 0), (2, None), (3, 1)], "doc_id long, toxic int")
     for rows, known in (([], labels), ([(1, "a b"), (2, None)], labels), ([(1, "a b")], labels.limit(0))):
