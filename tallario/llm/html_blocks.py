@@ -1,18 +1,20 @@
 """One web page as blocks of text inside containers, with a score for how much each container looks like an article.
 
 The markup may be broken in the usual ways: unclosed or stray tags, and pages that end in the middle of anything.
+Elements may nest to any depth: articles, furniture and hidden blocks are recognised by the same rules at every level.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import xxhash
 
-MAX_DEPTH = 256
 DECAY = 0.5
 ARTICLE_BONUS = 3.0
 
@@ -66,11 +68,13 @@ class Element:
     step: str
     path: int
     parent: Element | None
+    outer_container: Element | None
     first: int
     end: int = 0
     is_furniture: bool = False
     is_suspect: bool = False
     is_article: bool = False
+    in_article: bool = False
     score: float = 0.0
 
     def lineage(self) -> Iterator[Element]:
@@ -100,12 +104,13 @@ class Page:
 
     def __init__(self, markup: str):
         self.blocks: list[Block] = []
-        self.containers = [Element("body", "body", 0, None, 0)]
+        self.containers = [Element("body", "body", 0, None, None, 0)]
         self._open, self._marked = [self.containers[0]], []
+        # Where each tag stands among the open elements, so that no tag has to search them all.
+        self._depths: dict[str, list[int]] = defaultdict(list, body=[0])
         self._texts: list[str] = []
         self._linked, self._in_link = 0, False
         self._muted: list[str] = []
-        self._too_deep = 0
         self._read(markup)
         self._close_to(0)
         self._mark_furniture()
@@ -119,12 +124,18 @@ class Page:
                 return outer
         if self._has_headline(best):
             return best
+        alike = [container for container in self.containers if container.path == best.path]
+        belonging = {block.owner for container in alike for block in self.blocks[container.first : container.end]}
+        inner, has_headline = best, False
         for outer in best.lineage():
-            around = self.blocks[outer.first : best.first] + self.blocks[best.end : outer.end]
-            if any(not block.is_furniture and not self._belongs_with(block, best) for block in around):
+            around = self.blocks[outer.first : inner.first] + self.blocks[inner.end : outer.end]
+            owners = [block.owner for block in around if not block.is_furniture]
+            if any(owner.tag not in HEADINGS and owner not in belonging for owner in owners):
                 break
-            if self._has_headline(outer) and (outer.tag in CONTAINERS or not outer.parent):
+            has_headline |= any(owner.tag == "h1" for owner in owners)
+            if has_headline and (outer.tag in CONTAINERS or not outer.parent):
                 return outer
+            inner = outer
         return best
 
     def main_text(self, winning_paths: Sequence[int] = ()) -> str:
@@ -143,10 +154,6 @@ class Page:
         blocks = self.blocks[container.first : container.end]
         return any(block.owner.tag == "h1" and not block.is_furniture for block in blocks)
 
-    @staticmethod
-    def _belongs_with(block: Block, container: Element) -> bool:
-        return block.owner.tag in HEADINGS or any(outer.path == container.path for outer in block.owner.lineage())
-
     def _read(self, markup: str) -> None:
         place = 0
         while found := MARKUP.search(markup, place):
@@ -191,15 +198,14 @@ class Page:
                 self._open_element(tag, classes, words, hidden)
 
     def _open_element(self, tag: str, classes: str, words: frozenset[str], hidden: bool) -> None:
-        if len(self._open) >= MAX_DEPTH:
-            self._too_deep += tag in CONTAINERS
-            return
         parent, step = self._open[-1], tag + classes
         path = xxhash.xxh3_64_intdigest(step.encode(), parent.path) >> 1
-        element = Element(tag, step, path, parent, len(self.blocks))
+        element = Element(tag, step, path, parent, _container_of(parent), len(self.blocks))
         element.is_furniture = hidden or tag in FURNITURE
         element.is_suspect = tag == "form" or tag not in NEVER_SUSPECT and not words.isdisjoint(FURNITURE_WORDS)
         element.is_article = tag in ("article", "main") or not words.isdisjoint(ARTICLE_WORDS)
+        element.in_article = element.is_article or parent.in_article
+        self._depths[tag].append(len(self._open))
         self._open.append(element)
         if tag in CONTAINERS:
             self.containers.append(element)
@@ -209,12 +215,12 @@ class Page:
     def _end_implied(self, tag: str) -> None:
         if self._open[-1].tag == "p" or self._open[-1].tag in HEADINGS:
             self._close_to(len(self._open) - 1)
-        for depth in range(len(self._open) - 1, 0, -1) if tag in IMPLIED_ENDS else ():
-            if self._open[depth].tag in LISTS:
-                break
-            if self._open[depth].tag in IMPLIED_ENDS[tag]:
-                self._close_to(depth)
-                break
+        if tag in IMPLIED_ENDS and (depth := self._innermost(IMPLIED_ENDS[tag])) > self._innermost(LISTS):
+            self._close_to(depth)
+
+    def _innermost(self, tags: Iterable[str]) -> int:
+        """The depth of the innermost open element with one of the tags, or 0 if there is none."""
+        return max((self._depths[tag][-1] for tag in tags if self._depths[tag]), default=0)
 
     def _end_tag(self, tag: str) -> None:
         self._in_link &= tag != "a"
@@ -223,28 +229,31 @@ class Page:
         elif tag in BLOCKS and not (self._muted and self._muted[0] in FURNITURE):
             self._end_block()
             self._muted = []
-            if self._too_deep:
-                self._too_deep -= tag in CONTAINERS
-            elif depth := next((n for n in range(len(self._open) - 1, 0, -1) if self._open[n].tag == tag), 0):
-                self._close_to(depth)
+            if depths := self._depths[tag]:
+                self._close_to(depths[-1])
 
     def _close_to(self, depth: int) -> None:
         self._end_block()
         for element in self._open[depth:]:
             element.end = len(self.blocks)
+            self._depths[element.tag].pop()
         del self._open[depth:]
 
     def _mark_furniture(self) -> None:
         """A form or a suspect name counts, unless it wraps the headline and most of the page's prose."""
-        half = sum(block.prose for block in self.blocks) / 2
+        prose = [0, *accumulate(block.prose for block in self.blocks)]
+        headlines = [0, *accumulate(int(block.owner.tag == "h1") for block in self.blocks)]
+        # Elements come in page order, so each skips the blocks that one around it has marked by the same rule.
+        marked_to = {False: 0, True: 0}
         for element in self._marked:
-            blocks = self.blocks[element.first : element.end]
-            headlines = [block for block in blocks if block.owner.tag == "h1"]
-            if not element.is_furniture and headlines and sum(block.prose for block in blocks) > half:
+            first, end = element.first, element.end
+            wraps_article = headlines[end] > headlines[first] and prose[end] - prose[first] > prose[-1] / 2
+            if wraps_article and not element.is_furniture:
                 continue
-            heads_article = "header" in element.step and any(outer.is_article for outer in element.lineage())
-            for block in blocks:
+            heads_article = "header" in element.step and element.in_article
+            for block in self.blocks[max(first, marked_to[heads_article]) : end]:
                 block.is_furniture |= not (heads_article and block.owner.tag in HEADINGS)
+            marked_to[heads_article] = max(marked_to[heads_article], end)
 
     def _score(self) -> None:
         """A block's prose counts fully for its own container, and by ``DECAY`` less for each one further out."""
@@ -257,9 +266,7 @@ class Page:
 
 
 def _container_of(element: Element) -> Element:
-    while element.parent and element.tag not in CONTAINERS:
-        element = element.parent
-    return element
+    return element if element.tag in CONTAINERS else element.outer_container or element
 
 
 def _describe(attributes: str) -> tuple[str, frozenset[str], bool]:

@@ -53,6 +53,19 @@ def test_single_pages(markup, text):
     assert Page(markup).main_text() == text
 
 
+@pytest.mark.parametrize("depth", [300, 5_000])
+def test_furniture_is_left_out_at_any_depth(depth):
+    markup = "<nav>Menu</nav><p>The story</p><p hidden>Unseen</p><div class=advert>Buy</div><footer>Imprint</footer>"
+    assert Page("<div>" * depth + markup).main_text() == "The story"
+    assert Page("<div>" * depth + FURNISHED).main_text() == Page(FURNISHED).main_text()
+
+
+def test_a_deep_article_can_be_voted_for():
+    voter = Page("<div>" * 300 + unmarked_page("A full article.", "Nice", 1))
+    misleading = Page("<div>" * 300 + unmarked_page("Brief.", "Remark after remark. " * 20, 2))
+    assert misleading.main_text([voter.best_container().path]) == "Title\nBrief."
+
+
 @given(st.lists(st.sampled_from([*"<>/=\"' &;!-x", *"<p> </p> <div </div> <script <li> <svg> <a>".split()])))
 def test_any_markup_gives_trimmed_lines(parts):
     text = Page("".join(parts)).main_text()
