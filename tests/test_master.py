@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.errors import MissingColumnsError
-from tallario.plans import analytic, analytic_sql, assembly, assembly_sql, master, master_sql
+from tallario.plans import analytic, analytic_sql, assembly, assembly_sql, maps, master, master_sql
 from tallario.sources import delivery
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import literal_table
@@ -125,6 +125,12 @@ def test_the_modelling_table_reads_only_its_columns_and_stays_in_the_jvm(spark,
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_quartiles_by_province_broadcast_neither_households_nor_women(spark, tmp_path):
+    quartiles = maps.approx_haz_quartiles(spark, write_delivery(tmp_path, **family("1")))
+    assert "Broadcast" not in physical_plan(quartiles)
+    assert rows_of(quartiles, "n", "median") == [(1, -1.5)]
+
+
 def test_a_tree_of_csv_files_gives_the_same_master(spark, dirty_delivery, tmp_path):
     write_csv_tree(dirty_delivery, tmp_path)
     assert_same_rows(master.master_table(spark, str(tmp_path)), run_sql(master_sql.MASTER_TABLE, dirty_delivery))
