@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallario import study
 from tallario.errors import MissingColumnsError
-from tallario.plans import analytic, analytic_sql, assembly, assembly_sql, maps, master, master_sql
+from tallario.plans import analytic, analytic_sql, assembly, assembly_sql, dashboard, maps, master, master_sql
 from tallario.sources import delivery
 from tallario.sources.delivery import open_delivery
 from tallario.workspace import literal_table
@@ -131,6 +131,11 @@ def test_quartiles_by_province_broadcast_neither_households_nor_women(spark, tmp
     assert rows_of(quartiles, "n", "median") == [(1, -1.5)]
 
 
+@pytest.mark.parametrize("query", [maps.geo_prevalence, dashboard.prevalence_by_group, dashboard.programme_prevalence])
+def test_prevalence_reports_broadcast_no_module(spark, tmp_path, query):
+    assert "Broadcast" not in physical_plan(query(spark, write_delivery(tmp_path, **family("1"))))
+
+
 def test_a_tree_of_csv_files_gives_the_same_master(spark, dirty_delivery, tmp_path):
     write_csv_tree(dirty_delivery, tmp_path)
     assert_same_rows(master.master_table(spark, str(tmp_path)), run_sql(master_sql.MASTER_TABLE, dirty_delivery))
