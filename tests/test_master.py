@@ -136,6 +136,11 @@ def test_prevalence_reports_broadcast_no_module(spark, tmp_path, query):
     assert "Broadcast" not in physical_plan(query(spark, write_delivery(tmp_path, **family("1"))))
 
 
+@pytest.mark.parametrize("step", [assembly.assembled_counts, assembly.rows_after_joins])
+def test_the_assembly_broadcasts_no_module(spark, tmp_path, step):
+    assert "Broadcast" not in physical_plan(step(open_delivery(spark, write_delivery(tmp_path, **family("1")))))
+
+
 def test_a_tree_of_csv_files_gives_the_same_master(spark, dirty_delivery, tmp_path):
     write_csv_tree(dirty_delivery, tmp_path)
     assert_same_rows(master.master_table(spark, str(tmp_path)), run_sql(master_sql.MASTER_TABLE, dirty_delivery))
