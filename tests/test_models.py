@@ -8,11 +8,12 @@ import pytest
 from pyspark.ml.classification import LogisticRegression
 
 from tallario.errors import TrainingDataError
+from tallario.models import forest
 from tallario.models.artifact import SIDECAR, RiskModel
 from tallario.models.base import log_loss, sigmoid
 from tallario.models.boosting import Boosting
 from tallario.models.encoding import Encoding
-from tallario.models.forest import Forest
+from tallario.models.forest import Forest, ForestModel, PackedGrove
 from tallario.models.linear import Discriminant, GaussianBayes, LinearModel, Logistic
 from tallario.models.network import Network, NetworkModel
 from tallario.models.selection import draw_settings
@@ -157,6 +158,24 @@ def test_trees_are_never_pruned_but_may_learn_from_a_bounded_sample(training):
     assert sum(training.at_most(1_000).sizes) == pytest.approx(1_000, rel=0.1)
 
 
+def test_packed_trees_score_and_rank_inputs_as_mllib_does(spark, encoding, training, unseen):
+    grown, rows = Forest(trees=6).fit(training), encoding.transform(unseen)
+    packed = ForestModel(packed=[PackedGrove.of(spark, grove) for grove in grown.groves])
+    np.testing.assert_allclose(scores(packed, rows), scores(grown, rows), rtol=0, atol=1e-14)
+    np.testing.assert_array_equal(packed.importances(), grown.importances())
+
+
+def test_a_large_forest_is_grown_a_few_trees_at_a_time_and_survives_saving(spark, tmp_path, monkeypatch, training):
+    monkeypatch.setattr(forest, "ROWS_PER_GROVE", sum(training.sizes))
+    model = Forest(trees=5, max_depth=4).fit(training)
+    assert not model.groves and [len(grove.roots) for grove in model.packed] == [1] * 5
+    assert len({grove.value.tobytes() for grove in model.packed}) == 5
+
+    model.save(spark, str(tmp_path))
+    loaded = ForestModel.load(spark, str(tmp_path))
+    np.testing.assert_array_equal(scores(loaded, training.rows), scores(model, training.rows))
+
+
 def test_the_network_gradient_matches_finite_differences():
     chance = np.random.default_rng(6)
     x, y = chance.normal(size=(9, 3)), chance.integers(0, 2, 9)
