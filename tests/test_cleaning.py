@@ -139,3 +139,16 @@ def test_form_ranges_include_their_ends_but_not_null_or_nan(spark):
     numbers = [(0, 0.5, 100.0), (59, 6.0, 200.0), (60, 3.0, 150.0), (None, 3.0, 150.0), (5, math.nan, 150.0)]
     table = table_of(spark, numbers, "edad_meses int, peso_nacer_kg double, talla_madre_cm double")
     assert column_of(table, form.within_form_ranges()) == [True, True, False, False, False]
+
+
+def test_packed_cells_come_back_exactly_as_cleaned(spark):
+    # Deliberately awkward cells, made up for the test.
+    odd = [None, "", " ", " 07 ", "1 2", " 1  -2 ", "NA", "a,b", ",", "%", "%c", "%p,%%c", "\u00a0ñ\t", "x\ny", '"']
+    table = table_of(spark, [(a, b, a) for a in odd for b in odd], "a string, `b.c` string, d string")
+    packed = cleaning.pack_cells(table, table.columns, "packed").select("packed")
+    assert cleaning.unpack_cells(packed).collect() == cleaning.clean_text(table).collect()
+
+
+def test_packed_cells_take_one_byte_each_beyond_their_text(spark):
+    table = table_of(spark, [(" 1", None, "-20 ", " ")], "a string, b string, c string, d string")
+    assert column_of(cleaning.pack_cells(table, table.columns, "packed"), "packed") == ["1,,-20,"]
