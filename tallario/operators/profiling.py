@@ -33,19 +33,30 @@ def number_counts(counts: DataFrame) -> DataFrame:
     return frequencies(numbers, ["column_name"], "value", weight="n_rows")
 
 
-def describe_text(counts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Filled, blank, padded and distinct cells and the commonest one, from ``cell_counts``."""
-    value, core = F.col("value"), cells.stripped("value")
-    commonest = F.min(F.when(value.isNotNull(), F.struct((-F.col("n_rows")).alias("rarity"), value)))
-    return counts.groupBy(*by).agg(
-        total("n_rows").alias("n_rows"),
-        total("n_rows", value.isNotNull()).alias("n_values"),
-        total("n_rows", core == "").alias("n_blank"),
-        total("n_rows", (core != "") & (core != value)).alias("n_padded"),
-        F.count(value).alias("n_distinct"),
-        commonest["value"].alias("top_value"),
-        F.coalesce(-commonest["rarity"], F.lit(0)).alias("top_count"),
-    )
+def describe_text(counts: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Filled, blank, padded and distinct cells of each of ``columns`` and the commonest one, from ``cell_counts``.
+
+    To find a least text per group, Spark would sort all distinct values. Without groups it just streams them.
+    """
+    value, core, figures = F.col("value"), F.col("core"), []
+    for name in columns:
+        own = F.col("column_name") == name
+        filled = own & value.isNotNull()
+        commonest = F.min(F.when(filled, F.struct((-F.col("n_rows")).alias("rarity"), value)))
+        figures.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                total("n_rows", own).alias("n_rows"),
+                total("n_rows", filled).alias("n_values"),
+                total("n_rows", own & (core == "")).alias("n_blank"),
+                total("n_rows", own & (core != "") & (core != value)).alias("n_padded"),
+                F.count_if(filled).alias("n_distinct"),
+                commonest["value"].alias("top_value"),
+                F.coalesce(-commonest["rarity"], F.lit(0)).alias("top_count"),
+            )
+        )
+    stripped = counts.withColumn("core", cells.stripped("value"))
+    return stripped.agg(F.array(*figures).alias("figures")).select(F.inline("figures"))
 
 
 def column_profile(df: DataFrame) -> DataFrame:

@@ -53,6 +53,10 @@ SUSPECT_ABOVE = {"v438": 9000, "m19": 90}
 
 PREVIEW_ROWS = 5
 COLUMN = ["module_name", "column_name"]
+PROFILE_SCHEMA = (
+    "module_name string, column_name string, n_rows bigint, n_values bigint, n_blank bigint, n_padded bigint, "
+    "n_distinct bigint, top_value string, top_count bigint"
+)
 
 
 def _cell_counts(delivery: Delivery, selection: Selection) -> DataFrame:
@@ -92,8 +96,13 @@ def raw_module_profile(spark: SparkSession, folder: str, selection: Selection =
     """Nulls, blanks, padding and the dominant value of the raw keys and study variables."""
     delivery = open_delivery(spark, folder)
     selection = _delivered(delivery, selection)
-    profile = profiling.describe_text(_cell_counts(delivery, selection), COLUMN)
-    return _listed(spark, selection).join(profile, COLUMN, "left").fillna(0)
+
+    # Each module is summed up before the union. After it, one task would count the keys of all the modules.
+    def profile(raw: DataFrame, module: Module) -> DataFrame:
+        described = profiling.describe_text(profiling.cell_counts(raw, selection[module]), selection[module])
+        return described.select(F.lit(module.name).alias("module_name"), "*")
+
+    return union_all(delivery.open(selection, profile).values() or [literal_table(spark, [], PROFILE_SCHEMA)])
 
 
 def head_rows(spark: SparkSession, folder: str, selection: Selection = INSPECTED) -> DataFrame:

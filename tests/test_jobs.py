@@ -17,6 +17,7 @@ from tallario.sources.csv_tables import RECEIPT
 from tests.support import (
     Stop,
     family,
+    physical_plan,
     rows_of,
     run_sql,
     shared_delivery,
@@ -227,3 +228,16 @@ def test_the_scatter_sample_is_a_thousand_real_children(spark):
     folder = shared_delivery("sf0.01")
     drawn = dashboard.sample_children(spark, folder).drop("sample_no").toPandas()
     assert len(drawn.drop_duplicates().merge(run_sql(ANALYTIC_ROWS, folder).to_pandas())) == 1000
+
+
+def test_the_raw_profile_sums_up_each_module_alone_and_sorts_no_values(spark, tmp_path):
+    folder = write_delivery(tmp_path, rech0=[{"hhid": key} for key in ("b", "a ", "b", "a ", " ", None)])
+    profile = audit.raw_module_profile(spark, folder)
+    after_union, _, before_union = physical_plan(profile).partition("Union")
+    assert "Aggregate" not in after_union and "Sort [" not in before_union
+    assert rows_of(profile.where("module_name IN ('rech0', 'rec42')")) == [
+        ("rec42", "caseid", 0, 0, 0, 0, 0, None, 0),
+        ("rec42", "v438", 0, 0, 0, 0, 0, None, 0),
+        ("rech0", "hhid", 6, 5, 1, 2, 3, "a ", 2),
+        ("rech0", "hv025", 6, 0, 0, 0, 0, None, 0),
+    ]
