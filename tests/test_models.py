@@ -176,6 +176,18 @@ def test_a_large_forest_is_grown_a_few_trees_at_a_time_and_survives_saving(spark
     np.testing.assert_array_equal(scores(loaded, training.rows), scores(model, training.rows))
 
 
+def test_a_tree_learns_from_all_rows_in_a_bounded_number_of_tasks(monkeypatch, examples, encoding):
+    layouts, fit = [], forest.RandomForestClassifier.fit
+
+    def watched_fit(estimator, rows):
+        layouts.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(forest.RandomForestClassifier, "fit", watched_fit)
+    Forest(trees=1, max_depth=1).fit(TrainingSet.of(encoding.transform(examples), shard_rows=167))
+    assert layouts == [(12, 4_000)]
+
+
 def test_the_network_gradient_matches_finite_differences():
     chance = np.random.default_rng(6)
     x, y = chance.normal(size=(9, 3)), chance.integers(0, 2, 9)
