@@ -5,7 +5,7 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 
 from tallario.errors import TrainingDataError
 from tallario.models import forest
@@ -150,6 +150,19 @@ def test_boosting_repeats_in_any_layout_and_reports_its_weighted_loss(examples,
     assert losses[-1] == pytest.approx((surprise[y == 0].mean() + surprise[y == 1].mean()) / 2)
 
 
+@pytest.mark.parametrize(("shards", "tasks"), [(4, 4), (40, 10), (80, 20)])
+def test_boosting_learns_from_all_rows_in_few_waves_of_bounded_tasks(monkeypatch, examples, encoding, shards, tasks):
+    layouts, fit = [], GBTClassifier.fit
+
+    def watched_fit(estimator, rows):
+        layouts.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(estimator, rows)
+
+    monkeypatch.setattr(GBTClassifier, "fit", watched_fit)
+    Boosting(trees=1, max_depth=1).fit(TrainingSet.of(encoding.transform(examples), shard_rows=4_000 // shards))
+    assert layouts == [(tasks, 4_000)]
+
+
 def test_trees_are_never_pruned_but_may_learn_from_a_bounded_sample(training):
     vast = replace(training, sizes=training.sizes._make(size * 10**6 for size in training.sizes))
     (grove,) = Forest(trees=1, max_depth=2, max_rows=None).fit(vast).groves
