@@ -24,7 +24,7 @@ from tallario.plans.publishing import publish_for_one_run, published_master
 from tallario.sources import files
 from tallario.sources.csv_tables import GZIP, PLAIN, write_reports
 from tallario.sources.delivery import open_delivery
-from tallario.workspace import concurrently, literal_table, materialize
+from tallario.workspace import concurrently, literal_table, materialize, scratch_folder
 
 SOURCES = {"master": published_master, "analytic": published_analytic}
 PREVALENCE_DIMENSIONS = ("zona", "educacion_madre", "riqueza")
@@ -130,10 +130,17 @@ def publish_dashboards(spark: SparkSession, output: str) -> DataFrame:
 
 
 def analytics_dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the master, the modelling table and the analytics page of each, and give their headline figures."""
-    delivery = open_delivery(spark, folder)
-    output = publish_for_one_run(delivery, GZIP)
-    published_analytic(spark, output).write(analytic_rows(delivery), [PLAIN])
+    """Publish the master, the modelling table and the analytics page of each, and give their headline figures.
+
+    Neither table needs the other, so they are written side by side.
+    """
+    delivery, output = open_delivery(spark, folder), scratch_folder(spark, "published")
+    children = analytic_rows(delivery)
+    steps = [
+        lambda: publish_for_one_run(delivery, GZIP, output),
+        lambda: published_analytic(spark, output).write(children, [PLAIN]),
+    ]
+    concurrently(spark, lambda step: step(), steps)
     return publish_dashboards(spark, output)
 
 

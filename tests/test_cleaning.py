@@ -1,6 +1,7 @@
 """Cells, keys, numbers, labels and the column-level rules of the form."""
 
 import math
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tallario.functions.sqltext import literal
 from tallario.operators import cleaning
 from tallario.operators.geography import geocode
 from tallario.workspace import literal_table
+from tests.support import physical_plan
 
 
 def table_of(spark, values, schema="cell string"):
@@ -152,3 +154,14 @@ def test_packed_cells_come_back_exactly_as_cleaned(spark):
 def test_packed_cells_take_one_byte_each_beyond_their_text(spark):
     table = table_of(spark, [(" 1", None, "-20 ", " ")], "a string, b string, c string, d string")
     assert column_of(cleaning.pack_cells(table, table.columns, "packed"), "packed") == ["1,,-20,"]
+
+
+def test_packing_checks_a_row_with_one_pattern(spark):
+    table = spark.range(1).selectExpr("string(id) AS a", "string(-id) AS b")
+    plan = physical_plan(cleaning.pack_cells(table, table.columns, "packed"))
+    assert len(re.findall("RLIKE|regexp_", plan)) == 1
+
+
+def test_a_row_of_many_thousand_cells_is_packed_whole(spark):
+    table = table_of(spark, [([" 1"] * 20_000,), ([" 1"] * 19_999 + ["2,3"],)], "cell array<string>")
+    assert column_of(table, cells.cleaned_line("cell", 20_000)) == ["1," * 19_999 + last for last in ("1", "2%c3")]

@@ -4,6 +4,7 @@ import csv
 import json
 import logging
 import shutil
+import threading
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -13,7 +14,7 @@ import pytest
 from tallario import cli, study
 from tallario.plans import audit, audit_sql, dashboard, maps, maps_sql, publishing
 from tallario.plans.analytic_sql import ANALYTIC_ROWS
-from tallario.sources.csv_tables import RECEIPT
+from tallario.sources.csv_tables import RECEIPT, PublishedTable
 from tests.support import (
     Stop,
     family,
@@ -161,6 +162,18 @@ def test_area_reports_are_ranked_and_follow_the_filters(output):
     assert read_report(output / "reporte_distrito.csv")[1:] == [["1", "Áncash · Prov 01 · Dist 01", "1", "100.0"]]
 
 
+def test_the_dashboard_writes_its_two_sources_side_by_side(spark, tmp_path, monkeypatch):
+    both_begun, write = threading.Barrier(2, timeout=120), PublishedTable.write
+
+    def write_together(table, *arguments):
+        both_begun.wait()
+        write(table, *arguments)
+
+    monkeypatch.setattr(PublishedTable, "write", write_together)
+    headlines = dashboard.analytics_dashboard(spark, write_delivery(tmp_path, **family("1")))
+    assert rows_of(headlines, "source", "usable_rows", "mean_haz") == [("analytic", 1, -1.5), ("master", 1, -1.5)]
+
+
 def test_the_geographic_page_copes_without_zones_and_without_matches(spark, tmp_path):
     (tmp_path / "master.csv").write_text("h0_ubigeo,h0_latitudy,h0_longitudx\n150101,-12,-77\n150102,-10,\n80101,,\n")
     page = maps.geographic_page(spark, str(tmp_path), ["Lima"], "Rural")
