@@ -162,6 +162,27 @@ def test_modules_in_a_table_of_files_are_matched_by_header_and_ordered_by_file(s
     assert (record.rech1_x, record.rech1_y, record.dit_x, record.haz_score) == ("a,b", None, "child", -1.5)
 
 
+def test_records_without_a_rare_module_skip_its_cells_and_none_is_lost(spark, tmp_path):
+    folder = write_delivery(tmp_path, **together(*(family(str(number)) for number in range(30))))
+    header, answers = (",".join(f"{start}{number}" for number in range(260)) for start in ("Q", ""))
+    texts = [
+        (1, "rech4", f"HHID,{header}\n3,{answers}"),
+        (2, "rech6", f"HHID,{header}\n4,{answers}"),
+        (3, "rech1", "HHID,X\n" + "".join(f'{number},"x,{number}"\n' for number in range(30))),
+    ]
+    table = literal_table(spark, texts, "file_id long, module_name string, csv_text string")
+    table.write.parquet(f"{folder}/module_files.parquet")
+    wide = master.master_all_modules(spark, folder)
+    records = wide.toArrow().to_pylist()
+    assert sorted(int(record["hhid"]) for record in records) == list(range(30))
+    for record in records:
+        assert (record["rech1_x"], record["haz_score"]) == (f"x,{record['hhid']}", -1.5)
+        for module, asked in (("rech4", "3"), ("rech6", "4")):
+            expected = answers.split(",") if record["hhid"] == asked else [None] * 260
+            assert [record[f"{module}_q{number}"] for number in range(260)] == expected
+    assert "null AS rech4_q0" in physical_plan(wide.select("rech4_q0"))
+
+
 def test_further_modules_find_their_level_by_their_keys(spark, tmp_path):
     texts = {
         "RECH0_2024.csv": "HHID,HV025\n1,2",
